@@ -14,6 +14,11 @@ _MONTH = r"(?<!\d)[01]?\d(?!\d)"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def parse_text(text: Column | str) -> Column:
+    """The text as written, or null for an empty field."""
+    return F.nullif(text, F.lit(""))
+
+
 def parse_number(text: Column | str) -> Column:
     """A decimal number. A plain cast would also accept 'NaN', 'inf' and '1f'."""
     return F.when(column(text).rlike(_NUMBER), column(text).try_cast("double"))

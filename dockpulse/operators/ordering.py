@@ -40,20 +40,25 @@ def running_totals(
     ranged, _, ranges = _in_ranges(df, [*by, *order])
     so_far = Window.partitionBy("_range", *by).orderBy("_place")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {name: F.sum(value).over(so_far) for name, value in totals.items()}
+    result = _by_range(ranged, ranges).withColumns(
+        {name: F.sum(value).over(so_far) for name, value in totals.items()}
+    )
     if ranges > 1:
         earlier = Window.partitionBy(*by).orderBy("_range")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        carried = {f"_{name}": F.sum(F.sum(value)).over(earlier) for name, value in totals.items()}
+        carried = {
+            f"_carried_{name}": F.sum(F.sum(value)).over(earlier) for name, value in totals.items()
+        }
         # Only a range's first group can have begun earlier: at most one row per range is left.
         carry = (
             ranged.groupBy("_range", *by)
             .agg(*named(carried), F.count("_range").over(earlier).alias("_earlier_ranges"))
             .where("_earlier_ranges > 0")
         )
-        ranged = join_null_safe(ranged, F.broadcast(carry), ["_range", *by], "left")
-        sums = {name: local + F.zeroifnull(f"_{name}") for name, local in sums.items()}
-    return ranged.select(*df.columns, *named(sums))
+        result = join_null_safe(result, F.broadcast(carry), ["_range", *by], "left").withColumns(
+            {name: F.col(name) + F.zeroifnull(f"_carried_{name}") for name in totals}
+        )
+    return result.select(*df.columns, *totals)
 
 
 def rank_within(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -88,12 +93,12 @@ def fill_from_neighbours(
         filled[name] = F.last(name, True).over(inside.rowsBetween(Window.unboundedPreceding, 0))
         edge = outermost(name, F.when(F.col(name).isNotNull(), F.col("_place")))
         outside = Window.orderBy(direction("_range")).rowsBetween(Window.unboundedPreceding, -1)
-        carried[f"_{name}"] = F.last(edge, True).over(outside)
-    result = ranged.withColumns(filled)
+        carried[f"_carried_{name}"] = F.last(edge, True).over(outside)
+    result = _by_range(ranged, ranges).withColumns(filled)
     if ranges > 1:
         one_per_range = ranged.groupBy("_range").agg(*named(carried))
         result = result.join(F.broadcast(one_per_range), "_range").withColumns(
-            {name: F.coalesce(name, f"_{name}") for name in filled}
+            {name: F.coalesce(name, f"_carried_{name}") for name in filled}
         )
     return result.select(*df.columns)
 
@@ -142,3 +147,8 @@ def _in_ranges(df: DataFrame, order: Order) -> tuple[DataFrame, int, int]:
         last=F.max("_range"),
     )
     return ranged, measured["rows"], (measured["last"] or 0) + 1
+
+
+def _by_range(ranged: DataFrame, ranges: int) -> DataFrame:
+    """One task per range. A window's own hash shuffle would pile several onto the same task."""
+    return ranged.repartitionById(ranges, "_range")

@@ -1,8 +1,10 @@
-"""Exact, linearly interpolated quantiles of groups of any size.
+"""Moments and exact, linearly interpolated quantiles of groups of any size.
 
 Spark's ``percentile`` keeps all distinct values of a group in the memory of one task. Here a group
 is sorted by one task only if it is small. Otherwise histograms close in on the wanted ranks: each
 pass counts the values of the slices that hold such a rank into finer slices, shuffling counts only.
+
+Missing values must be null, not NaN. The input is read more than once.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,47 +13,79 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockpulse.operators.columns import stack_numbers, union_all
-from dockpulse.operators.joins import lookup, total_bytes
+from dockpulse.operators.columns import union_all
+from dockpulse.operators.joins import join_null_safe, lookup, total_bytes
 from dockpulse.operators.lineage import checkpoint_measured
 
 SORT_LIMIT = 250_000
 HISTOGRAM_BINS = 4096
 
 
-def exact_quantiles(
+def describe(
     df: DataFrame,
     columns: Sequence[str],
     levels: Mapping[str, float],
     by: Sequence[str] = (),
-    largest_group: int | None = None,
+    moments_only: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per group and ``column_name`` with values, and one column per named level.
+    """Per group and ``column_name``: n, mean, std, population_std, minimum, maximum and the levels.
 
-    ``df`` is read more than once. A caller that knows the row count of the largest group saves one
-    of those passes by giving it.
+    The columns in ``moments_only`` get a row too, but no quantiles.
     """
-    if largest_group is None:
-        largest_group = df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    group = [*by, "column_name"]
-    values = stack_numbers(df, columns, keep=by).where("value IS NOT NULL AND NOT isnan(value)")
-    if largest_group <= SORT_LIMIT:
-        slices = _sorted_slices(values, group)
-    else:
-        slices = _narrowed_slices(values, group, levels.values())
-    return slices.groupBy(*group).agg(
-        *(_interpolated(level).alias(name) for name, level in levels.items())
+    summaries = ", ".join(
+        f"""named_struct(
+            'position', {position}, 'column_name', '{name}', 'n', count(`{name}`),
+            'mean', avg(`{name}`), 'std', stddev_samp(`{name}`),
+            'population_std', stddev_pop(`{name}`),
+            'minimum', double(min(`{name}`)), 'maximum', double(max(`{name}`)))"""
+        for position, name in enumerate([*columns, *moments_only])
+    )
+    moments = df.groupBy(*by).agg(F.expr(f"array({summaries}) AS all")).select(*by, F.inline("all"))
+    is_large = f"position < {len(columns)} AND n > {SORT_LIMIT}"
+    moments, found = checkpoint_measured(
+        moments,
+        large=F.expr(f"count_if({is_large})"),
+        small=F.expr(f"count_if(position < {len(columns)} AND n BETWEEN 1 AND {SORT_LIMIT})"),
+        size=total_bytes(moments),
     )
 
+    group = [*by, "position"]
+    values = of_small_groups = _values(df, columns, by)
+    slices = []
+    if found["large"]:
+        large = moments.where(is_large)
+        slices.append(_narrowed_slices(values, large, group, levels.values()))
+        marked = lookup(values, large.select(*group, "n"), group, "left", found["size"])
+        of_small_groups = marked.where("n IS NULL")
+    if found["small"] or not slices:
+        slices.append(_sorted_slices(of_small_groups, group))
+    quantiles = _read_off(union_all(slices), group, levels)
+    return join_null_safe(moments, quantiles, group, "left").drop("position")
+
 
 def quantile_values(
     df: DataFrame, columns: Sequence[str], levels: Mapping[str, float], rows: int | None = None
 ) -> dict[str, dict[str, float | None]]:
-    """Quantiles of whole columns as plain numbers, by column and level; None without values."""
-    found = {name: dict.fromkeys(levels) for name in columns}
-    for row in exact_quantiles(df, columns, levels, largest_group=rows).collect():
-        found[row.column_name] = {level: row[level] for level in levels}
-    return found
+    """Quantiles of whole columns as plain numbers, by column and level; None without values.
+
+    A caller that knows the number of ``rows`` saves a pass by giving it.
+    """
+    if (df.count() if rows is None else rows) > SORT_LIMIT:
+        results = {row.column_name: row for row in describe(df, columns, levels).collect()}
+    else:
+        slices = _sorted_slices(_values(df, columns, []), ["position"])
+        quantiles = _read_off(slices, ["position"], levels)
+        results = {columns[row.position]: row for row in quantiles.collect()}
+    return {
+        name: {level: results[name][level] if name in results else None for level in levels}
+        for name in columns
+    }
+
+
+def _values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    cells = ", ".join(f"{position}, double(`{name}`)" for position, name in enumerate(columns))
+    stacked = df.selectExpr(*by, f"stack({len(columns)}, {cells}) AS (position, value)")
+    return stacked.where("value IS NOT NULL")
 
 
 # A slice stands for ``size`` values from ``low`` to ``high``, which follow ``before`` smaller ones
@@ -59,19 +93,20 @@ def quantile_values(
 
 
 def _sorted_slices(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    ascending = Window.partitionBy(*group).orderBy("value")
+    """One slice per distinct value."""
+    ascending = Window.partitionBy(*group).orderBy("low")
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return values.select(
-        *group,
-        F.count("*").over(whole).alias("n"),
-        (F.row_number().over(ascending) - 1).alias("before"),
-        F.lit(1).alias("size"),
-        F.col("value").alias("low"),
+    counts = values.groupBy(*group, F.col("value").alias("low")).agg(F.expr("count(*) AS size"))
+    return counts.withColumns(
+        {"n": F.sum("size").over(whole), "before": F.sum("size").over(so_far) - F.col("size")}
     )
 
 
-def _narrowed_slices(values: DataFrame, group: Sequence[str], levels: Iterable[float]) -> DataFrame:
-    extent = [F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")]
+def _narrowed_slices(
+    values: DataFrame, moments: DataFrame, group: Sequence[str], levels: Iterable[float]
+) -> DataFrame:
+    """Just the slices that hold a wanted rank, each narrowed down to one distinct value."""
     wanted = " OR ".join(_holds(rank) for level in levels for rank in _position(level)[:2])
     # Halving avoids overflow, and a bin of its own for the greatest value guarantees progress.
     finer_bin = F.expr(
@@ -80,28 +115,42 @@ def _narrowed_slices(values: DataFrame, group: Sequence[str], levels: Iterable[f
                  ELSE floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {HISTOGRAM_BINS})
             END"""
     )
-    siblings = Window.partitionBy(*group, "before").orderBy("low")
+    earlier = F.sum("size").over(Window.partitionBy("parent").orderBy("low")) - F.col("size")
 
     settled = []
-    slices = values.groupBy(*group).agg(F.expr("count(*) AS n"), F.expr("0L AS before"), *extent)
+    slices = moments.selectExpr(
+        *group, "n", "0L AS before", "n AS size", "minimum AS low", "maximum AS high"
+    )
     while True:
-        slices, measured = checkpoint_measured(
-            slices, wide=F.expr("count_if(low < high)"), size=total_bytes(slices)
+        slices, found = checkpoint_measured(
+            slices.withColumn("parent", F.monotonically_increasing_id()),
+            wide=F.expr("count_if(low < high)"),
+            size=total_bytes(slices),
         )
         settled.append(slices.where("low = high"))
-        if not measured["wide"]:
+        if not found["wide"]:
             return union_all(settled)
-        slices = (
-            lookup(values, slices.where("low < high"), group, "inner", measured["size"])
+        wide = slices.where("low < high")
+        parts = (
+            lookup(values, wide, group, "inner", found["size"])
             .where("value BETWEEN low AND high")
-            .groupBy(*group, "n", "before", finer_bin.alias("bin"))
-            .agg(*extent)
-            .withColumn("before", F.expr("before - size") + F.sum("size").over(siblings))
+            .groupBy("parent", finer_bin.alias("bin"))
+            .agg(*map(F.expr, ("count(*) AS size", "min(value) AS low", "max(value) AS high")))
+            .withColumn("earlier", earlier)
+        )
+        slices = (
+            parts.join(wide.select("parent", *group, "n", "before"), "parent")
+            .selectExpr(*group, "n", "before + earlier AS before", "size", "low", "high")
             .where(wanted)
-            .drop("bin")
         )
 
 
+def _read_off(slices: DataFrame, group: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    return slices.groupBy(*group).agg(
+        *(_interpolated(level).alias(name) for name, level in levels.items())
+    )
+
+
 def _position(level: float) -> tuple[str, str, str]:
     """The two ranks around a level and the weight of the upper one, in whole-number arithmetic."""
     part, whole = Fraction(str(level)).limit_denominator(100_000).as_integer_ratio()
@@ -114,7 +163,7 @@ def _position(level: float) -> tuple[str, str, str]:
 
 
 def _holds(rank: str) -> str:
-    return f"({rank} - before BETWEEN 0 AND size - 1)"
+    return f"({rank} >= before AND {rank} < before + size)"
 
 
 def _interpolated(level: float) -> Column:

@@ -23,9 +23,12 @@ from dockpulse.sources.storage import unique_name
 from dockpulse.sources.workspace import Workspace
 
 # A leaf holds at least this share of the rows. Depth alone lets a tree grow with the data, and the
-# model is sent to every executor; this bounds it at 256 leaves per tree.
-MIN_LEAF_SHARE = 1 / 256
+# model is sent to every executor; this bounds it at 1024 leaves per tree.
+MIN_LEAF_SHARE = 1 / 1024
+
+# The share of rows that boosting holds out, and the relative gain on them that a tree must bring.
 STOPPING_SHARE = 0.1
+STOPPING_GAIN = 0.003
 
 _MIN_TASK_WORK = 200_000
 
@@ -172,14 +175,20 @@ def _estimator(settings: Boosted | Forest, seed: int) -> GBTRegressor | RandomFo
         "seed": seed,
     }
     if isinstance(settings, Forest):
+        # Remembering each row's node halves the time of deep forests.
         return RandomForestRegressor(
-            numTrees=settings.max_trees, featureSubsetStrategy=settings.split_features, **shared
+            numTrees=settings.max_trees,
+            featureSubsetStrategy=settings.split_features,
+            cacheNodeIds=True,
+            **shared,
         )
     return GBTRegressor(
         maxIter=settings.max_trees,
         stepSize=settings.rate,
         subsamplingRate=settings.row_share,
+        maxBins=64,
         validationIndicatorCol="_held_out",
+        validationTol=STOPPING_GAIN,
         **shared,
     )
 

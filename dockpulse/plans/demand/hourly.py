@@ -1,6 +1,6 @@
 """Rides per clock hour across the network."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions.geo import EARTH_RADIUS_KM, haversine
@@ -8,7 +8,7 @@ from dockpulse.functions.numeric import snap_to_zero
 from dockpulse.functions.times import at_hour, day_of
 from dockpulse.operators.columns import named
 from dockpulse.operators.lineage import checkpoint_measured
-from dockpulse.operators.quantiles import SORT_LIMIT, exact_quantiles
+from dockpulse.operators.quantiles import describe
 from dockpulse.plans.rides import is_member, timed_rides
 from dockpulse.sources.tables import read_table
 
@@ -48,38 +48,30 @@ def hourly_demand(trips: DataFrame) -> DataFrame:
         first_day=F.min(day_number),
         last_day=F.max(day_number),
     )
+    described = describe(timed, _MEASURES, {"median": 0.5}, ["hour_start"], ["is_member"])
 
-    moments = timed.groupBy("hour_start").agg(
-        F.count("*").alias("ride_count"),
-        F.avg("is_member").alias("member_ratio"),
-        *(F.avg(name).alias(f"{name}_mean") for name in _MEASURES),
-        *(F.zeroifnull(F.stddev_samp(name)).alias(f"{name}_std") for name in _MEASURES),
-    )
-    # No hour has more rides than there are; beyond that bound the hours have to be counted.
-    largest_hour = span["rides"] if span["rides"] <= SORT_LIMIT else None
-    medians = (
-        exact_quantiles(timed, _MEASURES, {"median": 0.5}, ["hour_start"], largest_hour)
-        .groupBy("hour_start")
-        .agg(
-            *(
-                F.expr(f"max(median) FILTER (WHERE column_name = '{name}') AS {name}_median")
-                for name in _MEASURES
-            )
-        )
-    )
+    def figure(measure: str, kind: str) -> Column:
+        value = F.expr(f"max({kind}) FILTER (WHERE column_name = '{measure}')")
+        return F.zeroifnull(value) if kind == "std" else value
 
-    days = range(span["first_day"], span["last_day"] + 1) if span["rides"] else range(0)
-    statistics = [f"{name}_{kind}" for name in _MEASURES for kind in ("mean", "std", "median")]
-    zero_filled = {
-        name: F.when(F.col("ride_count").isNull(), 0.0).otherwise(snap_to_zero(name))
-        for name in (*statistics, "member_ratio")
+    figures = {
+        f"{measure}_{kind}": figure(measure, kind)
+        for measure in _MEASURES
+        for kind in ("mean", "std", "median")
     }
+    figures["member_ratio"] = figure("is_member", "mean")
+    ridden = described.groupBy("hour_start").agg(F.max("n").alias("ride_count"), *named(figures))
+
+    days = range(span["first_day"], span["last_day"] + 1) if span["rides"] else range(0)
+    rideless = F.col("ride_count").isNull()
     return (
         _calendar(trips.sparkSession, days)
-        .join(moments, "hour_start", "left")
-        .join(medians, "hour_start", "left")
+        .join(ridden, "hour_start", "left")
         .select(
-            "ride_date", "hour", F.zeroifnull("ride_count").alias("ride_count"), *named(zero_filled)
+            "ride_date",
+            "hour",
+            F.zeroifnull("ride_count").alias("ride_count"),
+            *(F.when(rideless, 0.0).otherwise(snap_to_zero(name)).alias(name) for name in figures),
         )
     )
 

@@ -2,8 +2,8 @@
 WITH requests AS (
     SELECT
         request_id,
-        coalesce(if(isnan(temperature), NULL, temperature), 15) AS celsius,
-        coalesce(if(isnan(precipitation), NULL, precipitation), 0) AS rain,
+        coalesce(if(isfinite(temperature), temperature, NULL), 15) AS celsius,
+        coalesce(if(isfinite(precipitation), precipitation, NULL), 0) AS rain,
         try_strptime(regexp_extract(for_time, '^\d{4}-\d\d-\d\dT\d\d:\d\d'), '%Y-%m-%dT%H:%M')
             AS stated,
         CASE

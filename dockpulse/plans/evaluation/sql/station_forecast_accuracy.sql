@@ -2,7 +2,7 @@
 WITH last_word AS (
     SELECT station_id, forecast_time, arg_max(predicted_pickups, issued_at) AS predicted
     FROM station_forecasts
-    WHERE NOT isnan(predicted_pickups)
+    WHERE isfinite(predicted_pickups)
     GROUP BY 1, 2
 ),
 checked AS (

@@ -16,7 +16,7 @@ measured AS (
             * sin(radians(listed.lon - rider.lon) / 2) ** 2
         )) AS distance_miles
     FROM rider_requests AS rider, listed
-    WHERE kind = 'nearest' AND NOT isnan(rider.lat) AND NOT isnan(rider.lon)
+    WHERE kind = 'nearest' AND isfinite(rider.lat) AND isfinite(rider.lon)
 )
 SELECT
     request_id,

@@ -5,6 +5,6 @@ SELECT
     avg(value) FILTER (datatype = 'PRCP') AS prcp,
     fetch_no
 FROM weather_observations
-WHERE NOT isnan(value) AND datatype IN ('TMAX', 'TMIN', 'PRCP')
+WHERE isfinite(value) AND datatype IN ('TMAX', 'TMIN', 'PRCP')
 GROUP BY obs_date, fetch_no
 QUALIFY fetch_no = min(fetch_no) OVER (PARTITION BY obs_date)

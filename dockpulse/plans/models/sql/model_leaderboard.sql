@@ -1,10 +1,10 @@
 WITH runs AS (
     SELECT
         run_id, area_id, trained_on, model_type, test_r2, test_mae,
-        if(isnan(test_rmse), NULL, test_rmse) AS rmse,
-        if(isnan(test_mape), NULL, test_mape) AS mape
+        if(isfinite(test_rmse), test_rmse, NULL) AS rmse,
+        if(isfinite(test_mape), test_mape, NULL) AS mape
     FROM model_runs
-    WHERE NOT isnan(test_r2) AND NOT isnan(test_mae)
+    WHERE isfinite(test_r2) AND isfinite(test_mae)
 )
 SELECT
     run_id,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.numeric import percent
 from dockpulse.operators.joins import join_null_safe
 from dockpulse.operators.ordering import number_rows
-from dockpulse.operators.quantiles import exact_quantiles
+from dockpulse.operators.quantiles import describe
 from dockpulse.sources.tables import read_table
 
 # Enrolment classes, each from just above its first bound up to its second.
@@ -29,20 +29,19 @@ def college_concentration_audit(spark: SparkSession, data_dir: str) -> DataFrame
         F.zeroifnull(F.sum("numstudent")).alias("students"),
         F.count_if(F.col("numstudent") == 0).alias("zero_students"),
         F.count_if(F.col("numstudent").isNull()).alias("missing_students"),
-        F.avg("enrolled").alias("nonzero_mean"),
     )
     cities, _ = number_rows(per_city, [F.desc("students"), F.asc_nulls_last("city")], "place")
-    all_colleges, all_students, largest_city = cities.agg(
-        F.sum("colleges"), F.greatest(F.sum("students"), F.lit(0)), F.max("colleges")
+    all_colleges, all_students = cities.selectExpr(
+        "sum(colleges)", "greatest(sum(students), 0)"
     ).first()
-    medians = exact_quantiles(colleges, ["enrolled"], {"median": 0.5}, ["city"], largest_city or 0)
+    enrolment = describe(colleges, ["enrolled"], {"median": 0.5}, by=["city"])
 
     college_pct = percent("colleges", F.lit(all_colleges))
     student_pct = percent("students", F.lit(all_students))
     concentration = (
         F.when(college_pct > 30, "dominant").when(college_pct > 20, "high").otherwise("normal")
     )
-    return join_null_safe(cities, medians, ["city"], "left").select(
+    return join_null_safe(cities, enrolment, ["city"], "left").select(
         "city",
         "colleges",
         college_pct.alias("college_pct"),
@@ -53,7 +52,7 @@ def college_concentration_audit(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("place").alias("student_place"),
         "zero_students",
         "missing_students",
-        "nonzero_mean",
+        F.col("mean").alias("nonzero_mean"),
         F.col("median").alias("nonzero_median"),
     )
 

@@ -9,7 +9,7 @@ WITH cities AS (
         count(*) FILTER (enrolment IS NULL) AS missing_students,
         avg(enrolment) FILTER (enrolment > 0) AS nonzero_mean,
         median(enrolment) FILTER (enrolment > 0) AS nonzero_median
-    FROM (SELECT city, if(isnan(numstudent), NULL, numstudent) AS enrolment FROM colleges)
+    FROM (SELECT city, if(isfinite(numstudent), numstudent, NULL) AS enrolment FROM colleges)
     GROUP BY city
 )
 SELECT

@@ -9,8 +9,8 @@ from dockpulse.functions.times import month_start, seconds_between
 from dockpulse.operators.columns import columns_of_type, union_all
 from dockpulse.operators.lineage import checkpoint
 from dockpulse.operators.ordering import number_rows, top_within
-from dockpulse.operators.profiling import column_profile, correlations, describe, top_values
-from dockpulse.operators.quantiles import quantile_values
+from dockpulse.operators.profiling import column_profile, correlations, top_values
+from dockpulse.operators.quantiles import describe, quantile_values
 from dockpulse.operators.sampling import SEED, random_order, share_of
 from dockpulse.plans.ingest.weather import daily_weather
 from dockpulse.plans.quality.cleaning import clean_colleges, clean_weather

@@ -1,14 +1,14 @@
 -- Each logged call once, with NaN as null.
 SELECT DISTINCT * REPLACE (
-    if(isnan(temp_avg), NULL, temp_avg) AS temp_avg,
-    if(isnan(prcp), NULL, prcp) AS prcp,
-    if(isnan(rides_last_hour), NULL, rides_last_hour) AS rides_last_hour,
-    if(isnan(rides_rolling_3h), NULL, rides_rolling_3h) AS rides_rolling_3h,
-    if(isnan(duration_mean), NULL, duration_mean) AS duration_mean,
-    if(isnan(distance_mean), NULL, distance_mean) AS distance_mean,
-    if(isnan(member_ratio), NULL, member_ratio) AS member_ratio,
-    if(isnan(predicted), NULL, predicted) AS predicted,
-    if(isnan(baseline_predicted), NULL, baseline_predicted) AS baseline_predicted,
-    if(isnan(actual), NULL, actual) AS actual
+    if(isfinite(temp_avg), temp_avg, NULL) AS temp_avg,
+    if(isfinite(prcp), prcp, NULL) AS prcp,
+    if(isfinite(rides_last_hour), rides_last_hour, NULL) AS rides_last_hour,
+    if(isfinite(rides_rolling_3h), rides_rolling_3h, NULL) AS rides_rolling_3h,
+    if(isfinite(duration_mean), duration_mean, NULL) AS duration_mean,
+    if(isfinite(distance_mean), distance_mean, NULL) AS distance_mean,
+    if(isfinite(member_ratio), member_ratio, NULL) AS member_ratio,
+    if(isfinite(predicted), predicted, NULL) AS predicted,
+    if(isfinite(baseline_predicted), baseline_predicted, NULL) AS baseline_predicted,
+    if(isfinite(actual), actual, NULL) AS actual
 )
 FROM prediction_log

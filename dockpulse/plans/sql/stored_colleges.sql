@@ -1,12 +1,12 @@
 -- The stored colleges with NaN as null.
 SELECT * REPLACE (
-    if(isnan(latitude), NULL, latitude) AS latitude,
-    if(isnan(longitude), NULL, longitude) AS longitude,
-    if(isnan(x), NULL, x) AS x,
-    if(isnan(y), NULL, y) AS y,
-    if(isnan(cost), NULL, cost) AS cost,
-    if(isnan(numstudent), NULL, numstudent) AS numstudent,
-    if(isnan(numstudents13), NULL, numstudents13) AS numstudents13,
-    if(isnan(backuppowe), NULL, backuppowe) AS backuppowe
+    if(isfinite(latitude), latitude, NULL) AS latitude,
+    if(isfinite(longitude), longitude, NULL) AS longitude,
+    if(isfinite(x), x, NULL) AS x,
+    if(isfinite(y), y, NULL) AS y,
+    if(isfinite(cost), cost, NULL) AS cost,
+    if(isfinite(numstudent), numstudent, NULL) AS numstudent,
+    if(isfinite(numstudents13), numstudents13, NULL) AS numstudents13,
+    if(isfinite(backuppowe), backuppowe, NULL) AS backuppowe
 )
 FROM colleges

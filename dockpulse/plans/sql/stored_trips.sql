@@ -1,10 +1,10 @@
 -- The stored trips with NaN as null.
 SELECT * REPLACE (
-    if(isnan(start_station_latitude), NULL, start_station_latitude) AS start_station_latitude,
-    if(isnan(start_station_longitude), NULL, start_station_longitude) AS start_station_longitude,
-    if(isnan(end_station_latitude), NULL, end_station_latitude) AS end_station_latitude,
-    if(isnan(end_station_longitude), NULL, end_station_longitude) AS end_station_longitude,
-    if(isnan(duration), NULL, duration) AS duration,
-    if(isnan(birth_year), NULL, birth_year) AS birth_year
+    if(isfinite(start_station_latitude), start_station_latitude, NULL) AS start_station_latitude,
+    if(isfinite(start_station_longitude), start_station_longitude, NULL) AS start_station_longitude,
+    if(isfinite(end_station_latitude), end_station_latitude, NULL) AS end_station_latitude,
+    if(isfinite(end_station_longitude), end_station_longitude, NULL) AS end_station_longitude,
+    if(isfinite(duration), duration, NULL) AS duration,
+    if(isfinite(birth_year), birth_year, NULL) AS birth_year
 )
 FROM trips

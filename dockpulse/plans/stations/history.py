@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions.times import day_of, hour_start, moment, plus_hours, week_start
+from dockpulse.operators.columns import union_all
+from dockpulse.session import shuffle_partitions
 from dockpulse.sources.tables import read_table
 
 _COUNTS = ["pickups", "dropoffs", "total"]
@@ -65,11 +67,28 @@ def station_history(trips: DataFrame, resolution: Resolution, days: int) -> Data
     if resolution.step is None:
         return counts
 
-    buckets = F.sequence(resolution.bucket(since), resolution.bucket(until), F.expr(resolution.step))
-    grid = (
+    buckets = F.sequence(*map(resolution.bucket, (since, until)), F.expr(resolution.step))
+    return _with_zeros(counts, trips, resolution.column, buckets)
+
+
+def _with_zeros(counts: DataFrame, trips: DataFrame, bucket: str, buckets: Column) -> DataFrame:
+    """All buckets of every station that the trips mention.
+
+    Stations are shuffled with their few counts in a map and only then unfolded, so that the zeros,
+    which are most of the result, never cross a shuffle.
+    """
+    stations = (
         trips.selectExpr("explode(array(start_station_id, end_station_id)) AS station_id")
         .where("station_id IS NOT NULL")
         .distinct()
-        .withColumn(resolution.column, F.explode(buckets))
     )
-    return grid.join(counts, ["station_id", resolution.column], "left").fillna(0, _COUNTS)
+    entry = F.when(F.col(bucket).isNotNull(), F.struct(bucket, F.struct(*_COUNTS)))
+    return (
+        union_all([stations, counts])
+        .repartition(shuffle_partitions(trips.sparkSession), "station_id")
+        .groupBy("station_id")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("counted"))
+        .withColumn(bucket, F.explode(buckets))
+        .withColumn("found", F.col("counted")[F.col(bucket)])
+        .select("station_id", bucket, *(F.zeroifnull(f"found.{n}").alias(n) for n in _COUNTS))
+    )

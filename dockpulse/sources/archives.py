@@ -8,15 +8,14 @@ import codecs
 import csv
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, zip_longest
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.functions.parsing import parse_number, parse_timestamp
+from dockpulse.functions.parsing import parse_number, parse_text, parse_timestamp
 from dockpulse.functions.times import from_epoch_seconds
 from dockpulse.sources.headers import target_column, tidy_header
 from dockpulse.sources.tables import TRIP_COLUMNS
@@ -71,8 +70,8 @@ def decode_archives(archives: DataFrame) -> DataFrame:
 
     Take the result apart with ``archive_records`` and ``archive_results``.
     """
-    parsers = {"DOUBLE": parse_number, "TIMESTAMP_NTZ": parse_timestamp}
-    typed = {name: parsers[kind](name) for name, kind in TRIP_COLUMNS.items() if kind in parsers}
+    parsers = {"STRING": parse_text, "DOUBLE": parse_number, "TIMESTAMP_NTZ": parse_timestamp}
+    typed = {name: parsers[kind](name) for name, kind in TRIP_COLUMNS.items()}
     needed = archives.select("archive_name", "published_at", "content")
     return needed.mapInArrow(_decode_batches, _DECODED_DDL).withColumns(typed)
 
@@ -93,33 +92,25 @@ def archive_headers(archives: DataFrame) -> DataFrame:
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather the pieces of small archives, since every batch costs a hand-over to the JVM."""
-    waiting, size = [], 0
+    """Gather the blocks of small archives, since every batch costs a hand-over to the JVM."""
+    columns = {name: [] for name in _DECODED.names}
     for batch in batches:
-        for name, published_at, content in zip(*batch.columns):
-            for piece in _decode_archive(name, published_at, content.as_py()):
-                waiting.append(piece)
-                size += piece.num_rows
-                if size >= BATCH_RECORDS:
-                    yield pa.concat_batches(waiting)
-                    waiting, size = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
-def _decode_archive(
-    name: pa.Scalar, published_at: pa.Scalar, content: bytes
-) -> Iterator[pa.RecordBatch]:
-    def piece(size: int, **columns: object) -> pa.RecordBatch:
-        columns["archive_name"] = pa.repeat(name, size)
-        columns["published_at"] = pa.repeat(published_at, size)
-        absent = {item.name: pa.nulls(size, item.type) for item in _DECODED}
-        return pa.RecordBatch.from_pydict(absent | columns, _DECODED)
-
+        for archive in batch.to_pylist():
+            for size, fields in _decode_archive(archive.pop("content")):
+                for name, values in columns.items():
+                    values += fields.get(name) or [archive.get(name)] * size
+                if len(columns["record_no"]) >= BATCH_RECORDS:
+                    yield pa.RecordBatch.from_pydict(columns, _DECODED)
+                    columns = {name: [] for name in columns}
+    yield pa.RecordBatch.from_pydict(columns, _DECODED)
+
+
+def _decode_archive(content: bytes) -> Iterator[tuple[int, dict[str, Sequence]]]:
+    """Blocks of rows, each as its length and the columns it fills."""
     try:
         archive, members = _open_archive(content)
     except UnreadableArchive as error:
-        yield piece(1, records=[0], error=[str(error)])
+        yield 1, {"records": [0], "error": [str(error)]}
         return
     count = 0
     for member, encoding in members:
@@ -128,12 +119,13 @@ def _decode_archive(
         for block in batched(records, BATCH_RECORDS):
             fields = {}
             for target, texts in zip(targets, zip_longest(*block)):
-                if target in TRIP_COLUMNS:
-                    values = pa.array([text or None for text in texts], pa.string())
-                    fields[target] = pc.coalesce(fields.get(target, values), values)
-            yield piece(len(block), record_no=range(count + 1, count + len(block) + 1), **fields)
+                if target in fields:
+                    fields[target] = [left or right for left, right in zip(fields[target], texts)]
+                elif target in TRIP_COLUMNS:
+                    fields[target] = texts
+            yield len(block), fields | {"record_no": range(count + 1, count + len(block) + 1)}
             count += len(block)
-    yield piece(1, records=[count])
+    yield 1, {"records": [count]}
 
 
 def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
