@@ -1,7 +1,7 @@
 """Finding and removing rows that repeat a key. Null keys equal each other.
 
-Rows are chosen by aggregation rather than by a window, so that the copies of a frequent key
-collapse before the shuffle.
+The copies of a frequent key collapse before the shuffle, so no task ever receives more than one of
+them per input partition.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from dockpulse.functions.numeric import percent
 from dockpulse.operators.columns import columns_of_type, require_columns
+from dockpulse.operators.ordering import top_within
 
 KEEP_OPTIONS = ("first", "last", "none")
 
@@ -34,18 +35,17 @@ def deduplicate(
     if keep not in KEEP_OPTIONS:
         raise ValueError(f"keep must be one of {', '.join(KEEP_OPTIONS)}, not {keep!r}")
     require_columns(df, [*key, *order])
-    choose = F.max_by if keep == "last" else F.min_by
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     rest = [name for name in df.columns if name not in key]
-    copies = F.count("*").alias("_copies")
-    if len(order) == 1 and set(rest) <= set(columns_of_type(df, *_FIXED_WIDTH)):
-        # Fixed-width buffers let Spark aggregate by hashing; a struct would make it sort.
-        kept = df.groupBy(*key).agg(copies, *(choose(name, position).alias(name) for name in rest))
-    else:
-        kept = df.groupBy(*key).agg(copies, choose(F.struct(*rest), position).alias("_row"))
-        kept = kept.select(*key, "_copies", "_row.*")
     if keep == "none":
-        kept = kept.where("_copies = 1")
+        only = (F.any_value(name).alias(name) for name in rest)
+        kept = df.groupBy(*key).agg(F.count("*").alias("_copies"), *only).where("_copies = 1")
+    elif len(order) == 1 and set(rest) <= set(columns_of_type(df, *_FIXED_WIDTH)):
+        # With fixed-width values Spark aggregates by hashing, which beats any sort.
+        choose = F.max_by if keep == "last" else F.min_by
+        kept = df.groupBy(*key).agg(*(choose(name, order[0]).alias(name) for name in rest))
+    else:
+        direction = F.desc if keep == "last" else F.asc
+        kept = top_within(df, key, [direction(name) for name in order], 1, "_delivery")
     return kept.select(*df.columns)
 
 

@@ -13,8 +13,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``df`` and take numeric or text aggregates of it in the same pass."""
+def observed(df: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """``df`` and numeric or text aggregates of it, which its first action fills in on the way."""
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
-    return checkpoint(df.observe(observation, *named)), observation.get
+    return df.observe(observation, *named), observation
+
+
+def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``df`` and take aggregates of it in the same pass."""
+    df, observation = observed(df, **measures)
+    return checkpoint(df), observation.get

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.operators.columns import nan_to_null, require_columns
 from dockpulse.operators.ordering import Order, fill_from_neighbours
+from dockpulse.operators.profiling import commonest
 from dockpulse.operators.quantiles import quantile_values
 
 _STATISTICS = {
@@ -46,9 +47,10 @@ def fill_missing(df: DataFrame, plan: Mapping[str, str], order: Order = ()) -> D
     def planned(*strategies: str) -> list[str]:
         return [name for name, strategy in plan.items() if strategy in strategies]
 
-    # Catalyst merges these one-value subqueries into a single scan.
-    fills = {name: df.agg(_STATISTICS[plan[name]](name)).scalar() for name in planned(*_STATISTICS)}
-    fills |= {name: most_frequent(df, name).scalar() for name in planned("mode")}
+    # Catalyst merges the plain aggregates among these one-value subqueries into a single scan.
+    statistics = {name: df.agg(_STATISTICS[plan[name]](name)) for name in planned(*_STATISTICS)}
+    statistics |= {name: commonest(df, name, 1).select("column_value") for name in planned("mode")}
+    fills = _as_constants(df.sparkSession, statistics)
     fills |= {name: F.lit(0).cast(df.schema[name].dataType) for name in planned("zero")}
     if planned("median"):
         medians = quantile_values(df, planned("median"), {"median": 0.5})
@@ -60,16 +62,14 @@ def fill_missing(df: DataFrame, plan: Mapping[str, str], order: Order = ()) -> D
     return filled
 
 
-def most_frequent(df: DataFrame, name: str) -> DataFrame:
-    """A column's commonest value, the lowest on a tie; no row if the column has no values."""
-    counts = df.where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("_rows"))
-    return counts.orderBy(F.desc("_rows"), name).limit(1).select(name)
+def null_counts(df: DataFrame) -> Column:
+    """Aggregate: the number of nulls in each column, as a list in table order."""
+    return F.array(*(F.expr(f"count(*) - count(`{name}`)") for name in df.columns))
 
 
 def count_missing(df: DataFrame, fail: bool = False) -> tuple[int, dict[str, int]]:
     """The number of rows and the nulls of every column; with ``fail``, any null is an error."""
-    counts = (F.expr(f"count(*) - count(`{name}`)") for name in df.columns)
-    rows, *nulls = nan_to_null(df).agg(F.count("*"), *counts).first()
+    rows, nulls = nan_to_null(df).agg(F.count("*"), null_counts(df)).first()
     missing = dict(zip(df.columns, nulls))
     if fail and any(nulls):
         listed = ", ".join(f"{name} ({count})" for name, count in missing.items() if count)
@@ -77,6 +77,17 @@ def count_missing(df: DataFrame, fail: bool = False) -> tuple[int, dict[str, int
     return rows, missing
 
 
+def _as_constants(spark: SparkSession, values: Mapping[str, DataFrame]) -> dict[str, Column]:
+    """Compute one-value tables together. Passing through text keeps times out of local zones."""
+    if not values:
+        return {}
+    texts = spark.range(1).select(*(value.scalar().cast("string") for value in values.values()))
+    return {
+        name: F.lit(text).cast(value.schema[0].dataType)
+        for (name, value), text in zip(values.items(), texts.first())
+    }
+
+
 def _checked_plan(df: DataFrame, plan: Mapping[str, str], order: Order) -> dict[str, str]:
     if not plan:
         raise ValueError("the fill plan is empty")

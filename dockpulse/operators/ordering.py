@@ -14,11 +14,22 @@ from dockpulse.operators.columns import named
 from dockpulse.operators.joins import join_null_safe
 from dockpulse.operators.lineage import checkpoint, checkpoint_measured
 
-FOLD_CHUNK_ROWS = 200_000
+# The most rows of a single group that one task is ever asked to hold.
+GROUP_ROWS_PER_TASK = 100_000
 
 type Order = Sequence[Column | str]
 
 
+def fits_one_task(group_bound: int | None) -> bool:
+    """Whether groups of a known greatest size can each be left to a single task."""
+    return group_bound is not None and group_bound <= GROUP_ROWS_PER_TASK
+
+
+def largest_group(df: DataFrame, *by: Column | str) -> int:
+    """The number of rows in the largest group."""
+    return df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+
 def number_rows(df: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in a new column; also returns how many there are."""
     ranged, rows, ranges = _in_ranges(df, order)
@@ -34,9 +45,20 @@ def number_rows(df: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Order, totals: Mapping[str, Column]
+    df: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    totals: Mapping[str, Column],
+    group_bound: int | None = None,
 ) -> DataFrame:
-    """Add sums over each row and all earlier rows of its group, however large the group."""
+    """Add sums over each row and all earlier rows of its group, however large the group.
+
+    A caller that knows a ``group_bound`` on the rows of any group may get by with a plain window.
+    """
+    if fits_one_task(group_bound):
+        so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+
     ranged, _, ranges = _in_ranges(df, [*by, *order])
     so_far = Window.partitionBy("_range", *by).orderBy("_place")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -61,9 +83,11 @@ def running_totals(
     return result.select(*df.columns, *totals)
 
 
-def rank_within(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
+def rank_within(
+    df: DataFrame, by: Sequence[str], order: Order, name: str, group_bound: int | None = None
+) -> DataFrame:
     """Number each group's rows from 1 in a new column, however large the group."""
-    return running_totals(df, by, order, {name: F.lit(1)})
+    return running_totals(df, by, order, {name: F.lit(1)}, group_bound)
 
 
 def top_within(df: DataFrame, by: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
@@ -113,12 +137,12 @@ def fold_in_order(
 ) -> DataFrame:
     """Run ``step(state, item)`` through each group; an item is a struct of the order columns.
 
-    Returns each group's final state. No task holds more than ``FOLD_CHUNK_ROWS`` items of a group:
-    longer groups are folded chunk after chunk, all groups advancing together.
+    Returns each group's final state. Groups too long for one task are folded chunk after chunk,
+    all groups advancing together.
     """
     chunks, measured = checkpoint_measured(
         rank_within(df.select(*by, *order), by, order, "_rank")
-        .groupBy(*by, F.expr(f"(_rank - 1) div {FOLD_CHUNK_ROWS}").alias("_chunk"))
+        .groupBy(*by, F.expr(f"(_rank - 1) div {GROUP_ROWS_PER_TASK}").alias("_chunk"))
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_items")),
         last=F.max("_chunk"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions.numeric import is_constant, percent, snap_to_zero
+from dockpulse.operators.columns import union_all
 from dockpulse.operators.ordering import top_within
 from dockpulse.sources.tables import literal_table
 
@@ -44,14 +45,20 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def top_values(df: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` most frequent values of each of some columns of one type, lowest first on a tie."""
-    counts = (
-        df.unpivot([], list(columns), "column_name", "column_value")
-        .where("column_value IS NOT NULL")
-        .groupBy("column_name", "column_value")
+def commonest(df: DataFrame, name: str, k: int) -> DataFrame:
+    """A column's ``k`` most frequent values with their ``frequency``, lowest first on a tie."""
+    return (
+        df.where(F.col(name).isNotNull())
+        .groupBy(F.col(name).alias("column_value"))
         .agg(F.count("*").alias("frequency"))
+        .orderBy(F.desc("frequency"), "column_value")
+        .limit(k)
     )
+
+
+def top_values(df: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` most frequent values of each of some columns of one type, with their ``place``."""
+    counts = union_all(commonest(df, n, k).withColumn("column_name", F.lit(n)) for n in columns)
     ranked = top_within(counts, ["column_name"], [F.desc("frequency"), "column_value"], k, "place")
     return ranked.select("column_name", "place", "column_value", "frequency")
 

@@ -1,153 +1,140 @@
-"""Moments and exact, linearly interpolated quantiles of groups of any size.
+"""Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` keeps all distinct values of a group in the memory of one task. Here a group
-is sorted by one task only if it is small. Otherwise histograms close in on the wanted ranks: each
-pass counts the values of the slices that hold such a rank into finer slices, shuffling counts only.
+Spark's ``percentile`` keeps all distinct values of a group in the memory of one task. Here a first
+pass counts the values into a histogram, which shows the few bins that hold the wanted ranks, and a
+second pass ranks the distinct values of those bins alone. Both passes shuffle counts, not rows.
 
 Missing values must be null, not NaN. The input is read more than once.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockpulse.operators.columns import union_all
+from dockpulse.operators.columns import named, union_all
 from dockpulse.operators.joins import join_null_safe, lookup, total_bytes
-from dockpulse.operators.lineage import checkpoint_measured
+from dockpulse.operators.lineage import checkpoint, checkpoint_measured
+from dockpulse.operators.ordering import fits_one_task, running_totals
 
-SORT_LIMIT = 250_000
-HISTOGRAM_BINS = 4096
+BINS_PER_DOUBLING = 1024
 
+# Logarithmic bins need no first look at the range, and outliers cannot stretch them. The offset
+# keeps the logarithm of the smallest double positive, so that bins rise with the value.
+_BIN = f"coalesce(floor(signum(value) * (log2(abs(value)) + 1100) * {BINS_PER_DOUBLING}), 0) AS bin"
 
-def describe(
-    df: DataFrame,
-    columns: Sequence[str],
-    levels: Mapping[str, float],
-    by: Sequence[str] = (),
-    moments_only: Sequence[str] = (),
-) -> DataFrame:
-    """Per group and ``column_name``: n, mean, std, population_std, minimum, maximum and the levels.
 
-    The columns in ``moments_only`` get a row too, but no quantiles.
-    """
-    summaries = ", ".join(
-        f"""named_struct(
-            'position', {position}, 'column_name', '{name}', 'n', count(`{name}`),
-            'mean', avg(`{name}`), 'std', stddev_samp(`{name}`),
-            'population_std', stddev_pop(`{name}`),
-            'minimum', double(min(`{name}`)), 'maximum', double(max(`{name}`)))"""
-        for position, name in enumerate([*columns, *moments_only])
+def quantiles(
+    df: DataFrame, columns: Sequence[str], levels: Mapping[str, float], by: Sequence[str] = ()
+) -> DataFrame:
+    """A column per level, for each group and ``column_name`` that has values."""
+    group = [*by, "position"]
+    cells = ", ".join(f"{position}, double(`{name}`)" for position, name in enumerate(columns))
+    values = (
+        df.selectExpr(*by, f"stack({len(columns)}, {cells}) AS (position, value)")
+        .where("value IS NOT NULL")
+        .selectExpr("*", _BIN)
     )
-    moments = df.groupBy(*by).agg(F.expr(f"array({summaries}) AS all")).select(*by, F.inline("all"))
-    is_large = f"position < {len(columns)} AND n > {SORT_LIMIT}"
-    moments, found = checkpoint_measured(
-        moments,
-        large=F.expr(f"count_if({is_large})"),
-        small=F.expr(f"count_if(position < {len(columns)} AND n BETWEEN 1 AND {SORT_LIMIT})"),
-        size=total_bytes(moments),
+    bins = _wanted_bins(values, group, levels)
+    bins, found = checkpoint_measured(
+        bins, largest_mixed=F.expr("max(if(low < high, size, 0))"), size=total_bytes(bins)
     )
 
-    group = [*by, "position"]
-    values = of_small_groups = _values(df, columns, by)
-    slices = []
-    if found["large"]:
-        large = moments.where(is_large)
-        slices.append(_narrowed_slices(values, large, group, levels.values()))
-        marked = lookup(values, large.select(*group, "n"), group, "left", found["size"])
-        of_small_groups = marked.where("n IS NULL")
-    if found["small"] or not slices:
-        slices.append(_sorted_slices(of_small_groups, group))
-    quantiles = _read_off(union_all(slices), group, levels)
-    return join_null_safe(moments, quantiles, group, "left").drop("position")
+    # A slice stands for ``size`` copies of the value ``low``, which follow ``before`` smaller
+    # values in a group of ``n``. A bin that mixes several values is cut into one slice for each.
+    slices = [bins.where("low = high")]
+    if found["largest_mixed"]:
+        in_bin = [*group, "bin"]
+        counts = (
+            lookup(values, bins.where("low < high"), in_bin, "inner", found["size"])
+            .groupBy(*in_bin, "n", "before", F.col("value").alias("low"))
+            .agg(F.count("*").alias("size"))
+        )
+        ranked = running_totals(
+            counts, in_bin, ["low"], {"so_far": F.col("size")}, found["largest_mixed"]
+        )
+        slices.append(ranked.withColumn("before", F.expr("before + so_far - size")))
+    return (
+        union_all(slices)
+        .groupBy(*by, F.get(F.lit(list(columns)), "position").alias("column_name"))
+        .agg(*(_interpolated(level).alias(name) for name, level in levels.items()))
+    )
 
 
 def quantile_values(
-    df: DataFrame, columns: Sequence[str], levels: Mapping[str, float], rows: int | None = None
+    df: DataFrame, columns: Sequence[str], levels: Mapping[str, float]
 ) -> dict[str, dict[str, float | None]]:
-    """Quantiles of whole columns as plain numbers, by column and level; None without values.
-
-    A caller that knows the number of ``rows`` saves a pass by giving it.
-    """
-    if (df.count() if rows is None else rows) > SORT_LIMIT:
-        results = {row.column_name: row for row in describe(df, columns, levels).collect()}
-    else:
-        slices = _sorted_slices(_values(df, columns, []), ["position"])
-        quantiles = _read_off(slices, ["position"], levels)
-        results = {columns[row.position]: row for row in quantiles.collect()}
+    """Quantiles of whole columns as plain numbers, by column and level; None without values."""
+    one_per_column = {row.column_name: row for row in quantiles(df, columns, levels).collect()}
     return {
-        name: {level: results[name][level] if name in results else None for level in levels}
+        name: {level: one_per_column.get(name, {level: None})[level] for level in levels}
         for name in columns
     }
 
 
-def _values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    cells = ", ".join(f"{position}, double(`{name}`)" for position, name in enumerate(columns))
-    stacked = df.selectExpr(*by, f"stack({len(columns)}, {cells}) AS (position, value)")
-    return stacked.where("value IS NOT NULL")
-
-
-# A slice stands for ``size`` values from ``low`` to ``high``, which follow ``before`` smaller ones
-# in a group of ``n``.
-
-
-def _sorted_slices(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One slice per distinct value."""
-    ascending = Window.partitionBy(*group).orderBy("low")
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = values.groupBy(*group, F.col("value").alias("low")).agg(F.expr("count(*) AS size"))
-    return counts.withColumns(
-        {"n": F.sum("size").over(whole), "before": F.sum("size").over(so_far) - F.col("size")}
+def describe(
+    df: DataFrame, columns: Sequence[str], levels: Mapping[str, float], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group and ``column_name``: n, mean, std, population_std, minimum, maximum, the levels."""
+    summaries = ", ".join(
+        f"""named_struct(
+            'column_name', '{name}', 'n', count(`{name}`), 'mean', avg(`{name}`),
+            'std', stddev_samp(`{name}`), 'population_std', stddev_pop(`{name}`),
+            'minimum', double(min(`{name}`)), 'maximum', double(max(`{name}`)))"""
+        for name in columns
     )
+    moments = df.groupBy(*by).agg(F.expr(f"array({summaries}) AS all")).select(*by, F.inline("all"))
+    return join_null_safe(moments, quantiles(df, columns, levels, by), [*by, "column_name"], "left")
 
 
-def _narrowed_slices(
-    values: DataFrame, moments: DataFrame, group: Sequence[str], levels: Iterable[float]
+def aggregate_with_medians(
+    df: DataFrame,
+    by: Sequence[str],
+    aggregates: Mapping[str, Column],
+    medians: Mapping[str, str],
+    group_bound: int,
 ) -> DataFrame:
-    """Just the slices that hold a wanted rank, each narrowed down to one distinct value."""
-    wanted = " OR ".join(_holds(rank) for level in levels for rank in _position(level)[:2])
-    # Halving avoids overflow, and a bin of its own for the greatest value guarantees progress.
-    finer_bin = F.expr(
-        f"""CASE WHEN size <= {SORT_LIMIT} THEN value
-                 WHEN value = high THEN -1
-                 ELSE floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {HISTOGRAM_BINS})
-            END"""
-    )
-    earlier = F.sum("size").over(Window.partitionBy("parent").orderBy("low")) - F.col("size")
+    """Per group, the ``aggregates`` and the exact ``medians`` of some columns.
 
-    settled = []
-    slices = moments.selectExpr(
-        *group, "n", "0L AS before", "n AS size", "minimum AS low", "maximum AS high"
+    No group has more rows than ``group_bound``. If that proves them all small, one aggregation
+    does everything; otherwise the medians are found by histogram.
+    """
+    if fits_one_task(group_bound):
+        middles = {name: _middle_of_sorted(source) for name, source in medians.items()}
+        return df.groupBy(*by).agg(*named({**aggregates, **middles}))
+
+    df = checkpoint(df)
+    middles = {
+        name: F.expr(f"max(middle) FILTER (WHERE column_name = '{source}')")
+        for name, source in medians.items()
+    }
+    found = quantiles(df, list(medians.values()), {"middle": 0.5}, by)
+    return join_null_safe(
+        df.groupBy(*by).agg(*named(aggregates)), found.groupBy(*by).agg(*named(middles)), by, "left"
     )
-    while True:
-        slices, found = checkpoint_measured(
-            slices.withColumn("parent", F.monotonically_increasing_id()),
-            wide=F.expr("count_if(low < high)"),
-            size=total_bytes(slices),
-        )
-        settled.append(slices.where("low = high"))
-        if not found["wide"]:
-            return union_all(settled)
-        wide = slices.where("low < high")
-        parts = (
-            lookup(values, wide, group, "inner", found["size"])
-            .where("value BETWEEN low AND high")
-            .groupBy("parent", finer_bin.alias("bin"))
-            .agg(*map(F.expr, ("count(*) AS size", "min(value) AS low", "max(value) AS high")))
-            .withColumn("earlier", earlier)
-        )
-        slices = (
-            parts.join(wide.select("parent", *group, "n", "before"), "parent")
-            .selectExpr(*group, "n", "before + earlier AS before", "size", "low", "high")
-            .where(wanted)
-        )
 
 
-def _read_off(slices: DataFrame, group: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    return slices.groupBy(*group).agg(
-        *(_interpolated(level).alias(name) for name, level in levels.items())
+def _middle_of_sorted(name: str) -> Column:
+    """Aggregate: the median. With many groups this is several times faster than the built-in."""
+    values, n = f"sort_array(collect_list(double(`{name}`)))", f"int(count(`{name}`))"
+    lower, upper = (f"get({values}, int({rank} div 2))" for rank in (f"({n} - 1)", n))
+    return F.expr(f"{lower} + ({upper} - {lower}) / 2")
+
+
+def _wanted_bins(values: DataFrame, group: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    """The range of a double bounds the number of bins, and so the window over a group's bins."""
+    ascending = Window.partitionBy(*group).orderBy("bin")
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wanted = (_holds(rank) for level in levels.values() for rank in _position(level)[:2])
+    return (
+        values.groupBy(*group, "bin")
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumns(
+            {"n": F.sum("size").over(whole), "before": F.sum("size").over(so_far) - F.col("size")}
+        )
+        .where(" OR ".join(wanted))
     )
 
 

@@ -7,39 +7,46 @@ from pyspark.sql import functions as F
 
 from dockpulse.operators.joins import lookup
 from dockpulse.operators.lineage import checkpoint
+from dockpulse.session import shuffle_partitions
 
+# In bytes of UTF-8, which can be sliced in constant time however long the text.
 GRAM_SIZES = (0, 1, 2, 3, 4, 8, 16)
 
 
-def substring_join(needles: DataFrame, texts: DataFrame, by: Sequence[str]) -> DataFrame:
+def substring_join(needles: DataFrame, texts: DataFrame, by: Sequence[str], key: str) -> DataFrame:
     """Each distinct ``needle`` with the rows of ``texts`` in its group whose ``text`` holds it.
 
     A needle is not tried on every text of the group, only on those that share its rarest n-gram.
-    Every text that holds the needle holds that n-gram, so no match is lost.
+    Every text that holds the needle holds that n-gram, so no match is lost. ``key`` is a unique
+    column of ``texts``.
     """
     sizes = F.lit(list(GRAM_SIZES))
-    longest_fit = F.array_max(F.filter(sizes, lambda size: size <= F.length("needle")))
+    longest_fit = F.array_max(F.filter(sizes, lambda size: size <= F.octet_length("needle")))
     needle_grams = (
         needles.select(*by, "needle")
         .where("needle IS NOT NULL")
         .distinct()
-        .withColumn("size", longest_fit)
-        .select(*by, "needle", F.explode(_grams("needle", F.col("size"))).alias("gram"))
+        .withColumns({"bytes": F.col("needle").cast("binary"), "size": longest_fit})
+        .select(*by, "needle", _grams())
     )
-    text_grams = F.flatten(F.transform(sizes, lambda size: _grams("text", size)))
-    entry = [*by, "gram"]
-    index = checkpoint(
-        texts.withColumn("gram", F.explode(text_grams)).join(needle_grams, entry, "left_semi")
+    text_grams = (
+        texts.repartition(shuffle_partitions(texts.sparkSession), key)
+        .withColumns({"bytes": F.col("text").cast("binary"), "size": F.explode(sizes)})
+        .where("size <= length(bytes)")
+        .select(*by, key, _grams())
     )
+    entry = [*by, "gram"]
+    index = checkpoint(lookup(text_grams, needle_grams.select(*entry).distinct(), entry, "inner"))
     rarest = (
         needle_grams.join(index.groupBy(*entry).count(), entry, "left")
         .groupBy(*by, "needle")
-        .agg(F.min_by("gram", F.struct("count", "gram")).alias("gram"))
+        .agg(F.min_by("gram", F.zeroifnull("count")).alias("gram"))
     )
-    return lookup(index, rarest, entry, "inner").where("contains(text, needle)").drop("gram")
+    candidates = lookup(index, rarest, entry, "inner").select(key, "needle")
+    return candidates.join(texts, key).where("contains(text, needle)")
 
 
-def _grams(text: str, size: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.length(text) - size + 1)
-    grams = F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, size)))
-    return F.when(F.length(text) >= size, grams).otherwise(F.array())
+def _grams() -> Column:
+    """One row per distinct stretch of ``size`` in ``bytes``. Colliding hashes only add a try."""
+    hashes = "transform(sequence(1, length(bytes) - size + 1), i -> xxhash64(substr(bytes, i, size)))"
+    return F.expr(f"explode_outer(array_distinct({hashes})) AS gram")

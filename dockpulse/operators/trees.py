@@ -1,6 +1,5 @@
 """Regression with Spark ML's tree ensembles: repeatable fits, and models that know their inputs."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar
@@ -12,7 +11,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.operators.columns import require_columns
@@ -30,7 +29,10 @@ MIN_LEAF_SHARE = 1 / 1024
 STOPPING_SHARE = 0.1
 STOPPING_GAIN = 0.003
 
-_MIN_TASK_WORK = 200_000
+# Every task keeps a histogram for every open node, so a few rows are best left to a few tasks.
+_MIN_ROWS_PER_TASK = 10_000
+# A forest keeps a few kilobytes per training row in executor memory while it grows.
+_CACHED_ROWS_PER_TASK = 150_000
 
 
 class NoTrainingRows(ValueError):
@@ -44,9 +46,10 @@ class Boosted:
     family: ClassVar[str] = "boosted"
     max_trees: int = 1000
     max_depth: int = 6
-    min_leaf: int = 5
+    min_leaf: int = 20
     rate: float = 0.05
     row_share: float = 1.0
+    feature_share: float = 1.0
     min_leaf_share: float = MIN_LEAF_SHARE
 
 
@@ -117,6 +120,11 @@ def saved_settings(workspace: Workspace, name: str) -> Boosted | Forest:
     return _FAMILIES[card["family"]][0](**card["settings"])
 
 
+def fits_at_once(spark: SparkSession, rows: int) -> int:
+    """How many models to fit side by side: small fits mostly wait, large ones need the memory."""
+    return max(1, _CACHED_ROWS_PER_TASK * shuffle_partitions(spark) // max(rows, 1))
+
+
 def fit(
     settings: Boosted | Forest,
     train: DataFrame,
@@ -157,8 +165,7 @@ def fit(
         rows = rows.withColumn("_held_out", F.explode(F.lit([False, True])))
 
     # Spark draws its samples partition by partition, so a repeatable fit needs a fixed layout.
-    work = counts["all"] * (len(features) if boosting else settings.max_trees)
-    tasks = min(math.ceil(work / _MIN_TASK_WORK) + 1, shuffle_partitions(train.sparkSession))
+    tasks = min(2 + counts["all"] // _MIN_ROWS_PER_TASK, shuffle_partitions(train.sparkSession))
     laid_out = rows.repartition(tasks, "_key").sortWithinPartitions("_key")
     return TreeModel(settings, tuple(features), _estimator(settings, seed).fit(laid_out))
 
@@ -186,6 +193,7 @@ def _estimator(settings: Boosted | Forest, seed: int) -> GBTRegressor | RandomFo
         maxIter=settings.max_trees,
         stepSize=settings.rate,
         subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
         maxBins=64,
         validationIndicatorCol="_held_out",
         validationTol=STOPPING_GAIN,

@@ -7,7 +7,7 @@ from dockpulse.functions.calendar import cyclic, period_flags
 from dockpulse.functions.weather import weather_flags
 from dockpulse.operators.columns import named
 from dockpulse.operators.lineage import checkpoint_measured
-from dockpulse.plans.demand.hourly import hourly_demand
+from dockpulse.plans.demand.hourly import RIDE_FIGURES, hourly_demand
 from dockpulse.plans.ingest.weather import daily_weather
 from dockpulse.plans.quality.cleaning import clean_weather
 from dockpulse.sources.tables import read_table
@@ -29,15 +29,6 @@ WEATHER_FLAGS = ("is_rainy", "is_heavy_rain", "is_cold", "is_hot")
 # How many rows back each lag looks, and how many preceding rows each mean covers.
 LAGS = {"rides_last_hour": 1, "rides_same_hour_yesterday": 24, "rides_same_hour_last_week": 168}
 ROLLING_MEANS = {"rides_rolling_3h": 3, "rides_rolling_24h": 24}
-RIDE_FEATURES = (
-    "duration_mean",
-    "duration_std",
-    "duration_median",
-    "distance_mean",
-    "distance_std",
-    "distance_median",
-    "member_ratio",
-)
 
 _KNOWN_IN_ADVANCE = (
     *CALENDAR_FEATURES,
@@ -48,7 +39,7 @@ _KNOWN_IN_ADVANCE = (
     *LAGS,
     *ROLLING_MEANS,
 )
-FEATURES = (*_KNOWN_IN_ADVANCE, *RIDE_FEATURES)
+FEATURES = (*_KNOWN_IN_ADVANCE, *RIDE_FIGURES)
 FLAG_FEATURES = (*PERIOD_FLAGS, *WEATHER_FLAGS)
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in FLAG_FEATURES)
 
@@ -96,7 +87,7 @@ def feature_matrix(hourly: DataFrame, weather: DataFrame) -> DataFrame:
             "(1 - is_weekend) * is_morning_rush AS weekday_morning_rush",
             "(1 - is_weekend) * is_evening_rush AS weekday_evening_rush",
         )
-        .select("ride_date", *_KNOWN_IN_ADVANCE, "ride_count", *RIDE_FEATURES)
+        .select("ride_date", *_KNOWN_IN_ADVANCE, "ride_count", *RIDE_FIGURES)
     )
 
 

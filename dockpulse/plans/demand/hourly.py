@@ -1,18 +1,23 @@
 """Rides per clock hour across the network."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions.geo import EARTH_RADIUS_KM, haversine
 from dockpulse.functions.numeric import snap_to_zero
 from dockpulse.functions.times import at_hour, day_of
-from dockpulse.operators.columns import named
 from dockpulse.operators.lineage import checkpoint_measured
-from dockpulse.operators.quantiles import describe
+from dockpulse.operators.ordering import largest_group
+from dockpulse.operators.quantiles import aggregate_with_medians
 from dockpulse.plans.rides import is_member, timed_rides
 from dockpulse.sources.tables import read_table
 
-_MEASURES = ("duration", "distance")
+_MEASURES = {"duration": "minutes", "distance": "kilometres"}
+
+RIDE_FIGURES = (
+    *(f"{measure}_{figure}" for measure in _MEASURES for figure in ("mean", "std", "median")),
+    "member_ratio",
+)
 
 
 def hourly_system_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,45 +40,38 @@ def approx_hourly_medians(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 def hourly_demand(trips: DataFrame) -> DataFrame:
     """Ride count, minutes, kilometres and member share per hour; hours without rides hold 0."""
-    kilometres = haversine(
-        ("start_station_latitude", "start_station_longitude"),
-        ("end_station_latitude", "end_station_longitude"),
-        EARTH_RADIUS_KM,
-    )
-    timed = timed_rides(trips, kilometres.alias("distance"), is_member())
     day_number = F.unix_date(day_of("hour_start"))
-    timed, span = checkpoint_measured(
-        timed.withColumnRenamed("minutes", "duration"),
-        rides=F.count("*"),
+    ridden, span = checkpoint_measured(
+        _hours_with_rides(trips),
+        hours=F.count("*"),
         first_day=F.min(day_number),
         last_day=F.max(day_number),
     )
-    described = describe(timed, _MEASURES, {"median": 0.5}, ["hour_start"], ["is_member"])
-
-    def figure(measure: str, kind: str) -> Column:
-        value = F.expr(f"max({kind}) FILTER (WHERE column_name = '{measure}')")
-        return F.zeroifnull(value) if kind == "std" else value
-
-    figures = {
-        f"{measure}_{kind}": figure(measure, kind)
-        for measure in _MEASURES
-        for kind in ("mean", "std", "median")
-    }
-    figures["member_ratio"] = figure("is_member", "mean")
-    ridden = described.groupBy("hour_start").agg(F.max("n").alias("ride_count"), *named(figures))
-
-    days = range(span["first_day"], span["last_day"] + 1) if span["rides"] else range(0)
+    days = range(span["first_day"], span["last_day"] + 1) if span["hours"] else range(0)
     rideless = F.col("ride_count").isNull()
+    figures = (F.when(rideless, 0.0).otherwise(snap_to_zero(n)).alias(n) for n in RIDE_FIGURES)
     return (
         _calendar(trips.sparkSession, days)
         .join(ridden, "hour_start", "left")
-        .select(
-            "ride_date",
-            "hour",
-            F.zeroifnull("ride_count").alias("ride_count"),
-            *(F.when(rideless, 0.0).otherwise(snap_to_zero(name)).alias(name) for name in figures),
-        )
+        .select("ride_date", "hour", F.zeroifnull("ride_count").alias("ride_count"), *figures)
+    )
+
+
+def _hours_with_rides(trips: DataFrame) -> DataFrame:
+    kilometres = haversine(
+        ("start_station_latitude", "start_station_longitude"),
+        ("end_station_latitude", "end_station_longitude"),
+        EARTH_RADIUS_KM,
     )
+    aggregates, medians = {"ride_count": F.count("*"), "member_ratio": F.avg("is_member")}, {}
+    for measure, source in _MEASURES.items():
+        aggregates[f"{measure}_mean"] = F.avg(source)
+        aggregates[f"{measure}_std"] = F.zeroifnull(F.stddev_samp(source))
+        medians[f"{measure}_median"] = source
+    # An hour has no more rides than deliveries, and those can be counted from a single column.
+    busiest = largest_group(trips, F.window("start_time", "1 hour").start)
+    timed = timed_rides(trips, kilometres.alias("kilometres"), is_member())
+    return aggregate_with_medians(timed, ["hour_start"], aggregates, medians, busiest)
 
 
 def _calendar(spark: SparkSession, days: range) -> DataFrame:

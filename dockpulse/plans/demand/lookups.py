@@ -29,17 +29,15 @@ def hour_of_day_profile(
 def station_ride_shares(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each station name's share of all rides, also saved as a JSON lookup.
+    """Each station name's share of all rides, also saved as a JSON lookup."""
+    trips = read_table(spark, data_dir, "trips")
+    return _publish_shares(trips, "station_name", Workspace(spark, out_dir))
 
-    The lookup grows with the network, so it is written in pages: one object per line.
-    """
-    shares = ride_shares(read_table(spark, data_dir, "trips"))
-    ranked, _ = number_rows(shares, [F.desc("rides"), "station_name"], "place")
-    pages = ranked.groupBy(F.expr(f"(place - 1) div {SHARES_PER_PAGE} AS page")).agg(
-        F.expr("map_from_entries(collect_list(struct(station_name, round(share, 6)))) AS shares")
-    )
-    Workspace(spark, out_dir).table("station_shares", "json").write(pages)
-    return ranked
+
+def station_id_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each station id's share of all rides, which holds across renamings; also saved as JSON."""
+    trips = read_table(spark, data_dir, "trips")
+    return _publish_shares(trips, "station_id", Workspace(spark, out_dir))
 
 
 def usual_rides(trips: DataFrame) -> DataFrame:
@@ -70,3 +68,13 @@ def ride_shares(trips: DataFrame, station: str = "station_name") -> DataFrame:
         started.groupBy(station).agg(F.count("*").alias("rides")), rides=F.sum("rides")
     )
     return counts.dropna().withColumn("share", F.col("rides") / (measured["rides"] or 1))
+
+
+def _publish_shares(trips: DataFrame, station: str, workspace: Workspace) -> DataFrame:
+    """The lookup grows with the network, so it is written in pages: one object per line."""
+    ranked, _ = number_rows(ride_shares(trips, station), [F.desc("rides"), station], "place")
+    pages = ranked.groupBy(F.expr(f"(place - 1) div {SHARES_PER_PAGE} AS page")).agg(
+        F.expr(f"map_from_entries(collect_list(struct({station}, round(share, 6)))) AS shares")
+    )
+    workspace.table(f"{station}_shares", "json").write(pages)
+    return ranked

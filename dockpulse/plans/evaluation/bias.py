@@ -12,7 +12,8 @@ from dockpulse.functions.numeric import holds, population_std
 from dockpulse.functions.scores import Errors
 from dockpulse.functions.significance import f_tail
 from dockpulse.operators.columns import named
-from dockpulse.operators.lineage import checkpoint, checkpoint_measured
+from dockpulse.operators.lineage import checkpoint
+from dockpulse.operators.ordering import top_within
 from dockpulse.operators.quantiles import quantile_values
 from dockpulse.plans.predictions import scored_predictions
 from dockpulse.sources.tables import LOGGED_FLAGS, read_table
@@ -60,6 +61,21 @@ def forecast_bias_flags(
     return flags
 
 
+def worst_forecast_slices(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """Each dimension's slices with the greatest error, and which way the model is off in them."""
+    slices = forecast_bias_slices(spark, data_dir)
+    worst_first = [F.round("mae", 9).desc(), "slice"]
+    return top_within(slices, ["dimension"], worst_first, count, "place").selectExpr(
+        "dimension",
+        "place",
+        "slice",
+        "n",
+        "mae",
+        "bias",
+        "if(bias > 0, 'over', 'under') AS direction",
+    )
+
+
 def forecast_disparity_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test for worse predictions in bad weather, by day type and between periods of the day."""
     return disparity_tests(scored_predictions(read_table(spark, data_dir, "prediction_log")))
@@ -67,11 +83,9 @@ def forecast_disparity_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_slices(scored: DataFrame) -> DataFrame:
     """Scores of every slice of every dimension, and of 'overall', from one aggregation."""
-    scored, measured = checkpoint_measured(
-        scored.select("target_hour", "actual", "predicted", *LOGGED_FLAGS), rows=F.count("*")
-    )
+    scored = checkpoint(scored.select("target_hour", "actual", "predicted", *LOGGED_FLAGS))
     levels = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
-    quartiles = quantile_values(scored, ["actual"], levels, measured["rows"])["actual"]
+    quartiles = quantile_values(scored, ["actual"], levels)["actual"]
     within = (F.when(F.col("actual") <= edge, name) for name, edge in quartiles.items())
     memberships = [
         ("overall", F.lit("all")),

@@ -156,7 +156,7 @@ def compare_predictions(scored: DataFrame, workspace: Workspace, **context: obje
     )
     count = values.pop("rows")
     absolute = rows.select(*(errors.absolute.alias(model) for model, errors in models.items()))
-    for model, found in quantile_values(absolute, list(models), ERROR_PERCENTILES, count).items():
+    for model, found in quantile_values(absolute, list(models), ERROR_PERCENTILES).items():
         values |= {f"{model} {metric}": value for metric, value in found.items()}
 
     metrics = dict.fromkeys(name.split()[1] for name in values) if count else ()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions.scores import Errors
-from dockpulse.functions.times import hour_start
+from dockpulse.functions.times import hour_start, moment
 from dockpulse.operators.duplicates import deduplicate
 from dockpulse.operators.ordering import number_rows
 from dockpulse.operators.quantiles import quantile_values
@@ -16,11 +16,17 @@ def station_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's pickup forecast errors, worst first, judging an hour by its last forecast."""
     slot = ["station_id", "forecast_time"]
     forecasts = read_table(spark, data_dir, "station_forecasts")
-    final = deduplicate(forecasts.where("predicted_pickups IS NOT NULL"), slot, ["issued_at"], "last")
+    forecasts = forecasts.where("predicted_pickups IS NOT NULL")
+    final = deduplicate(forecasts, slot, ["issued_at"], "last")
+
+    # Rides outside the forecast period still decide which delivery is first, but need no station.
+    period = forecasts.selectExpr("string(min(forecast_time))", "string(max(forecast_time))").first()
+    started = hour_start("start_time")
+    station = F.when(started.between(*map(moment, period)), F.col("start_station_id"))
     pickups = rides(
         read_table(spark, data_dir, "trips"),
-        F.col("start_station_id").alias("station_id"),
-        hour_start("start_time").alias("forecast_time"),
+        station.alias("station_id"),
+        started.alias("forecast_time"),
     )
     actuals = pickups.groupBy(*slot).agg(F.count("*").alias("actual"))
 
@@ -37,8 +43,8 @@ def station_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
             errors.finite_r2(single_row=0.0).alias("r2"),
         )
     )
-    ranked, stations = number_rows(scores, [F.round("mae", 9).desc(), "station_id"], "worst_place")
-    medians = quantile_values(ranked, ["mae", "r2"], {"median": 0.5}, stations)
+    ranked, _ = number_rows(scores, [F.round("mae", 9).desc(), "station_id"], "worst_place")
+    medians = quantile_values(ranked, ["mae", "r2"], {"median": 0.5})
     return ranked.withColumns(
         {f"median_{name}": F.lit(found["median"]).cast("double") for name, found in medians.items()}
     )

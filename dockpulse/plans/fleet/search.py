@@ -7,7 +7,7 @@ from dockpulse.functions.geo import EARTH_RADIUS_MILES
 from dockpulse.operators.columns import union_all
 from dockpulse.operators.joins import lookup
 from dockpulse.operators.neighbours import nearest_sites
-from dockpulse.operators.ordering import rank_within
+from dockpulse.operators.ordering import largest_group, rank_within
 from dockpulse.operators.text_search import substring_join
 from dockpulse.plans.fleet.status import latest_status
 from dockpulse.session import side_by_side
@@ -28,8 +28,9 @@ def station_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
         "area_id", "station_id", "name", "lower(name) AS text"
     )
     question = ["area_id", "needle"]
-    matches = substring_join(searches, names, ["area_id"]).drop("text")
-    answers = rank_within(matches, question, ["name", "station_id"], "place")
+    matches = substring_join(searches, names, ["area_id"], "station_id").drop("text")
+    most_answers = largest_group(names, "area_id")
+    answers = rank_within(matches, question, ["name", "station_id"], "place", most_answers)
     return lookup(searches, answers, question, "inner").selectExpr(
         "request_id", "station_id", "name", "int(place) AS place"
     )

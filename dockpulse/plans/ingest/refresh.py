@@ -5,7 +5,7 @@ decides whether cleaning is due, so a run after a crash picks up exactly what wa
 """
 
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from datetime import UTC, datetime
 from functools import partial
 
@@ -43,6 +43,16 @@ class DatasetStatus:
     last_cleaning: str | None
 
 
+def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Collect and clean trips, weather and colleges once, and return each dataset's status."""
+    return literal_table(
+        spark,
+        map(astuple, refresh(spark, data_dir, Workspace(spark, out_dir))),
+        """dataset STRING, raw_rows BIGINT, clean_rows BIGINT, reason STRING, drift_due BOOLEAN,
+        last_collection STRING, last_cleaning STRING""",
+    )
+
+
 def daily_refresh_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the refresh, then run it again to confirm that nothing is left to do."""
     workspace = Workspace(spark, out_dir)

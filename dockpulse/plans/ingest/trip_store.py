@@ -31,7 +31,7 @@ _STORED_COLUMNS = (*DELIVERY_ORDER, *TRIP_COLUMNS)
 _DELIVERY = f"struct({', '.join(DELIVERY_ORDER)})"
 _YEAR = "coalesce(year(start_time), 0)"
 # A row without a ride id is a ride of its own.
-_RIDE = "coalesce('id:' || ride_id, 'row:' || origin_no || ':' || origin) AS _ride"
+_RIDE = "coalesce(ride_id || ':id', origin_no || ':' || origin || ':row') AS _ride"
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ from dockpulse.sources.workspace import Workspace
 log = logging.getLogger(__name__)
 
 HOUR_KEY = ("ride_date", "hour")
-NETWORK_BOOSTED = Boosted(max_depth=8, row_share=0.8)
+NETWORK_BOOSTED = Boosted(max_depth=8, row_share=0.8, feature_share=0.9)
 CONTENDERS = (NETWORK_BOOSTED, Forest())
 
 

@@ -20,6 +20,7 @@ from dockpulse.sources.workspace import Workspace
 OVERALL = 0
 QUANTILES = {"q10": 0.1, "q25": 0.25, "median": 0.5, "q75": 0.75, "q90": 0.9}
 
+_NUMERIC = (*LOGGED_MEASURES, "actual", "predicted")
 _EXTENT = "baseline_month INT, baseline_rows BIGINT, first_date DATE, last_date DATE, years STRING"
 
 
@@ -38,9 +39,8 @@ def monitoring_numeric_baselines(
     settings: Monitoring = Monitoring(),
 ) -> DataFrame:
     """Save statistics of the logged measures, labels and predictions of the training period."""
-    numeric = (*LOGGED_MEASURES, "actual", "predicted")
     rows, workspace = _training_rows(spark, data_dir, settings), Workspace(spark, out_dir)
-    return save_baseline(rows, "target_hour", workspace, numeric, (), settings).numeric
+    return save_baseline(rows, "target_hour", workspace, _NUMERIC, (), settings).numeric
 
 
 def monitoring_category_baselines(
@@ -54,6 +54,17 @@ def monitoring_category_baselines(
     return save_baseline(rows, "target_hour", workspace, (), LOGGED_FLAGS, settings).categories
 
 
+def save_monitoring_baselines(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Monitoring = Monitoring(),
+) -> DataFrame:
+    """Save one version that covers measures and flags alike, for daily monitoring to load."""
+    rows, workspace = _training_rows(spark, data_dir, settings), Workspace(spark, out_dir)
+    return save_baseline(rows, "target_hour", workspace, _NUMERIC, LOGGED_FLAGS, settings).numeric
+
+
 def save_baseline(
     rows: DataFrame,
     time: str,
@@ -69,7 +80,7 @@ def save_baseline(
     """
     version = len((workspace.folder / "reports" / "baseline").names()) + 1
     stored = workspace.table(f"baselines/v{version}/rows", split_by="calendar_month")
-    stored.write(rows.withColumn("calendar_month", F.month(time)))
+    stored.write(rows.select(time, *numeric, *flags, F.month(time).alias("calendar_month")))
     pooled = stored.read().withColumn(
         "baseline_month", F.explode(F.array(F.lit(OVERALL), F.month(time)))
     )

@@ -21,6 +21,7 @@ from dockpulse.plans.monitoring.assessment import (
     flag_feature_tests,
     numeric_feature_tests,
 )
+from dockpulse.plans.monitoring.baselines import load_baseline_rows
 from dockpulse.plans.monitoring.windows import choose_windows
 from dockpulse.plans.predictions import distinct_predictions
 from dockpulse.settings import Monitoring
@@ -39,21 +40,25 @@ def drift_monitoring_run(
     data_dir: str,
     out_dir: str | None = None,
     settings: Monitoring = Monitoring(),
+    baseline_dir: str | None = None,
 ) -> DataFrame:
     """Test the latest logged calls for drift, write a dated report and decide on retraining.
 
+    The baseline is the newest one saved in ``baseline_dir``, or else the log's training period.
     Returns one row, or none if there are no current or no baseline rows.
     """
     log = read_table(spark, data_dir, "prediction_log")
     windows = choose_windows(distinct_predictions(log), "target_hour", settings)
-    baseline, current = (
-        distinct_predictions(log.where(window)) for window in (windows.baseline, windows.current)
-    )
+    current = distinct_predictions(log.where(windows.current))
+    if baseline_dir:
+        baseline, month = load_baseline_rows(Workspace(spark, baseline_dir), windows.current_month)
+    else:
+        baseline, month = distinct_predictions(log.where(windows.baseline)), windows.baseline_month
     found = assess_drift(baseline, current, LOGGED_MEASURES, LOGGED_FLAGS, settings)
-    Workspace(spark, out_dir).report("drift", found.report(baseline_month=windows.baseline_month))
+    Workspace(spark, out_dir).report("drift", found.report(baseline_month=month))
 
     verdict = (
-        windows.baseline_month,
+        month,
         found.baseline_rows,
         found.current_rows,
         len(found.drifted_features),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.numeric import percent, population_std
 from dockpulse.functions.scores import Errors
 from dockpulse.functions.times import moment, month_start
+from dockpulse.operators.columns import union_all
 from dockpulse.operators.drift import (
     category_tests,
     kolmogorov_smirnov,
@@ -61,6 +62,36 @@ def category_drift(
     return tests.withColumnRenamed("period", "month_start").withColumn("severity", severity)
 
 
+def monthly_drift_verdict(
+    spark: SparkSession, data_dir: str, settings: Monitoring = Monitoring()
+) -> DataFrame:
+    """One line per month over all features: how many drifted, how badly, and whether to retrain.
+
+    Numeric features are rated by population stability, flags by Jensen-Shannon distance. Unlike
+    p-values, neither grows more alarming just because there are more rows.
+    """
+    ratings = union_all(
+        rate(spark, data_dir, settings).select("month_start", "feature", "severity")
+        for rate in (feature_drift_psi, category_drift)
+    )
+    moved = "collect_list(if(severity IN ('critical', 'warning'), feature, NULL))"
+    months = ratings.groupBy("month_start").agg(
+        F.expr("count_if(severity != 'insufficient') AS features_checked"),
+        F.expr("count_if(severity = 'critical') AS critical_features"),
+        F.expr("count_if(severity = 'warning') AS warning_features"),
+        F.expr(f"array_join(sort_array({moved}), ',') AS drifted_features"),
+    )
+    return months.selectExpr(
+        "*",
+        """CASE WHEN critical_features > 0 THEN 'critical'
+                WHEN warning_features > 0 THEN 'warning'
+                WHEN features_checked > 0 THEN 'none'
+                ELSE 'insufficient'
+           END AS severity""",
+        "critical_features > 0 AS retrain",
+    )
+
+
 def prediction_performance_drift(
     spark: SparkSession, data_dir: str, settings: Monitoring = Monitoring()
 ) -> DataFrame:

@@ -12,11 +12,12 @@ from dockpulse.settings import Monitoring
 
 
 class Windows(NamedTuple):
-    """Conditions that select the two sets of rows, and the calendar month of the baseline."""
+    """Conditions that select the two sets of rows, and the calendar month of each."""
 
     baseline: Column
     current: Column
     baseline_month: int
+    current_month: int
 
 
 def choose_windows(rows: DataFrame, time: str, settings: Monitoring) -> Windows:
@@ -38,5 +39,5 @@ def choose_windows(rows: DataFrame, time: str, settings: Monitoring) -> Windows:
         current = ~in_training & ~in_production
         month = max(sorted(sizes["test"]), key=sizes["test"].get, default=OVERALL)
     if sizes["training"][month] >= settings.min_baseline_rows:
-        return Windows(in_training & (F.month(time) == month), current, month)
-    return Windows(in_training, current, OVERALL)
+        return Windows(in_training & (F.month(time) == month), current, month, month)
+    return Windows(in_training, current, OVERALL, month)

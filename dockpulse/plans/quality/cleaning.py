@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from dockpulse.operators.columns import nan_to_null, require_columns
 from dockpulse.operators.duplicates import assert_unique, deduplicate
 from dockpulse.operators.joins import lookup, total_bytes
-from dockpulse.operators.missing import count_missing, drop_incomplete, fill_missing, is_complete
+from dockpulse.operators.lineage import observed
+from dockpulse.operators.missing import (
+    count_missing,
+    drop_incomplete,
+    fill_missing,
+    is_complete,
+    null_counts,
+)
 from dockpulse.operators.ordering import number_rows
 from dockpulse.plans.ingest.weather import WEATHER_COLUMNS, daily_weather
 from dockpulse.plans.rides import REQUIRED_OF_A_RIDE
@@ -144,8 +151,9 @@ def _store(
     raw_version: int | None,
 ) -> Table:
     table = workspace.table(f"cleaned/{dataset}")
+    cleaned, written = observed(cleaned, rows=F.count("*"), nulls=null_counts(cleaned))
     table.write(cleaned, raw_version=raw_version)
-    kept, nulls = count_missing(table.read())
+    kept, nulls = written.get["rows"], dict(zip(cleaned.columns, written.get["nulls"]))
     rows = {**stages, "kept": kept, "removed": stages["read"] - kept}
     workspace.report(f"{dataset}_cleaning", {"rows": rows, "nulls_left": nulls})
     return table

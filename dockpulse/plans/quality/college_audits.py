@@ -1,12 +1,12 @@
 """Whether a few cities or sizes dominate the college list."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions.numeric import percent
-from dockpulse.operators.joins import join_null_safe
 from dockpulse.operators.ordering import number_rows
-from dockpulse.operators.quantiles import describe
+from dockpulse.operators.profiling import column_profile
+from dockpulse.operators.quantiles import aggregate_with_medians, describe
 from dockpulse.sources.tables import read_table
 
 # Enrolment classes, each from just above its first bound up to its second.
@@ -24,24 +24,31 @@ def college_concentration_audit(spark: SparkSession, data_dir: str) -> DataFrame
     colleges = read_table(spark, data_dir, "colleges").selectExpr(
         "city", "numstudent", "if(numstudent > 0, numstudent, NULL) AS enrolled"
     )
-    per_city = colleges.groupBy("city").agg(
-        F.count("*").alias("colleges"),
-        F.zeroifnull(F.sum("numstudent")).alias("students"),
-        F.count_if(F.col("numstudent") == 0).alias("zero_students"),
-        F.count_if(F.col("numstudent").isNull()).alias("missing_students"),
+    all_colleges, all_students, most_in_a_city = (
+        colleges.groupBy("city")
+        .agg(F.count("*").alias("colleges"), F.sum("numstudent").alias("students"))
+        .selectExpr("sum(colleges)", "greatest(sum(students), 0)", "coalesce(max(colleges), 0)")
+        .first()
     )
-    cities, _ = number_rows(per_city, [F.desc("students"), F.asc_nulls_last("city")], "place")
-    all_colleges, all_students = cities.selectExpr(
-        "sum(colleges)", "greatest(sum(students), 0)"
-    ).first()
-    enrolment = describe(colleges, ["enrolled"], {"median": 0.5}, by=["city"])
+    figures = {
+        "colleges": F.count("*"),
+        "students": F.zeroifnull(F.sum("numstudent")),
+        "zero_students": F.count_if(F.col("numstudent") == 0),
+        "missing_students": F.count_if(F.col("numstudent").isNull()),
+        "nonzero_mean": F.avg("enrolled"),
+    }
+    per_city = aggregate_with_medians(
+        colleges, ["city"], figures, {"nonzero_median": "enrolled"}, most_in_a_city
+    )
+    most_students_first = [F.desc("students"), F.asc_nulls_last("city")]
+    cities, _ = number_rows(per_city, most_students_first, "student_place")
 
     college_pct = percent("colleges", F.lit(all_colleges))
     student_pct = percent("students", F.lit(all_students))
     concentration = (
         F.when(college_pct > 30, "dominant").when(college_pct > 20, "high").otherwise("normal")
     )
-    return join_null_safe(cities, enrolment, ["city"], "left").select(
+    return cities.select(
         "city",
         "colleges",
         college_pct.alias("college_pct"),
@@ -49,20 +56,17 @@ def college_concentration_audit(spark: SparkSession, data_dir: str) -> DataFrame
         "students",
         student_pct.alias("student_pct"),
         (F.zeroifnull(student_pct) > 40).alias("student_dominant"),
-        F.col("place").alias("student_place"),
+        "student_place",
         "zero_students",
         "missing_students",
-        F.col("mean").alias("nonzero_mean"),
-        F.col("median").alias("nonzero_median"),
+        "nonzero_mean",
+        "nonzero_median",
     )
 
 
 def college_size_by_city(spark: SparkSession, data_dir: str, cities: int = 8) -> DataFrame:
     """Colleges by size class in the cities that have the most."""
-    classes = (
-        F.expr(f"count_if(numstudent > {above} AND numstudent <= {up_to}) AS size_{name}")
-        for name, (above, up_to) in SIZE_CLASSES.items()
-    )
+    classes = (_count_of_size(name).alias(f"size_{name}") for name in SIZE_CLASSES)
     return (
         read_table(spark, data_dir, "colleges")
         .where("city IS NOT NULL")
@@ -71,3 +75,34 @@ def college_size_by_city(spark: SparkSession, data_dir: str, cities: int = 8) ->
         .orderBy(F.desc("colleges"), "city")
         .limit(cities)
     )
+
+
+def college_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of colleges in each size class, and its percentage of the whole list."""
+    classes = (F.struct(F.lit(name), _count_of_size(name)) for name in SIZE_CLASSES)
+    return (
+        read_table(spark, data_dir, "colleges")
+        .agg(F.count("*").alias("listed"), F.array(*classes).alias("classes"))
+        .select("listed", F.inline("classes").alias("size_class", "colleges"))
+        .select("size_class", "colleges", percent("colleges", "listed").alias("college_pct"))
+    )
+
+
+def college_enrolment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread and quartiles of present and earlier enrolment, leaving out zeros."""
+    enrolled = read_table(spark, data_dir, "colleges").selectExpr(
+        *(f"if({name} > 0, {name}, NULL) AS {name}" for name in ("numstudent", "numstudents13"))
+    )
+    levels = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    summary = describe(enrolled, enrolled.columns, levels)
+    return summary.select("column_name", "n", "mean", "std", "minimum", *levels, "maximum")
+
+
+def college_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and distinct values of every college column, to see what cleaning will fill."""
+    return column_profile(read_table(spark, data_dir, "colleges").drop("objectid"))
+
+
+def _count_of_size(size_class: str) -> Column:
+    above, up_to = SIZE_CLASSES[size_class]
+    return F.count_if((F.col("numstudent") > above) & (F.col("numstudent") <= up_to))

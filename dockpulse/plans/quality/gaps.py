@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.operators.lineage import checkpoint
 from dockpulse.operators.missing import count_missing, fill_missing
 from dockpulse.sources.tables import read_table
 from dockpulse.sources.workspace import Workspace
@@ -28,7 +27,7 @@ def fill_missing_by_plan(
     trips = read_table(spark, data_dir, "trips").selectExpr(
         "row_no", *TRIP_FILL_PLAN, *(f"birth_year AS {name}" for name in variants)
     )
-    filled = checkpoint(fill_missing(trips, TRIP_FILL_PLAN | variants))
+    filled = fill_missing(trips, TRIP_FILL_PLAN | variants)
     rows, nulls = count_missing(filled)
     Workspace(spark, out_dir).report("trips_filling", {"rows": rows, "nulls_left": nulls})
     return filled

@@ -9,6 +9,7 @@ from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -51,17 +52,12 @@ def write_yearly_files(df: DataFrame, time: str, folder: str, file_format: str)
 def load_folder(
     spark: SparkSession, folder: str, csv_types: Mapping[str, str] | None = None
 ) -> LoadedFolder:
-    """All files under a folder as one table with the union of their columns.
+    """All files under a folder, or a single file, as one table with the union of their columns.
 
     The files' common extension picks the reader. CSV columns are text unless ``csv_types`` names a
     type, and a CSV file without a usable header or with ragged records is skipped as a whole.
     """
-    if not Folder(spark, folder).exists():
-        raise FileNotFoundError(f"{folder} is not a folder")
-    listing = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-    files = listing.inputFiles()
-    if not files:
-        raise FileNotFoundError(f"{folder} holds no files")
+    files = _list_files(spark, str(folder))
     extension, *others = sorted({PurePosixPath(path).suffix.lower() for path in files})
     if others:
         raise ValueError(f"{folder} mixes extensions: {', '.join([extension, *others])}")
@@ -73,6 +69,16 @@ def load_folder(
     return LoadedFolder(rows, [])
 
 
+def _list_files(spark: SparkSession, folder: str) -> list[str]:
+    try:
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles()
+    except AnalysisException as error:
+        raise FileNotFoundError(f"{folder} does not exist") from error
+    if not files:
+        raise FileNotFoundError(f"{folder} holds no files")
+    return files
+
+
 def _load_csv_files(
     spark: SparkSession, files: list[str], types: Mapping[str, str]
 ) -> LoadedFolder:
