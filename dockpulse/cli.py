@@ -1,4 +1,4 @@
-"""The command line: ``dockpulse JOB DATA_DIR``, with an option for each plain parameter of a job."""
+"""The command line: ``dockpulse JOB DATA_DIR``, with options for a job's plain parameters."""
 
 import argparse
 import inspect

@@ -97,7 +97,9 @@ def category_tests(counts: DataFrame) -> DataFrame:
     )
 
 
-def population_stability(rows: DataFrame, features: Sequence[str], baseline: DataFrame) -> DataFrame:
+def population_stability(
+    rows: DataFrame, features: Sequence[str], baseline: DataFrame
+) -> DataFrame:
     """Population stability index and mean shift of each feature in each period.
 
     The bins divide the range of the feature in ``baseline`` evenly; values outside fall in none.

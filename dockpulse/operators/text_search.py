@@ -48,5 +48,6 @@ def substring_join(needles: DataFrame, texts: DataFrame, by: Sequence[str], key:
 
 def _grams() -> Column:
     """One row per distinct stretch of ``size`` in ``bytes``. Colliding hashes only add a try."""
-    hashes = "transform(sequence(1, length(bytes) - size + 1), i -> xxhash64(substr(bytes, i, size)))"
+    starts = "sequence(1, length(bytes) - size + 1)"
+    hashes = f"transform({starts}, start -> xxhash64(substr(bytes, start, size)))"
     return F.expr(f"explode_outer(array_distinct({hashes})) AS gram")

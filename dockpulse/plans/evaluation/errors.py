@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.numeric import percent
 from dockpulse.functions.scores import Errors, demand_level, grade, plausibility_warning
 from dockpulse.functions.times import day_of
-from dockpulse.operators.columns import named, union_all
+from dockpulse.operators.columns import named
 from dockpulse.operators.lineage import checkpoint_measured
 from dockpulse.operators.ordering import top_within
 from dockpulse.operators.quantiles import quantile_values
@@ -26,7 +26,9 @@ BAND_SPREAD_SHARE = 0.1
 def error_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute error with a row per hour of the day and a column per weekday."""
     weekday, absolute = F.weekday("target_hour"), Errors().absolute
-    cells = {f"mae_{name}": F.avg(F.when(weekday == n, absolute)) for n, name in enumerate(WEEKDAYS)}
+    cells = {
+        f"mae_{name}": F.avg(F.when(weekday == n, absolute)) for n, name in enumerate(WEEKDAYS)
+    }
     return _scored(spark, data_dir).groupBy(F.hour("target_hour").alias("hour")).agg(*named(cells))
 
 

@@ -20,7 +20,8 @@ def station_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     final = deduplicate(forecasts, slot, ["issued_at"], "last")
 
     # Rides outside the forecast period still decide which delivery is first, but need no station.
-    period = forecasts.selectExpr("string(min(forecast_time))", "string(max(forecast_time))").first()
+    ends = (end("forecast_time").cast("string") for end in (F.min, F.max))
+    period = forecasts.agg(*ends).first()
     started = hour_start("start_time")
     station = F.when(started.between(*map(moment, period)), F.col("start_station_id"))
     pickups = rides(

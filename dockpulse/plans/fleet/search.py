@@ -1,7 +1,6 @@
 """Answering riders who look for a station, by name or by position."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dockpulse.functions.geo import EARTH_RADIUS_MILES
 from dockpulse.operators.columns import union_all
@@ -10,7 +9,7 @@ from dockpulse.operators.neighbours import nearest_sites
 from dockpulse.operators.ordering import largest_group, rank_within
 from dockpulse.operators.text_search import substring_join
 from dockpulse.plans.fleet.status import latest_status
-from dockpulse.session import side_by_side
+from dockpulse.session import shuffle_partitions, side_by_side
 from dockpulse.sources.tables import read_table
 
 
@@ -31,6 +30,8 @@ def station_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = substring_join(searches, names, ["area_id"], "station_id").drop("text")
     most_answers = largest_group(names, "area_id")
     answers = rank_within(matches, question, ["name", "station_id"], "place", most_answers)
+    # One search can fan out to a whole area, so the searches are dealt evenly first.
+    searches = searches.repartition(shuffle_partitions(spark), "request_id")
     return lookup(searches, answers, question, "inner").selectExpr(
         "request_id", "station_id", "name", "int(place) AS place"
     )

@@ -5,7 +5,8 @@ FROM (
         station_id,
         forecast_time,
         coalesce(if(isfinite(predicted_pickups), predicted_pickups, NULL), 0) AS pickups,
-        coalesce(if(isfinite(predicted_dropoffs), predicted_dropoffs, NULL), 0) - pickups AS net_flow
+        coalesce(if(isfinite(predicted_dropoffs), predicted_dropoffs, NULL), 0) - pickups
+            AS net_flow
     FROM station_forecasts
     WHERE issued_at = (SELECT max(issued_at) FROM station_forecasts)
 )

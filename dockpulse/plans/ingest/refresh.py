@@ -23,7 +23,7 @@ from dockpulse.session import side_by_side
 from dockpulse.sources.tables import literal_table, read_table
 from dockpulse.sources.workspace import Table, Workspace
 
-_CLEANERS = {
+CLEANERS = {
     "trips": partial(store_clean_trips, order=DELIVERY_ORDER),
     "weather": store_clean_weather,
     "colleges": store_clean_colleges,
@@ -85,7 +85,7 @@ def refresh(spark: SparkSession, data_dir: str, workspace: Workspace) -> list[Da
         raw, drift_due = _collect(dataset, source, workspace)
         return _clean_if_stale(dataset, raw, drift_due, workspace)
 
-    return side_by_side(spark, refresh_dataset, _CLEANERS)
+    return side_by_side(spark, refresh_dataset, CLEANERS)
 
 
 def _collect(
@@ -114,7 +114,7 @@ def _clean_if_stale(
     else:
         reason = "up_to_date"
     if reason in ("processed_missing", "raw_updated"):
-        cleaned = _CLEANERS[dataset](raw.read(), workspace, raw_version=raw.version.number)
+        cleaned = CLEANERS[dataset](raw.read(), workspace, raw_version=raw.version.number)
 
     clean_rows = cleaned.read().count() if cleaned.exists() else 0
     status = DatasetStatus(

@@ -96,11 +96,9 @@ def collect_archives(
     failure and stays out of the ledger, so that the next run tries it again.
     """
     store, ledger = trip_store(workspace), workspace.table("ledger")
-    found = unread = of_years(archives, years)
-    if ledger.exists():
-        unread = found.join(ledger.read(), "archive_name", "left_anti")
+    found = of_years(archives, years)
     decoded, seen = checkpoint_measured(
-        decode_archives(unread),
+        decode_archives(_not_in_ledger(found, ledger)),
         opened=F.count("records"),
         records=F.count("record_no"),
         errors=F.count("error"),
@@ -108,7 +106,9 @@ def collect_archives(
 
     deliveries = as_deliveries(archive_records(decoded))
     if initial_trips is not None and not store.exists():
-        initial = initial_trips.selectExpr("'store' AS origin", "row_no AS origin_no", *TRIP_COLUMNS)
+        initial = initial_trips.selectExpr(
+            "'store' AS origin", "row_no AS origin_no", *TRIP_COLUMNS
+        )
         deliveries = union_all([deliveries, initial])
     if seen["records"] or not store.exists():
         merge_deliveries(store, deliveries)
@@ -158,6 +158,20 @@ def merge_deliveries(store: Table, deliveries: DataFrame) -> None:
         store.write(_in_storage_order(union_all([staying, winners])), replacing=years)
 
 
+def _not_in_ledger(archives: DataFrame, ledger: Table) -> DataFrame:
+    """Names are compared first, so that the content of old archives is not read or shuffled."""
+    if not ledger.exists():
+        return archives
+    names = archives.select("archive_name", "published_at")
+    unread, measured = checkpoint_measured(
+        names.join(ledger.read(), "archive_name", "left_anti"),
+        oldest=F.min("published_at").cast("string"),
+        size=total_bytes(names),
+    )
+    recent = archives.where(F.col("published_at") >= moment(measured["oldest"]))
+    return recent.join(broadcast_if_fits(unread, measured["size"]), "archive_name", "left_semi")
+
+
 def _latest_per_ride(deliveries: DataFrame) -> DataFrame:
     keyed = deliveries.selectExpr(*_STORED_COLUMNS, _RIDE)
     return deduplicate(keyed, ["_ride"], DELIVERY_ORDER, keep="last")

@@ -49,7 +49,8 @@ def collect_weather(
     unseen, added = checkpoint_measured(
         unseen, dates=F.count("*"), last=F.max("obs_date").cast("string")
     )
-    last_date = max(filter(None, [added["last"], table.version.notes.get("last_date")]), default=None)
+    last_dates = (added["last"], table.version.notes.get("last_date"))
+    last_date = max(filter(None, last_dates), default=None)
     if added["dates"] or not table.exists():
         merged = table.read().unionByName(unseen) if table.exists() else unseen
         table.write(merged.orderBy("obs_date"), last_date=last_date)

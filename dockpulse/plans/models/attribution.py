@@ -96,7 +96,15 @@ def permutation_importance(study: Study, repeats: int = 10, seed: int = SEED) ->
     return literal_table(
         spark,
         [
-            (row.feature, study.size, study.baseline_r2, gains[row.feature], row.mean, row.std, place)
+            (
+                row.feature,
+                study.size,
+                study.baseline_r2,
+                gains[row.feature],
+                row.mean,
+                row.std,
+                place,
+            )
             for place, row in enumerate(ranked, 1)
         ],
         """feature STRING, test_rows BIGINT, baseline_r2 DOUBLE, tree_importance DOUBLE,
@@ -118,15 +126,14 @@ def shapley_contributions(
     starts, available = number_rows(
         background.selectExpr("prediction_id", _other_inputs(features)), ["prediction_id"], "start"
     )
-    shuffled = f"""array_sort(transform(sequence(0, {count - 1}),
-                                        input -> struct(xxhash64(draw, input), input AS input))).input"""
+    lots = f"transform(sequence(0, {count - 1}), i -> struct(xxhash64(draw, i), i AS input))"
     stops = (
         study.rows.selectExpr("*", f"explode(sequence(1, {walks})) AS walk")
         .selectExpr("*", f"xxhash64({seed}, prediction_id, walk) AS draw")
         .selectExpr("*", f"pmod(draw, {max(available, 1)}) + 1 AS start")
         .join(starts.drop("prediction_id"), "start")
         .repartition(shuffle_partitions(background.sparkSession), "prediction_id")
-        .selectExpr("*", f"{shuffled} AS forwards")
+        .selectExpr("*", f"array_sort({lots}).input AS forwards")
         .selectExpr("*", "explode(array(forwards, reverse(forwards))) AS route")
         .selectExpr("*", f"explode(sequence(0, {count})) AS switched")
     )
@@ -143,7 +150,9 @@ def shapley_contributions(
         .where("input IS NOT NULL")
         .groupBy("prediction_id", "input")
         .agg(snap_to_zero(F.sum("credit") / (2 * walks)).alias("contribution"))
-        .select("prediction_id", F.get(F.lit(list(features)), "input").alias("feature"), "contribution")
+        .select(
+            "prediction_id", F.get(F.lit(list(features)), "input").alias("feature"), "contribution"
+        )
     )
 
 

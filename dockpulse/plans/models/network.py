@@ -44,7 +44,7 @@ def demand_model_training(
 def demand_holdout_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Test the model on a random fifth of all hours, and on the latest fifth of those with rides."""
+    """Test the model on a random fifth of all hours, and on the last fifth of those with rides."""
     workspace = Workspace(spark, out_dir)
     matrix = checkpoint(demand_feature_matrix(spark, data_dir))
     holdouts = {
@@ -81,7 +81,9 @@ def fit_on_splits(
     seed: int = SEED,
 ) -> TreeModel:
     """Fit to the train split; only boosting looks at the validation split, to know when to stop."""
-    train, validation = (rows.where(F.col("split_name") == name) for name in ("train", "validation"))
+    train, validation = (
+        rows.where(F.col("split_name") == name) for name in ("train", "validation")
+    )
     return fit(settings, train, features, "ride_count", HOUR_KEY, validation, weight, seed)
 
 

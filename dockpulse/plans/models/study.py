@@ -50,7 +50,9 @@ def training_calls(spark: SparkSession, data_dir: str, splits: Splits) -> DataFr
     return labelled_calls(read_table(spark, data_dir, "prediction_log"), before=splits.test_start)
 
 
-def fit_and_save(spark: SparkSession, data_dir: str, workspace: Workspace, splits: Splits) -> TreeModel:
+def fit_and_save(
+    spark: SparkSession, data_dir: str, workspace: Workspace, splits: Splits
+) -> TreeModel:
     """Fit the demand model and save it, so that whatever is said about it can be recomputed."""
     model = fit_calls(training_calls(spark, data_dir, splits))
     model.save(workspace, "demand")

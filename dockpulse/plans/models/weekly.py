@@ -59,15 +59,14 @@ class WeeklyTraining:
     seed: int = SEED
 
     def run(self, matrix: DataFrame, splits: Splits = Splits()) -> DataFrame:
-        """All steps; promotion only if the mitigated model passes validation."""
+        """All steps, in order."""
         self.prepare(matrix, splits)
         self.train()
         independent = [lambda: self.audit("baseline"), self.retrain]
         side_by_side(self.workspace.spark, lambda step: step(), independent)
         self.audit("mitigated")
         self.compare()
-        if self.validate() and self.register():
-            self.save_monitoring_baseline()
+        self.promote()
         return self.results()
 
     def prepare(self, matrix: DataFrame, splits: Splits = Splits()) -> None:
@@ -103,11 +102,18 @@ class WeeklyTraining:
 
     def compare(self) -> None:
         """Report what mitigation did to the scores and to the number of bias issues."""
-        before = self._predictions("baseline").selectExpr(*HOUR_KEY, "predicted AS baseline_predicted")
+        before = self._predictions("baseline").selectExpr(
+            *HOUR_KEY, "predicted AS baseline_predicted"
+        )
         both = self._predictions("mitigated").join(before, list(HOUR_KEY))
         issues = {stage: self._scores(stage)["bias_issues"] for stage in STAGES}
         compare_predictions(both, self.workspace, bias_issues=issues)
 
+    def promote(self) -> None:
+        """Register a model that passes validation, and monitor it if it reaches production."""
+        if self.validate() and self.register():
+            self.save_monitoring_baseline()
+
     def validate(self) -> bool:
         """Whether the mitigated model may be registered; the report names the checks it failed."""
         failed = self._as_run(run_id=0).select(failed_checks(self.rules)).first()[0]

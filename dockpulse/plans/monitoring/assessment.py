@@ -66,8 +66,9 @@ class Assessment:
         if self.current_rows < self.settings.min_current_rows:
             texts.append(f"Only {self.current_rows} current rows; the tests are unreliable.")
         if moved := self.drifted_features:
-            more = len(moved) - FEATURES_PER_ALERT
-            names = ", ".join(moved[:FEATURES_PER_ALERT]) + (f" and {more} more" if more > 0 else "")
+            names = ", ".join(moved[:FEATURES_PER_ALERT])
+            if len(moved) > FEATURES_PER_ALERT:
+                names += f" and {len(moved) - FEATURES_PER_ALERT} more"
             texts.append(f"{len(moved)} of {len(self.features)} features drifted: {names}.")
         if self.prediction_severity != "none":
             texts.append(f"Predictions show a {self.prediction_severity} shift.")
@@ -77,7 +78,7 @@ class Assessment:
         return texts
 
     def report(self, injected: bool = False, **context: Any) -> dict[str, Any]:
-        """A document in the shape of the drift report feed. Injected drift never asks to retrain."""
+        """A document shaped like the drift report feed. Injected drift never asks to retrain."""
         now = datetime.now(UTC)
         action = ACTIONS[self.status]
         details = {

@@ -124,7 +124,9 @@ def load_baseline_rows(workspace: Workspace, month: int) -> tuple[DataFrame, int
 
 def _training_rows(spark: SparkSession, data_dir: str, settings: Monitoring) -> DataFrame:
     log = read_table(spark, data_dir, "prediction_log")
-    return distinct_predictions(log.where(F.col("target_hour") < moment(settings.splits.test_start)))
+    return distinct_predictions(
+        log.where(F.col("target_hour") < moment(settings.splits.test_start))
+    )
 
 
 def _extents(pooled: DataFrame, time: str) -> DataFrame:
@@ -158,6 +160,8 @@ def _proportions(pooled: DataFrame, flags: Sequence[str]) -> DataFrame:
         .where("flag_value IS NOT NULL")
         .groupBy("baseline_month", "feature", "flag_value")
         .agg(F.count("*").alias("n"))
-        .withColumns({"n_samples": F.sum("n").over(feature), "n_unique": F.count("*").over(feature)})
+        .withColumns(
+            {"n_samples": F.sum("n").over(feature), "n_unique": F.count("*").over(feature)}
+        )
         .withColumn("proportion", F.expr("n / n_samples"))
     )

@@ -141,7 +141,8 @@ def drift_injection_check(
 def inject_drift(calls: DataFrame, seed: int = SEED) -> DataFrame:
     """Logged calls as they would look had the world changed."""
     hour = (F.hour("target_hour") + INJECTED_HOUR_SHIFT) % 24
-    flips = (F.col("is_weekend") == 0) & (uniform(["prediction_id"], seed) < INJECTED_WEEKEND_CHANCE)
+    drawn = uniform(["prediction_id"], seed) < INJECTED_WEEKEND_CHANCE
+    flips = (F.col("is_weekend") == 0) & drawn
     return calls.withColumns(
         {
             "temp_avg": F.col("temp_avg") + INJECTED_WARMING,

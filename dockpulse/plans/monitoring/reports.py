@@ -32,8 +32,8 @@ def drift_report_history(spark: SparkSession, data_dir: str, newest: int = 30) -
 
 def drift_report_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's features from the highest drift score down, ranked without a shuffle."""
-    ranked = """array_sort(transform(map_entries(body.data_drift.feature_details), entry ->
-        struct(0 - coalesce(entry.value.drift_score, 0), entry.key AS name, entry.value AS test)))"""
+    sortable = "struct(0 - coalesce(e.value.drift_score, 0), e.key AS name, e.value AS test)"
+    ranked = f"sort_array(transform(map_entries(body.data_drift.feature_details), e -> {sortable}))"
     return (
         parse_feed(read_table(spark, data_dir, "feed_documents"), "drift_report")
         .selectExpr("document_id", f"posexplode({ranked}) AS (position, listed)")

@@ -81,11 +81,13 @@ def granted_retrainings(requests: DataFrame, limits: RetrainingLimits) -> DataFr
         granted = _refusal(history, request["fetched_at"], limits).isNull()
         return F.when(granted, F.concat(history, F.array(request))).otherwise(history)
 
-    return fold_in_order(requests, ["area_id"], _ORDER, F.expr(_NO_RETRAININGS), consider, "history")
+    return fold_in_order(
+        requests, ["area_id"], _ORDER, F.expr(_NO_RETRAININGS), consider, "history"
+    )
 
 
 def _refusal(history: Column, now: Column, limits: RetrainingLimits) -> Column:
-    """Why a request at ``now`` is refused after the retrainings in ``history``; null if it is not."""
+    """Why a request at ``now`` is refused after the retrainings in ``history``, else null."""
 
     def within(hours: int, nth_last: int) -> Column:
         return F.try_element_at(history, F.lit(-nth_last))["fetched_at"] > plus_hours(now, -hours)

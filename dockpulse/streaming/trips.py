@@ -36,7 +36,9 @@ def stream_archive_ingest(
     archives = of_years(stream_table(spark, data_dir, "trip_archives", files_per_batch))
     deliveries = as_deliveries(archive_records(decode_archives(archives)))
     run_available(deliveries, store, lambda batch, _: merge_deliveries(store, batch))
-    return store.read().selectExpr("origin AS archive_name", "origin_no AS record_no", *TRIP_COLUMNS)
+    return store.read().selectExpr(
+        "origin AS archive_name", "origin_no AS record_no", *TRIP_COLUMNS
+    )
 
 
 def stream_hourly_station_demand(

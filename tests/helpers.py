@@ -6,6 +6,7 @@ import os
 import zipfile
 from collections import defaultdict
 from contextlib import contextmanager
+from datetime import datetime, time
 from pathlib import Path
 
 import duckdb
@@ -46,7 +47,8 @@ def stored_rows(data_dir, name):
 
 
 def distinct_calls(data_dir):
-    return list({row["prediction_id"]: row for row in stored_rows(data_dir, "prediction_log")}.values())
+    by_id = {row["prediction_id"]: row for row in stored_rows(data_dir, "prediction_log")}
+    return list(by_id.values())
 
 
 def sql_result(data_dir, name):
@@ -84,7 +86,9 @@ def assert_same_rows(actual, expected):
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         if found != wanted:
             assert found.keys() == wanted.keys()
-            differing = {key: (found[key], wanted[key]) for key in found if _differ(found[key], wanted[key])}
+            differing = {
+                key: (found[key], wanted[key]) for key in found if _differ(found[key], wanted[key])
+            }
             assert not differing, f"{differing} in {found}"
 
 
@@ -101,6 +105,17 @@ def zipped(**members):
     return buffer.getvalue()
 
 
+def ride_archive(name, published_on, *rides):
+    """A row of the archive table that holds complete rides, each given as (ride id, year)."""
+    header = "ride_id,started_at,start_station_name,end_station_name,end_lat,end_lng\n"
+    records = "".join(f"{ride_id},{year}-05-01 08:00:00,A,B,1,2\n" for ride_id, year in rides)
+    return {
+        "archive_name": name,
+        "published_at": datetime.combine(published_on, time()),
+        "content": zipped(rides_csv=header + records),
+    }
+
+
 def great_circle(a, b, radius):
     lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a, *b))
     north, east = math.sin((lat_b - lat_a) / 2), math.sin((lon_b - lon_a) / 2)

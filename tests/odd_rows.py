@@ -1,7 +1,7 @@
 """Small input tables, made up for the tests, that are as awkward as the real ones may be.
 
-They hold nulls, NaN, ties, repeated rows, a key with a third of the rows, hours that daylight saving
-skips or repeats, and names that differ only by case, padding or Unicode form.
+They hold nulls, NaN, ties, repeated rows, a key with a third of the rows, hours that daylight
+saving skips or repeats, and names that differ only by case, padding or Unicode form.
 """
 
 import json
@@ -11,7 +11,19 @@ from datetime import date, datetime, timedelta
 
 from dockpulse.sources.tables import LOGGED_FLAGS, LOGGED_MEASURES
 
-NAMES = ["Hub", "hub", "Hub ", "Café", "Café", 'A, "B"', "", "～", "🚲 Dock", "100%_x", "Ω" * 300]
+NAMES = [
+    "Hub",
+    "hub",
+    "Hub ",
+    "Café",
+    "Cafe\u0301",
+    'A, "B"',
+    "",
+    "～",
+    "🚲 Dock",
+    "100%_x",
+    "Ω" * 300,
+]
 STATION_IDS = [f"S{number}" for number in range(40)]
 LAST_POLL = datetime(2025, 12, 31, 15)
 
@@ -56,7 +68,12 @@ def odd_tables():
 
 
 def _trips(dice):
-    weeks = [datetime(2024, 12, 25), datetime(2025, 7, 28), datetime(2025, 10, 1), datetime(2025, 12, 20)]
+    weeks = [
+        datetime(2024, 12, 25),
+        datetime(2025, 7, 28),
+        datetime(2025, 10, 1),
+        datetime(2025, 12, 20),
+    ]
     rows = []
     for row_no in dice.sample(range(10**12), 2500):
         start = dice.choice(weeks) + timedelta(seconds=dice.uniform(0, 10 * 86400))
@@ -86,7 +103,13 @@ def _trips(dice):
 
 
 def _weather(dice):
-    firsts = [date(2024, 3, 8), date(2024, 12, 29), date(2025, 7, 27), date(2025, 9, 30), date(2025, 12, 22)]
+    firsts = [
+        date(2024, 3, 8),
+        date(2024, 12, 29),
+        date(2025, 7, 27),
+        date(2025, 9, 30),
+        date(2025, 12, 22),
+    ]
     return [
         {
             "obs_date": first + timedelta(days),
@@ -164,7 +187,14 @@ def _forecasts(dice):
 
 
 def _predictions(dice):
-    calls_by_month = {(2024, 3): 80, (2024, 12): 520, (2025, 9): 60, (2025, 10): 130, (2025, 11): 1, (2025, 12): 150}
+    calls_by_month = {
+        (2024, 3): 80,
+        (2024, 12): 520,
+        (2025, 9): 60,
+        (2025, 10): 130,
+        (2025, 11): 1,
+        (2025, 12): 150,
+    }
     rows = []
     for (year, month), calls in calls_by_month.items():
         level = 2 if (year, month) == (2025, 12) else 1
@@ -178,7 +208,9 @@ def _predictions(dice):
                 "predicted": dice.gappy(level * actual + dice.choice([-7.5, 0, 0, 2.25, 50, 1200])),
                 "baseline_predicted": dice.gappy(actual + dice.gauss(0, 30)),
             }
-            row |= {name: dice.gappy(level * float(dice.randrange(-2, 9))) for name in LOGGED_MEASURES}
+            row |= {
+                name: dice.gappy(level * float(dice.randrange(-2, 9))) for name in LOGGED_MEASURES
+            }
             row |= {name: dice.gappy(int(dice.random() < 0.3)) for name in LOGGED_FLAGS}
             constant = {"member_ratio": 0.5, "prcp": 0.0, "distance_mean": None, "is_cold": 0}
             rows.append(row | constant | {"is_hot": dice.randrange(level)})
@@ -186,8 +218,17 @@ def _predictions(dice):
 
 
 def _requests(dice):
-    times = [None, "", "soon", "2025-02-30T10:00", "2025-07-29T24:00", "2025-07-29T03:10:00Z", "2024-03-10T02:30", "2025-07-29T08:00:00+02:00"]
-    texts = [None, "", " ", "HUB", "é", "é", "%", "_", "🚲 d", "ω" * 40, "nothing like it"]
+    times = [
+        None,
+        "",
+        "soon",
+        "2025-02-30T10:00",
+        "2025-07-29T24:00",
+        "2025-07-29T03:10:00Z",
+        "2024-03-10T02:30",
+        "2025-07-29T08:00:00+02:00",
+    ]
+    texts = [None, "", " ", "HUB", "é", "e\u0301", "%", "_", "🚲 d", "ω" * 40, "nothing like it"]
     places = [(0.0, 0.0), (0.0, -179.99), (-89.0, 5.0)]
     return [
         {
@@ -244,7 +285,9 @@ def _documents(dice):
 
     def colleges():
         records = [
-            some_of(OBJECTID=dice.randrange(110, 130), Name=dice.choice(NAMES), Cost=dice.randrange(9))
+            some_of(
+                OBJECTID=dice.randrange(110, 130), Name=dice.choice(NAMES), Cost=dice.randrange(9)
+            )
             for _ in range(dice.randrange(4))
         ]
         return some_of(features=[some_of(attributes=record) for record in records])
@@ -282,7 +325,10 @@ def _documents(dice):
 
 def _files(dice):
     endings = [
-        *(f"baselines/baseline_v{version}.pkl" for version in ("1", "2", "02", "9", "10", "77", "1" * 10, "x")),
+        *(
+            f"baselines/baseline_v{version}.pkl"
+            for version in ("1", "2", "02", "9", "10", "77", "1" * 10, "x")
+        ),
         "baselines/baseline_v2_metadata.json",
         "deep/baselines/baseline_v3.pkl",
         "raw/trips/trips_2025.parquet",
