@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from dockpulse.functions.numeric import column
 
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
-_TIMESTAMP = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z"
-_ISO_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
+_TIMESTAMP = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z"
+_ISO_MINUTE = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = r"(?<!\d)[01]?\d(?!\d)"
 

@@ -39,8 +39,7 @@ def deduplicate(
     if keep == "none":
         only = (F.any_value(name).alias(name) for name in rest)
         kept = df.groupBy(*key).agg(F.count("*").alias("_copies"), *only).where("_copies = 1")
-    elif len(order) == 1 and set(rest) <= set(columns_of_type(df, *_FIXED_WIDTH)):
-        # With fixed-width values Spark aggregates by hashing, which beats any sort.
+    elif len(order) == 1 and _suits_hashing(df, key, rest):
         choose = F.max_by if keep == "last" else F.min_by
         kept = df.groupBy(*key).agg(*(choose(name, order[0]).alias(name) for name in rest))
     else:
@@ -96,6 +95,15 @@ def suggest_key(df: DataFrame) -> list[str]:
     return key[:MAX_KEY_COLUMNS]
 
 
+def _suits_hashing(df: DataFrame, key: Sequence[str], rest: Sequence[str]) -> bool:
+    """Spark aggregates by hashing, which beats any sort, only values of a fixed width.
+
+    It also rewrites floating-point keys, after which a window over them needs a new shuffle.
+    """
+    floating = columns_of_type(df, T.DoubleType, T.FloatType)
+    return set(rest) <= set(columns_of_type(df, *_FIXED_WIDTH)) and set(key).isdisjoint(floating)
+
+
 def _categorical_text_columns(df: DataFrame) -> list[str]:
     text = columns_of_type(df, T.StringType)
     if not text:

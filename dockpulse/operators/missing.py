@@ -9,6 +9,7 @@ from dockpulse.operators.columns import nan_to_null, require_columns
 from dockpulse.operators.ordering import Order, fill_from_neighbours
 from dockpulse.operators.profiling import commonest
 from dockpulse.operators.quantiles import quantile_values
+from dockpulse.session import together
 
 _STATISTICS = {
     "mean": F.avg,
@@ -50,11 +51,12 @@ def fill_missing(df: DataFrame, plan: Mapping[str, str], order: Order = ()) -> D
     # Catalyst merges the plain aggregates among these one-value subqueries into a single scan.
     statistics = {name: df.agg(_STATISTICS[plan[name]](name)) for name in planned(*_STATISTICS)}
     statistics |= {name: commonest(df, name, 1).select("column_value") for name in planned("mode")}
-    fills = _as_constants(df.sparkSession, statistics)
-    fills |= {name: F.lit(0).cast(df.schema[name].dataType) for name in planned("zero")}
-    if planned("median"):
-        medians = quantile_values(df, planned("median"), {"median": 0.5})
-        fills |= {name: F.lit(found["median"]) for name, found in medians.items()}
+    fills, medians = together(
+        df.sparkSession,
+        lambda: _as_constants(df.sparkSession, statistics),
+        lambda: _medians(df, planned("median")),
+    )
+    fills |= medians | {name: F.lit(0).cast(df.schema[name].dataType) for name in planned("zero")}
 
     filled = df.withColumns({name: F.coalesce(name, value) for name, value in fills.items()})
     if planned(*_FORWARD, *_BACKWARD):
@@ -77,6 +79,11 @@ def count_missing(df: DataFrame, fail: bool = False) -> tuple[int, dict[str, int
     return rows, missing
 
 
+def _medians(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    found = quantile_values(df, columns, {"median": 0.5}) if columns else {}
+    return {name: F.lit(levels["median"]) for name, levels in found.items()}
+
+
 def _as_constants(spark: SparkSession, values: Mapping[str, DataFrame]) -> dict[str, Column]:
     """Compute one-value tables together. Passing through text keeps times out of local zones."""
     if not values:

@@ -1,9 +1,10 @@
 """Regression with Spark ML's tree ensembles: repeatable fits, and models that know their inputs."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import ClassVar
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from dockpulse.operators.columns import require_columns
 from dockpulse.operators.lineage import checkpoint_measured
 from dockpulse.operators.sampling import SEED, uniform
-from dockpulse.session import shuffle_partitions
+from dockpulse.session import shuffle_partitions, side_by_side
 from dockpulse.sources.storage import unique_name
 from dockpulse.sources.workspace import Workspace
 
@@ -25,6 +26,10 @@ from dockpulse.sources.workspace import Workspace
 # model is sent to every executor; this bounds it at 1024 leaves per tree.
 MIN_LEAF_SHARE = 1 / 1024
 
+# A forest on many rows is grown in groves, but none with fewer than about fifty rows per leaf.
+MAX_GROVES = 10
+MIN_GROVE_ROWS = 50_000
+
 # The share of rows that boosting holds out, and the relative gain on them that a tree must bring.
 STOPPING_SHARE = 0.1
 STOPPING_GAIN = 0.003
@@ -65,6 +70,8 @@ class Forest:
     min_leaf_share: float = MIN_LEAF_SHARE
 
 
+type Ensemble = GBTRegressionModel | RandomForestRegressionModel
+
 _FAMILIES = {
     Boosted.family: (Boosted, GBTRegressionModel),
     Forest.family: (Forest, RandomForestRegressionModel),
@@ -73,32 +80,45 @@ _FAMILIES = {
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble with its settings and the names of its inputs."""
+    """A fitted model with its settings and the names of its inputs.
+
+    A large forest consists of several ``ensembles``, each with a say by its number of trees.
+    """
 
     settings: Boosted | Forest
     features: tuple[str, ...]
-    ensemble: GBTRegressionModel | RandomForestRegressionModel
+    ensembles: tuple[Ensemble, ...]
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add a column of predictions. Inputs are found by name; absent or null ones count as 0."""
-        vectors = rows.withColumn("_inputs", _input_vector(rows, self.features))
-        scored = self.ensemble.transform(vectors)
-        return scored.drop("_inputs").withColumnRenamed("_prediction", output)
+        scored = rows.withColumn("_inputs", _input_vector(rows, self.features))
+        for ensemble in self.ensembles:
+            scored = ensemble.transform(scored)
+        votes = [ensemble.getPredictionCol() for ensemble in self.ensembles]
+        trees = self._tree_counts()
+        total = " + ".join(f"{count} * {vote}" for count, vote in zip(trees, votes))
+        mean = f"({total}) / {sum(trees)}" if len(votes) > 1 else votes[0]
+        return scored.withColumn(output, F.expr(mean)).drop("_inputs", *votes)
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the error that the splits removed, greatest first."""
-        shares = zip(self.features, self.ensemble.featureImportances.toArray().tolist())
+        each = [ensemble.featureImportances.toArray() for ensemble in self.ensembles]
+        shares = zip(self.features, np.average(each, 0, self._tree_counts()).tolist())
         return dict(sorted(shares, key=lambda item: (-item[1], item[0])))
 
     def save(self, workspace: Workspace, name: str) -> str:
         """Store the model as the newest of that name and return its version."""
         version = unique_name(name)
-        self.ensemble.save((workspace.folder / "models" / version).path)
+        parts = {f"models/{version}/{n}": ensemble for n, ensemble in enumerate(self.ensembles)}
+        side_by_side(
+            workspace.spark, lambda part: parts[part].save((workspace.folder / part).path), parts
+        )
         card = {
             "version": version,
             "family": self.settings.family,
             "settings": asdict(self.settings),
-            "trees": self.ensemble.getNumTrees,
+            "ensembles": list(parts),
+            "trees": sum(self._tree_counts()),
             "features": self.features,
             "importances": self.importances(),
         }
@@ -110,8 +130,11 @@ class TreeModel:
         """The newest model saved under that name."""
         card = workspace.latest_report(f"{name}_model")
         settings, reader = _FAMILIES[card["family"]]
-        ensemble = reader.load((workspace.folder / "models" / card["version"]).path)
-        return cls(settings(**card["settings"]), tuple(card["features"]), ensemble)
+        ensembles = (reader.load((workspace.folder / part).path) for part in card["ensembles"])
+        return cls(settings(**card["settings"]), tuple(card["features"]), tuple(ensembles))
+
+    def _tree_counts(self) -> list[int]:
+        return [ensemble.getNumTrees for ensemble in self.ensembles]
 
 
 def saved_settings(workspace: Workspace, name: str) -> Boosted | Forest:
@@ -163,11 +186,37 @@ def fit(
     if boosting and counts["held_out"] in (0, counts["all"]):
         # Too few rows to spare any: stop by the error on the training rows themselves.
         rows = rows.withColumn("_held_out", F.explode(F.lit([False, True])))
+    return TreeModel(settings, tuple(features), _grow(settings, rows, counts["all"], seed))
+
 
-    # Spark draws its samples partition by partition, so a repeatable fit needs a fixed layout.
-    tasks = min(2 + counts["all"] // _MIN_ROWS_PER_TASK, shuffle_partitions(train.sparkSession))
-    laid_out = rows.repartition(tasks, "_key").sortWithinPartitions("_key")
-    return TreeModel(settings, tuple(features), _estimator(settings, seed).fit(laid_out))
+def _grow(
+    settings: Boosted | Forest, rows: DataFrame, size: int, seed: int
+) -> tuple[Ensemble, ...]:
+    spark, groves = rows.sparkSession, _groves(settings, size)
+    lot = F.floor(uniform(["_key", F.lit("grove")], seed) * len(groves))
+    all_tasks = min(2 + size // _MIN_ROWS_PER_TASK, shuffle_partitions(spark))
+    tasks = max(2, all_tasks // len(groves))
+
+    def grow(number: int) -> Ensemble:
+        own = rows.where(lot == number) if len(groves) > 1 else rows
+        # Spark draws its samples partition by partition, so a repeatable fit needs a fixed layout.
+        laid_out = own.repartition(tasks, "_key").sortWithinPartitions("_key")
+        estimator = _estimator(groves[number], seed + number * tasks)
+        return estimator.setPredictionCol(f"_vote_{number}").fit(laid_out)
+
+    return tuple(side_by_side(spark, grow, range(len(groves))))
+
+
+def _groves(settings: Boosted | Forest, rows: int) -> list[Boosted | Forest]:
+    """Divide a forest into groves, each to be grown on its own random part of the rows.
+
+    Every row is learnt from, but passes through a fraction of the trees (Genuer and others, "Random
+    Forests for Big Data", 2017). Trees of bounded size gain little from seeing more.
+    """
+    if isinstance(settings, Boosted):
+        return [settings]
+    count = max(1, min(rows // MIN_GROVE_ROWS, MAX_GROVES, settings.max_trees))
+    return [replace(settings, max_trees=(settings.max_trees + n) // count) for n in range(count)]
 
 
 def _estimator(settings: Boosted | Forest, seed: int) -> GBTRegressor | RandomForestRegressor:
@@ -175,7 +224,6 @@ def _estimator(settings: Boosted | Forest, seed: int) -> GBTRegressor | RandomFo
         "featuresCol": "_inputs",
         "labelCol": "_label",
         "weightCol": "_weight",
-        "predictionCol": "_prediction",
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf,
         "minWeightFractionPerNode": settings.min_leaf_share,

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from dockpulse.functions.calendar import cyclic, period_flags
 from dockpulse.functions.weather import weather_flags
 from dockpulse.operators.columns import named
-from dockpulse.operators.lineage import checkpoint_measured
+from dockpulse.operators.lineage import checkpoint
 from dockpulse.plans.demand.hourly import RIDE_FIGURES, hourly_demand
 from dockpulse.plans.ingest.weather import daily_weather
 from dockpulse.plans.quality.cleaning import clean_weather
+from dockpulse.session import together
 from dockpulse.sources.tables import read_table
 
 CALENDAR_FEATURES = ("hour", "day_of_week", "month", "year", "day")
@@ -46,8 +47,13 @@ NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in FLAG_FEATURES)
 
 def demand_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rides with forty calendar, weather, lag and ride features, from the raw tables."""
-    weather = clean_weather(daily_weather(read_table(spark, data_dir, "weather_observations")))
-    return feature_matrix(hourly_demand(read_table(spark, data_dir, "trips")), weather)
+    observations = read_table(spark, data_dir, "weather_observations")
+    hourly, weather = together(
+        spark,
+        lambda: hourly_demand(read_table(spark, data_dir, "trips")),
+        lambda: checkpoint(clean_weather(daily_weather(observations))),
+    )
+    return feature_matrix(hourly, weather)
 
 
 def feature_matrix(hourly: DataFrame, weather: DataFrame) -> DataFrame:
@@ -96,12 +102,10 @@ def _in_yearly_blocks(weather: DataFrame) -> DataFrame:
 
     A year's last dates also join every later block, as the history that its lags may reach into.
     """
-    days, measured = checkpoint_measured(
-        weather.selectExpr("obs_date AS ride_date", "tmax", "tmin", "prcp").dropna(),
-        last_year=F.year(F.max("ride_date")),
-    )
+    days = weather.selectExpr("obs_date AS ride_date", "tmax", "tmin", "prcp").dropna()
     year = F.year("ride_date")
+    last_year = days.agg(F.max(year)).first()[0]
     from_the_end = F.row_number().over(Window.partitionBy(year).orderBy(F.desc("ride_date")))
     is_history = from_the_end <= max(LAGS.values()) // 24
-    days = days.withColumn("last_block", F.when(is_history, measured["last_year"]).otherwise(year))
+    days = days.withColumn("last_block", F.when(is_history, last_year).otherwise(year))
     return days.withColumn("block", F.explode(F.sequence(year, "last_block")))

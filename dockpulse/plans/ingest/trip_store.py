@@ -178,9 +178,13 @@ def _latest_per_ride(deliveries: DataFrame) -> DataFrame:
 
 
 def _in_storage_order(rows: DataFrame) -> DataFrame:
-    """Files that each cover a stretch of time; the row number splits a crowded instant."""
-    filed = rows.selectExpr(*_STORED_COLUMNS, f"{_YEAR} AS start_year")
-    return filed.orderBy("start_year", "start_time", "origin_no")
+    """Files sorted by time, each with the rides of some days; Spark splits a crowded day."""
+    return (
+        rows.selectExpr(*_STORED_COLUMNS, f"{_YEAR} AS start_year", "date(start_time) AS day")
+        .hint("rebalance", "day")
+        .drop("day")
+        .sortWithinPartitions("start_year", "start_time")
+    )
 
 
 def _outcomes(found: DataFrame, results: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ HOUR_KEY = ("ride_date", "hour")
 NETWORK_BOOSTED = Boosted(max_depth=8, row_share=0.8, feature_share=0.9)
 CONTENDERS = (NETWORK_BOOSTED, Forest())
 
+# The scores that can choose the best model, and whether more (1) or less (-1) is better.
+SELECTION_SIGNS = {"r2": 1, "mae": -1, "rmse": -1, "mape": -1}
+
 
 def demand_model_training(
     spark: SparkSession,
@@ -35,10 +38,11 @@ def demand_model_training(
     out_dir: str | None = None,
     splits: Splits = Splits(),
     seed: int = SEED,
+    select_by: str = "r2",
 ) -> DataFrame:
     """Train competing models on a date split, save the best, and return their test predictions."""
     rows = split_by_date(demand_feature_matrix(spark, data_dir), splits)
-    return train_contenders(rows, Workspace(spark, out_dir), "best", seed=seed)
+    return train_contenders(rows, Workspace(spark, out_dir), "best", seed=seed, select_by=select_by)
 
 
 def demand_holdout_models(
@@ -93,11 +97,14 @@ def train_contenders(
     name: str,
     contenders: Sequence[Boosted | Forest] = CONTENDERS,
     seed: int = SEED,
+    select_by: str = "r2",
 ) -> DataFrame:
-    """Fit one model per family, report on each and save the one with the best test R2 as ``name``.
+    """Fit one model per family, report on each and save the best on the test split as ``name``.
 
     A model that fails is reported and left out. A tie goes to the one listed first.
     """
+    if select_by not in SELECTION_SIGNS:
+        raise ValueError(f"select_by must be one of {', '.join(SELECTION_SIGNS)}")
     report = {settings.family: {"settings": asdict(settings)} for settings in contenders}
 
     def attempt(settings: Boosted | Forest) -> TreeModel | None:
@@ -121,12 +128,12 @@ def train_contenders(
             for family, model in models.items()
         )
     )
-    test_r2 = dict.fromkeys(models, -math.inf)
+    merit = dict.fromkeys(models, -math.inf)
     for scores in score_table(predictions, ["model", "split_name"]).collect():
         report[scores.model][scores.split_name] = scores.asDict()
-        if scores.split_name == "test" and scores.r2 is not None:
-            test_r2[scores.model] = scores.r2
-    best = max(models, key=test_r2.get)
+        if scores.split_name == "test" and scores[select_by] is not None:
+            merit[scores.model] = SELECTION_SIGNS[select_by] * scores[select_by]
+    best = max(models, key=merit.get)
     models[best].save(workspace, name)
     workspace.report("training", {"best": best, "models": report})
 

@@ -25,7 +25,7 @@ from dockpulse.plans.models.network import CONTENDERS, HOUR_KEY, fit_on_splits,
 from dockpulse.plans.models.registry import decide_promotions, failed_checks
 from dockpulse.plans.models.scoring import score_table
 from dockpulse.plans.monitoring.baselines import save_baseline
-from dockpulse.session import side_by_side
+from dockpulse.session import together
 from dockpulse.settings import PromotionRules, Splits
 from dockpulse.sources.tables import LOGGED_FLAGS, literal_table
 from dockpulse.sources.workspace import Workspace
@@ -62,8 +62,7 @@ class WeeklyTraining:
         """All steps, in order."""
         self.prepare(matrix, splits)
         self.train()
-        independent = [lambda: self.audit("baseline"), self.retrain]
-        side_by_side(self.workspace.spark, lambda step: step(), independent)
+        together(self.workspace.spark, lambda: self.audit("baseline"), self.retrain)
         self.audit("mitigated")
         self.compare()
         self.promote()

@@ -19,6 +19,7 @@ from dockpulse.operators.missing import (
 from dockpulse.operators.ordering import number_rows
 from dockpulse.plans.ingest.weather import WEATHER_COLUMNS, daily_weather
 from dockpulse.plans.rides import REQUIRED_OF_A_RIDE
+from dockpulse.session import together
 from dockpulse.sources.tables import read_table
 from dockpulse.sources.workspace import Table, Workspace
 
@@ -118,13 +119,14 @@ def store_clean_trips(
     raw_version: int | None = None,
 ) -> Table:
     """Write the cleaned trips with a report; with ``fail_on_nulls``, only if no null is left."""
-    cleaned = clean_trips(trips, order)
-    if fail_on_nulls:
-        count_missing(cleaned, fail=True)
-    stages = nan_to_null(trips).agg(
+    require_columns(trips, REQUIRED_OF_A_RIDE)
+    counts = nan_to_null(trips).agg(
         F.count("*").alias("read"), F.count_if(is_complete(REQUIRED_OF_A_RIDE)).alias("complete")
     )
-    return _store("trips", cleaned, stages.first().asDict(), workspace, raw_version)
+    cleaned, stages = together(workspace.spark, lambda: clean_trips(trips, order), counts.first)
+    if fail_on_nulls:
+        count_missing(cleaned, fail=True)
+    return _store("trips", cleaned, stages.asDict(), workspace, raw_version)
 
 
 def store_clean_weather(

@@ -1,7 +1,9 @@
 """The Spark session the jobs are tuned for. They also run in any other Spark 4.1 session."""
 
+import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -50,3 +52,8 @@ def side_by_side[Item, Result](
     with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_ACTIONS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run different, independent steps side by side and return their results in order."""
+    return side_by_side(spark, operator.call, steps)

@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions.parsing import parse_number, parse_text, parse_timestamp
 from dockpulse.functions.times import from_epoch_seconds
-from dockpulse.session import shuffle_partitions
 from dockpulse.sources.headers import target_column, tidy_header
 from dockpulse.sources.tables import TRIP_COLUMNS
 
 BATCH_RECORDS = 20_000
-ZIPPED_BYTES_PER_TASK = 32 * 2**20
 
 _DECODED = pa.schema(
     [
@@ -60,10 +58,9 @@ class UnreadableArchive(Exception):
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files of a folder, shaped like the ``trip_archives`` table."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(folder)
-    # Spark plans as if every file had megabytes, which gives small archives far too many tasks.
-    tasks = shuffle_partitions(spark)
-    zipped_bytes = files.select("length").coalesce(tasks).agg(F.sum("length")).first()[0] or 0
-    return files.coalesce(max(tasks, zipped_bytes // ZIPPED_BYTES_PER_TASK)).select(
+    # Spark plans as if every file had megabytes, which would give small archives far too many
+    # tasks. They are dealt out by their real sizes instead, while still compressed.
+    return files.hint("rebalance", "path").select(
         F.substring_index("path", "/", -1).alias("archive_name"),
         from_epoch_seconds(F.unix_seconds("modificationTime")).alias("published_at"),
         "content",

@@ -5,15 +5,18 @@ import logging
 import re
 from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from dockpulse.functions.times import moment
 from dockpulse.operators.columns import union_all
 from dockpulse.operators.lineage import checkpoint_measured
 from dockpulse.sources.formats import READ_OPTIONS, WRITE_OPTIONS
@@ -44,7 +47,7 @@ def write_yearly_files(df: DataFrame, time: str, folder: str, file_format: str)
         layout = tuple(name for name, count in zip(df.columns, filled) if count)
         years_by_layout[layout].append(year)
     for layout, years in years_by_layout.items():
-        rows = dated.where(F.col("file_year").isin(years)).select(*layout, "file_year")
+        rows = dated.where(_in_years(time, years)).select(*layout, "file_year")
         writer = rows.write.options(**WRITE_OPTIONS[file_format])
         writer.save(folder, file_format, mode="append", partitionBy="file_year")
 
@@ -69,6 +72,16 @@ def load_folder(
     return LoadedFolder(rows, [])
 
 
+def _in_years(time: str, years: list[int]) -> Column:
+    """As ranges of time, so that a scan can skip the files of other years."""
+    at = F.col(time)
+    spans = (
+        (at >= moment(f"{year:04d}")) & (at <= moment(f"{year:04d}-12-31 23:59:59.999999"))
+        for year in years
+    )
+    return reduce(or_, spans, at.isNull() & F.lit(0 in years))
+
+
 def _list_files(spark: SparkSession, folder: str) -> list[str]:
     try:
         files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).inputFiles()

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from dockpulse.operators import joins, ordering
 from dockpulse.session import build_session
 from dockpulse.sources.tables import literal_table
 from dockpulse.sources.workspace import Workspace
-from tests.helpers import spark_settings, write_table
+from tests.helpers import DAYLIGHT_SAVING_ZONE, paths_for_huge_tables, spark_settings, write_table
 from tests.odd_rows import odd_tables
 
 
@@ -67,11 +66,8 @@ def workspace(spark, out_dir):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Make a few rows take the paths of a huge table: no broadcasts, no group in one task."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(ordering, "GROUP_ROWS_PER_TASK", 10)
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+def as_if_huge(spark):
+    with paths_for_huge_tables(spark):
         yield
 
 
@@ -83,5 +79,5 @@ def at_any_size(request):
 
 @pytest.fixture
 def daylight_saving_zone(spark):
-    with spark_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with spark_settings(spark, DAYLIGHT_SAVING_ZONE):
         yield

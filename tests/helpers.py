@@ -5,17 +5,22 @@ import math
 import os
 import zipfile
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, time
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from dockpulse.operators import joins, ordering
 from dockpulse.sources.tables import SCHEMAS
 from dockpulse.sql import sql_for
 
+DAYLIGHT_SAVING_ZONE = {"spark.sql.session.timeZone": "America/New_York"}
+
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "BINARY": pa.binary(),
@@ -135,6 +140,27 @@ def spark_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def paths_for_huge_tables(spark):
+    """Make a few rows take the paths of a huge table: no broadcasts, no group in one task."""
+    with (
+        mock.patch.object(joins, "BROADCAST_BYTES", -1),
+        mock.patch.object(ordering, "GROUP_ROWS_PER_TASK", 10),
+        spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+    ):
+        yield
+
+
+@contextmanager
+def started_ahead(request, run):
+    """Futures of ``run(name)`` for the selected tests of a fixture; small jobs mostly wait."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def _is_nan(value):
     return isinstance(value, float) and math.isnan(value)
 

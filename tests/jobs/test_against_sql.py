@@ -1,10 +1,20 @@
 """Every job that has an SQL statement returns what that statement does."""
 
+from functools import partial
+
 import pytest
 
 from dockpulse.catalog import all_jobs
 from dockpulse.sql import has_sql
-from tests.helpers import assert_same_rows, plan_of, sql_result
+from tests.helpers import (
+    DAYLIGHT_SAVING_ZONE,
+    assert_same_rows,
+    paths_for_huge_tables,
+    plan_of,
+    spark_settings,
+    sql_result,
+    started_ahead,
+)
 
 JOBS = {name: job for name, job in all_jobs().items() if has_sql(name)}
 
@@ -20,12 +30,29 @@ def check_job(spark, data_dir, name):
     assert not [operator for operator in SLOW_PATHS if operator in plan_of(result)]
 
 
+@pytest.fixture(scope="class")
+def sample_checks(request, spark, small_data):
+    with started_ahead(request, partial(check_job, spark, small_data)) as checks:
+        yield checks
+
+
+@pytest.fixture(scope="class")
+def odd_checks(request, spark, odd_data):
+    with (
+        paths_for_huge_tables(spark),
+        spark_settings(spark, DAYLIGHT_SAVING_ZONE),
+        started_ahead(request, partial(check_job, spark, odd_data)) as checks,
+    ):
+        yield checks
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, small_data, name):
-    check_job(spark, small_data, name)
+class TestOnSampleTables:
+    def test_job_equals_its_statement(self, sample_checks, name):
+        sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.usefixtures("as_if_huge", "daylight_saving_zone")
-def test_on_odd_rows_by_the_paths_for_huge_tables(spark, odd_data, name):
-    check_job(spark, odd_data, name)
+class TestOnOddRowsByThePathsForHugeTables:
+    def test_job_equals_its_statement(self, odd_checks, name):
+        odd_checks[name].result()

@@ -4,7 +4,7 @@ import pytest
 
 from dockpulse.catalog import all_jobs
 from dockpulse.sources.tables import SCHEMAS
-from tests.helpers import write_table
+from tests.helpers import started_ahead, write_table
 
 NEED_TRAINING_ROWS = ("network", "weekly", "served", "sensitivity", "attribution")
 JOBS = {n: job for n, job in all_jobs().items() if not job.__module__.endswith(NEED_TRAINING_ROWS)}
@@ -26,13 +26,14 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def no_data(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
-        write_table(folder, name, [])
-    return str(folder)
+def results(request, spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for table in SCHEMAS:
+        write_table(folder, table, [])
+    with started_ahead(request, lambda name: JOBS[name](spark, folder).collect()) as running:
+        yield running
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_runs_on_empty_tables(spark, no_data, name):
-    assert len(JOBS[name](spark, no_data).collect()) == FIXED_ROWS.get(name, 0)
+def test_runs_on_empty_tables(results, name):
+    assert len(results[name].result()) == FIXED_ROWS.get(name, 0)

@@ -1,5 +1,6 @@
 import pytest
 
+from dockpulse.operators import trees
 from dockpulse.operators.trees import Boosted, Forest, NoTrainingRows, TreeModel, fit
 from tests.helpers import rows_of, tuples_of
 from tests.statistics_by_hand import r2
@@ -27,6 +28,16 @@ def test_fit_is_repeatable_and_survives_saving(rows, workspace, settings):
     assert again.importances() == {"signal": 1, "constant": 0}
 
 
+def test_a_forest_in_groves_has_all_its_trees(rows, workspace, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_GROVE_ROWS", 100)
+    settings = Forest(max_trees=7, min_leaf=1)
+    fit(settings, rows.where("id < 300"), FEATURES, "actual", ["id"]).save(workspace, "groves")
+    model = TreeModel.load(workspace, "groves")
+    assert [ensemble.getNumTrees for ensemble in model.ensembles] == [2, 2, 3]
+    assert r2(rows_of(model.predict(rows.where("id >= 300")))) > 0.99
+    assert model.importances() == {"signal": 1, "constant": 0}
+
+
 def test_inputs_are_found_by_name_and_default_to_zero(rows, frame):
     model = fit(Forest(max_trees=1), rows, FEATURES, "actual", ["id"])
     reordered = frame("constant INT, signal DOUBLE", (1, 4.0), (1, None), (1, float("nan")))

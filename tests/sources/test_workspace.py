@@ -12,6 +12,7 @@ from tests.helpers import tuples_of
 @pytest.mark.usefixtures("daylight_saving_zone")
 def test_values_survive_every_format(frame, workspace, file_format):
     texts = [None, "", " padded ", 'a,"b"', "two\nlines", "back\\", "🚲", "null", "#hash"]
+    texts += ["old\rbreak", "dos\r\nbreak", "ends\r", "nul\0", '"', '""', " "]
     rows = frame(
         "text STRING, x DOUBLE, at TIMESTAMP_NTZ",
         *((text, 0.1 + 0.2, datetime(2024, 3, 10, 2, 30, 0, 1)) for text in texts),
