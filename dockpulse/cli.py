@@ -40,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of input tables")
+        command.add_argument("data_dir", help="the input folder")
         command.add_argument("--result", help="a new folder to store the result in, as Parquet")
         _add_options(command, job)
     return parser

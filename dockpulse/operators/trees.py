@@ -34,8 +34,6 @@ MIN_GROVE_ROWS = 50_000
 STOPPING_SHARE = 0.1
 STOPPING_GAIN = 0.003
 
-# Every task keeps a histogram for every open node, so a few rows are best left to a few tasks.
-_MIN_ROWS_PER_TASK = 10_000
 # A forest keeps a few kilobytes per training row in executor memory while it grows.
 _CACHED_ROWS_PER_TASK = 150_000
 
@@ -122,13 +120,19 @@ class TreeModel:
             "features": self.features,
             "importances": self.importances(),
         }
+        (workspace.folder / "models" / version).create_json("card.json", card)
         workspace.report(f"{name}_model", card)
         return version
 
     @classmethod
     def load(cls, workspace: Workspace, name: str) -> "TreeModel":
         """The newest model saved under that name."""
-        card = workspace.latest_report(f"{name}_model")
+        return cls.load_version(workspace, workspace.latest_report(f"{name}_model")["version"])
+
+    @classmethod
+    def load_version(cls, workspace: Workspace, version: str) -> "TreeModel":
+        """The model that ``save`` returned this version for."""
+        card = (workspace.folder / "models" / version).read_json("card.json")
         settings, reader = _FAMILIES[card["family"]]
         ensembles = (reader.load((workspace.folder / part).path) for part in card["ensembles"])
         return cls(settings(**card["settings"]), tuple(card["features"]), tuple(ensembles))
@@ -194,8 +198,7 @@ def _grow(
 ) -> tuple[Ensemble, ...]:
     spark, groves = rows.sparkSession, _groves(settings, size)
     lot = F.floor(uniform(["_key", F.lit("grove")], seed) * len(groves))
-    all_tasks = min(2 + size // _MIN_ROWS_PER_TASK, shuffle_partitions(spark))
-    tasks = max(2, all_tasks // len(groves))
+    tasks = max(2, _tasks_for(size) // len(groves))
 
     def grow(number: int) -> Ensemble:
         own = rows.where(lot == number) if len(groves) > 1 else rows
@@ -207,6 +210,14 @@ def _grow(
     return tuple(side_by_side(spark, grow, range(len(groves))))
 
 
+def _tasks_for(rows: int) -> int:
+    """Every task ships a histogram for every open node, so beyond the first few they are large.
+
+    The number depends on the rows alone, which makes a fit the same on any cluster.
+    """
+    return max(min(2 + rows // 10_000, 8), rows // 250_000)
+
+
 def _groves(settings: Boosted | Forest, rows: int) -> list[Boosted | Forest]:
     """Divide a forest into groves, each to be grown on its own random part of the rows.
 

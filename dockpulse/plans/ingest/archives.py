@@ -23,10 +23,10 @@ log = logging.getLogger(__name__)
 
 
 def ingest_archive_folder(
-    spark: SparkSession, folder: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Load a folder of zipped ride files into one typed table, stored by year."""
-    return ingest_archives(read_archive_folder(spark, folder), Workspace(spark, out_dir))
+    return ingest_archives(read_archive_folder(spark, data_dir), Workspace(spark, out_dir))
 
 
 def ingest_archives(archives: DataFrame, workspace: Workspace) -> DataFrame:

@@ -49,6 +49,14 @@ def bias_mitigated_retraining(
     return training.run(demand_feature_matrix(spark, data_dir), splits)
 
 
+def production_version(workspace: Workspace) -> str | None:
+    """The version of the model that is in production, if any is."""
+    registry = workspace.table("registry")
+    if not registry.exists():
+        return None
+    return registry.read().where("status = 'production'").agg(F.max("model_version")).first()[0]
+
+
 @dataclass(frozen=True)
 class WeeklyTraining:
     """The steps of the job. Each reads what the earlier ones saved, and so can also run alone."""
@@ -130,8 +138,7 @@ class WeeklyTraining:
             earlier = registry.read().select(*runs.columns)
             runs = earlier.unionByName(runs.join(earlier, "model_version", "left_anti"))
         registry.write(decide_promotions(runs, self.rules))
-        production = registry.read().where("status = 'production'").first()
-        return production is not None and production.model_version == self._model_version()
+        return production_version(self.workspace) == self._model_version()
 
     def save_monitoring_baseline(self) -> None:
         """Describe the rows that the mitigated model learnt from, with its predictions for them."""

@@ -1,15 +1,17 @@
 """Which drift reports are allowed to set off a retraining."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.functions.times import plus_hours
+from dockpulse.functions.times import moment, plus_hours
 from dockpulse.operators.joins import lookup, total_bytes
 from dockpulse.operators.lineage import checkpoint, checkpoint_measured
 from dockpulse.operators.ordering import fold_in_order
 from dockpulse.settings import RetrainingLimits
 from dockpulse.sources.feeds import parse_feed
-from dockpulse.sources.tables import read_table
+from dockpulse.sources.tables import literal_table, read_table
 from dockpulse.sources.workspace import Workspace
 
 _ORDER = ["fetched_at", "document_id"]
@@ -56,6 +58,23 @@ def retrain_cooldown_replay(
     )
 
 
+def request_retraining(
+    workspace: Workspace, area_id: int, now: datetime, limits: RetrainingLimits = RetrainingLimits()
+) -> str:
+    """Answer one request with 'cooldown', 'weekly_limit' or 'retrain', and record a granted one."""
+    granted = workspace.table("granted_retrainings", "json")
+    if granted.exists():
+        history = F.sort_array(F.collect_list(F.struct("fetched_at")))
+        own = granted.read().where(F.col("area_id") == area_id)
+        if refusal := own.agg(_refusal(history, moment(now), limits)).first()[0]:
+            return refusal
+    entry = literal_table(
+        workspace.spark, [(area_id, now)], "area_id BIGINT, fetched_at TIMESTAMP_NTZ"
+    )
+    granted.append(entry)
+    return "retrain"
+
+
 def report_alerts(documents: DataFrame) -> DataFrame:
     """The alert ``branch`` of each readable drift report, and whether it came from a drill."""
     reports = parse_feed(documents, "drift_report").where("body IS NOT NULL")

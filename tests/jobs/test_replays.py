@@ -1,12 +1,12 @@
 """Decisions that depend on earlier decisions, against going through the rows one by one."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from json import loads
 
 import pytest
 
 from dockpulse.plans.models.registry import model_promotion_replay
-from dockpulse.plans.monitoring.retraining import retrain_cooldown_replay
+from dockpulse.plans.monitoring.retraining import request_retraining, retrain_cooldown_replay
 from dockpulse.settings import RetrainingLimits
 from tests.helpers import grouped, sql_result, stored_rows, tuples_of
 
@@ -88,6 +88,13 @@ def test_retraining_limits(spark, odd_data, workspace, out_dir):
         assert [entry.document_id for entry in history] == granted[-4:]
 
 
+def test_live_requests_obey_the_same_limits(workspace):
+    times = (datetime(2025, 1, 1) + timedelta(hours=hours) for hours in (0, 23, 24, 48, 167, 168))
+    answers = [request_retraining(workspace, 1, now) for now in times]
+    assert answers == ["retrain", "cooldown", "retrain", "retrain", "weekly_limit", "retrain"]
+    assert request_retraining(workspace, 2, datetime(2025, 1, 8)) == "retrain"
+
+
 @pytest.mark.parametrize("data", ["odd_data", "small_data"])
 def test_promotions(spark, request, data):
     data_dir = request.getfixturevalue(data)

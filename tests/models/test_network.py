@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from dockpulse.operators.trees import Boosted, Forest, TreeModel
 from dockpulse.plans.demand.bias_features import BIAS_FEATURES, split_by_date
-from dockpulse.plans.demand.features import FEATURES
+from dockpulse.plans.demand.features import FEATURES, NUMERIC_FEATURES
 from dockpulse.plans.models.network import (
     demand_holdout_models,
     demand_model_training,
     train_contenders,
 )
+from dockpulse.plans.models.production import check_production_model
 from dockpulse.plans.models.weekly import WeeklyTraining
 from dockpulse.settings import PromotionRules
 from tests.helpers import grouped, rows_of, sql_result, tuples_of
@@ -63,7 +64,7 @@ def test_holdouts(spark, small_data, matrix, workspace, out_dir):
     assert not sizes
 
 
-def test_weekly_training_stops_at_validation_and_can_go_on_later(matrix, workspace):
+def test_from_failed_validation_through_promotion_to_monitoring(matrix, workspace):
     strict = WeeklyTraining(workspace, [QUICK], PromotionRules(min_r2=1.0))
     stages = grouped(rows_of(strict.run(matrix)), "stage")
     for stage, rows in stages.items():
@@ -74,6 +75,7 @@ def test_weekly_training_stops_at_validation_and_can_go_on_later(matrix, workspa
     assert workspace.latest_report("comparison")["rows"] == len(stages["baseline"])
     assert workspace.latest_report("validation")["failed_checks"] == ["r2"]
     assert not workspace.table("registry").exists()
+    assert check_production_model(matrix, workspace).isEmpty()
 
     usual = replace(strict, rules=PromotionRules())
     usual.promote()
@@ -81,3 +83,11 @@ def test_weekly_training_stops_at_validation_and_can_go_on_later(matrix, workspa
     registry = workspace.table("registry").read()
     assert tuples_of(registry, "version", "reason", "status") == [(1, "first", "production")]
     assert workspace.latest_report("baseline")["model"] == registry.first().model_version
+
+    last_december = matrix.where("year = 2024 AND month = 12")
+    repeated = last_december.withColumn("ride_date", F.add_months("ride_date", 12))
+    [same] = check_production_model(repeated, workspace).collect()
+    assert (same.baseline_month, same.drift_share, same.decision) == (12, 0, "none")
+    standstill = repeated.withColumns(dict.fromkeys(NUMERIC_FEATURES, F.lit(0)))
+    [changed] = check_production_model(standstill, workspace).collect()
+    assert (changed.status, changed.decision) == ("CRITICAL", "retrain")
