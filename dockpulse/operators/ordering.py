@@ -7,6 +7,8 @@ with one row per range carries over what came before it. ``order`` must not leav
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,19 +110,15 @@ def fill_from_neighbours(
 ) -> DataFrame:
     """Fill nulls from the nearest earlier (``forward``) or later (``backward``) value."""
     ranged, _, ranges = _in_ranges(df, order)
-    sweeps = [(name, F.asc, F.max_by) for name in forward]
-    sweeps += [(name, F.desc, F.min_by) for name in backward]
-    filled, carried = {}, {}
-    for name, direction, outermost in sweeps:
+    filled = {}
+    for names, direction in ((forward, F.asc), (backward, F.desc)):
         # Frames grow from the start in both directions; Spark rescans a shrinking frame per row.
         inside = Window.partitionBy("_range").orderBy(direction("_place"))
-        filled[name] = F.last(name, True).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-        edge = outermost(name, F.when(F.col(name).isNotNull(), F.col("_place")))
-        outside = Window.orderBy(direction("_range")).rowsBetween(Window.unboundedPreceding, -1)
-        carried[f"_carried_{name}"] = F.last(edge, True).over(outside)
+        inside = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        filled |= {name: F.last(name, ignorenulls=True).over(inside) for name in names}
     result = _by_range(ranged, ranges).withColumns(filled)
     if ranges > 1:
-        one_per_range = ranged.groupBy("_range").agg(*named(carried))
+        one_per_range = _carried_values(ranged, forward, backward)
         result = result.join(F.broadcast(one_per_range), "_range").withColumns(
             {name: F.coalesce(name, f"_carried_{name}") for name in filled}
         )
@@ -173,6 +171,25 @@ def _in_ranges(df: DataFrame, order: Order) -> tuple[DataFrame, int, int]:
     return ranged, measured["rows"], (measured["last"] or 0) + 1
 
 
+def _carried_values(
+    ranged: DataFrame, forward: Sequence[str], backward: Sequence[str]
+) -> DataFrame:
+    """For each range, the nearest values that lie in the ranges before or after it."""
+    outermost = dict.fromkeys(forward, F.max_by) | dict.fromkeys(backward, F.min_by)
+    edges = {
+        name: pick(name, F.when(F.col(name).isNotNull(), F.col("_place")))
+        for name, pick in outermost.items()
+    }
+    one_per_range = ranged.groupBy("_range").agg(*named(edges)).toArrow().sort_by("_range")
+    positions = pa.array([None, *range(len(one_per_range)), None])
+    carried = {"_range": one_per_range["_range"]}
+    for name in forward:
+        carried[f"_carried_{name}"] = pc.fill_null_forward(one_per_range[name]).take(positions[:-2])
+    for name in backward:
+        carried[f"_carried_{name}"] = pc.fill_null_backward(one_per_range[name]).take(positions[2:])
+    return ranged.sparkSession.createDataFrame(pa.table(carried))
+
+
 def _by_range(ranged: DataFrame, ranges: int) -> DataFrame:
     """One task per range. A window's own hash shuffle would pile several onto the same task."""
     return ranged.repartitionById(ranges, "_range")

@@ -28,8 +28,10 @@ def uniform(key: Sequence[Column | str], seed: int = SEED) -> Column:
 
 def normal(key: Sequence[Column | str], seed: int = SEED) -> Column:
     """A standard normal draw that depends only on the key and the seed (Box-Muller)."""
-    radius, turn = (uniform([*key, F.lit(part)], seed) for part in ("radius", "turn"))
-    return F.sqrt(-2 * F.log(radius)) * F.cos(2 * math.pi * turn)
+    bits = F.xxhash64(F.lit(seed), *key)
+    radius = (F.shiftrightunsigned(bits, 32) + 0.5) * 2.0**-32
+    angle = bits.bitwiseAND(2**32 - 1) * (2 * math.pi * 2.0**-32)
+    return F.sqrt(-2.0 * F.log(radius)) * F.cos(angle)
 
 
 def share_of(rows: int, share: float) -> int:
