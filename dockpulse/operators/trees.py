@@ -34,8 +34,8 @@ MIN_GROVE_ROWS = 50_000
 STOPPING_SHARE = 0.1
 STOPPING_GAIN = 0.003
 
-# A forest keeps a few kilobytes per training row in executor memory while it grows.
-_CACHED_ROWS_PER_TASK = 150_000
+# A large fit keeps about half a kilobyte per training row in executor memory.
+_CACHED_ROWS_PER_TASK = 500_000
 
 
 class NoTrainingRows(ValueError):
