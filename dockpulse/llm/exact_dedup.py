@@ -67,17 +67,17 @@ def find_suspects(digests: DataFrame, documents: int, false_suspect_rate: float)
         fingerprints.coalesce(parties).mapInArrow(
             lambda batches: _write_messages(batches, owned),
             """sender LONG, doc_ids ARRAY<LONG>, copies ARRAY<LONG>,
-            messages ARRAY<STRUCT<owner: LONG, coded: BINARY>>""",
+            owner ARRAY<LONG>, coded ARRAY<BINARY>""",
         )
     )
     replies = (
-        senders.select("sender", F.inline("messages"))
+        senders.select("sender", F.inline(F.arrays_zip("owner", "coded")))
         .groupBy("owner")
         .applyInArrow(_answer, "sender LONG, owner LONG, bits LONG, bitmap BINARY")
         .groupBy("sender")
         .agg(F.sort_array(F.collect_list(F.struct("owner", "bits", "bitmap"))).alias("replies"))
     )
-    answered = senders.drop("messages").join(sized(replies), "sender")
+    answered = senders.drop("owner", "coded").join(sized(replies), "sender")
     return answered.mapInArrow(_read_replies, "doc_id LONG")
 
 
@@ -87,12 +87,10 @@ def _write_messages(batches: Batches, owned: int) -> Batches:
         doc_ids, fingerprints = numbers(held.sort_by("fingerprint"), "doc_id", "fingerprint")
         runs = run_offsets(fingerprints)
         owners, within = np.divmod(fingerprints[runs[:-1]], owned)
-        messages = [
-            {"owner": owners[first], "coded": golomb.encode(within[first:last])}
-            for first, last in pairwise(run_offsets(owners))
-        ]
+        cuts = run_offsets(owners)
+        coded = [golomb.encode(within[first:last]) for first, last in pairwise(cuts)]
         state = {"sender": doc_ids[:1], "doc_ids": [doc_ids], "copies": [np.diff(runs)]}
-        yield pa.record_batch(state | {"messages": [messages]})
+        yield pa.record_batch(state | {"owner": [owners[cuts[:-1]]], "coded": [coded]})
 
 
 def _senders(batches: Batches) -> Batches:

@@ -10,7 +10,7 @@ import struct
 
 import numpy as np
 
-_HEADER = struct.Struct("<IB")
+_HEADER = "<IB"
 
 
 def encode(values: np.ndarray) -> bytes:
@@ -24,13 +24,13 @@ def encode(values: np.ndarray) -> bytes:
     quotients = np.zeros(stops.max(initial=0), np.uint8)
     quotients[stops - 1] = 1
     bits = np.packbits(np.concatenate([remainders.ravel(), quotients]))
-    return _HEADER.pack(len(gaps), width) + bits.tobytes()
+    return struct.pack(_HEADER, len(gaps), width) + bits.tobytes()
 
 
 def decode(coded: bytes) -> np.ndarray:
     """The numbers that ``encode`` was given."""
-    count, width = _HEADER.unpack_from(coded)
-    bits = np.unpackbits(np.frombuffer(coded, np.uint8, offset=_HEADER.size))
+    count, width = struct.unpack_from(_HEADER, coded)
+    bits = np.unpackbits(np.frombuffer(coded, np.uint8, offset=struct.calcsize(_HEADER)))
     remainders = bits[: count * width].reshape(count, width) @ (1 << np.arange(width))
     quotients = np.diff(np.flatnonzero(bits[count * width :]), prepend=-1) - 1
     return np.cumsum(quotients << width | remainders)

@@ -21,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dockpulse.llm.batches import Batches, binary_column, chunks, ranges
 from dockpulse.llm.corpus import identified_texts, new_shared_path
@@ -124,19 +126,17 @@ def _plan_sequences(windows: DataFrame, tiers: list[int], pool_pieces: int) -> D
     full = routed.where(F.col("length") == tiers[-1]).select("tier", alone.alias("pieces"))
     rests = routed.where(F.col("length") < tiers[-1])
     pools = rests.count() // pool_pieces + 1
+    schema = StructType.fromDDL(f"tier LONG, pieces {_PIECES}")
 
     def pack(pool: pa.Table) -> pa.Table:
         waiting = {tier: [] for tier in tiers}
-        for tier, *piece in sorted(zip(*pool.select(["tier", *_Piece._fields]).to_pydict().values())):
+        columns = (pool[name].to_pylist() for name in ("tier", *_Piece._fields))
+        for tier, *piece in sorted(zip(*columns)):
             waiting[tier].append(_Piece(*piece))
-        return pa.Table.from_pylist(list(_fill_windows(waiting)))
+        return pa.Table.from_pylist(list(_fill_windows(waiting)), to_arrow_schema(schema))
 
-    packed = (
-        rests.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)))
-        .groupBy("pool")
-        .applyInArrow(pack, f"tier LONG, pieces {_PIECES}")
-    )
-    return full.unionByName(packed)
+    pooled = rests.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)))
+    return full.unionByName(pooled.groupBy("pool").applyInArrow(pack, schema))
 
 
 def _tier_of(length: Column, tiers: list[int]) -> Column:

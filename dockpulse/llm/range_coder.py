@@ -27,7 +27,8 @@ _MAX_TRUST = 15
 # The trust in a guess after a miss (even places) and after a hit (odd places).
 _NEXT_TRUST = np.clip(np.arange(_MAX_TRUST + 1)[:, None] + [-1, 6], 0, _MAX_TRUST).ravel()
 _STEPS_PER_REFRESH = 64
-_HEADER = struct.Struct("<QI")
+_HEADER = "<QI"
+_HEADER_BYTES = struct.calcsize(_HEADER)
 
 
 def compress(ids: np.ndarray) -> bytes:
@@ -59,16 +60,16 @@ def compress(ids: np.ndarray) -> bytes:
     words[place], words[place + 1] = low >> 32, low % _WORD
 
     sizes = place + 2 - first
-    header = _HEADER.pack(len(ids), alphabet)
+    header = struct.pack(_HEADER, len(ids), alphabet)
     return header + sizes.astype("<u2").tobytes() + words[ranges(first, sizes)].tobytes()
 
 
 def decompress(coded: bytes | memoryview) -> np.ndarray:
     """The ids that ``compress`` was given."""
-    count, alphabet = _HEADER.unpack_from(coded)
+    count, alphabet = struct.unpack_from(_HEADER, coded)
     lanes, steps = _shape(count)
-    place = offsets_of(np.frombuffer(coded, "<u2", lanes, _HEADER.size))[:-1]
-    words = np.frombuffer(coded, "<u4", offset=_HEADER.size + 2 * lanes).astype(np.uint64)
+    place = offsets_of(np.frombuffer(coded, "<u2", lanes, _HEADER_BYTES))[:-1]
+    words = np.frombuffer(coded, "<u4", offset=_HEADER_BYTES + 2 * lanes).astype(np.uint64)
 
     model = _Mixture(alphabet, lanes)
     code, width = words[place] << 32 | words[place + 1], np.full(lanes, 2**64 - 1, np.uint64)

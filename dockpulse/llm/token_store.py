@@ -27,8 +27,6 @@ from dockpulse.operators.ordering import running_totals
 BLOCK_IDS = 2**21
 
 _MAGIC = b"CMR1"
-_SEAL = struct.Struct("<4sI")
-_HEADER = struct.Struct("<II")
 
 
 def write_token_store(
@@ -97,28 +95,32 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 def encode_block(doc_ids: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> bytes:
     """One block, from documents' ids end to end and the number of ids of each."""
     body = (
-        _HEADER.pack(zlib.crc32(ids.astype(PACKED, copy=False)), len(doc_ids))
+        struct.pack("<II", zlib.crc32(ids.astype(PACKED, copy=False)), len(doc_ids))
         + doc_ids.astype("<i8").tobytes()
         + sizes.astype("<u4").tobytes()
         + range_coder.compress(ids)
     )
-    return _SEAL.pack(_MAGIC, zlib.crc32(body)) + body
+    return _seal(body) + body
 
 
 def decode_block(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What ``encode_block`` was given. A data loader needs nothing else to read a store."""
-    body = block[_SEAL.size :]
-    if block[: _SEAL.size] != _SEAL.pack(_MAGIC, zlib.crc32(body)):
+    seal, body = block[:8], block[8:]
+    if seal != _seal(body):
         raise ValueError("damaged token block: the stored bytes fail their checksum")
-    checksum, documents = _HEADER.unpack_from(body)
-    doc_ids = np.frombuffer(body, "<i8", documents, _HEADER.size)
-    sizes = np.frombuffer(body, "<u4", documents, _HEADER.size + doc_ids.nbytes)
-    ids = range_coder.decompress(body[_HEADER.size + doc_ids.nbytes + sizes.nbytes :])
+    checksum, documents = struct.unpack_from("<II", body)
+    doc_ids = np.frombuffer(body, "<i8", documents, 8)
+    sizes = np.frombuffer(body, "<u4", documents, 8 + doc_ids.nbytes)
+    ids = range_coder.decompress(body[8 + doc_ids.nbytes + sizes.nbytes :])
     if zlib.crc32(ids) != checksum:
         raise ValueError("damaged token block: the decoded ids fail their checksum")
     return doc_ids, ids, sizes
 
 
+def _seal(body: bytes) -> bytes:
+    return _MAGIC + struct.pack("<I", zlib.crc32(body))
+
+
 def _in_blocks(tokenized: Batches, block_ids: int) -> Iterator[pa.RecordBatch]:
     waiting = []
     for batch in tokenized:
