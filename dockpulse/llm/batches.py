@@ -5,6 +5,8 @@ offset than there are rows. Tasks then loop over chunks, not over words or bytes
 """
 
 from collections.abc import Iterable, Iterator
+from types import SimpleNamespace
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,18 @@ def flat_bytes(column: pa.Array) -> Ragged:
 
 def flat_lists(column: pa.Array) -> Ragged:
     """The numbers of a list column without nulls."""
-    offsets = column.offsets.to_numpy().astype(np.int64)
-    return column.flatten().to_numpy(), offsets - offsets[0]
+    return column.flatten().to_numpy(), offsets_of(column.value_lengths().to_numpy())
+
+
+def array_rows(batches: Batches) -> Iterator[SimpleNamespace]:
+    """The rows one by one, with lists of numbers as arrays; for tables of few, wide rows."""
+
+    def value(cell: pa.Scalar) -> Any:
+        return cell.values.to_numpy() if isinstance(cell, pa.ListScalar) else cell.as_py()
+
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            yield SimpleNamespace(**dict(zip(batch.column_names, map(value, cells))))
 
 
 def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -77,6 +89,12 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(border)
 
 
+def occurs_again(values: np.ndarray) -> np.ndarray:
+    """For each value, whether it stands in another place too."""
+    _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[places] > 1
+
+
 def portions(offsets: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive rows with at most ``limit`` values together; a longer row comes alone."""
     first = 0
@@ -93,11 +111,11 @@ def chunks(batches: Batches, column: str, limit: int = CHUNK_BYTES) -> Batches:
             yield batch[rows]
 
 
-def whole_groups(batches: Batches, key: str) -> Batches:
-    """Batches sorted by ``key``, cut anew so that no key is spread over two."""
+def whole_groups(batches: Batches, *keys: str) -> Batches:
+    """Batches sorted by the keys, cut anew so that no group is spread over two."""
     waiting = []
     for batch in filter(len, batches):
-        last_group = int(run_offsets(*numbers(batch, key))[-2])
+        last_group = int(run_offsets(*numbers(batch, *keys))[-2])
         if last_group:
             yield pa.concat_batches([*waiting, batch[:last_group]])
             waiting = []

@@ -7,6 +7,7 @@ follows the number of ranks in use, not the number of words. Neither direction s
 """
 
 import heapq
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.llm.batches import (
-    Batches,
-    binary_column,
-    chunks,
-    flat_bytes,
-    ranges,
-    run_offsets,
-)
+from dockpulse.llm.batches import Batches, binary_column, chunks, flat_bytes, ranges, run_offsets
 from dockpulse.llm.corpus import text_or_empty
 from dockpulse.llm.tokenizing import PACKED, TEXT_CHUNK_BYTES, WordEncoder
 from dockpulse.llm.vocabulary import Vocabulary, read_tokenizer
@@ -30,6 +24,8 @@ from dockpulse.llm.vocabulary import Vocabulary, read_tokenizer
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NOTHING = -1
+_ENCODED = "doc_id LONG, ids BINARY"
+_DECODED = f"{_ENCODED}, text STRING"
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -38,17 +34,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
     Added tokens that occur in a text get their own ids. A null or empty text has no ids. Rows are
     encoded one for one, so null and repeated ids pass through, and no rows give no rows.
     """
-    vocabulary = Vocabulary.parse(read_tokenizer(tokenizer_file))
-
-    def encode(batches: Batches) -> Batches:
-        encoder = WordEncoder(vocabulary, lambda texts: encode_texts(texts, vocabulary))
-        for chunk in chunks(batches, "text", TEXT_CHUNK_BYTES):
-            ids = binary_column(*encoder.encode(chunk["text"]))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
-
-    text = F.make_valid_utf8(text_or_empty()).alias("text")
-    texts = docs.select(F.col("doc_id").cast("long"), text)
-    return texts.mapInArrow(encode, "doc_id LONG, ids BINARY")
+    encode = partial(_encode, Vocabulary.parse(read_tokenizer(tokenizer_file)))
+    return _texts(docs).mapInArrow(encode, _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -57,20 +44,17 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str | None = None) -> D
     Null ids spell the empty text, ids beyond the vocabulary are passed over, and bytes that are
     not UTF-8 become U+FFFD.
     """
-    tokens = Vocabulary.parse(read_tokenizer(tokenizer_file)).tokens
-    tokens = pa.concat_arrays([tokens, pa.array([b""])])
+    decode = partial(_decode, Vocabulary.parse(read_tokenizer(tokenizer_file)))
+    rows = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
+    return rows.mapInArrow(decode, _DECODED)
 
-    def decode(batches: Batches) -> Batches:
-        for chunk in chunks(batches, "ids"):
-            packed, offsets = flat_bytes(chunk["ids"])
-            spelled = tokens.take(np.minimum(packed.view(PACKED), len(tokens) - 1))
-            data, token_offsets = flat_bytes(spelled)
-            texts = binary_column(data, token_offsets[offsets // PACKED.itemsize])
-            yield chunk.append_column("text", _as_strings(texts))
 
-    ids = F.coalesce("ids", F.lit(b"")).alias("ids")
-    rows = encoded.select(F.col("doc_id").cast("long"), ids)
-    return rows.mapInArrow(decode, "doc_id LONG, ids BINARY, text STRING")
+def encode_and_decode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """``decode_documents(encode_documents(docs))``, with one Python worker per task, not two."""
+    vocabulary = Vocabulary.parse(read_tokenizer(tokenizer_file))
+    return _texts(docs).mapInArrow(
+        lambda batches: _decode(vocabulary, _encode(vocabulary, batches)), _DECODED
+    )
 
 
 def encode_texts(texts: list[str], vocabulary: Vocabulary) -> np.ndarray:
@@ -155,6 +139,28 @@ class PairIndex:
             self._positions[rank].append(at[first:last])
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    text = F.make_valid_utf8(text_or_empty()).alias("text")
+    return docs.select(F.col("doc_id").cast("long"), text)
+
+
+def _encode(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    encoder = WordEncoder(vocabulary, lambda texts: encode_texts(texts, vocabulary))
+    for chunk in chunks(batches, "text", TEXT_CHUNK_BYTES):
+        ids = binary_column(*encoder.encode(chunk["text"]))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
+
+
+def _decode(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    tokens = pa.concat_arrays([vocabulary.tokens, pa.array([b""])])
+    for chunk in chunks(batches, "ids"):
+        packed, offsets = flat_bytes(chunk["ids"])
+        spelled = tokens.take(np.minimum(packed.view(PACKED), len(tokens) - 1))
+        data, token_offsets = flat_bytes(spelled)
+        texts = binary_column(data, token_offsets[offsets // PACKED.itemsize])
+        yield chunk.append_column("text", _as_strings(texts))
+
+
 def _as_strings(texts: pa.Array) -> pa.Array:
     try:
         return texts.cast(pa.string())

@@ -3,11 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockpulse.llm.bpe import decode_documents, encode_documents
+from dockpulse.llm.bpe import encode_and_decode
 from dockpulse.llm.chat import format_conversations, masked_text, parse_turns
-from dockpulse.llm.corpus import new_shared_path, read_corpus_table
+from dockpulse.llm.corpus import identified_texts, new_shared_path, read_corpus_table
+from dockpulse.llm.embedding_dedup import embedding_duplicates
 from dockpulse.llm.exact_dedup import exact_duplicates
+from dockpulse.llm.jaccard_join import jaccard_components
+from dockpulse.llm.language import (
+    document_evidence,
+    fit_text_model,
+    identify_languages,
+    page_evidence,
+)
 from dockpulse.llm.packing import pack_documents
+from dockpulse.llm.quality import rank_by_labels
+from dockpulse.llm.substring_dedup import repeated_spans, without_spans
 from dockpulse.llm.token_store import read_token_store, write_token_store
 from dockpulse.llm.tokenizing import PACKED
 
@@ -31,9 +41,50 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, with a fifth of the ids held out of learning; 0.3 is the cut."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = rank_by_labels(read_corpus_table(spark, data_dir, "documents"), labels, cut_score=0.3)
+    predicted = F.col("kept").cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "strength")
+
+
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document (``doc_id``) and of every web page (``page_id``)."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    pages = page_evidence(read_corpus_table(spark, data_dir, "pages"), ["page_id"])
+    evidence = document_evidence(documents).unionByName(pages, allowMissingColumns=True)
+    return identify_languages(evidence, fit_text_model(documents), ["doc_id", "page_id"])
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label whose cosine is 0.98 or more."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out all passages of 400 bytes that occur twice; per document, what went and stayed."""
+    texts = identified_texts(read_corpus_table(spark, data_dir, "documents"))
+    marked = texts.join(repeated_spans(texts, min_bytes=400), "doc_id", "left")
+    removed = F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)")
+    return marked.select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.zeroifnull(removed).alias("n_removed"),
+        F.zeroifnull(F.array_size("spans")).cast("long").alias("n_spans"),
+        F.sha2(without_spans(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the text they spell."""
-    decoded = decode_documents(encode_documents(read_corpus_table(spark, data_dir, "documents")))
+    decoded = encode_and_decode(read_corpus_table(spark, data_dir, "documents"))
     return decoded.select(
         "doc_id",
         _n_tokens(),
