@@ -3,19 +3,20 @@
 A row per fingerprint or suffix would cost Spark several times the record itself. Tasks therefore
 gather their records, which are NumPy structured arrays, and emit one row for each bucket that gets
 any. Spark groups the parcels by bucket, and the number of buckets follows the amount of data.
+A parcel holds the first byte of all its records, then the second and so on, which compresses well.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from dockpulse.llm.batches import binary_column, flat_bytes, run_offsets
+from dockpulse.llm.batches import run_offsets
 from dockpulse.session import shuffle_partitions
 
 PARCELS = "bucket LONG, records BINARY"
-ARROW_SCHEMA = pa.schema({"bucket": pa.int64(), "records": pa.binary()})
 BUCKET_BYTES = 2**24
 
 
@@ -50,10 +51,13 @@ def wrap(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets = buckets[order].astype(np.int64)
     offsets = run_offsets(buckets)
-    contents = binary_column(records.take(order).view(np.uint8), offsets * records.itemsize)
-    return pa.record_batch([buckets[offsets[:-1]], contents], ARROW_SCHEMA)
+    grid = records.take(order).view(np.uint8).reshape(len(records), records.itemsize)
+    contents = [grid[first:last].tobytes("F") for first, last in pairwise(offsets.tolist())]
+    return pa.record_batch({"bucket": buckets[offsets[:-1]], "records": pa.array(contents, "binary")})
 
 
 def unwrap(parcels: pa.Table, kind: np.dtype) -> np.ndarray:
     """The records of all the parcels."""
-    return flat_bytes(parcels["records"].combine_chunks())[0].view(kind)
+    contents = parcels["records"].to_pylist() or [b""]
+    grids = [np.frombuffer(content, np.uint8).reshape(kind.itemsize, -1).T for content in contents]
+    return np.frombuffer(b"".join(grid.tobytes() for grid in grids), kind)

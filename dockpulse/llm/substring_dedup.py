@@ -101,6 +101,9 @@ def without_spans(text: Column, spans: Column, whole_characters: bool = False) -
 def _sieve(texts: DataFrame, min_bytes: int) -> DataFrame:
     """The spans of the windows whose minimizer, and the text that follows it, occur twice."""
     choices = min_bytes // 4
+    minimizers = 2 * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // choices
+    # A collision only lets a unique window through, so one in some thousands does no harm.
+    needless_bits = max(64 - 12 - minimizers.bit_length(), 0)
 
     def claims(batches: Batches) -> Iterable[np.ndarray]:
         hasher = SpanHasher()
@@ -113,13 +116,12 @@ def _sieve(texts: DataFrame, min_bytes: int) -> DataFrame:
                 runs = run_offsets(chosen, whole[shift : shift + len(chosen)])
                 kept = whole[shift + runs[:-1]]
                 first, at = shift + runs[:-1][kept], chosen[runs[:-1][kept]].astype(np.int64)
-                hashes = hasher.spans(part, at, at + min_bytes - choices + 1)
+                hashes = hasher.spans(part, at, at + min_bytes - choices + 1) >> needless_bits
                 rows = np.searchsorted(offsets, first, "right") - 1
                 windows = doc_ids[rows], first - offsets[rows], np.diff(runs)[kept]
                 yield parcels.as_records(_CLAIM, *windows, hashes, False)
 
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = parcels.bucket_count(texts.sparkSession, 2 * size // choices, _CLAIM)
+    buckets = parcels.bucket_count(texts.sparkSession, minimizers, _CLAIM)
     sent = texts.mapInArrow(lambda batches: _send(claims(batches), buckets), parcels.PARCELS)
     return _upheld_spans(sent, buckets, min_bytes)
 
@@ -170,16 +172,8 @@ def _judge_windows(
         reports = parcels.unwrap(received, ADJACENT)
         sure, undecided = _verdicts(block, reports[np.argsort(reports["index"])], min_bytes)
 
-        def claims(at: np.ndarray, *fields: np.ndarray | int) -> np.ndarray:
-            rows = np.searchsorted(block.offsets, at, "right") - 1
-            first = at + (block.starts - block.offsets[:-1])[rows]
-            return parcels.as_records(_CLAIM, block.doc_ids[rows], first, *fields)
-
-        first, after = np.flatnonzero(np.diff(np.pad(sure, 1))).reshape(-1, 2).T
-        single = np.flatnonzero(undecided)
-        hashes = hasher.spans(np.frombuffer(block.text, np.uint8), single, single + min_bytes)
-        made = [claims(first, after - first, 0, True), claims(single, 1, hashes, False)]
-        return pa.Table.from_batches(_send(made, buckets), parcels.ARROW_SCHEMA)
+        claims, addresses = _claims(block, sure, np.flatnonzero(undecided), min_bytes, hasher)
+        return pa.table(parcels.wrap(claims, addresses % buckets))
 
     both = blocks.groupBy("string").cogroup(adjacent.groupBy("bucket"))
     return _upheld_spans(both.applyInArrow(judge, parcels.PARCELS), buckets, min_bytes)
@@ -210,14 +204,39 @@ def _verdicts(
     return np.repeat(sure.any(axis=1), counts) & whole, np.repeat(undecided, counts) & whole
 
 
+def _claims(
+    block: SimpleNamespace, sure: np.ndarray, single: np.ndarray, min_bytes: int, hasher: SpanHasher
+) -> tuple[np.ndarray, np.ndarray]:
+    """A claim per run of sure windows and per distinct single window, and where to send each."""
+
+    def claims(at: np.ndarray, *fields: np.ndarray | int) -> np.ndarray:
+        rows = np.searchsorted(block.offsets, at, "right") - 1
+        first = at + (block.starts - block.offsets[:-1])[rows]
+        return parcels.as_records(_CLAIM, block.doc_ids[rows], first, *fields)
+
+    data, stops = np.frombuffer(block.text, np.uint8), single + [[min_bytes], [min_bytes // 2]]
+    hashes, of_half = hasher.spans(data, np.tile(single, 2), stops.ravel()).reshape(2, -1)
+    hashes, chosen, places, copies = np.unique_all(hashes)
+    sure[single] |= copies[places] > 1
+    first, after = np.flatnonzero(np.diff(np.pad(sure, 1))).reshape(-1, 2).T
+    runs = claims(first, after - first, 0, True)
+    # A window that is already sure claims nothing for itself, and only bears witness.
+    windows = claims(single[chosen], ~sure[single[chosen]], hashes, False)
+    # Only windows that agree in a second hash meet, so more buckets mean fewer collisions.
+    return np.concatenate([runs, windows]), np.append(_anywhere(runs), hashes + of_half[chosen])
+
+
+def _anywhere(claims: np.ndarray) -> np.ndarray:
+    return mix((claims["doc_id"] + claims["first"]).astype(np.uint64))
+
+
 def _send(claims: Iterable[np.ndarray], buckets: int) -> Batches:
     """Parcels by hash. Equal claims of one sender are sure at once, and all but one are spread."""
     for held in parcels.gathered(claims):
         order = np.argsort(held["hash"])
         again = np.flatnonzero(np.diff(held["hash"][order]) == 0)
         held["sure"][order[again + 1]] = True
-        anywhere = mix((held["doc_id"] + held["first"]).astype(np.uint64))
-        addresses = np.where(held["sure"], anywhere, held["hash"])
+        addresses = np.where(held["sure"], _anywhere(held), held["hash"])
         held["sure"][order[again]] = True
         yield parcels.wrap(held, addresses % buckets)
 
@@ -227,7 +246,7 @@ def _upheld_spans(sent: DataFrame, buckets: int, min_bytes: int) -> DataFrame:
 
     def uphold(received: pa.Table) -> pa.Table:
         claims = parcels.unwrap(received, _CLAIM)
-        claims = claims.compress(claims["sure"] | occurs_again(claims["hash"]))
+        claims = claims.compress((claims["sure"] | occurs_again(claims["hash"])) & (claims["count"] > 0))
         stop = claims["first"] + claims["count"] + (min_bytes - 1)
         spans = parcels.as_records(_SPAN, claims["doc_id"], claims["first"], stop)
         return pa.table(parcels.wrap(spans, mix(spans["doc_id"].astype(np.uint64)) % buckets))

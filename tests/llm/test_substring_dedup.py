@@ -3,10 +3,10 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from dockpulse.llm import substring_dedup
+from dockpulse.llm.parcels import unwrap
 from dockpulse.llm.queries import repeated_passage_removal
 from dockpulse.llm.substring_dedup import repeated_spans, without_spans
 from dockpulse.llm.suffix_array import RANK, suffix_ranks
@@ -49,10 +49,11 @@ def test_suffixes_come_out_in_order(frame):
     strings = [[draw.randint(1, 2) for _ in range(length)] for length in range(28)]
     strings += [[1] * 27] * 9 + [[2**62, 256, 1, 32]]
     table = frame("string LONG, symbols ARRAY<LONG>", *enumerate(strings))
+    parcels = suffix_ranks(table, sum(map(len, strings)), depth=27).toArrow()
     ranked = sorted(
         (rank, strings[string][index:])
-        for string, records in suffix_ranks(table, sum(map(len, strings)), depth=27).collect()
-        for index, rank in np.frombuffer(records, RANK).tolist()
+        for row, string in enumerate(parcels["bucket"].to_pylist())
+        for index, rank in unwrap(parcels.slice(row, 1), RANK).tolist()
     )
     assert len({rank for rank, _ in ranked}) == len(ranked)
     assert [suffix for _, suffix in ranked] == sorted(s[at:] for s in strings for at in range(len(s)))
