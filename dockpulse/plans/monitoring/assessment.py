@@ -16,6 +16,7 @@ from dockpulse.operators.lineage import checkpoint_measured
 from dockpulse.plans.monitoring.monthly import drifted, model_drift
 from dockpulse.session import side_by_side
 from dockpulse.settings import Monitoring
+from dockpulse.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -24,11 +25,16 @@ FEATURES_PER_ALERT = 5
 ACTIONS = {"CRITICAL": "retrain", "WARNING": "monitor", "HEALTHY": "none"}
 
 
+class NoDriftTestRan(RuntimeError):
+    """There were rows to compare, but every test failed or lacked its columns."""
+
+
 @dataclass
 class Assessment:
     """The results of the drift tests, one row per feature, and what follows from them."""
 
     settings: Monitoring
+    planned: tuple[str, ...]
     baseline_rows: int
     current_rows: int
     features: list[Row] = field(default_factory=list)
@@ -41,7 +47,11 @@ class Assessment:
 
     @property
     def drift_share(self) -> float:
-        return len(self.drifted_features) / len(self.features) if self.features else 0.0
+        return len(self.drifted_features) / max(len(self.planned), 1)
+
+    @property
+    def untested_features(self) -> list[str]:
+        return sorted(set(self.planned) - {test.feature for test in self.features})
 
     @property
     def prediction_severity(self) -> str:
@@ -56,7 +66,8 @@ class Assessment:
         share, severity = self.settings.drift_share, self.prediction_severity
         if self.drift_share >= share.critical or severity == "major" or self.degraded:
             return "CRITICAL"
-        if self.drift_share >= share.warning or severity == "minor":
+        many = len(self.drifted_features) >= self.settings.drifted_features_to_warn
+        if self.drift_share >= share.warning or many or severity == "minor" or self.errors:
             return "WARNING"
         return "HEALTHY"
 
@@ -65,11 +76,13 @@ class Assessment:
         texts = [f"The {test} test failed: {error}" for test, error in self.errors.items()]
         if self.current_rows < self.settings.min_current_rows:
             texts.append(f"Only {self.current_rows} current rows; the tests are unreliable.")
+        if untested := self.untested_features:
+            texts.append(f"{len(untested)} of {len(self.planned)} features were not tested.")
         if moved := self.drifted_features:
             names = ", ".join(moved[:FEATURES_PER_ALERT])
             if len(moved) > FEATURES_PER_ALERT:
                 names += f" and {len(moved) - FEATURES_PER_ALERT} more"
-            texts.append(f"{len(moved)} of {len(self.features)} features drifted: {names}.")
+            texts.append(f"{len(moved)} of {len(self.planned)} features drifted: {names}.")
         if self.prediction_severity != "none":
             texts.append(f"Predictions show a {self.prediction_severity} shift.")
         if self.degraded:
@@ -77,6 +90,12 @@ class Assessment:
             texts.append(f"Accuracy has decayed; the MAE went from {before:.1f} to {now:.1f}.")
         return texts
 
+    def publish(self, workspace: Workspace, **context: Any) -> None:
+        """Write the report, and then fail if it holds no result at all."""
+        workspace.report("drift", self.report(**context))
+        if self.baseline_rows and self.current_rows and not (self.features or self.model):
+            raise NoDriftTestRan(" ".join(self.alerts()))
+
     def report(self, injected: bool = False, **context: Any) -> dict[str, Any]:
         """A document shaped like the drift report feed. Injected drift never asks to retrain."""
         now = datetime.now(UTC)
@@ -108,6 +127,7 @@ class Assessment:
                 "dataset_drift": self.drift_share >= self.settings.drift_share.warning,
                 "drift_share": self.drift_share,
                 "n_drifted_features": len(self.drifted_features),
+                "untested_features": self.untested_features,
                 "feature_details": details,
             },
             "prediction_drift": {"drift_detected": self.prediction_severity != "none"},
@@ -125,8 +145,10 @@ def assess_drift(
 ) -> Assessment:
     """Test the features that both sets have, and ``predicted`` and ``actual`` if they have those.
 
-    A test that fails is recorded as an error, and the others still run.
+    A test that fails is recorded as an error, and the others still run; the status is then
+    never healthy. The share that has drifted is of all the features named, tested or not.
     """
+    planned = (*numeric, *flags)
     shared = set(baseline.columns) & set(current.columns)
     numeric, flags, outputs = (
         [name for name in names if name in shared]
@@ -140,7 +162,7 @@ def assess_drift(
         baseline_rows=F.expr("count_if(period IS NULL)"),
         current_rows=F.count("period"),
     )
-    assessment = Assessment(settings, **sizes)
+    assessment = Assessment(settings, planned, **sizes)
     if assessment.current_rows < settings.min_current_rows:
         log.warning("only %d current rows to test for drift", assessment.current_rows)
     if not all(sizes.values()):

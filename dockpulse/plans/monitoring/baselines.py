@@ -2,6 +2,9 @@
 
 Demand is seasonal, so a month is best compared with the same month of earlier years. Month 0 stands
 for all training rows, and is the fallback for months with too few.
+
+Every version is whole: it holds the reference rows, their statistics and their proportions, so that
+monitoring can load whichever is newest.
 """
 
 from collections.abc import Sequence
@@ -25,11 +28,11 @@ _EXTENT = "baseline_month INT, baseline_rows BIGINT, first_date DATE, last_date
 
 
 class Baseline(NamedTuple):
-    """A saved version of the baselines. A table is None if no feature of its kind was named."""
+    """A saved version of the baselines."""
 
     version: int
-    numeric: DataFrame | None
-    categories: DataFrame | None
+    numeric: DataFrame
+    categories: DataFrame
 
 
 def monitoring_numeric_baselines(
@@ -38,9 +41,8 @@ def monitoring_numeric_baselines(
     out_dir: str | None = None,
     settings: Monitoring = Monitoring(),
 ) -> DataFrame:
-    """Save statistics of the logged measures, labels and predictions of the training period."""
-    rows, workspace = _training_rows(spark, data_dir, settings), Workspace(spark, out_dir)
-    return save_baseline(rows, "target_hour", workspace, _NUMERIC, (), settings).numeric
+    """Save a baseline of the training period, and return the statistics of its numbers."""
+    return _save_from_log(data_dir, Workspace(spark, out_dir), settings).numeric
 
 
 def monitoring_category_baselines(
@@ -49,20 +51,8 @@ def monitoring_category_baselines(
     out_dir: str | None = None,
     settings: Monitoring = Monitoring(),
 ) -> DataFrame:
-    """Save the proportions of the logged flags in the training period."""
-    rows, workspace = _training_rows(spark, data_dir, settings), Workspace(spark, out_dir)
-    return save_baseline(rows, "target_hour", workspace, (), LOGGED_FLAGS, settings).categories
-
-
-def save_monitoring_baselines(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    settings: Monitoring = Monitoring(),
-) -> DataFrame:
-    """Save one version that covers measures and flags alike, for daily monitoring to load."""
-    rows, workspace = _training_rows(spark, data_dir, settings), Workspace(spark, out_dir)
-    return save_baseline(rows, "target_hour", workspace, _NUMERIC, LOGGED_FLAGS, settings).numeric
+    """Save a baseline of the training period, and return the proportions of its flags."""
+    return _save_from_log(data_dir, Workspace(spark, out_dir), settings).categories
 
 
 def save_baseline(
@@ -92,15 +82,10 @@ def save_baseline(
         if extent.baseline_month == OVERALL or extent.baseline_rows >= settings.min_baseline_rows
     ]
     pooled = pooled.where(F.col("baseline_month").isin([extent.baseline_month for extent in kept]))
-    statistics = proportions = None
-    if numeric:
-        described = _statistics(pooled, numeric).join(
-            literal_table(workspace.spark, kept, _EXTENT), "baseline_month"
-        )
-        statistics = workspace.publish(f"baselines/v{version}/numeric", described)
-    if flags:
-        counted = _proportions(pooled, flags)
-        proportions = workspace.publish(f"baselines/v{version}/categories", counted)
+    extent = literal_table(workspace.spark, kept, _EXTENT)
+    described = _statistics(pooled, numeric).join(extent, "baseline_month")
+    statistics = workspace.publish(f"baselines/v{version}/numeric", described)
+    proportions = workspace.publish(f"baselines/v{version}/categories", _proportions(pooled, flags))
 
     metadata = {
         "version": version,
@@ -122,11 +107,11 @@ def load_baseline_rows(workspace: Workspace, month: int) -> tuple[DataFrame, int
     return stored.read(), OVERALL
 
 
-def _training_rows(spark: SparkSession, data_dir: str, settings: Monitoring) -> DataFrame:
-    log = read_table(spark, data_dir, "prediction_log")
-    return distinct_predictions(
-        log.where(F.col("target_hour") < moment(settings.splits.test_start))
-    )
+def _save_from_log(data_dir: str, workspace: Workspace, settings: Monitoring) -> Baseline:
+    log = read_table(workspace.spark, data_dir, "prediction_log")
+    in_training = F.col("target_hour") < moment(settings.splits.test_start)
+    rows = distinct_predictions(log.where(in_training))
+    return save_baseline(rows, "target_hour", workspace, _NUMERIC, LOGGED_FLAGS, settings)
 
 
 def _extents(pooled: DataFrame, time: str) -> DataFrame:

@@ -51,11 +51,11 @@ def drift_monitoring_run(
     windows = choose_windows(distinct_predictions(log), "target_hour", settings)
     current = distinct_predictions(log.where(windows.current))
     if baseline_dir:
-        baseline, month = load_baseline_rows(Workspace(spark, baseline_dir), windows.current_month)
+        baseline, month = load_baseline_rows(Workspace(spark, baseline_dir), windows.wanted_month)
     else:
         baseline, month = distinct_predictions(log.where(windows.baseline)), windows.baseline_month
     found = assess_drift(baseline, current, LOGGED_MEASURES, LOGGED_FLAGS, settings)
-    Workspace(spark, out_dir).report("drift", found.report(baseline_month=month))
+    found.publish(Workspace(spark, out_dir), baseline_month=month)
 
     verdict = (
         month,
@@ -124,8 +124,7 @@ def drift_injection_check(
     baseline = distinct_predictions(log.where(windows.baseline))
     baseline = baseline.withColumn("hour", F.hour("target_hour"))
     found = assess_drift(baseline, shifted, (*LOGGED_MEASURES, "hour"), LOGGED_FLAGS, settings)
-    report = found.report(injected=True, baseline_month=windows.baseline_month)
-    Workspace(spark, out_dir).report("drift", report)
+    found.publish(Workspace(spark, out_dir), injected=True, baseline_month=windows.baseline_month)
     return shifted.select(
         "prediction_id",
         "temp_avg",

@@ -81,6 +81,7 @@ def monthly_drift_verdict(
         F.expr("count_if(severity = 'warning') AS warning_features"),
         F.expr(f"array_join(sort_array({moved}), ',') AS drifted_features"),
     )
+    many_warnings = (F.col("warning_features") >= settings.warnings_to_retrain).eqNullSafe(True)
     return months.selectExpr(
         "*",
         """CASE WHEN critical_features > 0 THEN 'critical'
@@ -88,8 +89,7 @@ def monthly_drift_verdict(
                 WHEN features_checked > 0 THEN 'none'
                 ELSE 'insufficient'
            END AS severity""",
-        "critical_features > 0 AS retrain",
-    )
+    ).withColumn("retrain", (F.col("critical_features") > 0) | many_warnings)
 
 
 def prediction_performance_drift(

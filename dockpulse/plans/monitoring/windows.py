@@ -12,12 +12,12 @@ from dockpulse.settings import Monitoring
 
 
 class Windows(NamedTuple):
-    """Conditions that select the two sets of rows, and the calendar month of each."""
+    """Conditions that select the two sets of rows, and the baseline month taken and wanted."""
 
     baseline: Column
     current: Column
     baseline_month: int
-    current_month: int
+    wanted_month: int
 
 
 def choose_windows(rows: DataFrame, time: str, settings: Monitoring) -> Windows:
@@ -38,6 +38,8 @@ def choose_windows(rows: DataFrame, time: str, settings: Monitoring) -> Windows:
     else:
         current = ~in_training & ~in_production
         month = max(sorted(sizes["test"]), key=sizes["test"].get, default=OVERALL)
+    if settings.baseline_month is not None:
+        month = settings.baseline_month
     if sizes["training"][month] >= settings.min_baseline_rows:
         return Windows(in_training & (F.month(time) == month), current, month, month)
     return Windows(in_training, current, OVERALL, month)

@@ -39,7 +39,12 @@ class Levels:
 
 @dataclass(frozen=True)
 class Monitoring:
-    """What counts as drift, and how much data it takes to say so."""
+    """What counts as drift, and how much data it takes to say so.
+
+    ``baseline_month`` fixes the calendar month to compare with, or with 0 all of training; by
+    default it is the month of the current rows. Features that are only warnings call for retraining
+    if there are ``warnings_to_retrain`` of them; by default they never do.
+    """
 
     splits: Splits = Splits()
     psi: Levels = Levels(0.1, 0.25)
@@ -54,10 +59,15 @@ class Monitoring:
     max_plausible_rides: float = 500
     min_baseline_rows: int = 500
     min_current_rows: int = 100
+    drifted_features_to_warn: int = 5
+    warnings_to_retrain: int | None = None
+    baseline_month: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.significance < 1:
             raise ValueError("Monitoring: significance must lie between 0 and 1")
+        if self.baseline_month not in (None, *range(13)):
+            raise ValueError("Monitoring: baseline_month must lie between 0 and 12")
 
 
 @dataclass(frozen=True)

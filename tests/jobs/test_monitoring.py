@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from dockpulse.plans.demand.features import FEATURES, FLAG_FEATURES
 from dockpulse.plans.evaluation.bias import forecast_disparity_tests
-from dockpulse.plans.monitoring.assessment import assess_drift
+from dockpulse.plans.monitoring.assessment import NoDriftTestRan, assess_drift
 from dockpulse.plans.monitoring.baselines import (
     monitoring_category_baselines,
-    save_monitoring_baselines,
+    monitoring_numeric_baselines,
 )
 from dockpulse.plans.monitoring.daily import (
     demand_feature_drift,
@@ -90,11 +90,12 @@ def test_daily_run(spark, odd_data, months, make_data, workspace, out_dir):
     assert listed == {feature: p or 0 for feature, p in p_values.items()}
 
 
+@pytest.mark.parametrize("order", [1, -1])
 def test_a_saved_baseline_stands_in_for_the_old_log(
-    spark, odd_data, months, make_data, workspace, out_dir
+    spark, odd_data, months, make_data, workspace, out_dir, order
 ):
-    monitoring_category_baselines(spark, odd_data, out_dir)
-    save_monitoring_baselines(spark, odd_data, out_dir)
+    for job in (monitoring_numeric_baselines, monitoring_category_baselines)[::order]:
+        job(spark, odd_data, out_dir)
     metadata = workspace.latest_report("baseline")
     assert metadata["version"] == 2
     assert [month["baseline_month"] for month in metadata["skipped_as_too_small"]] == [3, 9]
@@ -122,6 +123,40 @@ def test_a_failing_test_does_not_stop_the_others(spark):
     assert list(found.errors) == ["numeric"]
     assert [test.feature for test in found.features] == found.drifted_features == ["flag"]
     assert any("Only 50 current rows" in alert for alert in found.alerts())
+    assert (found.drift_share, found.untested_features) == (1 / 3, ["measure", "retired_flag"])
+    assert assess_drift(baseline, baseline, ["measure"], ["flag"]).status == "WARNING"
+
+
+def test_a_run_in_which_no_test_worked_reports_and_fails(spark, workspace):
+    rows = spark.range(50).selectExpr("'text' AS measure")
+    with pytest.raises(NoDriftTestRan, match="numeric test failed"):
+        assess_drift(rows, rows, ["measure"], []).publish(workspace)
+    assert workspace.latest_report("drift")["overall_status"] == "WARNING"
+
+
+@pytest.mark.parametrize(("drifted", "status"), [(4, "HEALTHY"), (5, "WARNING")])
+def test_five_drifted_features_are_a_warning_among_any_number(spark, drifted, status):
+    flags = [f"flag_{n}" for n in range(20)]
+    baseline = spark.range(200).withColumns(dict.fromkeys(flags, F.lit(0)))
+    current = baseline.withColumns(dict.fromkeys(flags[:drifted], F.lit(1)))
+    assert assess_drift(baseline, current, [], flags).status == status
+
+
+def test_the_caller_may_choose_the_baseline_month(frame):
+    days = [date(2024, 7, 1), date(2024, 12, 1), date(2025, 12, 1)]
+    rows = frame("day DATE", *zip(days))
+    for month, baseline in [(7, days[:1]), (0, days[:2])]:
+        windows = choose_windows(rows, "day", Monitoring(min_baseline_rows=1, baseline_month=month))
+        assert tuples_of(rows.where(windows.baseline)) == list(zip(baseline))
+
+
+def test_enough_warnings_call_for_retraining(spark, odd_data):
+    never_critical = dict.fromkeys(("psi", "js_distance", "mean_shift_pct"), Levels(1e-9, 1e9))
+    for needed in (None, 3):
+        settings = Monitoring(warnings_to_retrain=needed, **never_critical)
+        months = monthly_drift_verdict(spark, odd_data, settings).collect()
+        assert any(month.warning_features >= 3 for month in months)
+        assert all(m.retrain == bool(needed and m.warning_features >= 3) for m in months)
 
 
 def test_settings_out_of_order_are_refused():
