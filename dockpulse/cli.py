@@ -4,8 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields, is_dataclass, replace
 from datetime import date, datetime
+from functools import partial
 from types import UnionType
+from typing import Any
 
 from dockpulse.catalog import Job, all_jobs
 from dockpulse.session import build_session
@@ -48,12 +51,25 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        kind = parameter.annotation
-        if isinstance(kind, UnionType):
-            kind = kind.__args__[0]
+        kind = _main_type(parameter.annotation)
         flag = "--" + parameter.name.replace("_", "-")
         shared = {"default": parameter.default, "help": "default: %(default)s"}
         if kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
         elif kind in _READERS:
             command.add_argument(flag, type=_READERS[kind], **shared)
+        elif is_dataclass(parameter.default):
+            reader = partial(_changed, parameter.default)
+            command.add_argument(flag, type=reader, metavar="NAME=VALUE,...", **shared)
+
+
+def _changed[Settings](settings: Settings, changes: str) -> Settings:
+    readers = {field.name: _READERS.get(_main_type(field.type)) for field in fields(settings)}
+    wanted = dict(change.split("=", 1) for change in changes.split(","))
+    if unknown := [name for name in wanted if not readers.get(name)]:
+        raise argparse.ArgumentTypeError(f"cannot set {', '.join(unknown)}")
+    return replace(settings, **{name: readers[name](text) for name, text in wanted.items()})
+
+
+def _main_type(annotation: Any) -> Any:
+    return annotation.__args__[0] if isinstance(annotation, UnionType) else annotation

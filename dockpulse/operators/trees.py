@@ -1,10 +1,12 @@
-"""Regression with Spark ML's tree ensembles: repeatable fits, and models that know their inputs."""
+"""Regression with Spark ML's tree ensembles: repeatable fits, and models that know their inputs.
+
+A fit uses all its training rows and just the settings it is given, at every size.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import ClassVar
+from typing import Any, ClassVar
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -16,23 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.operators.columns import require_columns
-from dockpulse.operators.lineage import checkpoint_measured
+from dockpulse.operators.lineage import checkpoint, checkpoint_measured
 from dockpulse.operators.sampling import SEED, uniform
-from dockpulse.session import shuffle_partitions, side_by_side
+from dockpulse.session import shuffle_partitions
 from dockpulse.sources.storage import unique_name
 from dockpulse.sources.workspace import Workspace
 
-# A leaf holds at least this share of the rows. Depth alone lets a tree grow with the data, and the
-# model is sent to every executor; this bounds it at 1024 leaves per tree.
-MIN_LEAF_SHARE = 1 / 1024
-
-# A forest on many rows is grown in groves, but none with fewer than about fifty rows per leaf.
-MAX_GROVES = 10
-MIN_GROVE_ROWS = 50_000
-
-# The share of rows that boosting holds out, and the relative gain on them that a tree must bring.
+# Without a validation period, the share of rows on which boosting finds its number of rounds.
 STOPPING_SHARE = 0.1
-STOPPING_GAIN = 0.003
 
 # A large fit keeps about half a kilobyte per training row in executor memory.
 _CACHED_ROWS_PER_TASK = 500_000
@@ -44,7 +37,11 @@ class NoTrainingRows(ValueError):
 
 @dataclass(frozen=True)
 class Boosted:
-    """Gradient-boosted trees, added until the validation error stops falling."""
+    """Gradient-boosted trees, up to the best round on held-out rows.
+
+    The search ends after ``patience`` rounds that together lower the squared error by less than
+    the share ``min_gain``.
+    """
 
     family: ClassVar[str] = "boosted"
     max_trees: int = 1000
@@ -53,7 +50,8 @@ class Boosted:
     rate: float = 0.05
     row_share: float = 1.0
     feature_share: float = 1.0
-    min_leaf_share: float = MIN_LEAF_SHARE
+    patience: int = 20
+    min_gain: float = 0.001
 
 
 @dataclass(frozen=True)
@@ -65,10 +63,7 @@ class Forest:
     max_depth: int = 20
     min_leaf: int = 10
     split_features: str = "sqrt"
-    min_leaf_share: float = MIN_LEAF_SHARE
-
 
-type Ensemble = GBTRegressionModel | RandomForestRegressionModel
 
 _FAMILIES = {
     Boosted.family: (Boosted, GBTRegressionModel),
@@ -78,49 +73,45 @@ _FAMILIES = {
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted model with its settings and the names of its inputs.
-
-    A large forest consists of several ``ensembles``, each with a say by its number of trees.
-    """
+    """A fitted model with its settings and the names of its inputs."""
 
     settings: Boosted | Forest
     features: tuple[str, ...]
-    ensembles: tuple[Ensemble, ...]
+    ensemble: GBTRegressionModel | RandomForestRegressionModel
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
-        """Add a column of predictions. Inputs are found by name; absent or null ones count as 0."""
-        scored = rows.withColumn("_inputs", _input_vector(rows, self.features))
-        for ensemble in self.ensembles:
-            scored = ensemble.transform(scored)
-        votes = [ensemble.getPredictionCol() for ensemble in self.ensembles]
-        trees = self._tree_counts()
-        total = " + ".join(f"{count} * {vote}" for count, vote in zip(trees, votes))
-        mean = f"({total}) / {sum(trees)}" if len(votes) > 1 else votes[0]
-        return scored.withColumn(output, F.expr(mean)).drop("_inputs", *votes)
+        """Add a column of predictions. Inputs are found by name and must exist; null is 0."""
+        require_columns(rows, self.features)
+        scored = self.ensemble.transform(rows.withColumn("_inputs", _input_vector(self.features)))
+        return scored.withColumn(output, F.col("_prediction")).drop("_inputs", "_prediction")
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the error that the splits removed, greatest first."""
-        each = [ensemble.featureImportances.toArray() for ensemble in self.ensembles]
-        shares = zip(self.features, np.average(each, 0, self._tree_counts()).tolist())
+        shares = zip(self.features, self.ensemble.featureImportances.toArray().tolist())
         return dict(sorted(shares, key=lambda item: (-item[1], item[0])))
 
-    def save(self, workspace: Workspace, name: str) -> str:
-        """Store the model as the newest of that name and return its version."""
+    def size(self) -> dict[str, int]:
+        """The number of trees and of nodes that were fitted."""
+        return {"trees": self.ensemble.getNumTrees, "nodes": self.ensemble.totalNumNodes}
+
+    def save(self, workspace: Workspace, name: str, **details: Any) -> str:
+        """Store the model as the newest of that name and return its version.
+
+        ``details`` go on its card: whatever else it takes to apply this very version.
+        """
         version = unique_name(name)
-        parts = {f"models/{version}/{n}": ensemble for n, ensemble in enumerate(self.ensembles)}
-        side_by_side(
-            workspace.spark, lambda part: parts[part].save((workspace.folder / part).path), parts
-        )
+        folder = workspace.folder / "models" / version
+        self.ensemble.save((folder / "ensemble").path)
         card = {
             "version": version,
             "family": self.settings.family,
             "settings": asdict(self.settings),
-            "ensembles": list(parts),
-            "trees": sum(self._tree_counts()),
+            **self.size(),
             "features": self.features,
             "importances": self.importances(),
+            **details,
         }
-        (workspace.folder / "models" / version).create_json("card.json", card)
+        folder.create_json("card.json", card)
         workspace.report(f"{name}_model", card)
         return version
 
@@ -132,13 +123,15 @@ class TreeModel:
     @classmethod
     def load_version(cls, workspace: Workspace, version: str) -> "TreeModel":
         """The model that ``save`` returned this version for."""
-        card = (workspace.folder / "models" / version).read_json("card.json")
+        card = model_card(workspace, version)
         settings, reader = _FAMILIES[card["family"]]
-        ensembles = (reader.load((workspace.folder / part).path) for part in card["ensembles"])
-        return cls(settings(**card["settings"]), tuple(card["features"]), tuple(ensembles))
+        ensemble = reader.load((workspace.folder / "models" / version / "ensemble").path)
+        return cls(settings(**card["settings"]), tuple(card["features"]), ensemble)
 
-    def _tree_counts(self) -> list[int]:
-        return [ensemble.getNumTrees for ensemble in self.ensembles]
+
+def model_card(workspace: Workspace, version: str) -> dict[str, Any]:
+    """What was noted about a version of a model when it was saved."""
+    return (workspace.folder / "models" / version).read_json("card.json")
 
 
 def saved_settings(workspace: Workspace, name: str) -> Boosted | Forest:
@@ -152,6 +145,82 @@ def fits_at_once(spark: SparkSession, rows: int) -> int:
     return max(1, _CACHED_ROWS_PER_TASK * shuffle_partitions(spark) // max(rows, 1))
 
 
+class Examples:
+    """Rows with a unique ``key``, laid out once for any number of fits.
+
+    Boosting chooses its number of rounds by the error on ``validation``. Without that it chooses on
+    a seeded tenth of ``train``, and is then fitted again on all of it.
+    """
+
+    def __init__(
+        self,
+        train: DataFrame,
+        features: Sequence[str],
+        target: str,
+        key: Sequence[str],
+        validation: DataFrame | None = None,
+        weight: str | None = None,
+        seed: int = SEED,
+    ) -> None:
+        require_columns(train, [*features, target, *key])
+
+        def examples(rows: DataFrame, trains: bool, held_out: Column) -> DataFrame:
+            return rows.select(
+                F.struct(*key).alias("_key"),
+                _input_vector(features).alias("_inputs"),
+                F.col(target).cast("double").alias("_label"),
+                F.expr(f"coalesce({weight or 'NULL'}, 1D)").alias("_weight"),
+                F.lit(trains).alias("_trains"),
+                held_out.alias("_held_out"),
+            )
+
+        if validation is None:
+            rows = examples(train, True, uniform([*key, F.lit("stopping")], seed) < STOPPING_SHARE)
+        else:
+            rows = examples(train, True, F.lit(False))
+            rows = rows.union(examples(validation, False, F.lit(True)))
+        rows, counts = checkpoint_measured(
+            rows, all=F.count("*"), train=F.count_if("_trains"), held_out=F.count_if("_held_out")
+        )
+        if not counts["train"]:
+            raise NoTrainingRows(f"no rows to learn {target} from")
+        # Spark draws its samples partition by partition, so a repeatable fit needs a fixed layout.
+        laid_out = rows.repartition(_tasks_for(counts["train"]), "_key")
+        self._rows = checkpoint(laid_out.sortWithinPartitions("_key").drop("_key"))
+        self._can_hold_out = 0 < counts["held_out"] < counts["all"]
+        self._holds_out_training_rows = validation is None
+        self._features, self._seed = tuple(features), seed
+
+    def fit(self, settings: Boosted | Forest) -> TreeModel:
+        """Fit a model to all the training rows."""
+        train = self._rows.where("_trains")
+        if isinstance(settings, Forest):
+            ensemble = _estimator(settings, self._seed).fit(train)
+        elif not self._can_hold_out:
+            ensemble = self._boost_with_patience(settings, train, train)
+        else:
+            sides = self._rows.where("NOT _held_out"), self._rows.where("_held_out")
+            ensemble = self._boost_with_patience(settings, *sides)
+            if self._holds_out_training_rows:
+                chosen = replace(settings, max_trees=ensemble.getNumTrees)
+                ensemble = _estimator(chosen, self._seed).fit(train)
+        ensemble.setFeaturesCol("_inputs").setPredictionCol("_prediction")
+        return TreeModel(settings, self._features, ensemble)
+
+    def _boost_with_patience(
+        self, settings: Boosted, train: DataFrame, held_out: DataFrame
+    ) -> GBTRegressionModel:
+        """Spark can neither wait out a flat round nor resume, so ever longer runs are tried."""
+        rounds = min(3 * settings.patience, settings.max_trees)
+        while True:
+            ensemble = _estimator(replace(settings, max_trees=rounds), self._seed).fit(train)
+            errors = ensemble.evaluateEachIteration(held_out, "squared")
+            best, settled = best_round(errors, settings)
+            if settled or rounds == settings.max_trees:
+                return _first_trees(train.sparkSession, ensemble, best)
+            rounds = min(2 * rounds, settings.max_trees)
+
+
 def fit(
     settings: Boosted | Forest,
     train: DataFrame,
@@ -159,55 +228,31 @@ def fit(
     target: str,
     key: Sequence[str],
     validation: DataFrame | None = None,
-    weight: str | None = None,
     seed: int = SEED,
 ) -> TreeModel:
-    """Fit a model to rows that have a unique ``key``.
+    """Fit a single model; see ``Examples``."""
+    return Examples(train, features, target, key, validation, seed=seed).fit(settings)
 
-    Boosting stops by the error on ``validation``, or without it on a seeded tenth of ``train``.
-    """
-    require_columns(train, [*features, target, *key])
-    boosting = isinstance(settings, Boosted)
-
-    def examples(rows: DataFrame, held_out: Column) -> DataFrame:
-        return rows.select(
-            F.struct(*key).alias("_key"),
-            _input_vector(rows, features).alias("_inputs"),
-            F.col(target).cast("double").alias("_label"),
-            F.expr(f"coalesce({weight or 'NULL'}, 1D)").alias("_weight"),
-            held_out.alias("_held_out"),
-        )
 
-    if not boosting:
-        rows = examples(train, F.lit(False))
-    elif validation is None:
-        rows = examples(train, uniform([*key, F.lit("stopping")], seed) < STOPPING_SHARE)
-    else:
-        rows = examples(train, F.lit(False)).union(examples(validation, F.lit(True)))
-    rows, counts = checkpoint_measured(rows, all=F.count("*"), held_out=F.count_if("_held_out"))
-    if counts["all"] == (0 if validation is None else counts["held_out"]):
-        raise NoTrainingRows(f"no rows to learn {target} from")
-    if boosting and counts["held_out"] in (0, counts["all"]):
-        # Too few rows to spare any: stop by the error on the training rows themselves.
-        rows = rows.withColumn("_held_out", F.explode(F.lit([False, True])))
-    return TreeModel(settings, tuple(features), _grow(settings, rows, counts["all"], seed))
-
-
-def _grow(
-    settings: Boosted | Forest, rows: DataFrame, size: int, seed: int
-) -> tuple[Ensemble, ...]:
-    spark, groves = rows.sparkSession, _groves(settings, size)
-    lot = F.floor(uniform(["_key", F.lit("grove")], seed) * len(groves))
-    tasks = max(2, _tasks_for(size) // len(groves))
-
-    def grow(number: int) -> Ensemble:
-        own = rows.where(lot == number) if len(groves) > 1 else rows
-        # Spark draws its samples partition by partition, so a repeatable fit needs a fixed layout.
-        laid_out = own.repartition(tasks, "_key").sortWithinPartitions("_key")
-        estimator = _estimator(groves[number], seed + number * tasks)
-        return estimator.setPredictionCol(f"_vote_{number}").fit(laid_out)
+def best_round(errors: Sequence[float], settings: Boosted) -> tuple[int, bool]:
+    """The round, from 1, with the least error until patience ran out, and whether it did."""
+    errors, last_gain = list(errors), 0
+    for index, error in enumerate(errors):
+        if error < errors[last_gain] * (1 - settings.min_gain):
+            last_gain = index
+        elif index - last_gain >= settings.patience:
+            return errors.index(min(errors[: index + 1])) + 1, True
+    return errors.index(min(errors)) + 1, False
+
 
-    return tuple(side_by_side(spark, grow, range(len(groves))))
+def _first_trees(
+    spark: SparkSession, ensemble: GBTRegressionModel, count: int
+) -> GBTRegressionModel:
+    """The model as it was after ``count`` rounds; only the JVM class has a constructor for that."""
+    whole = ensemble._java_obj
+    model = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+    return GBTRegressionModel(model(whole.uid(), trees, weights, whole.numFeatures()))
 
 
 def _tasks_for(rows: int) -> int:
@@ -218,18 +263,6 @@ def _tasks_for(rows: int) -> int:
     return max(min(2 + rows // 10_000, 8), rows // 250_000)
 
 
-def _groves(settings: Boosted | Forest, rows: int) -> list[Boosted | Forest]:
-    """Divide a forest into groves, each to be grown on its own random part of the rows.
-
-    Every row is learnt from, but passes through a fraction of the trees (Genuer and others, "Random
-    Forests for Big Data", 2017). Trees of bounded size gain little from seeing more.
-    """
-    if isinstance(settings, Boosted):
-        return [settings]
-    count = max(1, min(rows // MIN_GROVE_ROWS, MAX_GROVES, settings.max_trees))
-    return [replace(settings, max_trees=(settings.max_trees + n) // count) for n in range(count)]
-
-
 def _estimator(settings: Boosted | Forest, seed: int) -> GBTRegressor | RandomForestRegressor:
     shared = {
         "featuresCol": "_inputs",
@@ -237,7 +270,6 @@ def _estimator(settings: Boosted | Forest, seed: int) -> GBTRegressor | RandomFo
         "weightCol": "_weight",
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf,
-        "minWeightFractionPerNode": settings.min_leaf_share,
         "seed": seed,
     }
     if isinstance(settings, Forest):
@@ -254,16 +286,10 @@ def _estimator(settings: Boosted | Forest, seed: int) -> GBTRegressor | RandomFo
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.feature_share)),
         maxBins=64,
-        validationIndicatorCol="_held_out",
-        validationTol=STOPPING_GAIN,
         **shared,
     )
 
 
-def _input_vector(rows: DataFrame, features: Sequence[str]) -> Column:
-    present = set(rows.columns)
-    values = (
-        f"coalesce(nanvl(double(`{name}`), 0D), 0D)" if name in present else "0D"
-        for name in features
-    )
+def _input_vector(features: Sequence[str]) -> Column:
+    values = (f"coalesce(nanvl(double(`{name}`), 0D), 0D)" for name in features)
     return array_to_vector(F.expr(f"array({', '.join(values)})"))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from dockpulse.functions.numeric import snap_to_zero
 from dockpulse.operators.ordering import number_rows
 from dockpulse.operators.sampling import SEED, random_order
+from dockpulse.operators.trees import Boosted, Forest
+from dockpulse.plans.models.served import SERVED_MODEL
 from dockpulse.plans.models.study import Study, study_of_log, training_calls
 from dockpulse.session import shuffle_partitions
 from dockpulse.settings import Splits
@@ -19,9 +21,10 @@ def model_feature_importance(
     out_dir: str | None = None,
     splits: Splits = Splits(),
     seed: int = SEED,
+    model: Boosted | Forest = SERVED_MODEL,
 ) -> DataFrame:
     """Rank the inputs by the R2 lost from shuffling them, beside their share of the trees' gain."""
-    study = study_of_log(spark, data_dir, Workspace(spark, out_dir), splits)
+    study = study_of_log(model, data_dir, Workspace(spark, out_dir), splits)
     return permutation_importance(study, seed=seed)
 
 
@@ -31,13 +34,14 @@ def model_shapley_attributions(
     out_dir: str | None = None,
     splits: Splits = Splits(),
     seed: int = SEED,
+    model: Boosted | Forest = SERVED_MODEL,
 ) -> DataFrame:
     """Rank the inputs by their mean absolute Shapley contribution to all test predictions.
 
     The contributions to each single prediction are saved as a table.
     """
     workspace = Workspace(spark, out_dir)
-    study = study_of_log(spark, data_dir, workspace, splits)
+    study = study_of_log(model, data_dir, workspace, splits)
     contributions = workspace.publish(
         "shapley_contributions",
         shapley_contributions(study, training_calls(spark, data_dir, splits), seed=seed),

@@ -14,10 +14,10 @@ from dockpulse.functions.scores import Errors
 from dockpulse.operators.columns import union_all
 from dockpulse.operators.lineage import checkpoint
 from dockpulse.operators.sampling import SEED, random_order, split_in_order
-from dockpulse.operators.trees import Boosted, Forest, TreeModel, fit
+from dockpulse.operators.trees import Boosted, Examples, Forest, TreeModel, fit
 from dockpulse.plans.demand.bias_features import split_by_date
 from dockpulse.plans.demand.features import FEATURES, demand_feature_matrix
-from dockpulse.plans.models.scoring import score_table, with_scores
+from dockpulse.plans.models.scoring import error_percentiles, score_table, with_scores
 from dockpulse.session import side_by_side
 from dockpulse.settings import Splits
 from dockpulse.sources.workspace import Workspace
@@ -39,14 +39,21 @@ def demand_model_training(
     splits: Splits = Splits(),
     seed: int = SEED,
     select_by: str = "r2",
+    boosted: Boosted = NETWORK_BOOSTED,
+    forest: Forest = Forest(),
 ) -> DataFrame:
     """Train competing models on a date split, save the best, and return their test predictions."""
     rows = split_by_date(demand_feature_matrix(spark, data_dir), splits)
-    return train_contenders(rows, Workspace(spark, out_dir), "best", seed=seed, select_by=select_by)
+    workspace = Workspace(spark, out_dir)
+    return train_contenders(rows, workspace, "best", (boosted, forest), seed, select_by)
 
 
 def demand_holdout_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = SEED,
+    model: Boosted | Forest = NETWORK_BOOSTED,
 ) -> DataFrame:
     """Test the model on a random fifth of all hours, and on the last fifth of those with rides."""
     workspace = Workspace(spark, out_dir)
@@ -58,10 +65,10 @@ def demand_holdout_models(
 
     def evaluate(name: str) -> DataFrame:
         rows = split_in_order(*holdouts[name], train_share=0.8)
-        train = rows.where("is_train")
-        model = fit(NETWORK_BOOSTED, train, FEATURES, "ride_count", HOUR_KEY, seed=seed)
-        model.save(workspace, name)
-        tested = workspace.publish(f"{name}_predictions", model.predict(rows.where("NOT is_train")))
+        train, test = rows.where("is_train"), rows.where("NOT is_train")
+        fitted = fit(model, train, FEATURES, "ride_count", HOUR_KEY, seed=seed)
+        fitted.save(workspace, name)
+        tested = workspace.publish(f"{name}_predictions", fitted.predict(test))
         train_rows, train_mean = train.agg(F.count("*"), F.avg("ride_count")).first()
         errors = Errors("ride_count")
         return tested.agg(
@@ -77,18 +84,14 @@ def demand_holdout_models(
     return union_all(side_by_side(spark, evaluate, holdouts))
 
 
-def fit_on_splits(
-    settings: Boosted | Forest,
-    rows: DataFrame,
-    features: Sequence[str] = FEATURES,
-    weight: str | None = None,
-    seed: int = SEED,
-) -> TreeModel:
-    """Fit to the train split; only boosting looks at the validation split, to know when to stop."""
+def split_examples(
+    rows: DataFrame, features: Sequence[str] = FEATURES, weight: str | None = None, seed: int = SEED
+) -> Examples:
+    """The train split; only boosting looks at the validation split, to know when to stop."""
     train, validation = (
         rows.where(F.col("split_name") == name) for name in ("train", "validation")
     )
-    return fit(settings, train, features, "ride_count", HOUR_KEY, validation, weight, seed)
+    return Examples(train, features, "ride_count", HOUR_KEY, validation, weight, seed)
 
 
 def train_contenders(
@@ -106,10 +109,11 @@ def train_contenders(
     if select_by not in SELECTION_SIGNS:
         raise ValueError(f"select_by must be one of {', '.join(SELECTION_SIGNS)}")
     report = {settings.family: {"settings": asdict(settings)} for settings in contenders}
+    examples = split_examples(rows, seed=seed)
 
     def attempt(settings: Boosted | Forest) -> TreeModel | None:
         try:
-            return fit_on_splits(settings, rows, seed=seed)
+            return examples.fit(settings)
         except (Py4JJavaError, PySparkException) as error:
             log.exception("could not fit the %s model", settings.family)
             report[settings.family]["error"] = str(error).splitlines()[0]
@@ -129,7 +133,10 @@ def train_contenders(
         )
     )
     merit = dict.fromkeys(models, -math.inf)
-    for scores in score_table(predictions, ["model", "split_name"]).collect():
+    for family, model in models.items():
+        report[family]["fitted"] = model.size()
+    # With one row per hour, the built-in percentiles are safe.
+    for scores in score_table(predictions, ["model", "split_name"], *error_percentiles()).collect():
         report[scores.model][scores.split_name] = scores.asDict()
         if scores.split_name == "test" and scores[select_by] is not None:
             merit[scores.model] = SELECTION_SIGNS[select_by] * scores[select_by]

@@ -1,12 +1,15 @@
 """Watching the network model that the weekly training put into production."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.operators.lineage import checkpoint
-from dockpulse.operators.trees import TreeModel
+from dockpulse.operators.trees import Boosted, Forest, TreeModel, model_card
+from dockpulse.plans.demand.bias_features import TrainingQuantiles, bias_features
 from dockpulse.plans.demand.features import FLAG_FEATURES, NUMERIC_FEATURES, demand_feature_matrix
+from dockpulse.plans.models.network import CONTENDERS
 from dockpulse.plans.models.weekly import WHOLE_NETWORK, WeeklyTraining, production_version
 from dockpulse.plans.monitoring.assessment import assess_drift
 from dockpulse.plans.monitoring.baselines import load_baseline_rows
@@ -26,6 +29,7 @@ def production_model_check(
     out_dir: str | None = None,
     settings: Monitoring = Monitoring(),
     limits: RetrainingLimits = RetrainingLimits(),
+    contenders: Sequence[Boosted | Forest] = CONTENDERS,
 ) -> DataFrame:
     """Test the latest month against the production model's baseline and decide on retraining.
 
@@ -34,7 +38,7 @@ def production_model_check(
     workspace = Workspace(spark, out_dir)
     matrix = checkpoint(demand_feature_matrix(spark, data_dir))
     if production_version(workspace) is None:
-        WeeklyTraining(workspace).run(matrix, settings.splits)
+        WeeklyTraining(workspace, contenders).run(matrix, settings.splits)
     return check_production_model(matrix, workspace, settings, limits)
 
 
@@ -53,15 +57,17 @@ def check_production_model(
         return literal_table(workspace.spark, [], _VERDICT)
 
     windows = choose_windows(matrix, "ride_date", settings)
-    baseline, month = load_baseline_rows(workspace, windows.current_month)
-    current = TreeModel.load_version(workspace, version).predict(matrix.where(windows.current))
+    baseline, month = load_baseline_rows(workspace, windows.wanted_month)
+    quantiles = TrainingQuantiles(**model_card(workspace, version)["training_quantiles"])
+    current = matrix.where(windows.current).withColumns(bias_features(quantiles))
+    current = TreeModel.load_version(workspace, version).predict(current)
     found = assess_drift(baseline, current, NUMERIC_FEATURES, FLAG_FEATURES, settings)
 
     decision = "none"
     if found.status == "CRITICAL":
         now = datetime.now(UTC).replace(tzinfo=None)
         decision = request_retraining(workspace, WHOLE_NETWORK, now, limits)
-    workspace.report("drift", found.report(baseline_month=month, model=version, decision=decision))
+    found.publish(workspace, baseline_month=month, model=version, decision=decision)
     verdict = (
         month,
         found.baseline_rows,

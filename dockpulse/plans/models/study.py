@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions.scores import Errors
 from dockpulse.operators.lineage import checkpoint_measured
-from dockpulse.operators.trees import TreeModel
-from dockpulse.plans.models.served import fit_calls, labelled_calls
+from dockpulse.operators.trees import Boosted, Forest, TreeModel
+from dockpulse.plans.models.served import call_examples, labelled_calls
 from dockpulse.session import shuffle_partitions
 from dockpulse.settings import Splits
 from dockpulse.sources.tables import read_table
@@ -51,16 +51,18 @@ def training_calls(spark: SparkSession, data_dir: str, splits: Splits) -> DataFr
 
 
 def fit_and_save(
-    spark: SparkSession, data_dir: str, workspace: Workspace, splits: Splits
+    settings: Boosted | Forest, data_dir: str, workspace: Workspace, splits: Splits
 ) -> TreeModel:
     """Fit the demand model and save it, so that whatever is said about it can be recomputed."""
-    model = fit_calls(training_calls(spark, data_dir, splits))
+    model = call_examples(training_calls(workspace.spark, data_dir, splits)).fit(settings)
     model.save(workspace, "demand")
     return model
 
 
-def study_of_log(spark: SparkSession, data_dir: str, workspace: Workspace, splits: Splits) -> Study:
+def study_of_log(
+    settings: Boosted | Forest, data_dir: str, workspace: Workspace, splits: Splits
+) -> Study:
     """The demand model with the labelled calls of the test period."""
-    log = read_table(spark, data_dir, "prediction_log")
+    log = read_table(workspace.spark, data_dir, "prediction_log")
     test = labelled_calls(log, splits.test_start, splits.production_start)
-    return study(fit_and_save(spark, data_dir, workspace, splits), test)
+    return study(fit_and_save(settings, data_dir, workspace, splits), test)

@@ -21,7 +21,7 @@ from dockpulse.plans.demand.features import (
 )
 from dockpulse.plans.evaluation.bias import audit_bias
 from dockpulse.plans.evaluation.errors import compare_predictions
-from dockpulse.plans.models.network import CONTENDERS, HOUR_KEY, fit_on_splits, train_contenders
+from dockpulse.plans.models.network import CONTENDERS, HOUR_KEY, split_examples, train_contenders
 from dockpulse.plans.models.registry import decide_promotions, failed_checks
 from dockpulse.plans.models.scoring import score_table
 from dockpulse.plans.monitoring.baselines import save_baseline
@@ -42,10 +42,15 @@ _RUN = """area_id BIGINT, trained_on DATE, run_id BIGINT, model_version STRING,
 
 
 def bias_mitigated_retraining(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, splits: Splits = Splits()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    splits: Splits = Splits(),
+    contenders: Sequence[Boosted | Forest] = CONTENDERS,
+    rules: PromotionRules = PromotionRules(),
 ) -> DataFrame:
     """Run the weekly training and return the test predictions before and after mitigation."""
-    training = WeeklyTraining(Workspace(spark, out_dir))
+    training = WeeklyTraining(Workspace(spark, out_dir), contenders, rules)
     return training.run(demand_feature_matrix(spark, data_dir), splits)
 
 
@@ -86,11 +91,15 @@ class WeeklyTraining:
         train_contenders(self._rows(), self.workspace, "baseline", self.contenders, self.seed)
 
     def retrain(self) -> None:
-        """Fit the baseline's kind of model again, with the extra features and the weights."""
+        """Fit the baseline's kind of model again, with the extra features and the weights.
+
+        The quantiles behind those features are saved with this version, which cannot do without.
+        """
         settings = saved_settings(self.workspace, "baseline")
         features = (*FEATURES, *BIAS_FEATURES)
-        model = fit_on_splits(settings, self._rows(), features, "weight", self.seed)
-        model.save(self.workspace, "mitigated")
+        model = split_examples(self._rows(), features, "weight", self.seed).fit(settings)
+        quantiles = self.workspace.latest_report("training_quantiles")
+        model.save(self.workspace, "mitigated", training_quantiles=quantiles)
 
     def audit(self, stage: str) -> None:
         """Save a stage's test predictions, its bias report and its scores."""
@@ -114,6 +123,9 @@ class WeeklyTraining:
         )
         both = self._predictions("mitigated").join(before, list(HOUR_KEY))
         issues = {stage: self._scores(stage)["bias_issues"] for stage in STAGES}
+        fewer = issues["baseline"] - issues["mitigated"]
+        fewer_pct = 100 * fewer / issues["baseline"] if issues["baseline"] else None
+        issues |= {"reduction": fewer, "reduction_pct": fewer_pct}
         compare_predictions(both, self.workspace, bias_issues=issues)
 
     def promote(self) -> None:

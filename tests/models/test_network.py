@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from dockpulse.plans.models.network import (
     demand_model_training,
     train_contenders,
 )
-from dockpulse.plans.models.production import check_production_model
-from dockpulse.plans.models.weekly import WeeklyTraining
-from dockpulse.settings import PromotionRules
+from dockpulse.plans.models.production import check_production_model, production_model_check
+from dockpulse.plans.models.weekly import WeeklyTraining, bias_mitigated_retraining
+from dockpulse.settings import PromotionRules, Splits
 from tests.helpers import grouped, rows_of, sql_result, tuples_of
 from tests.statistics_by_hand import mae, r2
 
@@ -39,7 +40,9 @@ def test_the_better_model_is_saved(spark, small_data, workspace, out_dir):
         assert (rows[0]["test_r2"], rows[0]["test_mae"]) == pytest.approx((r2(rows), mae(rows)))
         assert {row["is_best"] for row in rows} == {name == best}
         reported = workspace.latest_report("training")["models"][name]
-        assert set(reported) == {"settings", "train", "validation", "test"}
+        assert set(reported) == {"settings", "fitted", "train", "validation", "test"}
+        misses = [abs(row["actual"] - row["predicted"]) for row in rows]
+        assert reported["test"]["median_error"] == pytest.approx(median(misses))
     card = workspace.latest_report("best_model")
     assert (card["family"], card["features"]) == (best, list(FEATURES))
 
@@ -64,9 +67,14 @@ def test_holdouts(spark, small_data, matrix, workspace, out_dir):
     assert not sizes
 
 
-def test_from_failed_validation_through_promotion_to_monitoring(matrix, workspace):
+def test_from_failed_validation_through_promotion_to_monitoring(
+    spark, small_data, matrix, workspace, out_dir
+):
     strict = WeeklyTraining(workspace, [QUICK], PromotionRules(min_r2=1.0))
-    stages = grouped(rows_of(strict.run(matrix)), "stage")
+    result = bias_mitigated_retraining(spark, small_data, out_dir, Splits(), [QUICK], strict.rules)
+    stages = grouped(rows_of(result), "stage")
+    before, after = (stages[stage][0]["bias_issues"] for stage in ("baseline", "mitigated"))
+    assert workspace.latest_report("comparison")["bias_issues"]["reduction"] == before - after
     for stage, rows in stages.items():
         assert rows[0]["test_r2"] == pytest.approx(r2(rows))
         assert rows[0]["bias_issues"] == len(workspace.latest_report(f"{stage}_bias")["findings"])
@@ -84,10 +92,22 @@ def test_from_failed_validation_through_promotion_to_monitoring(matrix, workspac
     assert tuples_of(registry, "version", "reason", "status") == [(1, "first", "production")]
     assert workspace.latest_report("baseline")["model"] == registry.first().model_version
 
+    [latest] = production_model_check(spark, small_data, out_dir).collect()
+    decembers = (matrix.where(f"year = {year} AND month = 12").count() for year in (2024, 2025))
+    assert (latest.baseline_month, latest.baseline_rows, latest.current_rows) == (12, *decembers)
+    assert latest.drift_share == len(latest.drifted_features.split(",")) / len(FEATURES)
+
+    # A later training with other quantiles, which is not promoted.
+    strict.prepare(matrix.withColumn("rides_last_hour", F.col("rides_last_hour") + 1000))
+    strict.retrain()
+    strict.promote()
     last_december = matrix.where("year = 2024 AND month = 12")
     repeated = last_december.withColumn("ride_date", F.add_months("ride_date", 12))
     [same] = check_production_model(repeated, workspace).collect()
     assert (same.baseline_month, same.drift_share, same.decision) == (12, 0, "none")
+    assert (same.prediction_severity, same.status) == ("none", "HEALTHY")
+    shifts = workspace.latest_report("drift")["model"]
+    assert (shifts["mean_shift_pct"], shifts["std_change_pct"]) == pytest.approx((0, 0), abs=1e-9)
     standstill = repeated.withColumns(dict.fromkeys(NUMERIC_FEATURES, F.lit(0)))
     [changed] = check_production_model(standstill, workspace).collect()
     assert (changed.status, changed.decision) == ("CRITICAL", "retrain")

@@ -1,7 +1,14 @@
 import pytest
 
-from dockpulse.operators import trees
-from dockpulse.operators.trees import Boosted, Forest, NoTrainingRows, TreeModel, fit
+from dockpulse.operators.trees import (
+    Boosted,
+    Examples,
+    Forest,
+    NoTrainingRows,
+    TreeModel,
+    best_round,
+    fit,
+)
 from tests.helpers import rows_of, tuples_of
 from tests.statistics_by_hand import r2
 
@@ -28,21 +35,44 @@ def test_fit_is_repeatable_and_survives_saving(rows, workspace, settings):
     assert again.importances() == {"signal": 1, "constant": 0}
 
 
-def test_a_forest_in_groves_has_all_its_trees(rows, workspace, monkeypatch):
-    monkeypatch.setattr(trees, "MIN_GROVE_ROWS", 100)
-    settings = Forest(max_trees=7, min_leaf=1)
-    fit(settings, rows.where("id < 300"), FEATURES, "actual", ["id"]).save(workspace, "groves")
-    model = TreeModel.load(workspace, "groves")
-    assert [ensemble.getNumTrees for ensemble in model.ensembles] == [2, 2, 3]
-    assert r2(rows_of(model.predict(rows.where("id >= 300")))) > 0.99
-    assert model.importances() == {"signal": 1, "constant": 0}
+def test_the_leaf_size_holds_however_many_rows_there_are(spark):
+    many = spark.range(24_000).selectExpr(
+        "id", "id % 31 AS a", "id % 29 AS b", "id % 27 AS c", "hash(id) % 100 AS actual"
+    )
+    examples = Examples(many, ["a", "b", "c"], "actual", ["id"])
+    fine, coarse = (examples.fit(Forest(1, 20, size, "all")).size()["nodes"] for size in (5, 10))
+    assert fine > 1.5 * coarse > 24_000 / 10
+
+
+def test_every_training_row_reaches_the_final_fit(spark):
+    doubling = spark.range(40).selectExpr("id", "1 AS constant", "pow(2, id) AS actual")
+    model = fit(Boosted(patience=1), doubling, ["constant"], "actual", ["id"])
+    assert model.predict(doubling).first().predicted == (2**40 - 1) / 40
+
+
+@pytest.mark.parametrize(
+    ("errors", "outcome"),
+    [
+        ([9, 8, 8, 8.5, 7, 7], (5, False)),
+        ([9, 8, 8, 8.5, 8, 1], (2, True)),
+        ([9, 8, 7.9999, 7.9998, 7.9999], (4, True)),
+    ],
+)
+def test_only_as_many_flat_rounds_as_the_patience_stop_boosting(errors, outcome):
+    assert best_round(errors, Boosted(patience=3)) == outcome
+
+
+def test_boosting_goes_on_while_it_gains(rows):
+    stumps = Boosted(max_trees=9, max_depth=1, patience=2)
+    assert fit(stumps, rows, FEATURES, "actual", ["id"], validation=rows).size()["trees"] == 9
 
 
-def test_inputs_are_found_by_name_and_default_to_zero(rows, frame):
+def test_inputs_are_found_by_name_and_must_exist(rows, frame):
     model = fit(Forest(max_trees=1), rows, FEATURES, "actual", ["id"])
     reordered = frame("constant INT, signal DOUBLE", (1, 4.0), (1, None), (1, float("nan")))
     assert [row.predicted for row in model.predict(reordered).collect()] == [12, 0, 0]
-    assert model.predict(reordered.drop("signal")).first().predicted == 0
+    with pytest.raises(ValueError, match="missing columns: signal"):
+        model.predict(reordered.drop("signal"))
 
 
 def test_one_row_is_enough_and_none_is_not(rows):

@@ -16,6 +16,12 @@ def test_plain_parameters_become_options():
     assert (options.month, options.seed) == (date(2025, 3, 1), 42)
 
 
+def test_settings_can_be_changed_field_by_field():
+    arguments = ["batch_demand_scoring", "in", "--model", "min_leaf=5,rate=0.5"]
+    options = build_parser().parse_args(arguments)
+    assert (options.model.min_leaf, options.model.rate, options.model.max_depth) == (5, 0.5, 5)
+
+
 def test_runs_a_job_and_stores_its_result(spark, tiny_data, out_dir):
     main(["college_size_by_city", tiny_data, "--cities", "2", "--result", out_dir])
     assert spark.read.parquet(out_dir).count() == 2
