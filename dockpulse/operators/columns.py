@@ -21,9 +21,14 @@ def columns_of_type(df: DataFrame, *types: type[DataType]) -> list[str]:
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
-    """Make null the only way to say that a value is missing."""
+    """Make null the only way to say that a value is missing.
+
+    It is written as a product, from which Spark can tell that a filter for present values applies
+    to the stored column too.
+    """
     floating = columns_of_type(df, DoubleType, FloatType)
-    return df.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in floating})
+    present = {name: F.expr(f"`{name}` * if(isnan(`{name}`), NULL, 1D)") for name in floating}
+    return df.withColumns(present)
 
 
 def drop_empty_columns(df: DataFrame) -> DataFrame:

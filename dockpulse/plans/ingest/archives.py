@@ -1,6 +1,7 @@
 """Bulk load of ride archives, and a look at the layouts found in them."""
 
 import logging
+from collections.abc import Callable, Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -8,19 +9,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.parsing import year_in_name
-from dockpulse.operators.lineage import checkpoint_measured
-from dockpulse.sources.archives import (
-    archive_headers,
-    archive_records,
-    archive_results,
-    decode_archives,
-    read_archive_folder,
-)
+from dockpulse.sources.archives import archive_headers, decode_archives, read_archive_folder
 from dockpulse.sources.tables import TRIP_COLUMNS, read_table
-from dockpulse.sources.workspace import Table, Workspace
+from dockpulse.sources.workspace import PARTS_WRITTEN, Table, Workspace
 
 log = logging.getLogger(__name__)
 
+# How each archive went is written in the same pass as the rides, as a part beside the years.
+_RESULTS = -1
+
 
 def ingest_archive_folder(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -36,34 +33,46 @@ def ingest_archives(archives: DataFrame, workspace: Workspace) -> DataFrame:
     neither an unreadable archive nor a year that cannot be written holds up the rest.
     """
     year = year_in_name("archive_name")
-    decoded, measured = checkpoint_measured(
-        decode_archives(archives),
-        years=F.collect_set(F.when(F.col("records") > 0, F.zeroifnull(year))),
-    )
-    records = archive_records(decoded).select(
-        "archive_name", "record_no", year.alias("year"), *TRIP_COLUMNS
-    )
+    years = archives.agg(F.sort_array(F.collect_set(F.zeroifnull(year)))).first()[0]
+
+    def decoded(chosen: list[int]) -> DataFrame:
+        rows = decode_archives(archives.where(F.zeroifnull(year).isin(chosen)))
+        part = F.when(F.col("record_no").isNull(), _RESULTS).otherwise(F.zeroifnull(year))
+        return rows.withColumns({"year": year, "file_year": part}).drop("published_at")
+
     table = workspace.table("archived_trips", split_by="file_year")
-    lost_years = store_years(
-        records.withColumn("file_year", F.zeroifnull("year")), sorted(measured["years"]), table
-    )
+    for chosen, stored in store_years(decoded, years, table):
+        if stored:
+            lines = table.read([_RESULTS]).withColumn("success", F.col("error").isNull())
+        else:
+            lines = archives.withColumn("success", F.lit(False))
+        lines = lines.where(F.zeroifnull(year).isin(chosen)).select("archive_name", "success")
+        workspace.table("read_log", "csv").append(lines)
+    return archived_trips(workspace)
+
 
-    success = F.col("error").isNull() & ~F.zeroifnull(year).isin(lost_years)
-    read_log = archive_results(decoded).select("archive_name", success.alias("success"))
-    workspace.table("read_log", "csv").append(read_log)
-    return table.read()
+def archived_trips(workspace: Workspace) -> DataFrame:
+    """All the rides that ``ingest_archives`` has stored in a workspace."""
+    table = workspace.table("archived_trips")
+    years = [year for year in map(int, table.version.parts) if year != _RESULTS]
+    return table.read(years).select("archive_name", "record_no", "year", *TRIP_COLUMNS)
 
 
-def store_years(records: DataFrame, years: list[int], table: Table) -> list[int]:
-    """Write all years in one pass, or else one by one. Returns the years that still failed."""
+def store_years(
+    rows_of: Callable[[list[int]], DataFrame], years: list[int], table: Table
+) -> Iterator[tuple[list[int], bool]]:
+    """Write all years in one pass, or else one by one; after each, the years and if they are in."""
     try:
-        table.write(records.where(F.col(table.split_by).isin(years)), replacing=years)
-        return []
+        table.write(rows_of(years), replacing=PARTS_WRITTEN)
     except (Py4JJavaError, PySparkException):
-        if len(years) > 1:
-            return [lost for year in years for lost in store_years(records, [year], table)]
-        log.exception("could not store the trips of %s", years)
-        return years
+        if len(years) <= 1:
+            log.exception("could not store the trips of %s", years)
+            yield years, False
+        else:
+            for year in years:
+                yield from store_years(rows_of, [year], table)
+    else:
+        yield years, True
 
 
 def archive_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:

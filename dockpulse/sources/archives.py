@@ -8,10 +8,13 @@ import codecs
 import csv
 import io
 import zipfile
-from collections.abc import Iterator, Sequence
-from itertools import batched, zip_longest
+from collections.abc import Iterator
+from itertools import batched, islice, zip_longest
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,17 +53,20 @@ _HEADERS_DDL = """
     archive_name STRING, member_no INT, column_no INT, header STRING, target STRING,
     filled BIGINT"""
 
+_MEMBER_BLOCK_BYTES = 2**21
+
 
 class UnreadableArchive(Exception):
     """The content is not a complete, intact ZIP file."""
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files of a folder, shaped like the ``trip_archives`` table."""
+    """The ZIP files of a folder, shaped like the ``trip_archives`` table.
+
+    For very many tiny archives, a lower ``spark.sql.files.openCostInBytes`` gives fewer tasks.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(folder)
-    # Spark plans as if every file had megabytes, which would give small archives far too many
-    # tasks. They are dealt out by their real sizes instead, while still compressed.
-    return files.hint("rebalance", "path").select(
+    return files.select(
         F.substring_index("path", "/", -1).alias("archive_name"),
         from_epoch_seconds(F.unix_seconds("modificationTime")).alias("published_at"),
         "content",
@@ -95,39 +101,42 @@ def archive_headers(archives: DataFrame) -> DataFrame:
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather the blocks of small archives, since every batch costs a hand-over to the JVM."""
-    columns = {name: [] for name in _DECODED.names}
+    blocks, rows = [], 0
     for batch in batches:
-        for archive in batch.to_pylist():
-            for size, fields in _decode_archive(archive.pop("content")):
-                for name, values in columns.items():
-                    values += fields.get(name) or [archive.get(name)] * size
-                if len(columns["record_no"]) >= BATCH_RECORDS:
-                    yield pa.RecordBatch.from_pydict(columns, _DECODED)
-                    columns = {name: [] for name in columns}
-    yield pa.RecordBatch.from_pydict(columns, _DECODED)
-
-
-def _decode_archive(content: bytes) -> Iterator[tuple[int, dict[str, Sequence]]]:
+        for name, published_at, content in zip(*batch.columns):
+            for size, fields in _decode_archive(content.as_py()):
+                fields |= {"archive_name": pa.repeat(name, size)}
+                fields |= {"published_at": pa.repeat(published_at, size)}
+                columns = [fields.get(item.name) or pa.nulls(size, item.type) for item in _DECODED]
+                blocks.append(pa.record_batch(columns, _DECODED))
+                rows += size
+                if rows >= BATCH_RECORDS:
+                    yield pa.concat_batches(blocks)
+                    blocks, rows = [], 0
+    if blocks:
+        yield pa.concat_batches(blocks)
+
+
+def _decode_archive(content: bytes) -> Iterator[tuple[int, dict[str, pa.Array]]]:
     """Blocks of rows, each as its length and the columns it fills."""
     try:
         archive, members = _open_archive(content)
     except UnreadableArchive as error:
-        yield 1, {"records": [0], "error": [str(error)]}
+        yield 1, {"records": pa.array([0]), "error": pa.array([str(error)])}
         return
     count = 0
     for member, encoding in members:
-        records = _csv_records(archive, member, encoding)
-        targets = [target_column(field) for field in next(records, ())]
-        for block in batched(records, BATCH_RECORDS):
-            fields = {}
-            for target, texts in zip(targets, zip_longest(*block)):
+        targets = list(map(target_column, next(_csv_records(archive, member, encoding), ())))
+        for block in _csv_blocks(archive, member, encoding, len(targets)):
+            size, fields = len(block[0]), {}
+            for target, texts in zip(targets, block):
                 if target in fields:
-                    fields[target] = [left or right for left, right in zip(fields[target], texts)]
+                    fields[target] = pc.coalesce(fields[target], texts)
                 elif target in TRIP_COLUMNS:
                     fields[target] = texts
-            yield len(block), fields | {"record_no": range(count + 1, count + len(block) + 1)}
-            count += len(block)
-    yield 1, {"records": [count]}
+            yield size, fields | {"record_no": pa.array(np.arange(size) + count + 1)}
+            count += size
+    yield 1, {"records": pa.array([count])}
 
 
 def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,12 +155,10 @@ def _describe_headers(content: bytes) -> Iterator[tuple]:
     except UnreadableArchive:
         return
     for member_no, (member, encoding) in enumerate(members, 1):
-        records = _csv_records(archive, member, encoding)
-        fields = next(records, ())
-        filled = [0] * len(fields)
-        for block in batched(records, BATCH_RECORDS):
-            for index, texts in zip(range(len(fields)), zip_longest(*block, fillvalue="")):
-                filled[index] += len(texts) - texts.count("")
+        fields = next(_csv_records(archive, member, encoding), ())
+        filled = np.zeros(len(fields), np.int64)
+        for block in _csv_blocks(archive, member, encoding, len(fields)):
+            filled[: len(block)] += [len(texts) - texts.null_count for texts in block]
         for column_no, (field, count) in enumerate(zip(fields, filled), 1):
             yield member_no, column_no, tidy_header(field), target_column(field), count
 
@@ -186,6 +193,42 @@ def _find_encoding(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> str:
     return "utf-8-sig"
 
 
+def _csv_blocks(
+    archive: zipfile.ZipFile, member: zipfile.ZipInfo, encoding: str, width: int
+) -> Iterator[list[pa.Array]]:
+    """A member's records after the header, as columns in which an empty field is null.
+
+    Arrow's parser reads regular files. Where it gives up, at a record of the wrong length or a line
+    of blanks, the slower and more forgiving one takes over.
+    """
+    names, done = list(map(str, range(width))), 0
+    if width > 1:
+        try:
+            with archive.open(member) as stream:
+                for block in arrow_csv.open_csv(stream, *_arrow_options(names, encoding)):
+                    if records := block[0 if done else 1 :]:
+                        yield records.columns
+                    done += len(block)
+            return
+        except pa.ArrowInvalid:
+            pass
+    rest = islice(_csv_records(archive, member, encoding), max(done, 1), None)
+    for block in batched(rest, BATCH_RECORDS):
+        columns = islice(zip_longest(*block), width)
+        yield [pa.array([text or None for text in texts], pa.string()) for texts in columns]
+
+
+def _arrow_options(names: list[str], encoding: str) -> tuple:
+    # Arrow drops a byte order mark by itself.
+    reading = {"column_names": names, "encoding": encoding.removesuffix("-sig")}
+    as_text = {"column_types": dict.fromkeys(names, pa.string()), "null_values": [""]}
+    return (
+        arrow_csv.ReadOptions(use_threads=False, block_size=_MEMBER_BLOCK_BYTES, **reading),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(strings_can_be_null=True, **as_text),
+    )
+
+
 def _csv_records(
     archive: zipfile.ZipFile, member: zipfile.ZipInfo, encoding: str
 ) -> Iterator[list[str]]:

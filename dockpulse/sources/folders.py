@@ -4,7 +4,7 @@ import csv
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 from pathlib import PurePosixPath
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dockpulse.functions.times import moment
-from dockpulse.operators.columns import union_all
-from dockpulse.operators.lineage import checkpoint_measured
+from dockpulse.operators.columns import drop_empty_columns, union_all
 from dockpulse.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from dockpulse.sources.storage import Folder
 
@@ -26,6 +25,8 @@ log = logging.getLogger(__name__)
 
 SUPPORTED_EXTENSIONS = (".csv", ".parquet")
 
+type Header = tuple[str, ...]
+
 
 class LoadedFolder(NamedTuple):
     """The rows of a folder, and the files that had to be left out."""
@@ -53,12 +54,16 @@ def write_yearly_files(df: DataFrame, time: str, folder: str, file_format: str)
 
 
 def load_folder(
-    spark: SparkSession, folder: str, csv_types: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    csv_types: Mapping[str, str] | None = None,
+    keep_empty_columns: bool = True,
 ) -> LoadedFolder:
     """All files under a folder, or a single file, as one table with the union of their columns.
 
     The files' common extension picks the reader. CSV columns are text unless ``csv_types`` names a
     type, and a CSV file without a usable header or with ragged records is skipped as a whole.
+    Leaving out the columns that hold no value takes one more pass over the files.
     """
     files = _list_files(spark, str(folder))
     extension, *others = sorted({PurePosixPath(path).suffix.lower() for path in files})
@@ -67,9 +72,11 @@ def load_folder(
     if extension not in SUPPORTED_EXTENSIONS:
         raise ValueError(f"unsupported extension {extension!r} in {folder}")
     if extension == ".csv":
-        return _load_csv_files(spark, files, csv_types or {})
-    rows = spark.read.parquet(str(folder), recursiveFileLookup=True, mergeSchema=True)
-    return LoadedFolder(rows, [])
+        rows, skipped = _load_csv_files(spark, files, csv_types or {})
+    else:
+        rows = spark.read.parquet(str(folder), recursiveFileLookup=True, mergeSchema=True)
+        skipped = []
+    return LoadedFolder(rows if keep_empty_columns else drop_empty_columns(rows), skipped)
 
 
 def _in_years(time: str, years: list[int]) -> Column:
@@ -101,29 +108,25 @@ def _load_csv_files(
         .where("_metadata.file_block_start = 0")
         .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line_no")
         .groupBy("file_path")
-        .agg(F.min_by("value", "line_no"))
+        .agg(F.min_by("value", "line_no").alias("line"))
     )
-    files_by_header = defaultdict(list)
-    for path, line in first_lines.collect():
-        if header := _usable_header(line):
-            files_by_header[header].append(path)
-    if not files_by_header:
+    # The paths are those of the listing, which Spark keeps in this process anyway.
+    layouts = first_lines.groupBy("line").agg(F.collect_set("file_path")).collect()
+    layouts = [(header, paths) for line, paths in layouts if (header := _usable_header(line))]
+    ragged = _ragged_files(spark, layouts)
+    layouts = [(header, sound) for header, paths in layouts if (sound := set(paths) - ragged)]
+    if not layouts:
         raise ValueError("none of the CSV files is readable")
 
-    records, measured = checkpoint_measured(
-        union_all(_read_csv(spark, header, paths) for header, paths in files_by_header.items()),
-        ragged=F.expr("collect_set(if(_corrupt_record IS NULL, NULL, _file))"),
-    )
-    opened = {path for paths in files_by_header.values() for path in paths}
-    skipped = sorted(_as_names(files) - (_as_names(opened) - _as_names(measured["ragged"])))
+    skipped = sorted(_as_names(files).difference(*(_as_names(paths) for _, paths in layouts)))
     for path in skipped:
         log.warning("skipped unreadable file %s", path)
-    rows = records.where(~F.col("_file").isin(measured["ragged"])).drop("_file", "_corrupt_record")
+    rows = union_all(_read_csv(spark, header, paths) for header, paths in layouts)
     typed = {name: F.col(name).try_cast(types[name]) for name in rows.columns if name in types}
     return LoadedFolder(rows.withColumns(typed), skipped)
 
 
-def _usable_header(line: str) -> tuple[str, ...]:
+def _usable_header(line: str) -> Header:
     line = line.removeprefix("\N{BYTE ORDER MARK}")
     if "\N{REPLACEMENT CHARACTER}" in line or "\N{NULL}" in line:
         return ()
@@ -131,16 +134,25 @@ def _usable_header(line: str) -> tuple[str, ...]:
     return names if len({name.lower() for name in names}) == len(names) else ()
 
 
-def _read_csv(spark: SparkSession, header: tuple[str, ...], files: list[str]) -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in (*header, "_corrupt_record")])
-    records = spark.read.options(**READ_OPTIONS["csv"]).csv(_as_paths(files), schema)
-    return records.withColumn("_file", F.col("_metadata.file_path"))
+def _ragged_files(spark: SparkSession, layouts: list[tuple[Header, list[str]]]) -> set[str]:
+    """The files with a record of the wrong length, which shows only if all fields are read."""
+    ragged = set()
+    for header, paths in layouts:
+        records = _read_csv(spark, (*header, "_corrupt_record"), paths)
+        by_file = records.where("_corrupt_record IS NOT NULL").groupBy("_metadata.file_path")
+        ragged |= {path for path, _ in by_file.agg(F.max(F.hash("*"))).collect()}
+    return ragged
+
+
+def _read_csv(spark: SparkSession, header: Header, files: Iterable[str]) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in header])
+    return spark.read.options(**READ_OPTIONS["csv"]).csv(_as_paths(files), schema)
 
 
-def _as_paths(uris: list[str]) -> list[str]:
+def _as_paths(uris: Iterable[str]) -> list[str]:
     """Spark lists files as URIs but takes them as patterns."""
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
 
 
-def _as_names(uris: list[str] | set[str]) -> set[str]:
+def _as_names(uris: Iterable[str]) -> set[str]:
     return {unquote(uri).replace(":///", ":/", 1) for uri in uris}

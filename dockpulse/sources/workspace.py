@@ -22,6 +22,9 @@ log = logging.getLogger(__name__)
 
 _WHOLE_TABLE = "all"
 
+# Stands for the parts that a write turns out to have rows for.
+PARTS_WRITTEN = "written"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -70,7 +73,9 @@ class Table:
         reader = spark.read.schema(schema).options(**READ_OPTIONS[self.file_format])
         return reader.load(paths, self.file_format)
 
-    def write(self, rows: DataFrame, replacing: Iterable[int] | None = None, **notes: Any) -> None:
+    def write(
+        self, rows: DataFrame, replacing: Iterable[int] | str | None = None, **notes: Any
+    ) -> None:
         """Commit ``rows`` in place of the given parts; by default, in place of the whole table."""
         name = unique_name("data")
         target = self.folder / name
@@ -82,6 +87,8 @@ class Table:
         else:
             added = {_WHOLE_TABLE: name}
 
+        if replacing == PARTS_WRITTEN:
+            replacing = added
         retired = set(self.version.parts if replacing is None else map(str, replacing))
         parts = {part: kept for part, kept in self.version.parts.items() if part not in retired}
         for part, location in added.items():

@@ -9,9 +9,9 @@ from dockpulse.plans.ingest.archives import (
     ingest_archive_folder,
     store_years,
 )
-from dockpulse.sources.archives import BATCH_RECORDS
+from dockpulse.sources.archives import BATCH_RECORDS, decode_archives, read_archive_folder
 from dockpulse.sources.headers import target_column
-from tests.helpers import rows_of, tuples_of, zipped
+from tests.helpers import plan_of, rows_of, tuples_of, zipped
 
 NEWER = (
     "\N{BYTE ORDER MARK}"
@@ -47,6 +47,7 @@ def test_headers_map_to_the_vocabulary(header, target):
 def test_ingest_of_a_folder(spark, tmp_path, workspace, out_dir):
     for name, content in ARCHIVES.items():
         (tmp_path / name).write_bytes(content)
+    assert "Exchange" not in plan_of(decode_archives(read_archive_folder(spark, str(tmp_path))))
     trips = ingest_archive_folder(spark, str(tmp_path), out_dir)
 
     filled = {
@@ -67,7 +68,9 @@ def test_ingest_of_a_folder(spark, tmp_path, workspace, out_dir):
         ("rides_2024.zip", 3): {"year": 2024, "duration": 60, "user_type": "Abonné"},
         ("undated.zip", 1): {"bike_id": "007"},
     }
-    assert set(workspace.table("archived_trips").version.parts) == {"0", "2024"}
+    stored = workspace.table("archived_trips")
+    assert [stored.read([year]).count() for year in (0, 2024, 2025)] == [1, 3, 0]
+    assert stored.version.number == 1
     read_log = dict(workspace.table("read_log", "csv").read().collect())
     assert [read_log[name] for name in ARCHIVES] == [True, True, True, False, False]
 
@@ -80,12 +83,21 @@ def test_numbering_runs_on_through_a_long_member(spark, tmp_path, out_dir):
     assert trips.where("record_no = bigint(ride_id)").count() == count
 
 
+def test_an_irregular_record_late_in_a_member_loses_nothing(spark, tmp_path, out_dir):
+    regular = (f"{n},{'x' * 1000}" for n in range(1, 5001))
+    text = "\n".join(["ride_id,usertype", *regular, "  ", "5001", "5002,y,surplus"])
+    (tmp_path / "2025.zip").write_bytes(zipped(a_csv=text))
+    trips = ingest_archive_folder(spark, str(tmp_path), out_dir)
+    assert tuples_of(trips, "record_no", "ride_id") == [(n, str(n)) for n in range(1, 5003)]
+
+
 def test_a_failing_year_does_not_stop_the_others(spark, workspace):
     records = spark.range(2023, 2026).selectExpr(
         "id AS year", "if(id = 2024, raise_error('bad'), id) AS n"
     )
     table = workspace.table("trips", split_by="year")
-    assert store_years(records, [2023, 2024, 2025], table) == [2024]
+    writes = store_years(lambda years: records[records.year.isin(years)], [2023, 2024, 2025], table)
+    assert list(writes) == [([2023], True), ([2024], False), ([2025], True)]
     assert tuples_of(table.read()) == [(2023,), (2025,)]
 
 

@@ -37,6 +37,11 @@ def test_a_single_file(spark, tmp_path):
     assert tuples_of(load_folder(spark, tmp_path / "rides.csv").rows) == [("1", "2")]
 
 
+def test_empty_columns_can_be_left_out(spark, tmp_path):
+    (tmp_path / "rides.csv").write_text("x,y\n1,\n")
+    assert load_folder(spark, tmp_path, keep_empty_columns=False).rows.columns == ["x"]
+
+
 @pytest.mark.parametrize(
     ("names", "error", "complaint"),
     [
