@@ -11,34 +11,42 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockpulse.plans.ingest.clean_years import store_clean_years
 from dockpulse.plans.ingest.colleges import collect_colleges
-from dockpulse.plans.ingest.trip_store import DELIVERY_ORDER, collect_archives, trip_store
+from dockpulse.plans.ingest.trip_store import collect_archives, trip_store
 from dockpulse.plans.ingest.weather import collect_weather
-from dockpulse.plans.quality.cleaning import (
-    store_clean_colleges,
-    store_clean_trips,
-    store_clean_weather,
-)
+from dockpulse.plans.quality.cleaning import store_clean_colleges, store_clean_weather
 from dockpulse.session import side_by_side
 from dockpulse.sources.tables import literal_table, read_table
 from dockpulse.sources.workspace import Table, Workspace
 
+
+def _as_a_whole(store: Callable[..., Table], raw: Table, workspace: Workspace) -> Table:
+    return store(raw.read(), workspace, raw_version=raw.version.number)
+
+
 CLEANERS = {
-    "trips": partial(store_clean_trips, order=DELIVERY_ORDER),
-    "weather": store_clean_weather,
-    "colleges": store_clean_colleges,
+    "trips": store_clean_years,
+    "weather": partial(_as_a_whole, store_clean_weather),
+    "colleges": partial(_as_a_whole, store_clean_colleges),
 }
 
 
 @dataclass(frozen=True)
 class DatasetStatus:
-    """Where a dataset stands after a refresh, and why it was or was not cleaned."""
+    """Where a dataset stands after a refresh, and why it was or was not cleaned.
+
+    ``drift_due`` says that this run read new archive records. ``drift_pending`` also holds if a run
+    that read some was stopped before it could say so; it is the flag to start monitoring by.
+    """
 
     dataset: str
     raw_rows: int
     clean_rows: int
     reason: str
     drift_due: bool
+    drift_pending: bool
+    archive_records: int
     last_collection: str
     last_cleaning: str | None
 
@@ -49,7 +57,8 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
         spark,
         map(astuple, refresh(spark, data_dir, Workspace(spark, out_dir))),
         """dataset STRING, raw_rows BIGINT, clean_rows BIGINT, reason STRING, drift_due BOOLEAN,
-        last_collection STRING, last_cleaning STRING""",
+        drift_pending BOOLEAN, archive_records BIGINT, last_collection STRING,
+        last_cleaning STRING""",
     )
 
 
@@ -114,11 +123,21 @@ def _clean_if_stale(
     else:
         reason = "up_to_date"
     if reason in ("processed_missing", "raw_updated"):
-        cleaned = CLEANERS[dataset](raw.read(), workspace, raw_version=raw.version.number)
+        cleaned = CLEANERS[dataset](raw, workspace)
 
     clean_rows = cleaned.read().count() if cleaned.exists() else 0
-    status = DatasetStatus(
-        dataset, raw_rows, clean_rows, reason, drift_due, collected_at, cleaned.version.written_at
-    )
+    records, reported = _archive_records(workspace) if dataset == "trips" else (0, 0)
+    drift, times = (drift_due, records > reported), (collected_at, cleaned.version.written_at)
+    status = DatasetStatus(dataset, raw_rows, clean_rows, reason, *drift, records, *times)
     workspace.report(f"{dataset}_status", asdict(status))
     return status
+
+
+def _archive_records(workspace: Workspace) -> tuple[int, int]:
+    """The records read so far by the ledger, and as the last finished run reported them."""
+    ledger = workspace.table("ledger")
+    records = ledger.read().groupBy().sum("records").first()[0] if ledger.exists() else 0
+    try:
+        return records, workspace.latest_report("trips_status").get("archive_records", 0)
+    except FileNotFoundError:
+        return records, 0

@@ -26,10 +26,10 @@ COLLECTED_YEARS = (2024, 2025)
 
 # Rows that were in the store from the start have no publication time, and so come first.
 DELIVERY_ORDER = ("published_at", "origin", "origin_no")
+STORED_YEAR = "coalesce(year(start_time), 0)"
 
 _STORED_COLUMNS = (*DELIVERY_ORDER, *TRIP_COLUMNS)
 _DELIVERY = f"struct({', '.join(DELIVERY_ORDER)})"
-_YEAR = "coalesce(year(start_time), 0)"
 # A row without a ride id is a ride of its own.
 _RIDE = "coalesce(ride_id || ':id', origin_no || ':' || origin || ':row') AS _ride"
 
@@ -141,14 +141,14 @@ def merge_deliveries(store: Table, deliveries: DataFrame) -> None:
     delivered = broadcast_if_fits(latest.select("_ride"), measured["key_bytes"])
     incumbents = (
         store.read()
-        .selectExpr(_RIDE, f"{_DELIVERY} AS stored_delivery", f"{_YEAR} AS stored_year")
+        .selectExpr(_RIDE, f"{_DELIVERY} AS stored_delivery", f"{STORED_YEAR} AS stored_year")
         .join(delivered, "_ride", "left_semi")
     )
     winners, changed = checkpoint_measured(
         latest.join(incumbents, "_ride", "left").where(
             f"stored_delivery IS NULL OR stored_delivery < {_DELIVERY}"
         ),
-        gaining=F.expr(f"collect_set({_YEAR})"),
+        gaining=F.expr(f"collect_set({STORED_YEAR})"),
         losing=F.collect_set("stored_year"),
     )
     years = sorted({*changed["gaining"], *changed["losing"]})
@@ -180,7 +180,7 @@ def _latest_per_ride(deliveries: DataFrame) -> DataFrame:
 def _in_storage_order(rows: DataFrame) -> DataFrame:
     """Files sorted by time, each with the rides of some days; Spark splits a crowded day."""
     return (
-        rows.selectExpr(*_STORED_COLUMNS, f"{_YEAR} AS start_year", "date(start_time) AS day")
+        rows.selectExpr(*_STORED_COLUMNS, f"{STORED_YEAR} AS start_year", "date(start_time) AS day")
         .hint("rebalance", "day")
         .drop("day")
         .sortWithinPartitions("start_year", "start_time")

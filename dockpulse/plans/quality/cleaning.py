@@ -1,8 +1,9 @@
 """The cleaned trips, weather and colleges."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.operators.columns import nan_to_null, require_columns
@@ -56,32 +57,40 @@ def colleges_clean(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return store_clean_colleges(colleges, Workspace(spark, out_dir)).read()
 
 
-def station_numbers(trips: DataFrame, order: Sequence[str]) -> DataFrame:
-    """A ``number`` for each station ``name``: by first use as a start, then as an end."""
+def name_uses(trips: DataFrame, order: Sequence[str], *keep: Column) -> DataFrame:
+    """Each use of a station ``name``, with its ``role`` (0 start, 1 end) and ``position``."""
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     roles = F.posexplode(F.array("start_station_name", "end_station_name")).alias("role", "name")
-    first_uses = (
-        trips.select(position.alias("position"), roles)
-        .where("name IS NOT NULL")
-        .groupBy("name")
-        .agg(
-            F.min("role").alias("role"),
-            F.expr("coalesce(min(position) FILTER (WHERE role = 0), min(position)) AS position"),
-        )
+    return trips.select(*keep, position.alias("position"), roles).where("name IS NOT NULL")
+
+
+def first_uses(uses: DataFrame, *by: str) -> DataFrame:
+    """Each name's first use as a start, or else as an end; also of the first uses of parts."""
+    return uses.groupBy(*by, "name").agg(
+        F.min("role").alias("role"),
+        F.expr("coalesce(min(position) FILTER (WHERE role = 0), min(position)) AS position"),
     )
-    numbered, _ = number_rows(first_uses, ["role", "position"], "number")
+
+
+def station_numbers(uses: DataFrame) -> DataFrame:
+    """A ``number`` for each station ``name``: by first use as a start, then as an end."""
+    numbered, _ = number_rows(first_uses(uses), ["role", "position"], "number")
     return numbered.select("name", "number")
 
 
-def clean_trips(trips: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
+def clean_trips(
+    trips: DataFrame, order: Sequence[str] = ("row_no",), numbers: DataFrame | None = None
+) -> DataFrame:
     """Each ride's first complete delivery, with station ids that follow the station's name.
 
-    Ids were reissued over the years while names mostly stayed, hence the new numbers.
+    Ids were reissued over the years while names mostly stayed, hence the new ``numbers``. By
+    default they are the ``station_numbers`` of these trips.
     """
     require_columns(trips, ["ride_id", "start_station_id", "end_station_id", *order])
     complete = drop_incomplete(trips, REQUIRED_OF_A_RIDE).drop("start_station_id", "end_station_id")
     cleaned = assert_unique(deduplicate(complete, ["ride_id"], order), ["ride_id"])
-    numbers = station_numbers(trips, order)
+    if numbers is None:
+        numbers = station_numbers(name_uses(trips, order))
     size = numbers.agg(total_bytes(numbers)).first()[0]
     for role in ("start", "end"):
         name = f"{role}_station_name"
@@ -111,22 +120,21 @@ def clean_colleges(colleges: DataFrame) -> DataFrame:
     return deduplicate(filled, SCHOOL_KEY, ["objectid"])
 
 
-def store_clean_trips(
-    trips: DataFrame,
-    workspace: Workspace,
-    order: Sequence[str] = ("row_no",),
-    fail_on_nulls: bool = False,
-    raw_version: int | None = None,
-) -> Table:
+def store_clean_trips(trips: DataFrame, workspace: Workspace, fail_on_nulls: bool = False) -> Table:
     """Write the cleaned trips with a report; with ``fail_on_nulls``, only if no null is left."""
     require_columns(trips, REQUIRED_OF_A_RIDE)
-    counts = nan_to_null(trips).agg(
-        F.count("*").alias("read"), F.count_if(is_complete(REQUIRED_OF_A_RIDE)).alias("complete")
+    cleaned, stages = together(
+        workspace.spark, lambda: clean_trips(trips), lambda: trip_counts(trips)
     )
-    cleaned, stages = together(workspace.spark, lambda: clean_trips(trips, order), counts.first)
     if fail_on_nulls:
         count_missing(cleaned, fail=True)
-    return _store("trips", cleaned, stages.asDict(), workspace, raw_version)
+    return store_cleaned("trips", cleaned, stages, workspace, raw_version=None)
+
+
+def trip_counts(trips: DataFrame) -> dict[str, int]:
+    """How many trips there are to ``read``, and how many of them are ``complete``."""
+    complete = F.count_if(is_complete(REQUIRED_OF_A_RIDE)).alias("complete")
+    return nan_to_null(trips).agg(F.count("*").alias("read"), complete).first().asDict()
 
 
 def store_clean_weather(
@@ -134,7 +142,8 @@ def store_clean_weather(
 ) -> Table:
     """Write the cleaned weather with a report."""
     cleaned = assert_unique(clean_weather(daily), ["obs_date"])
-    return _store("weather", cleaned, {"read": daily.count()}, workspace, raw_version)
+    stages = {"read": daily.count()}
+    return store_cleaned("weather", cleaned, stages, workspace, raw_version=raw_version)
 
 
 def store_clean_colleges(
@@ -142,20 +151,24 @@ def store_clean_colleges(
 ) -> Table:
     """Write the cleaned colleges with a report."""
     cleaned = assert_unique(clean_colleges(colleges), SCHOOL_KEY)
-    return _store("colleges", cleaned, {"read": colleges.count()}, workspace, raw_version)
+    stages = {"read": colleges.count()}
+    return store_cleaned("colleges", cleaned, stages, workspace, raw_version=raw_version)
 
 
-def _store(
+def store_cleaned(
     dataset: str,
     cleaned: DataFrame,
     stages: dict[str, int],
     workspace: Workspace,
-    raw_version: int | None,
+    split_by: str | None = None,
+    **options: Any,
 ) -> Table:
-    table = workspace.table(f"cleaned/{dataset}")
-    cleaned, written = observed(cleaned, rows=F.count("*"), nulls=null_counts(cleaned))
-    table.write(cleaned, raw_version=raw_version)
-    kept, nulls = written.get["rows"], dict(zip(cleaned.columns, written.get["nulls"]))
+    """Write cleaned rows, with the ``options`` of ``Table.write``, and report on those written."""
+    table = workspace.table(f"cleaned/{dataset}", split_by=split_by)
+    stored = cleaned.drop(split_by) if split_by else cleaned
+    cleaned, written = observed(cleaned, rows=F.count("*"), nulls=null_counts(stored))
+    table.write(cleaned, **options)
+    kept, nulls = written.get["rows"], dict(zip(stored.columns, written.get["nulls"]))
     rows = {**stages, "kept": kept, "removed": stages["read"] - kept}
     workspace.report(f"{dataset}_cleaning", {"rows": rows, "nulls_left": nulls})
     return table

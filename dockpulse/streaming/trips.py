@@ -4,9 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions.times import hour_start
-from dockpulse.operators.duplicates import deduplicate
-from dockpulse.operators.joins import broadcast_if_fits, total_bytes
-from dockpulse.operators.lineage import checkpoint_measured
 from dockpulse.plans.ingest.trip_store import as_deliveries, merge_deliveries, of_years, trip_store
 from dockpulse.plans.rides import is_member
 from dockpulse.sources.archives import archive_records, decode_archives
@@ -79,23 +76,22 @@ def stream_trip_dedup(
     """Append each ride's first delivery to a table, and every trip that has no ride id.
 
     Streaming ``dropDuplicates`` would keep an arbitrary delivery among those of one batch, so the
-    rides already passed on are looked up in the table's id column instead.
+    state store keeps each ride's earliest one instead. A batch touches only the rides that are in
+    it, and passes on those that it is the first to see.
     """
     table = Workspace(spark, out_dir).table("first_deliveries")
     trips = stream_table(spark, data_dir, "trips", files_per_batch).select(*PASSED_ON)
-
-    def pass_on(batch: DataFrame, number: int) -> None:
-        keyed = batch.selectExpr("*", "if(ride_id IS NULL, row_no, NULL) AS anonymous_row")
-        firsts = deduplicate(keyed, ["ride_id", "anonymous_row"], ["row_no"])
-        if table.exists():
-            firsts, measured = checkpoint_measured(
-                firsts, key_bytes=total_bytes(firsts.select("ride_id"))
-            )
-            arrived = broadcast_if_fits(firsts.select("ride_id"), measured["key_bytes"])
-            known = table.read().select("ride_id").join(arrived, "ride_id", "left_semi")
-            known = broadcast_if_fits(known, measured["key_bytes"])
-            firsts = firsts.join(known, "ride_id", "left_anti")
-        table.append(firsts.select(*PASSED_ON), batch=number)
-
-    run_available(trips, table, pass_on)
+    # In a stream this is the batch's time, which Spark logs and keeps when it repeats the batch.
+    arrived = trips.where("ride_id IS NOT NULL").withColumn("batch_time", F.current_timestamp())
+    new_rides = (
+        arrived.groupBy("ride_id")
+        .agg(
+            F.min(F.struct("batch_time", *PASSED_ON)).alias("first"),
+            F.max("batch_time").alias("last_seen"),
+        )
+        .where("first.batch_time = last_seen")
+        .select("first.*")
+    )
+    passed = new_rides.select(*PASSED_ON).union(trips.where("ride_id IS NULL"))
+    run_available(passed, table, lambda batch, number: table.append(batch, batch=number), "update")
     return table.read()

@@ -5,15 +5,21 @@ from datetime import date, datetime
 
 import pytest
 
+from dockpulse.operators.columns import union_all
 from dockpulse.plans.ingest import refresh
+from dockpulse.plans.ingest.clean_years import store_clean_years
 from dockpulse.plans.ingest.colleges import college_feed_upsert
 from dockpulse.plans.ingest.status_feed import status_feed_ingest
 from dockpulse.plans.ingest.trip_store import (
+    DELIVERY_ORDER,
     archive_ledger_resume,
+    merge_deliveries,
     trip_incremental_upsert,
     trip_store,
 )
 from dockpulse.plans.ingest.weather import weather_daily_upsert
+from dockpulse.plans.quality.cleaning import clean_trips
+from dockpulse.sources.tables import SCHEMAS
 from dockpulse.sources.workspace import Table
 from tests.helpers import ride_archive, rows_of, tuples_of
 
@@ -167,3 +173,34 @@ def test_a_refresh_finishes_what_a_stop_left(spark, daily_inputs, make_data, out
     trips, weather, _ = rows_of(refresh.daily_refresh(spark, daily_inputs, out_dir))
     assert (trips["raw_rows"], trips["clean_rows"], trips["reason"]) == (7, 4, "processed_missing")
     assert (weather["clean_rows"], weather["reason"]) == (2, "raw_updated")
+    assert (trips["drift_due"], trips["drift_pending"]) == (False, True)
+    assert not refresh.daily_refresh(spark, daily_inputs, out_dir).first().drift_pending
+
+
+def test_only_the_years_that_change_are_cleaned_again(frame, workspace):
+    store, cleaned_parts = trip_store(workspace), {}
+    given = """origin_no LONG, ride_id STRING, year INT, start_station_name STRING,
+        end_station_name STRING"""
+    other_columns = frame(f"{SCHEMAS['trips']}, published_at TIMESTAMP_NTZ")
+
+    def deliver(*rides):
+        rows = frame(given, *rides).selectExpr(
+            "*",
+            "'file' AS origin",
+            "make_timestamp_ntz(year, 5, 1, 8, 0, 0) AS start_time",
+            "1D AS end_station_latitude",
+            "1D AS end_station_longitude",
+        )
+        merge_deliveries(store, union_all([rows, other_columns]))
+        cleaned = store_clean_years(store, workspace)
+        assert tuples_of(cleaned.read()) == tuples_of(clean_trips(store.read(), DELIVERY_ORDER))
+        parts = cleaned.version.parts
+        rewritten = {year for year in parts if parts[year] != cleaned_parts.get(year)}
+        cleaned_parts.update(parts)
+        return sorted(map(int, rewritten))
+
+    first = [(11, "a", 2022, "A", "A"), (12, "b", 2023, "A", "B"), (13, None, 2024, "A", "A")]
+    assert deliver(*first, (14, "c", 2024, "A", "A")) == [2022, 2023, 2024]
+    assert deliver((15, "d", 2025, "A", "B"), (16, None, 2025, "A", "A")) == [2025]
+    # A new start station takes B's number, and an earlier trip without an id displaces the other.
+    assert deliver((17, "e", 2025, "C", "A"), (1, None, 2025, "A", "A")) == [2023, 2024, 2025]

@@ -61,6 +61,16 @@ def test_nothing_is_lost_or_doubled(odd_data, run_with_a_stop, job):
     assert_same_rows(rows_of(result), sql_result(odd_data, job.__name__).to_pylist())
 
 
+def test_repeats_are_recognised_without_reading_earlier_output(spark, make_data, monkeypatch):
+    reads, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda own: reads.append(own.version.number) or read(own))
+    for batch in ({2: "a", 1: "a", 3: None}, {4: "a", 5: "b", 6: None}):
+        data_dir = make_data(trips=[{"row_no": n, "ride_id": ride} for n, ride in batch.items()])
+    passed = stream_trip_dedup(spark, data_dir, files_per_batch=1)
+    assert tuples_of(passed, "row_no", "ride_id") == [(1, "a"), (3, None), (5, "b"), (6, None)]
+    assert reads == [2]
+
+
 def test_an_older_archive_that_arrives_late_does_not_win(run_with_a_stop):
     # The unreadable archive is made up for the test.
     broken = ride_archive("2025_broken.zip", date(2025, 9, 1)) | {"content": b"PK"}
