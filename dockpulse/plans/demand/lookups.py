@@ -7,6 +7,7 @@ from dockpulse.functions.calendar import day_type
 from dockpulse.functions.times import hour_start
 from dockpulse.operators.lineage import checkpoint, checkpoint_measured
 from dockpulse.operators.ordering import number_rows
+from dockpulse.operators.quantiles import describe
 from dockpulse.plans.rides import rides
 from dockpulse.sources.tables import read_table
 from dockpulse.sources.workspace import Workspace
@@ -29,7 +30,7 @@ def hour_of_day_profile(
 def station_ride_shares(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each station name's share of all rides, also saved as a JSON lookup."""
+    """Each station name's share of all rides, also saved as a JSON lookup with a summary."""
     trips = read_table(spark, data_dir, "trips")
     return _publish_shares(trips, "station_name", Workspace(spark, out_dir))
 
@@ -77,4 +78,6 @@ def _publish_shares(trips: DataFrame, station: str, workspace: Workspace) -> Dat
         F.expr(f"map_from_entries(collect_list(struct({station}, round(share, 6)))) AS shares")
     )
     workspace.table(f"{station}_shares", "json").write(pages)
+    summary = describe(ranked, ["share"], {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    workspace.report(f"{station}_shares", summary.drop("column_name").first().asDict())
     return ranked

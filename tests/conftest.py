@@ -21,13 +21,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny_data(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_data(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
