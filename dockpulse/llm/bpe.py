@@ -131,8 +131,8 @@ class PairIndex:
         distinct = pairs[runs[:-1]]
         places = np.searchsorted(self._pairs, distinct)
         found = np.flatnonzero(self._pairs[places] == distinct)
-        ranks = self._rank_of_pair[places[found]]
-        for rank, first, last in zip(ranks.tolist(), runs[found].tolist(), runs[found + 1].tolist()):
+        ranks = self._rank_of_pair[places[found]].tolist()
+        for rank, first, last in zip(ranks, runs[found].tolist(), runs[found + 1].tolist()):
             if rank not in self._positions:
                 self._positions[rank] = []
                 heapq.heappush(self._active_ranks, rank)

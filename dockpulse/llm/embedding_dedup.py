@@ -47,9 +47,9 @@ def embedding_duplicates(
 ) -> DataFrame:
     """Per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``, true for the smallest id.
 
-    Two ``embedding`` values link if their ``label`` and length are equal and their cosine, in double
-    precision, is at least ``threshold``; identical ones do. The centroids are fitted on at most
-    ``sample_vectors`` vectors, but every vector is indexed and every link found.
+    Two ``embedding`` values link if their ``label`` and length are equal and their cosine, in
+    double precision, is at least ``threshold``; identical ones do. The centroids are fitted on at
+    most ``sample_vectors`` vectors, but every vector is indexed and every link found.
 
     A vector links with nothing if it or its label is null, or if it is empty, zero, or holds a null
     or a non-finite number. Rows without a ``vec_id`` are left out, and an id that repeats is one
@@ -78,6 +78,7 @@ def embedding_duplicates(
         .groupBy(*_CELL, "left", "right")
         .applyInArrow(compare, "first_id LONG, links LONG, root LONG")
     )
+    components = connected_components(found.select("first_id", "root"), "first_id")
     copied = distinct.where("copies > 1")
     first_id = F.coalesce("first_id", "vec_id").alias("first_id")
     component_id = F.coalesce("component_id", "first_id")
@@ -85,7 +86,7 @@ def embedding_duplicates(
         lookup(rows, copied, ["label", "embedding"])
         .select("vec_id", first_id, "copies")
         .join(found.groupBy("first_id").agg(F.sum("links").alias("links")), "first_id", "left")
-        .join(connected_components(found.select("first_id", "root"), "first_id"), "first_id", "left")
+        .join(components, "first_id", "left")
         .select(
             "vec_id",
             F.expr("coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links"),

@@ -126,7 +126,7 @@ def _bands(shingles: np.ndarray, offsets: np.ndarray) -> Ragged:
 
 
 def _relations(sets: DataFrame) -> DataFrame:
-    """The documents with an earlier ``twin``, whose set is the same, or ``pivot``, a similar one."""
+    """The documents with an earlier ``twin`` (the same set) or ``pivot`` (a similar one)."""
     bands = "transform(bands, band -> struct(band AS digest, bigint(NULL) AS check))"
     keys = sets.where("size > 0").selectExpr(
         "doc_id", "size", f"inline(array_append({bands}, struct(digest, check)))"
@@ -174,11 +174,10 @@ def _delta_blocks(placed: DataFrame, width: int, percent: int) -> DataFrame:
             shingles, offsets = shingle_sets(hasher.words(chunk["text"]), width)
             sets = np.split(shingles, offsets[1:-1])
             doc_ids, families, blocks = numbers(chunk, "doc_id", "family", "block")
-            rows = [
-                {"family": families[first], "block": blocks[first]} | part
-                for first, last in pairwise(run_offsets(families, blocks))
-                for part in _as_deltas(doc_ids[first:last], sets[first:last], families[first], percent)
-            ]
+            rows = []
+            for first, last in pairwise(run_offsets(families, blocks)):
+                parts = _as_deltas(doc_ids[first:last], sets[first:last], families[first], percent)
+                rows += ({"family": families[first], "block": blocks[first]} | one for one in parts)
             yield pa.RecordBatch.from_pylist(rows)
 
     grouped = placed.repartition("family", "block").sortWithinPartitions("family", "block")
@@ -214,7 +213,8 @@ def _verify(blocks: DataFrame, candidates: DataFrame, percent: int) -> DataFrame
         for batch in batches:
             sides = (array_rows([pa.RecordBatch.from_struct_array(one)]) for one in batch.columns)
             links = [link for pair in zip(*sides) for link in _spanning_links(*pair, percent)]
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
+            ends = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.record_batch({"one": ends[:, 0], "other": ends[:, 1]})
 
     between = candidates.join(side(blocks, "left"), "left").select("right", "left_block")
     within = side(blocks.where("NOT linked"), "left")

@@ -60,6 +60,11 @@ class TextModel:
     languages: tuple[str, ...]
     log_ratios: np.ndarray
 
+    @property
+    def classes(self) -> tuple[str, ...]:
+        """The languages and then ``und``; columns with a figure per class are numbered likewise."""
+        return (*self.languages, UNDETERMINED)
+
 
 def fit_text_model(labelled: DataFrame) -> TextModel:
     """Count the trigrams of every whole ``text`` by its ``lang``; rows without one are not used."""
@@ -69,8 +74,8 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
         for chunk in chunks(batches, "text"):
             languages = chunk["lang"].dictionary_encode()
             for code, language in enumerate(languages.dictionary.to_pylist()):
-                slots, _ = _trigram_slots(chunk["text"].filter(languages.indices.to_numpy() == code))
-                totals[language] += np.bincount(slots, minlength=2**_SLOT_BITS)
+                texts = chunk["text"].filter(languages.indices.to_numpy() == code)
+                totals[language] += np.bincount(_trigram_slots(texts)[0], minlength=2**_SLOT_BITS)
         for language, counts in totals.items():
             slots = np.flatnonzero(counts[1:]) + 1
             names = pa.repeat(language, len(slots))
@@ -97,7 +102,7 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
 
 
 def page_evidence(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys, and the ``text``, ``host`` and ``declared`` language of a ``url`` and its ``html``."""
+    """The keys, and the ``text``, ``host`` and ``declared`` language in ``url`` and ``html``."""
     host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
     tag = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
     return pages.select(
@@ -127,34 +132,32 @@ def identify_languages(
     empty or unknown ``host`` or ``declared`` is no evidence. Ties go to the language that sorts
     last. Rows map one for one, so null and repeated keys pass through; no rows give no rows.
     """
-    classes = [*model.languages, UNDETERMINED]
-    places = range(len(classes))
-    declares = [F.col("declared").eqNullSafe(name) & F.lit(name != UNDETERMINED) for name in classes]
-    any_declared = F.array_contains(F.array(*declares), True)
+    classes, places = model.classes, range(len(model.classes))
+    beliefs = [F.col(f"belief_{at}") for at in places]
+    declared_belief = F.coalesce(*map(F.when, map(_declares, classes), beliefs))
     scored, totals = checkpoint_measured(
         _score_texts(evidence, model, keys),
-        declarations=F.count_if(any_declared & F.col("has_text")),
-        true=F.sum(F.coalesce(*(F.when(declares[at], F.col(f"belief_{at}")) for at in places))),
-        **{f"belief_{at}": F.sum(f"belief_{at}") for at in places},
+        declarations=F.count_if(declared_belief.isNotNull() & F.col("has_text")),
+        true=F.zeroifnull(F.sum(declared_belief)),
+        beliefs=F.array(*(F.zeroifnull(F.sum(belief)) for belief in beliefs)),
     )
 
-    priors = _shares([F.lit((totals[f"belief_{at}"] or 0) + 1.0) * _odds(classes[at]) for at in places])
-    fused = scored.withColumns({f"prior_{at}": priors[at] for at in places})
+    odds = [(total + 1) * _country_odds(name) for name, total in zip(classes, totals["beliefs"])]
+    fused = _with_priors(scored, odds)
     for level in _LEVELS:
         fused = _refine_priors(fused, scored, level, places)
 
-    honesty = ((totals["true"] or 0) + 1) / (totals["declarations"] + 2)
-    mistaken = F.when(any_declared, (1 - honesty) / len(classes)).otherwise(1.0)
-    logits = [
-        F.col(f"text_{at}")
-        + F.log(F.col(f"prior_{at}") * F.when(declares[at], honesty).otherwise(mistaken))
-        for at in places
-    ]
-    ranked = F.array(*(F.struct(logits[at].alias("logit"), F.lit(classes[at]).alias("name")) for at in places))
-    fused = fused.withColumn("ranked", ranked).withColumn("best", F.array_max("ranked"))
-    confidence = 1 / sum(F.exp(F.col("ranked")[at]["logit"] - F.col("best.logit")) for at in places)
+    honesty = (totals["true"] + 1) / (totals["declarations"] + 2)
+
+    def rated(at: int) -> Column:
+        declaration = F.when(_declares(classes[at]), honesty).otherwise((1 - honesty) / len(places))
+        logit = F.col(f"text_{at}") + F.log(declaration) + F.log(f"prior_{at}")
+        return F.struct(logit.alias("logit"), F.lit(classes[at]).alias("name"))
+
+    fused = fused.withColumn("rated", F.array(*map(rated, places)))
+    confidence = 1 / sum(F.expr(f"exp(rated[{at}].logit - best.logit)") for at in places)
     known = F.col("has_text") & (F.col("best.name") != UNDETERMINED)
-    return fused.select(
+    return fused.withColumn("best", F.array_max("rated")).select(
         "keys.*",
         F.col("best.name").alias("language"),
         confidence.alias("confidence"),
@@ -164,13 +167,13 @@ def identify_languages(
 
 def _score_texts(evidence: DataFrame, model: TextModel, keys: Sequence[str]) -> DataFrame:
     """Replace the text by its log likelihood ratios, and by the beliefs that they alone give."""
-    names = [f"{kind}_{at}" for kind in ("text", "belief") for at in range(len(model.languages) + 1)]
+    names = [f"{kind}_{at}" for kind in ("text", "belief") for at in range(len(model.classes))]
 
     def score(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text"):
             slots, offsets = _trigram_slots(chunk["text"])
             has_text = row_sums(slots > 0, offsets, bool)
-            logs = [row_sums(ratios.take(slots), offsets, np.float32) for ratios in model.log_ratios]
+            logs = [row_sums(own.take(slots), offsets, np.float32) for own in model.log_ratios]
             logs = np.array([*logs, np.zeros(len(chunk))])
             odds = np.exp(logs - logs.max(axis=0))
             beliefs = has_text * odds / odds.sum(axis=0)
@@ -194,26 +197,26 @@ def _score_texts(evidence: DataFrame, model: TextModel, keys: Sequence[str]) ->
 
 
 def _refine_priors(fused: DataFrame, scored: DataFrame, level: str, places: range) -> DataFrame:
-    """Move the priors towards the beliefs about the other texts with the same value of ``level``."""
+    """Move the priors towards the beliefs about the other texts with the same ``level``."""
     sums = (F.sum(f"belief_{at}").alias(f"sum_{at}") for at in places)
     counts = scored.where(F.col(level).isNotNull()).groupBy(level).agg(*sums)
     others = [F.greatest(F.col(f"sum_{at}") - F.col(f"belief_{at}"), F.lit(0.0)) for at in places]
     smoothed = [others[at] + SMOOTHING_DOCUMENTS * F.col(f"prior_{at}") for at in places]
-    return (
-        lookup(fused, counts, [level])
-        .withColumn("total", sum(smoothed))
-        .withColumns({f"prior_{at}": smoothed[at] / F.col("total") for at in places})
-        .drop("total", *(f"sum_{at}" for at in places))
-    )
+    return _with_priors(lookup(fused, counts, [level]), smoothed).select(*fused.columns)
+
+
+def _with_priors(rows: DataFrame, odds: list[Column]) -> DataFrame:
+    priors = {f"prior_{at}": own / F.col("total") for at, own in enumerate(odds)}
+    return rows.withColumn("total", sum(odds)).withColumns(priors).drop("total")
 
 
-def _odds(language: str) -> Column:
+def _country_odds(language: str) -> Column:
     at_home = F.col("suffix").isin(*COUNTRY_SUFFIXES.get(language, ()))
     return F.when(at_home, COUNTRY_ODDS).otherwise(1.0)
 
 
-def _shares(weights: list[Column]) -> list[Column]:
-    return [weight / sum(weights) for weight in weights]
+def _declares(language: str) -> Column:
+    return (F.col("declared") == language) & F.lit(language != UNDETERMINED)
 
 
 def _padded_text() -> Column:

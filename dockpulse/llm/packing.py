@@ -59,8 +59,8 @@ def pack_documents(
     places and which is trained in step ``step_id``. Sequences and steps count from 0 without gaps.
 
     A null or empty text is its end id alone, and a long one spans sequences. Rows without a
-    ``doc_id`` are left out, and an id that repeats is packed once, with its greatest text. Pieces of
-    equal length are taken in the order of their ids. No rows give no rows.
+    ``doc_id`` are left out, and an id that repeats is packed once, with its greatest text. Pieces
+    of equal length are taken in the order of their ids. No rows give no rows.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or any(step_tokens % tier for tier in tiers):

@@ -53,7 +53,8 @@ def wrap(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     offsets = run_offsets(buckets)
     grid = records.take(order).view(np.uint8).reshape(len(records), records.itemsize)
     contents = [grid[first:last].tobytes("F") for first, last in pairwise(offsets.tolist())]
-    return pa.record_batch({"bucket": buckets[offsets[:-1]], "records": pa.array(contents, "binary")})
+    columns = [buckets[offsets[:-1]], pa.array(contents, pa.binary())]
+    return pa.record_batch(columns, ["bucket", "records"])
 
 
 def unwrap(parcels: pa.Table, kind: np.dtype) -> np.ndarray:

@@ -136,7 +136,8 @@ def probe_lists(entries: np.ndarray) -> Iterator[pa.Table]:
         first = np.maximum(block_starts[block], probe + 1)
         skip_from = np.searchsorted(by_position, (block << 32) - size[probe], "right")
         hits = np.maximum(skip_from - first, 0)
-        yield _count_pairs(entries["family"][np.stack([np.repeat(probe, hits), ranges(first, hits)])])
+        pairs = np.stack([np.repeat(probe, hits), ranges(first, hits)])
+        yield _count_pairs(entries["family"][pairs])
 
 
 def _entries(sets: pa.RecordBatch, percent: int) -> np.ndarray:

@@ -55,7 +55,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         hasher = SpanHasher()
         for chunk in chunks(batches, "text"):
             found = _measure(chunk["text"], hasher)
-            yield pa.record_batch([chunk["doc_id"], *map(found.get, MEASURES)], ["doc_id", *MEASURES])
+            yield pa.record_batch({"doc_id": chunk["doc_id"]} | found).select(["doc_id", *MEASURES])
 
     schema = ", ".join(["doc_id LONG", *(f"{name} DOUBLE" for name in MEASURES)])
     return checkpoint(identified_texts(docs).mapInArrow(measure, schema))
@@ -73,7 +73,8 @@ def fit_bradley_terry(measures: DataFrame, preferences: DataFrame) -> dict[str,
         pairs = lookup(pairs, vectors.toDF(side, f"of_{side}"), [side], "inner")
     # Spark wants both labels. Turning a pair around along with its label leaves the loss as it is.
     label = F.pmod(F.xxhash64("winner", "loser"), F.lit(2))
-    difference = F.zip_with("of_winner", "of_loser", lambda won, lost: (won - lost) * (2 * label - 1))
+    sign = 2 * label - 1
+    difference = F.zip_with("of_winner", "of_loser", lambda won, lost: sign * (won - lost))
     examples, measured = checkpoint_measured(
         pairs.select(label.alias("label"), array_to_vector(difference).alias("features")),
         pairs=F.count("*"),
@@ -125,9 +126,10 @@ def _preferences(verdicts: DataFrame, mostly_good: bool) -> DataFrame:
     """Each document of the larger class meets ``RIVALS`` of the smaller, drawn by number."""
     fewer = verdicts.where(F.col("good") != mostly_good).select(F.col("doc_id").alias("rival"))
     rivals, count = number_rows(fewer, ["rival"], "number")
-    draws = [F.pmod(F.xxhash64("doc_id", F.lit(n)), F.lit(max(count, 1))) + 1 for n in range(RIVALS)]
+    draws = [F.expr(f"pmod(xxhash64(doc_id, {n}), {max(count, 1)}) + 1") for n in range(RIVALS)]
     more = verdicts.where(F.col("good") == mostly_good)
-    pairs = lookup(more.withColumn("number", F.explode(F.array(draws))), rivals, ["number"], "inner")
+    drawn = more.withColumn("number", F.explode(F.array(draws)))
+    pairs = lookup(drawn, rivals, ["number"], "inner")
     order = ["doc_id", "rival"] if mostly_good else ["rival", "doc_id"]
     return pairs.select(*order).toDF("winner", "loser")
 

@@ -94,7 +94,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_chat_formatting(turns: DataFrame) -> DataFrame:
-    """Format the conversations; digests of the turns and the loss text read back from the output."""
+    """Format the conversations; digests of the turns and the loss text that are read back."""
     parts = format_conversations(turns).withColumn("turns", parse_turns("text"))
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     read_back = F.struct(

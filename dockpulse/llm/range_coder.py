@@ -147,7 +147,8 @@ class _Mixture:
 
     def _refresh(self) -> None:
         """Turn the counts into integer frequencies and weights under which any id is possible."""
-        for counts, news in ((self._id_counts, self._new_ids), (self._wins.ravel(), self._new_wins)):
+        tallies = (self._id_counts, self._new_ids), (self._wins.ravel(), self._new_wins)
+        for counts, news in tallies:
             if news:
                 counts += np.bincount(np.concatenate(news), minlength=len(counts))
                 news.clear()

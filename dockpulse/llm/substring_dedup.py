@@ -47,9 +47,11 @@ PHRASES_PER_WINDOW = 5
 SORT_DEPTH = 9
 
 _GRAM = 8
-# The windows that start at ``count`` bytes from ``first`` on. They repeat if they are ``sure`` to, or
-# if another claim has the same hash.
-_CLAIM = np.dtype([("doc_id", "i8"), ("first", "i4"), ("count", "i4"), ("hash", "u8"), ("sure", "?")])
+# The windows that start at ``count`` bytes from ``first`` on. They repeat if they are ``sure`` to,
+# or if another claim has the same hash.
+_CLAIM = np.dtype(
+    [("doc_id", "i8"), ("first", "i4"), ("count", "i4"), ("hash", "u8"), ("sure", "?")]
+)
 _SPAN = np.dtype([("doc_id", "i8"), ("start", "i4"), ("stop", "i4")])
 
 
@@ -127,7 +129,7 @@ def _sieve(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _parse(suspects: DataFrame, min_bytes: int) -> DataFrame:
-    """Blocks of passages, end to end in ``text``, with the ``cuts`` and ``symbols`` of the phrases."""
+    """Blocks of passages, end to end in ``text``, with their phrases' ``cuts`` and ``symbols``."""
     cut_below = 2**64 * PHRASES_PER_WINDOW // min_bytes
 
     def passages(batches: Batches) -> Batches:
@@ -246,7 +248,8 @@ def _upheld_spans(sent: DataFrame, buckets: int, min_bytes: int) -> DataFrame:
 
     def uphold(received: pa.Table) -> pa.Table:
         claims = parcels.unwrap(received, _CLAIM)
-        claims = claims.compress((claims["sure"] | occurs_again(claims["hash"])) & (claims["count"] > 0))
+        holds = claims["sure"] | occurs_again(claims["hash"])
+        claims = claims.compress(holds & (claims["count"] > 0))
         stop = claims["first"] + claims["count"] + (min_bytes - 1)
         spans = parcels.as_records(_SPAN, claims["doc_id"], claims["first"], stop)
         return pa.table(parcels.wrap(spans, mix(spans["doc_id"].astype(np.uint64)) % buckets))
@@ -258,7 +261,8 @@ def _upheld_spans(sent: DataFrame, buckets: int, min_bytes: int) -> DataFrame:
         gap = np.concatenate([[True], starts[1:] > stops[:-1], [True]])
         starts, stops = starts[gap[:-1]], stops[gap[1:]]
         merged = pa.StructArray.from_arrays([starts % 2**32, stops % 2**32], ["start", "stop"])
-        return pa.table({"doc_id": doc_ids, "spans": list_column(merged, run_offsets(starts >> 32))})
+        by_document = list_column(merged, run_offsets(starts >> 32))
+        return pa.table({"doc_id": doc_ids, "spans": by_document})
 
     return (
         sent.groupBy("bucket")
@@ -282,7 +286,7 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def _minimizers(data: np.ndarray, choices: int) -> np.ndarray:
-    """For each place, which of the next ``choices`` has the least hash, and comes first on a tie."""
+    """For each place, which of the next ``choices`` has the least hash; the first on a tie."""
     least = _gram_hashes(data)
     least.view("<u4")[::2] = np.arange(len(least), dtype=np.uint32)
     covered = 1

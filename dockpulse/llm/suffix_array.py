@@ -29,7 +29,7 @@ from dockpulse.llm.parcels import PARCELS, as_records, bucket_count, gathered, u
 from dockpulse.operators.lineage import checkpoint
 
 RANK = np.dtype([("index", "i4"), ("rank", "i8")])
-# For the suffixes sorted before and after: the symbols in common, and whether the same one precedes.
+# With each of the two neighbours: the symbols in common, and whether the same symbol precedes both.
 ADJACENT = np.dtype([("index", "i4"), ("common", "i2", 2), ("same_before", "?", 2)])
 
 _TRIPLE = np.dtype([("key", "S24"), ("string", "i8"), ("index", "i4")])
@@ -109,7 +109,7 @@ def _sort_suffixes(
 
 
 def _name_triples(strings: DataFrame, triples: int) -> DataFrame:
-    """Parcels of ``RANK`` by string: names that are equal and ordered as the sampled triples are."""
+    """Parcels of ``RANK`` by string: names that compare just as the sampled triples do."""
     buckets = bucket_count(strings.sparkSession, triples, _TRIPLE)
     drawn = _draw(strings, _triples, _TRIPLE, _SAMPLES_PER_BUCKET * buckets / triples)
     splitters = np.unique(_splitters(drawn["key"], buckets))
@@ -122,7 +122,8 @@ def _name_triples(strings: DataFrame, triples: int) -> DataFrame:
         for held in gathered(map(_triples, array_rows(batches))):
             # A frequent triple is a splitter. Any task can name it, so its copies are spread out.
             below, is_splitter = locate(held["key"])
-            yield wrap(held, np.where(is_splitter, (held["string"] + held["index"]) % buckets, below))
+            anywhere = (held["string"] + held["index"]) % buckets
+            yield wrap(held, np.where(is_splitter, anywhere, below))
 
     def name(received: pa.Table) -> pa.Table:
         held = unwrap(received, _TRIPLE)

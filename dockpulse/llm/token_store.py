@@ -56,9 +56,9 @@ def write_token_store(
             doc_ids = documents["doc_id"].to_numpy()
             packed, offsets = flat_bytes(documents["ids"])
             ids = packed.view(PACKED)
-            entry = {"first_doc_id": doc_ids[:1], "last_doc_id": doc_ids[-1:], "n_tokens": [len(ids)]}
+            entry = {"first_doc_id": doc_ids[:1], "last_doc_id": doc_ids[-1:]}
             block = encode_block(doc_ids, ids, np.diff(offsets) // PACKED.itemsize)
-            yield pa.record_batch(entry | {"block": [block]})
+            yield pa.record_batch(entry | {"n_tokens": [len(ids)], "block": [block]})
 
     (
         identified_texts(docs)

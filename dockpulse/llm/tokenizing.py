@@ -38,7 +38,8 @@ class WordEncoder:
         self._encode_texts = encode_texts
         self._token_sizes = np.diff(flat_bytes(vocabulary.tokens)[1])
         self._opens_word = np.arange(256) > _SPACE
-        self._opens_word[_WIDE_SPACE_LEADS + [text.encode()[0] for text in vocabulary.added]] = False
+        self._opens_word[_WIDE_SPACE_LEADS] = False
+        self._opens_word[[text.encode()[0] for text in vocabulary.added]] = False
         self._words = pa.array([], pa.binary())
         self._ids = np.zeros(0, PACKED)
         self._offsets = np.zeros(1, np.int64)

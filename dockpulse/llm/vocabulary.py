@@ -40,11 +40,11 @@ class Vocabulary:
         byte_of = {chr(byte): byte for byte in _PRINTABLE}
         byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(others)}
 
-        ids = spec["model"]["vocab"]
+        ids, listed = spec["model"]["vocab"], spec["model"]["merges"]
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        tokens = {at: bytes(map(byte_of.get, text)) for text, at in ids.items() if text not in added}
+        tokens = {ids[text]: bytes(map(byte_of.get, text)) for text in ids if text not in added}
         tokens |= {at: text.encode() for text, at in added.items()}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         return cls(
             pa.array([tokens.get(at, b"") for at in range(max(tokens) + 1)], pa.binary()),

@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dockpulse.llm.vocabulary import read_tokenizer
-
-# Names that the operators use for columns of their own.
-CLASHING = ("start", "length", "ids", "count", "size", "kept", "score", "part", "row", "spans")
+from tests.llm.texts import CLASHING
 
 
 @pytest.fixture
 def corpus(frame):
-    """Rows of (doc_id, text) over several partitions, beside columns that must not get in the way."""
+    """Rows of (doc_id, text) in several partitions, beside columns that must not interfere."""
 
     def make(rows):
         docs = frame("doc_id LONG, text STRING", *rows).repartition(3)

@@ -1,4 +1,4 @@
-import hashlib
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +72,7 @@ def test_a_tokenizer_that_changes_the_text_is_refused():
 
 def test_query_digests(spark, tiny_data, sample_texts, tokenizer):
     expected = [
-        (doc_id, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        (doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
         for doc_id, text in sample_texts.items()
         for ids in [np.array(tokenizer.encode(text).ids, "<u4")]
     ]

@@ -46,7 +46,8 @@ def test_long_conversations_are_read_back_from_their_parts(frame):
     rows = odd_turns()
     turns = frame(TURNS, *rows).withColumns({"place": F.lit(0), "part": F.lit("in the way")})
     parts = format_conversations(turns, turns_per_part=7).sort("part")
-    found = parts.select("conv_id", parse_turns("text"), masked_text("text", "loss_spans")).collect()
+    read_back = parse_turns("text"), masked_text("text", "loss_spans")
+    found = parts.select("conv_id", *read_back).collect()
     assert max(len(turns) for _, turns, _ in found) == 7
     for conv_id in (1, 2, 3, None):
         own, expected = [row for row in found if row.conv_id == conv_id], in_order(rows, conv_id)

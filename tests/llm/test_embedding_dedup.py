@@ -18,9 +18,11 @@ def brute_force(rows, threshold):
     units = [
         (vec_id, (label, len(vector)), np.array(vector) / math.hypot(*vector))
         for vec_id, label, vector in rows
-        if label is not None and vector and None not in vector and 0 < math.hypot(*vector) < math.inf
+        if label is not None and vector and None not in vector
+        if 0 < math.hypot(*vector) < math.inf
     ]
-    links = [(a[0], b[0]) for a, b in combinations(units, 2) if a[1] == b[1] and a[2] @ b[2] >= threshold]
+    comparable = ((a, b) for a, b in combinations(units, 2) if a[1] == b[1])
+    links = [(a[0], b[0]) for a, b in comparable if a[2] @ b[2] >= threshold]
     degrees = Counter(vec_id for link in links for vec_id in link)
     roots = smallest_reachable([row[0] for row in rows], links)
     return sorted((vec_id, degrees[vec_id], root, root == vec_id) for vec_id, root in roots.items())
@@ -37,8 +39,9 @@ def test_no_link_is_lost_or_counted_twice_across_cells_and_blocks(frame):
     draw = np.random.default_rng(1)
     crowd = draw.normal(size=4) + draw.normal(0, 0.1, (150, 4))
     vectors = [*draw.normal(size=(300, 4)).tolist(), *crowd.tolist(), *[crowd[0].tolist()] * 30]
-    odd = [None, [], [0.0] * 4, [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0], [1e300, 1e300]]
-    rows = [(at, at % 2, vector) for at, vector in enumerate([*vectors, *odd, *odd, [2.0], [1.0, 1.0]])]
+    odd = [None, [], [0.0] * 4, [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0], [1e300] * 2]
+    vectors += [*odd, *odd, [2.0], [1.0, 1.0]]
+    rows = [(at, at % 2, vector) for at, vector in enumerate(vectors)]
     rows += [(-1, None, [1.0]), (-2, None, [1.0])]
     table = frame(VECTORS, *rows, rows[7], (None, 0, [1.0])).withColumn("cell", F.lit("in the way"))
     found = embedding_duplicates(table, 0.98, block_vectors=25, sample_vectors=200).collect()
@@ -51,5 +54,7 @@ def test_nothing_to_compare(frame, rows):
 
 
 def test_query_has_full_recall(spark, small_data):
-    rows = [(r["vec_id"], r["label"], r["embedding"]) for r in stored_rows(small_data, "embeddings")]
-    assert sorted(embedding_duplicate_groups(spark, small_data).collect()) == brute_force(rows, 0.98)
+    stored = stored_rows(small_data, "embeddings")
+    rows = [(row["vec_id"], row["label"], row["embedding"]) for row in stored]
+    found = embedding_duplicate_groups(spark, small_data).collect()
+    assert sorted(found) == brute_force(rows, 0.98)

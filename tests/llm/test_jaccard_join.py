@@ -10,11 +10,11 @@ from tests.llm.texts import by_id, odd_rows, prose, smallest_reachable
 
 
 def brute_force(texts, width, percent):
-    sets = {
-        doc_id: {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1)} - {()}
-        for doc_id, text in texts.items()
-        for words in [text.encode().lower().split()]
-    }
+    def shingles(words):
+        starts = range(max(len(words) - width + 1, min(len(words), 1)))
+        return {tuple(words[at : at + width]) for at in starts}
+
+    sets = {doc_id: shingles(text.encode().lower().split()) for doc_id, text in texts.items()}
     links = [
         (a, b)
         for a, b in combinations(sets, 2)

@@ -49,7 +49,8 @@ def test_each_kind_of_evidence_decides_an_open_text(frame, model, at_any_size):
 
 def test_page_evidence(frame):
     html = "<HTML id=a LANG='de-AT'><script>'</p>'</script><!-- x --><nav>Home</nav>Text&amp;<b"
-    pages = frame("id LONG, url STRING, html STRING", (1, "http://u@A.test:80/x", html), (2, None, None))
+    rows = (1, "http://u@A.test:80/x", html), (2, None, None)
+    pages = frame("id LONG, url STRING, html STRING", *rows)
     first, second = page_evidence(pages, ["id"]).collect()
     assert (first.text.split(), first.host, first.declared) == (["Text", "<b"], "A.test", "de")
     assert second == (2, None, None, None)

@@ -3,8 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.helpers import grouped, rows_of
-from tests.llm.conftest import CLASHING
-from tests.llm.texts import by_id, odd_rows, prose, unpacked
+from tests.llm.texts import CLASHING, by_id, odd_rows, prose, unpacked
 
 DOCUMENTS = "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"
 STAGES = dict(corpus_pipeline.STAGES)
@@ -29,13 +28,12 @@ def test_every_stage_takes_effect(spark, frame, tokenizer, tmp_path, out_dir):
     assert {n: tokenizer.decode(unpacked(ids)[:-1]) for n, ids in packed.items()} == texts
 
 
-@pytest.mark.parametrize(
-    ("name", "dropped"), zip(STAGES, [{0, 1, 2}, {1}, set(), set(), set()]), ids=list(STAGES)
-)
-def test_odd_rows(spark, frame, name, dropped):
+@pytest.mark.parametrize("name", STAGES)
+def test_odd_rows(spark, frame, name):
+    dropped = {"language_id": {0, 1, 2}, "exact_dedup": {1}}.get(name, set())
     rows = odd_rows(3000)
     labelled = [(n, text, None if n in (0, None) else f"own{n}", None, None) for n, text in rows]
-    docs = frame(DOCUMENTS, *labelled).withColumns(dict.fromkeys([*CLASHING, "left"], F.lit("extra")))
+    docs = frame(DOCUMENTS, *labelled).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
     result = STAGES[name](spark, docs, "unused")
     found = rows_of(result)
     assert {row["doc_id"] for row in found} == set(by_id(rows)) - dropped

@@ -28,7 +28,8 @@ def test_pairs_of_neighbours_teach_the_whole_order(corpus, frame):
 def test_odd_rows_all_get_a_score(corpus, frame):
     rows = [*odd_rows(), *((n, prose(60, n) if n % 3 else "BUY!! " * n) for n in range(100, 160))]
     labels = [(n, int(n % 3 > 0)) for n in range(100, 130)] + [(None, 1), (0, None), (102, 1)]
-    scores = {row.doc_id: row.score for row in rank_by_labels(corpus(rows), frame(LABELS, *labels)).collect()}
+    scored = rank_by_labels(corpus(rows), frame(LABELS, *labels))
+    scores = dict(scored.select("doc_id", "score").collect())
     assert sorted(scores) == list(by_id(rows))
     assert all(0 <= score <= 1 for score in scores.values())
     assert scores[0] == scores[1]

@@ -1,7 +1,7 @@
-import hashlib
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -56,7 +56,8 @@ def test_suffixes_come_out_in_order(frame):
         for index, rank in unwrap(parcels.slice(row, 1), RANK).tolist()
     )
     assert len({rank for rank, _ in ranked}) == len(ranked)
-    assert [suffix for _, suffix in ranked] == sorted(s[at:] for s in strings for at in range(len(s)))
+    expected = sorted(string[at:] for string in strings for at in range(len(string)))
+    assert [suffix for _, suffix in ranked] == expected
 
 
 @pytest.mark.parametrize("size", [24, 400])
@@ -88,5 +89,5 @@ def test_query(spark, tiny_data, sample_texts):
         kept, own, size = bytearray(text.encode()), spans.get(doc_id, []), len(text.encode())
         for start, stop in reversed(own):
             del kept[start:stop]
-        expected.append((doc_id, size, size - len(kept), len(own), hashlib.sha256(kept).hexdigest()))
+        expected.append((doc_id, size, size - len(kept), len(own), sha256(kept).hexdigest()))
     assert sorted(repeated_passage_removal(spark, tiny_data).collect()) == expected

@@ -21,6 +21,9 @@ ODD_TEXTS = [
     "naïve Größe 漢字かな 😀😀 é ٣٤٥ ½",
 ]
 
+# Names that the operators use for columns of their own.
+CLASHING = "start length ids count size kept score part row spans left family".split()
+
 # No id, a repeated row, and one id with two texts and a null.
 ODD_IDS = [(None, "no id"), (-5, "twice"), (-5, "twice"), (-4, "b"), (-4, "a"), (-4, None)]
 
