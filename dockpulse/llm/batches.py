@@ -13,8 +13,9 @@ import pyarrow as pa
 
 CHUNK_BYTES = 2**20
 
-type Batches = Iterable[pa.RecordBatch]
-type Ragged = tuple[np.ndarray, np.ndarray]
+# Plain aliases travel with a task; those made by a ``type`` statement would have to be imported.
+Batches = Iterable[pa.RecordBatch]
+Ragged = tuple[np.ndarray, np.ndarray]
 
 
 def flat_bytes(column: pa.Array) -> Ragged:

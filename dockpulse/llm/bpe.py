@@ -7,6 +7,7 @@ follows the number of ranks in use, not the number of words. Neither direction s
 """
 
 import heapq
+import unicodedata
 from functools import partial
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from dockpulse.llm.batches import Batches, binary_column, chunks, flat_bytes, ranges, run_offsets
 from dockpulse.llm.corpus import text_or_empty
@@ -62,6 +64,8 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> np.ndarray:
     longest_first = sorted(vocabulary.added, key=len, reverse=True)
     added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
     split = regex.compile(SPLIT_PATTERN).findall
+    # Which of the newest characters count as letters depends on the library's version of Unicode.
+    newest = {char for char in set("".join(texts)) if unicodedata.category(char) == "Cn"}
     pieces, added_ids = [], {}
     for text in texts:
         for place, part in enumerate(added.split(text)):
@@ -69,6 +73,9 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> np.ndarray:
                 # A piece of one symbol, which no merge can touch, holds the added token's place.
                 added_ids[len(pieces)] = vocabulary.added[part]
                 pieces.append(" ")
+            elif newest and not newest.isdisjoint(part):
+                spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(part)
+                pieces += (part[start:stop] for _, (start, stop) in spans)
             else:
                 pieces += split(part)
     data, offsets = flat_bytes(pa.array(pieces, pa.string()))

@@ -44,12 +44,15 @@ def embedding_duplicates(
     threshold: float = 0.98,
     block_vectors: int = BLOCK_VECTORS,
     sample_vectors: int = SAMPLE_VECTORS,
+    border_share: float = 1.0,
 ) -> DataFrame:
     """Per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``, true for the smallest id.
 
     Two ``embedding`` values link if their ``label`` and length are equal and their cosine, in
     double precision, is at least ``threshold``; identical ones do. The centroids are fitted on at
-    most ``sample_vectors`` vectors, but every vector is indexed and every link found.
+    most ``sample_vectors`` vectors, but every vector is indexed and every link found. A
+    ``border_share`` below 1 narrows the strip along a border from which vectors visit. In many
+    dimensions that saves most visits and loses few links, but nothing is guaranteed any more.
 
     A vector links with nothing if it or its label is null, or if it is empty, zero, or holds a null
     or a non-finite number. Rows without a ``vec_id`` are left out, and an id that repeats is one
@@ -73,8 +76,9 @@ def embedding_duplicates(
     def compare(pair: pa.Table) -> pa.Table:
         return _compare_blocks(pair, threshold)
 
+    strip = border_share * math.sqrt(2 - 2 * threshold) / 2
     found = checkpoint(
-        _block_pairs(_assign(distinct, centroids, threshold), block_vectors)
+        _block_pairs(_assign(distinct, centroids, strip), block_vectors)
         .groupBy(*_CELL, "left", "right")
         .applyInArrow(compare, "first_id LONG, links LONG, root LONG")
     )
@@ -109,9 +113,8 @@ def spherical_k_means(units: np.ndarray, cells: int) -> np.ndarray:
     return centroids
 
 
-def _assign(distinct: DataFrame, centroids: np.ndarray, threshold: float) -> DataFrame:
-    """Add each vector's ``home`` cell, and all its ``cells``, those it visits included."""
-    half_distance = math.sqrt(2 - 2 * threshold) / 2
+def _assign(distinct: DataFrame, centroids: np.ndarray, strip: float) -> DataFrame:
+    """Add each vector's ``home`` cell, and all ``cells`` that are within ``strip`` of it."""
 
     def assign(batches: Batches) -> Batches:
         for batch in batches:
@@ -122,7 +125,7 @@ def _assign(distinct: DataFrame, centroids: np.ndarray, threshold: float) -> Dat
                 cosines = units[:, :shared] @ centroids[:, :shared].T
                 home = cosines.argmax(axis=1)
                 apart = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
-                near = cosines.max(axis=1, keepdims=True) - cosines <= half_distance * apart + 1e-7
+                near = cosines.max(axis=1, keepdims=True) - cosines <= strip * apart + 1e-7
                 cells = list_column(np.nonzero(near)[1], offsets_of(near.sum(axis=1)))
                 yield block.append_column("home", pa.array(home)).append_column("cells", cells)
 

@@ -70,7 +70,7 @@ def fit_bradley_terry(measures: DataFrame, preferences: DataFrame) -> dict[str,
     vectors = measures.select("doc_id", F.array(*MEASURES))
     pairs = preferences.select("winner", "loser")
     for side in ("winner", "loser"):
-        pairs = lookup(pairs, vectors.toDF(side, f"of_{side}"), [side], "inner")
+        pairs = pairs.join(vectors.toDF(side, f"of_{side}"), side)
     # Spark wants both labels. Turning a pair around along with its label leaves the loss as it is.
     label = F.pmod(F.xxhash64("winner", "loser"), F.lit(2))
     sign = 2 * label - 1

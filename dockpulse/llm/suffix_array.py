@@ -35,8 +35,8 @@ ADJACENT = np.dtype([("index", "i4"), ("common", "i2", 2), ("same_before", "?",
 _TRIPLE = np.dtype([("key", "S24"), ("string", "i8"), ("index", "i4")])
 _SAMPLES_PER_BUCKET = 24
 
-type Records = Callable[[SimpleNamespace], np.ndarray]
-type Report = Callable[[np.ndarray, int], np.ndarray]
+Records = Callable[[SimpleNamespace], np.ndarray]
+Report = Callable[[np.ndarray, int], np.ndarray]
 
 
 def suffix_ranks(strings: DataFrame, symbols: int, depth: int) -> DataFrame:
@@ -171,9 +171,9 @@ def _merged(suffixes: np.ndarray) -> np.ndarray:
 
 
 def _order_keys(suffixes: np.ndarray, shift: int) -> np.ndarray:
-    """The first ``shift`` symbols, the rank of what follows, and the string to break ties."""
+    """The first ``shift`` symbols, the rank of what follows, and the place to break ties."""
     symbols, rank = suffixes["around"][:, 1 : shift + 1], suffixes["ranks"][:, shift]
-    return _as_keys(np.column_stack([symbols, rank, suffixes["string"]]))
+    return _as_keys(np.column_stack([symbols, rank, suffixes["string"], suffixes["index"]]))
 
 
 def _as_keys(columns: np.ndarray) -> np.ndarray:

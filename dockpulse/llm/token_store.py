@@ -27,6 +27,8 @@ from dockpulse.operators.ordering import running_totals
 BLOCK_IDS = 2**21
 
 _MAGIC = b"CMR1"
+# A reader holds a row group at once, and Parquet would put a hundred blocks in one at the least.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
 
 
 def write_token_store(
@@ -66,7 +68,8 @@ def write_token_store(
         .sortWithinPartitions("doc_id")
         .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(encode, "first_doc_id LONG, last_doc_id LONG, n_tokens LONG, block BINARY")
-        .write.parquet(path, compression="none")
+        .write.options(**_SMALL_ROW_GROUPS)
+        .parquet(path, compression="none")
     )
 
 

@@ -48,6 +48,15 @@ def test_no_link_is_lost_or_counted_twice_across_cells_and_blocks(frame):
     assert sorted(found) == brute_force(rows, 0.98)
 
 
+def test_recall_with_narrow_borders(frame):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(400, 64)).repeat(2, axis=0) + draw.normal(0, 0.13, (800, 64))
+    rows = [(at, 0, vector) for at, vector in enumerate(vectors.tolist())]
+    found = embedding_duplicates(frame(VECTORS, *rows), 0.98, 64, 100, border_share=0.3)
+    all_links = sum(n_links for _, n_links, *_ in brute_force(rows, 0.98))
+    assert 0.97 * all_links <= found.groupBy().sum("n_links").first()[0] <= all_links
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 1, None)]])
 def test_nothing_to_compare(frame, rows):
     assert embedding_duplicates(frame(VECTORS, *rows)).collect() == brute_force(rows, 0.98)

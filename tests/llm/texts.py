@@ -19,6 +19,7 @@ ODD_TEXTS = [
     "before  <|endoftext|>  after.\n<|endoftext|><|endoftext|> <|endoftext",
     "aaaaaaaaa ========== ........ 00000000000 ababababa",
     "naïve Größe 漢字かな 😀😀 é ٣٤٥ ½",
+    "newly assigned letters: a\u088f's \ua7ce's 1\U000323b0's",
 ]
 
 # Names that the operators use for columns of their own.
