@@ -260,7 +260,7 @@ def _tasks_for(rows: int) -> int:
 
     The number depends on the rows alone, which makes a fit the same on any cluster.
     """
-    return max(min(2 + rows // 10_000, 8), rows // 250_000)
+    return max(min(2 + rows // 50_000, 8), rows // 250_000)
 
 
 def _estimator(settings: Boosted | Forest, seed: int) -> GBTRegressor | RandomForestRegressor:
