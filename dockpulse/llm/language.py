@@ -17,7 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.llm.batches import Batches, Ragged, chunks, flat_bytes, numbers, row_sums, translate
+from dockpulse.llm.batches import (
+    Batches,
+    Ragged,
+    chunks,
+    flat_bytes,
+    flat_lists,
+    list_column,
+    numbers,
+    row_sums,
+    translate,
+)
 from dockpulse.llm.corpus import text_or_empty
 from dockpulse.operators.joins import lookup
 from dockpulse.operators.lineage import checkpoint_measured
@@ -62,7 +72,7 @@ class TextModel:
 
     @property
     def classes(self) -> tuple[str, ...]:
-        """The languages and then ``und``; columns with a figure per class are numbered likewise."""
+        """The languages and then ``und``, in the order of all lists with a figure per class."""
         return (*self.languages, UNDETERMINED)
 
 
@@ -130,56 +140,57 @@ def identify_languages(
     A row is accepted if its whole text has letters and a known language reaches ``min_confidence``.
     A null or empty text gets its language from the other evidence, but is never accepted. A null,
     empty or unknown ``host`` or ``declared`` is no evidence. Ties go to the language that sorts
-    last. Rows map one for one, so null and repeated keys pass through; no rows give no rows.
+    first. Rows map one for one, so null and repeated keys pass through; no rows give no rows.
     """
-    classes, places = model.classes, range(len(model.classes))
-    beliefs = [F.col(f"belief_{at}") for at in places]
-    declared_belief = F.coalesce(*map(F.when, map(_declares, classes), beliefs))
-    scored, totals = checkpoint_measured(
+    sums = F.array(*(F.sum(F.col("beliefs")[at]) for at in range(len(model.classes))))
+    place = F.array_position(F.lit(list(model.classes)), F.col("declared"))
+    declared_belief = F.when(place < len(model.classes), F.get("beliefs", place - 1))
+    scored, corpus = checkpoint_measured(
         _score_texts(evidence, model, keys),
         declarations=F.count_if(declared_belief.isNotNull() & F.col("has_text")),
-        true=F.zeroifnull(F.sum(declared_belief)),
-        beliefs=F.array(*(F.zeroifnull(F.sum(belief)) for belief in beliefs)),
+        true_declarations=F.zeroifnull(F.sum(declared_belief)),
+        beliefs=sums,
     )
+    overall = np.array([(total or 0) + 1 for total in corpus["beliefs"]])
+    honesty = (corpus["true_declarations"] + 1) / (corpus["declarations"] + 2)
 
-    odds = [(total + 1) * _country_odds(name) for name, total in zip(classes, totals["beliefs"])]
-    fused = _with_priors(scored, odds)
+    informed = scored
     for level in _LEVELS:
-        fused = _refine_priors(fused, scored, level, places)
-
-    honesty = (totals["true"] + 1) / (totals["declarations"] + 2)
-
-    def rated(at: int) -> Column:
-        declaration = F.when(_declares(classes[at]), honesty).otherwise((1 - honesty) / len(places))
-        logit = F.col(f"text_{at}") + F.log(declaration) + F.log(f"prior_{at}")
-        return F.struct(logit.alias("logit"), F.lit(classes[at]).alias("name"))
-
-    fused = fused.withColumn("rated", F.array(*map(rated, places)))
-    confidence = 1 / sum(F.expr(f"exp(rated[{at}].logit - best.logit)") for at in places)
-    known = F.col("has_text") & (F.col("best.name") != UNDETERMINED)
-    return fused.withColumn("best", F.array_max("rated")).select(
-        "keys.*",
-        F.col("best.name").alias("language"),
-        confidence.alias("confidence"),
-        (known & (confidence >= min_confidence)).alias("accepted"),
-    )
+        groups = scored.where(F.col(level).isNotNull()).groupBy(level).agg(sums.alias("sums"))
+        # A row without a value on this level is a group of its own.
+        of_group = {f"{level}_beliefs": F.coalesce("sums", "beliefs")}
+        informed = lookup(informed, groups, [level]).withColumns(of_group).drop("sums")
+
+    def decide(batches: Batches) -> Batches:
+        for batch in batches:
+            posteriors = _posteriors(batch, model, overall, honesty)
+            best = pa.array(model.classes).take(posteriors.argmax(axis=1))
+            verdict = {"language": best, "confidence": posteriors.max(axis=1)}
+            yield pa.record_batch({"keys": batch["keys"], "has_text": batch["has_text"]} | verdict)
+
+    kept = scored.select("keys", "has_text").schema.toDDL()
+    known = F.col("has_text") & (F.col("language") != UNDETERMINED)
+    accepted = (known & (F.col("confidence") >= min_confidence)).alias("accepted")
+    decided = informed.mapInArrow(decide, f"{kept}, language STRING, confidence DOUBLE")
+    return decided.select("keys.*", "language", "confidence", accepted)
 
 
 def _score_texts(evidence: DataFrame, model: TextModel, keys: Sequence[str]) -> DataFrame:
     """Replace the text by its log likelihood ratios, and by the beliefs that they alone give."""
-    names = [f"{kind}_{at}" for kind in ("text", "belief") for at in range(len(model.classes))]
 
     def score(batches: Batches) -> Batches:
         for chunk in chunks(batches, "text"):
             slots, offsets = _trigram_slots(chunk["text"])
             has_text = row_sums(slots > 0, offsets, bool)
             logs = [row_sums(own.take(slots), offsets, np.float32) for own in model.log_ratios]
-            logs = np.array([*logs, np.zeros(len(chunk))])
-            odds = np.exp(logs - logs.max(axis=0))
-            beliefs = has_text * odds / odds.sum(axis=0)
-            kept = chunk.drop_columns("text")
-            columns = [*kept.columns, has_text, *logs, *beliefs]
-            yield pa.record_batch(columns, [*kept.column_names, "has_text", *names])
+            logs = np.column_stack([*logs, np.zeros(len(chunk))])
+            rows = len(model.classes) * np.arange(len(chunk) + 1)
+            added = {
+                "has_text": has_text,
+                "logs": list_column(logs.ravel(), rows),
+                "beliefs": list_column((has_text[:, None] * _softmax(logs)).ravel(), rows),
+            }
+            yield pa.record_batch({name: chunk[name] for name in chunk.column_names[:-1]} | added)
 
     host = F.nullif(F.lower("host"), F.lit(""))
     # The registered domain is the last two labels, or three under such suffixes as co.uk.
@@ -192,31 +203,32 @@ def _score_texts(evidence: DataFrame, model: TextModel, keys: Sequence[str]) ->
         F.lower("declared").alias("declared"),
         _padded_text(),
     )
-    added = {"has_text": F.lit(True)} | dict.fromkeys(names, F.lit(0.0))
-    return rows.mapInArrow(score, rows.drop("text").withColumns(added).schema)
+    added = "has_text BOOLEAN, logs ARRAY<DOUBLE>, beliefs ARRAY<DOUBLE>"
+    return rows.mapInArrow(score, f"{rows.drop('text').schema.toDDL()}, {added}")
 
 
-def _refine_priors(fused: DataFrame, scored: DataFrame, level: str, places: range) -> DataFrame:
-    """Move the priors towards the beliefs about the other texts with the same ``level``."""
-    sums = (F.sum(f"belief_{at}").alias(f"sum_{at}") for at in places)
-    counts = scored.where(F.col(level).isNotNull()).groupBy(level).agg(*sums)
-    others = [F.greatest(F.col(f"sum_{at}") - F.col(f"belief_{at}"), F.lit(0.0)) for at in places]
-    smoothed = [others[at] + SMOOTHING_DOCUMENTS * F.col(f"prior_{at}") for at in places]
-    return _with_priors(lookup(fused, counts, [level]), smoothed).select(*fused.columns)
+def _posteriors(
+    rows: pa.RecordBatch, model: TextModel, overall: np.ndarray, honesty: float
+) -> np.ndarray:
+    """For each row and class, the probability given all the evidence."""
 
+    def by_class(name: str) -> np.ndarray:
+        return flat_lists(rows[name])[0].reshape(-1, len(model.classes))
 
-def _with_priors(rows: DataFrame, odds: list[Column]) -> DataFrame:
-    priors = {f"prior_{at}": own / F.col("total") for at, own in enumerate(odds)}
-    return rows.withColumn("total", sum(odds)).withColumns(priors).drop("total")
-
-
-def _country_odds(language: str) -> Column:
-    at_home = F.col("suffix").isin(*COUNTRY_SUFFIXES.get(language, ()))
-    return F.when(at_home, COUNTRY_ODDS).otherwise(1.0)
+    suffixes, declared = numbers(rows, "suffix", "declared")
+    at_home = [np.isin(suffixes, COUNTRY_SUFFIXES.get(name, ())) for name in model.classes]
+    odds = overall * np.where(np.column_stack(at_home), COUNTRY_ODDS, 1)
+    for level in _LEVELS:
+        of_others = np.maximum(by_class(f"{level}_beliefs") - by_class("beliefs"), 0)
+        odds = of_others + SMOOTHING_DOCUMENTS * odds / odds.sum(axis=1, keepdims=True)
+    for at, language in enumerate(model.languages):
+        odds[declared == language, at] *= honesty / ((1 - honesty) / len(model.classes))
+    return _softmax(by_class("logs") + np.log(odds))
 
 
-def _declares(language: str) -> Column:
-    return (F.col("declared") == language) & F.lit(language != UNDETERMINED)
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
 
 
 def _padded_text() -> Column:

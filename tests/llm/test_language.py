@@ -63,6 +63,13 @@ def test_no_rows_and_no_languages(frame, model):
     assert found.collect() == [(1, "und", 1.0, False)]
 
 
+def test_a_hundred_languages(frame):
+    rows = [(n, chr(0x4E00 + 70 * n) * 20, f"l{n}", "one.test") for n in range(100)]
+    docs = frame("doc_id LONG, text STRING, lang STRING, source STRING", *rows)
+    found = identify_languages(document_evidence(docs), fit_text_model(docs))
+    assert found.where("accepted AND language = 'l' || doc_id").count() == 100
+
+
 def test_held_out_accuracy(spark, small_data):
     documents = spark.read.parquet(f"{small_data}/documents.parquet")
     unseen = documents.where("doc_id % 4 = 0")
