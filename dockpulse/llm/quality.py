@@ -95,19 +95,20 @@ def score_by_quantile(
     score, from 0 to 1, is the chance of being preferred to a fixed rival, who is chosen so that a
     document at the cut scores ``cut_score``.
     """
-    strength = sum(F.col(name) * weight for name, weight in weights.items())
-    ranked = measures.select("doc_id", strength.alias("strength"))
-    cut = quantile_values(ranked, ["strength"], {"cut": round(drop_share, 6)})["strength"]["cut"]
-    score = cut_score / (cut_score + (1 - cut_score) * F.exp((cut or 0.0) - F.col("strength")))
+    ranked = _strengths(measures, weights)
+    shortfall = _quantile(ranked, drop_share) - F.col("strength")
+    score = cut_score / (cut_score + (1 - cut_score) * F.exp(shortfall))
     return ranked.withColumn("score", score).withColumn("kept", F.col("score") >= cut_score)
 
 
 def rank_by_labels(docs: DataFrame, labels: DataFrame, cut_score: float = 0.5) -> DataFrame:
     """``score_by_quantile`` for all documents, learned from a ``quality`` of 0 or 1 for some ids.
 
-    As large a share is dropped as is labelled 0. Null labels are passed over, and an id with both
-    labels counts as 0. Unless both labels occur there is nothing to learn, and everything is kept.
-    See ``text_measures`` for odd documents.
+    The labelled documents need not be as often poor as the corpus, so the share to drop is counted
+    on all documents: those as weak as the part of the labelled ones that the 0s make up.
+
+    Null labels are passed over, and an id with both labels counts as 0. Unless both labels occur
+    there is nothing to learn, and everything is kept. See ``text_measures`` for odd documents.
     """
     verdicts, counts = checkpoint_measured(
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
@@ -118,10 +119,24 @@ def rank_by_labels(docs: DataFrame, labels: DataFrame, cut_score: float = 0.5) -
     )
     measures = text_measures(docs)
     weights = fit_bradley_terry(measures, _preferences(verdicts, counts["good"] >= counts["bad"]))
-    drop_share = counts["bad"] / max(counts["good"] + counts["bad"], 1)
+    ranked = _strengths(measures, weights)
+    labelled, found = checkpoint_measured(
+        ranked.join(verdicts, "doc_id"), poor=F.expr("coalesce(avg(int(NOT good)), 0D)")
+    )
+    as_weak = F.col("strength") < _quantile(labelled, found["poor"])
+    drop_share = ranked.agg(F.avg(as_weak.cast("int"))).first()[0] or 0.0
     return score_by_quantile(measures, weights, drop_share, cut_score)
 
 
+def _strengths(measures: DataFrame, weights: dict[str, float]) -> DataFrame:
+    strength = sum(F.col(name) * weight for name, weight in weights.items())
+    return measures.select("doc_id", strength.alias("strength"))
+
+
+def _quantile(ranked: DataFrame, level: float) -> float:
+    return quantile_values(ranked, ["strength"], {"cut": round(level, 6)})["strength"]["cut"] or 0.0
+
+
 def _preferences(verdicts: DataFrame, mostly_good: bool) -> DataFrame:
     """Each document of the larger class meets ``RIVALS`` of the smaller, drawn by number."""
     fewer = verdicts.where(F.col("good") != mostly_good).select(F.col("doc_id").alias("rival"))
