@@ -6,8 +6,8 @@
 3. A member is kept as its *delta*, the few shingles in which it differs from the pivot. The
    pivot's distances to a block of sets are computed once; every member's distances follow from
    those and its delta, without another look at the whole sets.
-4. Only enough links to connect the groups are emitted. Members that are linked to their pivot need
-   no comparing with each other, so a large group of near copies costs about its size.
+4. Only enough links to connect the groups are emitted. Members that reach their pivot within their
+   block need no comparing with each other, so a large group of near copies costs about its size.
 
 Both kinds of skipping are from Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact
 Set Similarity Join" (2017). Shingles are told apart by hashes of 57 bits, whole sets by 128.
@@ -49,8 +49,8 @@ SHINGLES_PER_BLOCK = 2**19
 _BANDS, _HASHES_PER_BAND, _VOTES_FOR_PIVOT = 8, 3, 2
 # A set counts as so many shingles more, which bounds the sets in a block as well.
 _SET_OVERHEAD = 256
-_BLOCK = """family LONG, block LONG, linked BOOLEAN, pivot ARRAY<LONG>, doc_ids ARRAY<LONG>,
-    sizes ARRAY<LONG>, deltas ARRAY<LONG>, offsets ARRAY<LONG>"""
+_BLOCK = """block LONG, settled BOOLEAN, roots ARRAY<LONG>, family LONG, pivot ARRAY<LONG>,
+    doc_ids ARRAY<LONG>, sizes ARRAY<LONG>, deltas ARRAY<LONG>, offsets ARRAY<LONG>"""
 
 
 def jaccard_components(
@@ -85,7 +85,7 @@ def jaccard_components(
     blocks = checkpoint(_delta_blocks(texts.join(sized(places), "doc_id"), width, percent))
     links = (
         relations.select("doc_id", "twin")
-        .union(blocks.where("linked").select(F.explode("doc_ids"), "family"))
+        .union(blocks.select(F.inline(F.arrays_zip("doc_ids", "roots"))))
         .union(_verify(blocks, candidates, percent))
     )
     return sets.join(connected_components(links, "doc_id"), "doc_id", "left").select(
@@ -160,54 +160,80 @@ def _places(members: DataFrame, candidates: DataFrame) -> DataFrame:
         .groupBy("family")
         .agg(F.expr(f"sum(weight) div {SHINGLES_PER_BLOCK} + 1 AS blocks"))
     )
-    placed = lookup(members, families, ["family"], "inner")
-    placed = placed.selectExpr("doc_id", "family", "pmod(xxhash64(doc_id), blocks) AS block")
-    return placed.union(families.selectExpr("family", "family", "explode(sequence(0, blocks - 1))"))
+    placed = lookup(members, families, ["family"], "inner").selectExpr(
+        "doc_id", "family", "blocks", "pmod(xxhash64(doc_id), blocks) AS block"
+    )
+    pivots = families.selectExpr("family", "family", "blocks", "explode(sequence(0, blocks - 1))")
+    return placed.union(pivots)
 
 
 def _delta_blocks(placed: DataFrame, width: int, percent: int) -> DataFrame:
-    """Up to two rows per block: the sets that are ``linked`` to the pivot, and the others."""
+    """The blocks as deltas, with the ``roots`` of the groups that their own links make.
+
+    Each gives up to two rows: the members that are ``settled`` within their family, because they
+    reach the pivot or the family has no other block, and the rest.
+    """
 
     def to_deltas(batches: Batches) -> Batches:
         hasher = SpanHasher()
         for chunk in whole_groups(chunks(batches, "text"), "family", "block"):
             shingles, offsets = shingle_sets(hasher.words(chunk["text"]), width)
             sets = np.split(shingles, offsets[1:-1])
-            doc_ids, families, blocks = numbers(chunk, "doc_id", "family", "block")
+            doc_ids, family, block, blocks = numbers(chunk, "doc_id", "family", "block", "blocks")
             rows = []
-            for first, last in pairwise(run_offsets(families, blocks)):
-                parts = _as_deltas(doc_ids[first:last], sets[first:last], families[first], percent)
-                rows += ({"family": families[first], "block": blocks[first]} | one for one in parts)
+            for first, last in pairwise(run_offsets(family, block)):
+                members = _Members(family[first], doc_ids[first:last], sets[first:last])
+                roots = members.roots(percent)
+                settled = (roots == family[first]) | (blocks[first] == 1)
+                for verdict in set(settled.tolist()):
+                    chosen = np.flatnonzero(settled == verdict)
+                    state = {"block": block[first], "settled": verdict, "roots": roots[chosen]}
+                    rows.append(state | vars(members.as_block(chosen)))
             yield pa.RecordBatch.from_pylist(rows)
 
     grouped = placed.repartition("family", "block").sortWithinPartitions("family", "block")
     return grouped.mapInArrow(to_deltas, _BLOCK)
 
 
-def _as_deltas(
-    doc_ids: np.ndarray, sets: list[np.ndarray], family: int, percent: int
-) -> Iterator[dict]:
-    pivot = sets[np.argmax(doc_ids == family)]
-    deltas = [np.setxor1d(pivot, member, assume_unique=True) for member in sets]
-    sizes, distances = np.array([[*map(len, sets)], [*map(len, deltas)]])
-    linked = _reaches(sizes + len(pivot), distances, percent)
-    for verdict in set(linked.tolist()):
-        chosen = np.flatnonzero(linked == verdict)
-        yield {
-            "linked": verdict,
-            "pivot": pivot,
-            "doc_ids": doc_ids[chosen],
-            "sizes": sizes[chosen],
-            "deltas": np.concatenate([deltas[at] for at in chosen]),
-            "offsets": offsets_of(distances[chosen]),
-        }
+class _Members:
+    """Some sets of one family, its pivot among them, as deltas."""
+
+    def __init__(self, family: int, doc_ids: np.ndarray, sets: list[np.ndarray]) -> None:
+        self._family, self._doc_ids = family, doc_ids
+        self._pivot = sets[np.argmax(doc_ids == family)]
+        self._deltas = [np.setxor1d(self._pivot, member, assume_unique=True) for member in sets]
+        self._sizes, self._distances = np.array([[*map(len, sets)], [*map(len, self._deltas)]])
+
+    def as_block(self, chosen: np.ndarray) -> SimpleNamespace:
+        """The members at the chosen places, in the form in which blocks are compared."""
+        return SimpleNamespace(
+            family=self._family,
+            pivot=self._pivot,
+            doc_ids=self._doc_ids[chosen],
+            sizes=self._sizes[chosen],
+            deltas=np.concatenate([self._deltas[at] for at in chosen]),
+            offsets=offsets_of(self._distances[chosen]),
+        )
+
+    def roots(self, percent: int) -> np.ndarray:
+        """For each member, one id of all that it reaches here; the pivot's, if it reaches that."""
+        near_pivot = _reaches(self._sizes + len(self._pivot), self._distances, percent)
+        roots = np.where(near_pivot, self._family, self._doc_ids)
+        if not near_pivot.all():
+            others, everyone = np.flatnonzero(~near_pivot), np.arange(len(roots))
+            for linked in _answers(self.as_block(others), self.as_block(everyone), percent):
+                reached = np.unique(roots[linked])
+                root = self._family if self._family in reached else reached[0]
+                roots[np.isin(roots, reached)] = root
+        return roots
 
 
 def _verify(blocks: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """Links between candidate families, and from unlinked members to the rest of their family."""
+    """Links between candidate families, and from unsettled members to their family's blocks."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.col("family").alias(name), F.struct("*").alias(f"{name}_block"))
+        whole = F.struct("*").alias(f"{name}_block")
+        return rows.drop("roots").select(F.col("family").alias(name), whole)
 
     def compare(batches: Batches) -> Batches:
         for batch in batches:
@@ -217,15 +243,30 @@ def _verify(blocks: DataFrame, candidates: DataFrame, percent: int) -> DataFrame
             yield pa.record_batch({"one": ends[:, 0], "other": ends[:, 1]})
 
     between = candidates.join(side(blocks, "left"), "left").select("right", "left_block")
-    within = side(blocks.where("NOT linked"), "left")
-    pairs = between.union(within).join(side(blocks, "right"), "right").drop("right")
-    return pairs.hint("rebalance").mapInArrow(compare, "one LONG, other LONG")
+    return (
+        between.union(side(blocks.where("NOT settled"), "left"))
+        .join(side(blocks, "right"), "right")
+        .where("left_block.family != right OR left_block.block != right_block.block")
+        .drop("right")
+        .hint("rebalance")
+        .mapInArrow(compare, "one LONG, other LONG")
+    )
 
 
 def _spanning_links(
     left: SimpleNamespace, right: SimpleNamespace, percent: int
 ) -> Iterator[tuple[int, int]]:
     """Pairs of ids that connect just what the links between two blocks connect."""
+    groups = right.doc_ids.copy()
+    for doc_id, linked in zip(left.doc_ids, _answers(left, right, percent)):
+        reached = np.unique(groups[linked])
+        if len(reached) > 1:
+            groups[np.isin(groups, reached)] = reached[0]
+        yield from ((doc_id, other) for other in reached)
+
+
+def _answers(left: SimpleNamespace, right: SimpleNamespace, percent: int) -> Iterator[np.ndarray]:
+    """For each set on the left, the sets on the right it links with, from its pivot's distances."""
     deltas = np.split(right.deltas, right.offsets[1:-1])
     if left.family != right.family:
         shift = np.setxor1d(left.pivot, right.pivot, assume_unique=True)
@@ -235,17 +276,11 @@ def _spanning_links(
     order = np.argsort(shingles)
     shingles, holders = shingles[order], row_numbers(offsets_of(pivot_distances))[order]
 
-    groups = right.doc_ids.copy()
-    own_deltas = np.split(left.deltas, left.offsets[1:-1])
-    for doc_id, size, delta in zip(left.doc_ids, left.sizes, own_deltas):
+    for size, delta in zip(left.sizes, np.split(left.deltas, left.offsets[1:-1])):
         # Each shingle of the delta is a step towards the sets whose delta has it, else one away.
         first, last = np.searchsorted(shingles, [delta, delta + 1])
-        towards = np.bincount(holders[ranges(first, last - first)], minlength=len(groups))
-        distances = pivot_distances + len(delta) - 2 * towards
-        reached = np.unique(groups[_reaches(size + right.sizes, distances, percent)])
-        if len(reached) > 1:
-            groups[np.isin(groups, reached)] = reached[0]
-        yield from ((doc_id, other) for other in reached)
+        towards = np.bincount(holders[ranges(first, last - first)], minlength=len(deltas))
+        yield _reaches(size + right.sizes, pivot_distances + len(delta) - 2 * towards, percent)
 
 
 def _reaches(both_sizes: np.ndarray, distances: np.ndarray, percent: int) -> np.ndarray:
