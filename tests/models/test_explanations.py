@@ -83,7 +83,7 @@ def test_shapley_values_of_an_additive_model(known, calls):
 
 
 def test_recent_rides_explain_most_of_the_logged_demand(spark, tiny_data):
-    ranked = attribution.model_shapley_attributions(spark, tiny_data).collect()
+    ranked = attribution.model_shapley_attributions(spark, tiny_data, model=Boosted(5, 5)).collect()
     assert ranked[0].feature in ("rides_last_hour", "rides_rolling_3h")
     assert sum(row.share for row in ranked) == pytest.approx(1)
 

@@ -11,6 +11,7 @@ from dockpulse.operators.trees import Boosted, Forest, TreeModel
 from dockpulse.plans.demand.bias_features import BIAS_FEATURES, split_by_date
 from dockpulse.plans.demand.features import FEATURES, NUMERIC_FEATURES
 from dockpulse.plans.models.network import (
+    NETWORK_BOOSTED,
     demand_holdout_models,
     demand_model_training,
     train_contenders,
@@ -58,7 +59,8 @@ def test_a_failing_model_and_the_test_labels_leave_a_fit_alone(matrix, workspace
 
 def test_holdouts(spark, small_data, matrix, workspace, out_dir):
     sizes = {"random": matrix.count(), "busy_hours": matrix.where("ride_count > 0").count()}
-    for row in demand_holdout_models(spark, small_data, out_dir).collect():
+    model = replace(NETWORK_BOOSTED, max_trees=10)
+    for row in demand_holdout_models(spark, small_data, out_dir, model=model).collect():
         n = sizes.pop(row.holdout)
         assert (row.train_rows, row.test_rows) == (n - math.ceil(n / 5), math.ceil(n / 5))
         assert row.test_mae <= row.test_rmse < row.mean_rmse
