@@ -218,7 +218,8 @@ class Examples:
             best, settled = best_round(errors, settings)
             if settled or rounds == settings.max_trees:
                 return _first_trees(train.sparkSession, ensemble, best)
-            rounds = min(2 * rounds, settings.max_trees)
+            # Near the limit, further doublings could cost more than the longest run itself.
+            rounds = 2 * rounds if 5 * rounds < settings.max_trees else settings.max_trees
 
 
 def fit(
