@@ -13,6 +13,7 @@ from dockpulse.sources.tables import read_table
 from dockpulse.sources.workspace import Workspace
 
 SHARES_PER_PAGE = 5000
+QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
 def hour_of_day_profile(
@@ -41,6 +42,21 @@ def station_id_shares(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _publish_shares(trips, "station_id", Workspace(spark, out_dir))
 
 
+def station_share_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unevenly rides are spread: mean, spread and exact quartiles of the stations' shares.
+
+    Each station name counts once, whatever its rides. Returns one row, or none without rides.
+    """
+    shares = ride_shares(read_table(spark, data_dir, "trips"))
+    total = shares.agg(F.sum("rides")).first()[0]
+    return (
+        describe(shares, ["share"], QUARTILES)
+        .where("n > 0")
+        .withColumns({"stations": F.col("n"), "rides": F.lit(total).cast("long")})
+        .select("stations", "rides", "mean", "std", "minimum", *QUARTILES, "maximum")
+    )
+
+
 def usual_rides(trips: DataFrame) -> DataFrame:
     """Per day type and hour, the rides on the dates that had any; at most 48 rows.
 
@@ -78,6 +94,6 @@ def _publish_shares(trips: DataFrame, station: str, workspace: Workspace) -> Dat
         F.expr(f"map_from_entries(collect_list(struct({station}, round(share, 6)))) AS shares")
     )
     workspace.table(f"{station}_shares", "json").write(pages)
-    summary = describe(ranked, ["share"], {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    summary = describe(ranked, ["share"], QUARTILES)
     workspace.report(f"{station}_shares", summary.drop("column_name").first().asDict())
     return ranked
