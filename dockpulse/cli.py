@@ -58,6 +58,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
         elif kind in _READERS:
             command.add_argument(flag, type=_READERS[kind], **shared)
+        elif kind == Sequence[int]:
+            command.add_argument(flag, type=int, nargs="+", **shared)
         elif is_dataclass(parameter.default):
             reader = partial(_changed, parameter.default)
             command.add_argument(flag, type=reader, metavar="NAME=VALUE,...", **shared)

@@ -49,6 +49,10 @@ class Assessment:
     def drift_share(self) -> float:
         return len(self.drifted_features) / max(len(self.planned), 1)
 
+    @property
+    def dataset_drift(self) -> bool:
+        return self.drift_share >= self.settings.drift_share.warning
+
     @property
     def untested_features(self) -> list[str]:
         return sorted(set(self.planned) - {test.feature for test in self.features})
@@ -124,7 +128,7 @@ class Assessment:
                 **context,
             },
             "data_drift": {
-                "dataset_drift": self.drift_share >= self.settings.drift_share.warning,
+                "dataset_drift": self.dataset_drift,
                 "drift_share": self.drift_share,
                 "n_drifted_features": len(self.drifted_features),
                 "untested_features": self.untested_features,
@@ -196,17 +200,28 @@ def numeric_feature_tests(
     rows: DataFrame, features: Sequence[str], settings: Monitoring
 ) -> DataFrame:
     """Kolmogorov-Smirnov tests of the rows whose ``period`` is current against those without."""
-    return _as_results(kolmogorov_smirnov(paired_counts(rows, features, [CURRENT])), "ks", settings)
+    return numeric_results(paired_counts(rows, features, [CURRENT]), settings).drop("period")
 
 
 def flag_feature_tests(rows: DataFrame, features: Sequence[str], settings: Monitoring) -> DataFrame:
     """Chi-square tests of the rows whose ``period`` is current against those without."""
-    tests = category_tests(paired_counts(rows, features, [CURRENT]))
-    return _as_results(tests.withColumnRenamed("chi_square", "statistic"), "chisquare", settings)
+    return flag_results(paired_counts(rows, features, [CURRENT]), settings).drop("period")
+
+
+def numeric_results(counts: DataFrame, settings: Monitoring) -> DataFrame:
+    """Per period and feature of paired counts, the outcome of a Kolmogorov-Smirnov test."""
+    return _as_results(kolmogorov_smirnov(counts), "ks", settings)
+
+
+def flag_results(counts: DataFrame, settings: Monitoring) -> DataFrame:
+    """Per period and feature of paired counts, the outcome of a chi-square test."""
+    tests = category_tests(counts).withColumnRenamed("chi_square", "statistic")
+    return _as_results(tests, "chisquare", settings)
 
 
 def _as_results(tests: DataFrame, test_name: str, settings: Monitoring) -> DataFrame:
     return tests.select(
+        "period",
         "feature",
         F.lit(test_name).alias("test_name"),
         "n_baseline",

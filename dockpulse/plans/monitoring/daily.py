@@ -1,6 +1,6 @@
 """The daily drift checks, and a drill that proves they raise the alarm."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.functions.calendar import cyclic
@@ -84,11 +84,8 @@ def demand_feature_drift(
     """Rebuild the hourly features from raw data and test each against its month of training."""
     matrix = checkpoint(demand_feature_matrix(spark, data_dir))
     windows = choose_windows(matrix, "ride_date", settings)
-    # Rounding keeps floating-point dust from splitting values that are meant to be tied.
     rows = matrix.where(windows.baseline | windows.current).select(
-        F.when(windows.current, CURRENT).alias("period"),
-        *(F.expr(f"round({name}, 9) AS {name}") for name in NUMERIC_FEATURES),
-        *FLAG_FEATURES,
+        F.when(windows.current, CURRENT).alias("period"), *compared_features()
     )
     tests = numeric_feature_tests(rows, NUMERIC_FEATURES, settings).unionByName(
         flag_feature_tests(rows, FLAG_FEATURES, settings)
@@ -137,6 +134,12 @@ def drift_injection_check(
     )
 
 
+def compared_features() -> list[Column]:
+    """The matrix's features, rounded so that floating-point dust cannot split tied values."""
+    rounded = [F.round(name, 9).alias(name) for name in NUMERIC_FEATURES]
+    return [*rounded, *map(F.col, FLAG_FEATURES)]
+
+
 def inject_drift(calls: DataFrame, seed: int = SEED) -> DataFrame:
     """Logged calls as they would look had the world changed."""
     hour = (F.hour("target_hour") + INJECTED_HOUR_SHIFT) % 24
