@@ -3,9 +3,10 @@
 A fit uses all its training rows and just the settings it is given, at every size.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import Any, ClassVar
+from typing import Any, ClassVar, NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
@@ -129,6 +130,14 @@ class TreeModel:
         return cls(settings(**card["settings"]), tuple(card["features"]), ensemble)
 
 
+class LearningCurve(NamedTuple):
+    """The model of the best round, and the errors of every round until boosting stopped."""
+
+    model: TreeModel
+    train_rmse: list[float]
+    validation_rmse: list[float]
+
+
 def model_card(workspace: Workspace, version: str) -> dict[str, Any]:
     """What was noted about a version of a model when it was saved."""
     return (workspace.folder / "models" / version).read_json("card.json")
@@ -195,29 +204,49 @@ class Examples:
         """Fit a model to all the training rows."""
         train = self._rows.where("_trains")
         if isinstance(settings, Forest):
-            ensemble = _estimator(settings, self._seed).fit(train)
-        elif not self._can_hold_out:
-            ensemble = self._boost_with_patience(settings, train, train)
-        else:
-            sides = self._rows.where("NOT _held_out"), self._rows.where("_held_out")
-            ensemble = self._boost_with_patience(settings, *sides)
-            if self._holds_out_training_rows:
-                chosen = replace(settings, max_trees=ensemble.getNumTrees)
-                ensemble = _estimator(chosen, self._seed).fit(train)
+            return self._model(settings, _estimator(settings, self._seed).fit(train))
+        ensemble, errors = self._boost_with_patience(settings)
+        best, _ = best_round(errors, settings)
+        if self._can_hold_out and self._holds_out_training_rows:
+            ensemble = _estimator(replace(settings, max_trees=best), self._seed).fit(train)
+        return self._model(settings, _first_trees(train.sparkSession, ensemble, best))
+
+    def learning_curve(self, settings: Boosted) -> LearningCurve:
+        """Boost as ``fit`` does, and tell the errors of every round. Needs validation rows."""
+        if self._holds_out_training_rows or not self._can_hold_out:
+            raise ValueError("a learning curve needs validation rows")
+        train = self._rows.where("_trains")
+        ensemble, errors = self._boost_with_patience(settings)
+        best, _ = best_round(errors, settings)
+        train_errors = list(ensemble.evaluateEachIteration(train, "squared"))[: len(errors)]
+        return LearningCurve(
+            self._model(settings, _first_trees(train.sparkSession, ensemble, best)),
+            [math.sqrt(error) for error in train_errors],
+            [math.sqrt(error) for error in errors],
+        )
+
+    def _model(
+        self, settings: Boosted | Forest, ensemble: GBTRegressionModel | RandomForestRegressionModel
+    ) -> TreeModel:
         ensemble.setFeaturesCol("_inputs").setPredictionCol("_prediction")
         return TreeModel(settings, self._features, ensemble)
 
-    def _boost_with_patience(
-        self, settings: Boosted, train: DataFrame, held_out: DataFrame
-    ) -> GBTRegressionModel:
-        """Spark can neither wait out a flat round nor resume, so ever longer runs are tried."""
+    def _boost_with_patience(self, settings: Boosted) -> tuple[GBTRegressionModel, list[float]]:
+        """Enough trees for patience to run out, and each round's squared error until it does.
+
+        Spark can neither wait out a flat round nor resume, so ever longer runs are tried.
+        """
+        if self._can_hold_out:
+            train, held_out = self._rows.where("NOT _held_out"), self._rows.where("_held_out")
+        else:
+            train = held_out = self._rows.where("_trains")
         rounds = min(3 * settings.patience, settings.max_trees)
         while True:
             ensemble = _estimator(replace(settings, max_trees=rounds), self._seed).fit(train)
-            errors = ensemble.evaluateEachIteration(held_out, "squared")
-            best, settled = best_round(errors, settings)
-            if settled or rounds == settings.max_trees:
-                return _first_trees(train.sparkSession, ensemble, best)
+            errors = list(ensemble.evaluateEachIteration(held_out, "squared"))
+            last = stopping_round(errors, settings)
+            if last or rounds == settings.max_trees:
+                return ensemble, errors[:last]
             # Near the limit, further doublings could cost more than the longest run itself.
             rounds = 2 * rounds if 5 * rounds < settings.max_trees else settings.max_trees
 
@@ -235,15 +264,21 @@ def fit(
     return Examples(train, features, target, key, validation, seed=seed).fit(settings)
 
 
-def best_round(errors: Sequence[float], settings: Boosted) -> tuple[int, bool]:
-    """The round, from 1, with the least error until patience ran out, and whether it did."""
-    errors, last_gain = list(errors), 0
+def stopping_round(errors: Sequence[float], settings: Boosted) -> int | None:
+    """The round, from 1, with which patience runs out, if it does."""
+    last_gain = 0
     for index, error in enumerate(errors):
         if error < errors[last_gain] * (1 - settings.min_gain):
             last_gain = index
         elif index - last_gain >= settings.patience:
-            return errors.index(min(errors[: index + 1])) + 1, True
-    return errors.index(min(errors)) + 1, False
+            return index + 1
+    return None
+
+
+def best_round(errors: Sequence[float], settings: Boosted) -> tuple[int, bool]:
+    """The round, from 1, with the least error until patience ran out, and whether it did."""
+    last = stopping_round(errors, settings)
+    return errors.index(min(errors[:last])) + 1, last is not None
 
 
 def _first_trees(

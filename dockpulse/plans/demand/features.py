@@ -67,18 +67,26 @@ def feature_matrix(hourly: DataFrame, weather: DataFrame) -> DataFrame:
         name: F.zeroifnull(F.avg("ride_count").over(in_time.rowsBetween(-rows, -1)))
         for name, rows in ROLLING_MEANS.items()
     }
-    return (
+    hours = (
         hourly.join(_in_yearly_blocks(weather), "ride_date")
         .select("*", *named(history))
         .where("block = year(ride_date)")
-        .selectExpr(
+        .selectExpr("*", "(tmax + tmin) / 2 AS temp_avg")
+    )
+    columns = ("ride_date", *_KNOWN_IN_ADVANCE, "ride_count", *RIDE_FIGURES)
+    return with_derived_features(hours).select(*columns)
+
+
+def with_derived_features(hours: DataFrame) -> DataFrame:
+    """Add what follows from ``ride_date``, ``hour`` and the weather, in training and in serving."""
+    return (
+        hours.selectExpr(
             "*",
             "weekday(ride_date) AS day_of_week",
             "month(ride_date) AS month",
             "year(ride_date) AS year",
             "day(ride_date) AS day",
             "tmax - tmin AS temp_range",
-            "(tmax + tmin) / 2 AS temp_avg",
         )
         .withColumns(
             cyclic("hour", "hour", 24)
@@ -93,7 +101,6 @@ def feature_matrix(hourly: DataFrame, weather: DataFrame) -> DataFrame:
             "(1 - is_weekend) * is_morning_rush AS weekday_morning_rush",
             "(1 - is_weekend) * is_evening_rush AS weekday_evening_rush",
         )
-        .select("ride_date", *_KNOWN_IN_ADVANCE, "ride_count", *RIDE_FIGURES)
     )
 
 

@@ -8,6 +8,7 @@ from dockpulse.functions.parsing import parse_iso_minute
 from dockpulse.functions.times import hour_start, plus_hours
 from dockpulse.functions.weather import demand_multiplier, fahrenheit, inches
 from dockpulse.operators.duplicates import deduplicate
+from dockpulse.operators.lineage import observed
 from dockpulse.plans.demand.lookups import ride_shares, usual_rides
 from dockpulse.sources.tables import read_table
 from dockpulse.sources.workspace import Workspace
@@ -24,13 +25,9 @@ def request_demand_estimates(
 
     Requests that name no station are refused and listed in the output folder.
     """
-    requests = read_table(spark, data_dir, "rider_requests").where("kind = 'predict'")
-    refused = requests.where("station_id IS NULL OR station_id = ''").selectExpr(
-        "request_id", "area_id", "received_at", "'no station given' AS reason"
-    )
-    Workspace(spark, out_dir).table("refused_requests", "json").write(refused)
-    profile = usual_rides(read_table(spark, data_dir, "trips"))
-    return estimate_demand(requests.where("station_id != ''"), profile)
+    requests = read_table(spark, data_dir, "rider_requests")
+    admitted, _ = admit_requests(requests, Workspace(spark, out_dir))
+    return estimate_demand(admitted, usual_rides(read_table(spark, data_dir, "trips")))
 
 
 def station_demand_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,25 +53,41 @@ def requested_local_time(utc_offset_hours: int = UTC_OFFSET_HOURS) -> Column:
     )
 
 
-def estimate_demand(requests: DataFrame, profile: DataFrame) -> DataFrame:
-    """Expected network rides for each request, from the 48 rows of ``usual_rides``."""
-    temperature = F.coalesce("temperature", F.lit(ASSUMED_TEMPERATURE))
-    precipitation = F.zeroifnull("precipitation")
-    multiplier = demand_multiplier(temperature, precipitation)
-    base_rides = F.zeroifnull("lookup_rides")
+def admit_requests(requests: DataFrame, workspace: Workspace) -> tuple[DataFrame, int]:
+    """The demand requests that name a station, and how many do not; those are saved as refused."""
+    requests = requests.where("kind = 'predict'")
+    refused = requests.where("station_id IS NULL OR station_id = ''").selectExpr(
+        "request_id", "area_id", "received_at", "'no station given' AS reason"
+    )
+    refused, written = observed(refused, rows=F.count("*"))
+    workspace.table("refused_requests", "json").write(refused)
+    return requests.where("station_id != ''"), written.get["rows"]
+
+
+def complete_requests(requests: DataFrame, profile: DataFrame) -> DataFrame:
+    """Fill in missing weather; add ``local_hour`` and its ``base_rides`` by ``usual_rides``."""
     return (
-        requests.withColumn("local_time", requested_local_time())
-        .withColumns({"day_type": day_type("local_time"), "hour": F.hour("local_time")})
+        requests.withColumn("local_hour", hour_start(requested_local_time()))
+        .withColumns({"day_type": day_type("local_hour"), "hour": F.hour("local_hour")})
+        # The profile has at most 48 rows.
         .join(F.broadcast(profile), ["day_type", "hour"], "left")
-        .select(
-            "request_id",
-            hour_start("local_time").alias("local_hour"),
-            base_rides.alias("base_rides"),
-            multiplier.cast("double").alias("multiplier"),
-            F.round(base_rides * multiplier).cast("long").alias("system_rides"),
-            fahrenheit(temperature).alias("temp_f"),
-            inches(precipitation).alias("precip_in"),
-        )
+        .select(*requests.columns, "local_hour", F.zeroifnull("lookup_rides").alias("base_rides"))
+        .fillna({"temperature": ASSUMED_TEMPERATURE, "precipitation": 0.0})
+    )
+
+
+def estimate_demand(requests: DataFrame, profile: DataFrame) -> DataFrame:
+    """Expected network rides for each request, from the rows of ``usual_rides``."""
+    temperature, precipitation = F.col("temperature"), F.col("precipitation")
+    multiplier = demand_multiplier(temperature, precipitation)
+    return complete_requests(requests, profile).select(
+        "request_id",
+        "local_hour",
+        "base_rides",
+        multiplier.cast("double").alias("multiplier"),
+        F.round(F.col("base_rides") * multiplier).cast("long").alias("system_rides"),
+        fahrenheit(temperature).alias("temp_f"),
+        inches(precipitation).alias("precip_in"),
     )
 
 

@@ -6,7 +6,16 @@ from dockpulse.catalog import all_jobs
 from dockpulse.sources.tables import SCHEMAS
 from tests.helpers import started_ahead, write_table
 
-NEED_TRAINING_ROWS = ("network", "weekly", "production", "served", "sensitivity", "attribution")
+NEED_TRAINING_ROWS = (
+    "analysis",
+    "attribution",
+    "network",
+    "production",
+    "requests",
+    "sensitivity",
+    "served",
+    "weekly",
+)
 JOBS = {n: job for n, job in all_jobs().items() if not job.__module__.endswith(NEED_TRAINING_ROWS)}
 
 # Reports that list every column, test or dataset, whether or not there is anything to say.

@@ -67,6 +67,13 @@ def test_boosting_goes_on_while_it_gains(rows):
     assert fit(stumps, rows, FEATURES, "actual", ["id"], validation=rows).size()["trees"] == 9
 
 
+def test_a_learning_curve_ends_with_the_patience_and_keeps_the_earliest_best(rows):
+    examples = Examples(rows, FEATURES, "actual", ["id"], validation=rows)
+    curve = examples.learning_curve(Boosted(patience=2, min_gain=0))
+    assert curve.train_rmse == curve.validation_rmse == [0, 0, 0]
+    assert curve.model.size()["trees"] == 1
+
+
 def test_inputs_are_found_by_name_and_must_exist(rows, frame):
     model = fit(Forest(max_trees=1), rows, FEATURES, "actual", ["id"])
     reordered = frame("constant INT, signal DOUBLE", (1, 4.0), (1, None), (1, float("nan")))
