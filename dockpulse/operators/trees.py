@@ -83,7 +83,11 @@ class TreeModel:
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """Add a column of predictions. Inputs are found by name and must exist; null is 0."""
         require_columns(rows, self.features)
-        scored = self.ensemble.transform(rows.withColumn("_inputs", _input_vector(self.features)))
+        return self.predict_from(rows, input_array(self.features), output)
+
+    def predict_from(self, rows: DataFrame, inputs: Column, output: str = "predicted") -> DataFrame:
+        """Add a column of predictions from an array of doubles in the order of ``features``."""
+        scored = self.ensemble.transform(rows.withColumn("_inputs", array_to_vector(inputs)))
         return scored.withColumn(output, F.col("_prediction")).drop("_inputs", "_prediction")
 
     def importances(self) -> dict[str, float]:
@@ -138,6 +142,12 @@ class LearningCurve(NamedTuple):
     validation_rmse: list[float]
 
 
+def input_array(features: Sequence[str]) -> Column:
+    """The named columns as an array of doubles, with 0 for what is missing."""
+    values = (f"coalesce(nanvl(double(`{name}`), 0D), 0D)" for name in features)
+    return F.expr(f"array({', '.join(values)})")
+
+
 def model_card(workspace: Workspace, version: str) -> dict[str, Any]:
     """What was noted about a version of a model when it was saved."""
     return (workspace.folder / "models" / version).read_json("card.json")
@@ -176,7 +186,7 @@ class Examples:
         def examples(rows: DataFrame, trains: bool, held_out: Column) -> DataFrame:
             return rows.select(
                 F.struct(*key).alias("_key"),
-                _input_vector(features).alias("_inputs"),
+                array_to_vector(input_array(features)).alias("_inputs"),
                 F.col(target).cast("double").alias("_label"),
                 F.expr(f"coalesce({weight or 'NULL'}, 1D)").alias("_weight"),
                 F.lit(trains).alias("_trains"),
@@ -324,8 +334,3 @@ def _estimator(settings: Boosted | Forest, seed: int) -> GBTRegressor | RandomFo
         maxBins=64,
         **shared,
     )
-
-
-def _input_vector(features: Sequence[str]) -> Column:
-    values = (f"coalesce(nanvl(double(`{name}`), 0D), 0D)" for name in features)
-    return array_to_vector(F.expr(f"array({', '.join(values)})"))

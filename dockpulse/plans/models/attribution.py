@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockpulse.functions.numeric import snap_to_zero
 from dockpulse.operators.ordering import number_rows
 from dockpulse.operators.sampling import SEED, random_order
-from dockpulse.operators.trees import Boosted, Forest
+from dockpulse.operators.trees import Boosted, Forest, input_array
 from dockpulse.plans.models.served import SERVED_MODEL
 from dockpulse.plans.models.study import Study, study_of_log, training_calls
 from dockpulse.session import shuffle_partitions
@@ -68,9 +68,9 @@ def permutation_importance(study: Study, repeats: int = 10, seed: int = SEED) ->
     A shuffle is a join: the n-th row takes the value of the n-th row of a seeded random order.
     """
     features, spark = study.model.features, study.rows.sparkSession
-    seated, _ = number_rows(study.rows, ["prediction_id"], "seat")
+    seated, _ = number_rows(study.rows.drop(*features), ["prediction_id"], "seat")
     dealt = study.rows.selectExpr(
-        "prediction_id", f"explode(sequence(1, {repeats})) AS shuffle", _other_inputs(features)
+        "prediction_id", f"explode(sequence(1, {repeats})) AS shuffle", "inputs AS other"
     )
     order = ["shuffle", *random_order(["prediction_id", "shuffle"], seed)]
     donors, _ = number_rows(dealt, order, "seat")
@@ -80,16 +80,11 @@ def permutation_importance(study: Study, repeats: int = 10, seed: int = SEED) ->
         seated.join(donors, "seat")
         .repartition(shuffle_partitions(spark), "seat")
         .select("*", F.posexplode(F.lit(list(features))).alias("changed", "feature"))
-        .withColumns(
-            {
-                name: F.expr(f"if(changed = {index}, other.{name}, {name})")
-                for index, name in enumerate(features)
-            }
-        )
     )
+    shuffled = F.expr("transform(inputs, (own, i) -> if(i = changed, other[i], own))")
     added_error = F.expr("avg(pow(predicted - actual, 2) - pow(baseline - actual, 2))")
     one_per_input = (
-        study.model.predict(variants)
+        study.model.predict_from(variants, shuffled)
         .groupBy("feature", "shuffle")
         .agg(F.try_divide(added_error, F.lit(study.actual_variance)).alias("drop"))
         .groupBy("feature")
@@ -127,9 +122,8 @@ def shapley_contributions(
     row's contributions add up to its prediction minus the mean prediction of its starting rows.
     """
     features, count = study.model.features, len(study.model.features)
-    starts, available = number_rows(
-        background.selectExpr("prediction_id", _other_inputs(features)), ["prediction_id"], "start"
-    )
+    starts = background.select("prediction_id", input_array(features).alias("other"))
+    starts, available = number_rows(starts, ["prediction_id"], "start")
     lots = f"transform(sequence(0, {count - 1}), i -> struct(xxhash64(draw, i), i AS input))"
     stops = (
         study.rows.selectExpr("*", f"explode(sequence(1, {walks})) AS walk")
@@ -139,17 +133,15 @@ def shapley_contributions(
         .repartition(shuffle_partitions(background.sparkSession), "prediction_id")
         .selectExpr("*", f"array_sort({lots}).input AS forwards")
         .selectExpr("*", "explode(array(forwards, reverse(forwards))) AS route")
+        .selectExpr("*", "transform(inputs, (own, i) -> array_position(route, i)) AS turn")
         .selectExpr("*", f"explode(sequence(0, {count})) AS switched")
     )
-    mixed = {
-        name: F.expr(f"if(array_position(route, {index}) <= switched, {name}, other.{name})")
-        for index, name in enumerate(features)
-    }
+    mixed = F.expr("transform(inputs, (own, i) -> if(turn[i] <= switched, own, other[i]))")
     # A stop counts for the input switched just before it and against the one switched next.
     credit = """stack(2, get(route, switched - 1), predicted, get(route, switched), -predicted)
                 AS (input, credit)"""
     return (
-        study.model.predict(stops.withColumns(mixed))
+        study.model.predict_from(stops, mixed)
         .selectExpr("prediction_id", credit)
         .where("input IS NOT NULL")
         .groupBy("prediction_id", "input")
@@ -158,7 +150,3 @@ def shapley_contributions(
             "prediction_id", F.get(F.lit(list(features)), "input").alias("feature"), "contribution"
         )
     )
-
-
-def _other_inputs(features: tuple[str, ...]) -> str:
-    return f"struct({', '.join(features)}) AS other"

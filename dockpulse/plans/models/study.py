@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions.scores import Errors
 from dockpulse.operators.lineage import checkpoint_measured
-from dockpulse.operators.trees import Boosted, Forest, TreeModel
+from dockpulse.operators.trees import Boosted, Forest, TreeModel, input_array
 from dockpulse.plans.models.served import call_examples, labelled_calls
 from dockpulse.session import shuffle_partitions
 from dockpulse.settings import Splits
@@ -18,7 +18,8 @@ from dockpulse.sources.workspace import Workspace
 class Study(NamedTuple):
     """A model and its test rows: ``prediction_id``, the inputs, ``actual`` and ``baseline``.
 
-    ``baseline`` is the prediction from the unchanged inputs.
+    ``baseline`` is the prediction from the unchanged inputs. ``inputs`` has them as one array, from
+    which variants are made: with a column per input, the code for a wide model grows too large.
     """
 
     model: TreeModel
@@ -33,8 +34,9 @@ class Study(NamedTuple):
 def study(model: TreeModel, test: DataFrame) -> Study:
     """Score the test rows once, spread over the cluster, since each is about to be multiplied."""
     spread = test.repartition(shuffle_partitions(test.sparkSession), "prediction_id")
+    scored = model.predict(spread.select("prediction_id", "actual", *model.features), "baseline")
     rows, measured = checkpoint_measured(
-        model.predict(spread.select("prediction_id", "actual", *model.features), "baseline"),
+        scored.withColumn("inputs", input_array(model.features)),
         size=F.count("*"),
         baseline_mean=F.avg("baseline"),
         baseline_r2=Errors(predicted="baseline").r2(),
