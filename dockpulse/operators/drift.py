@@ -44,7 +44,7 @@ def paired_counts(rows: DataFrame, features: Sequence[str], periods: Sequence) -
 
 
 def counts_by_baseline(rows: DataFrame, features: Sequence[str], baselines: Sequence) -> DataFrame:
-    """Like ``paired_counts``, where each ``period`` is a baseline and the current rows have none."""
+    """Like ``paired_counts``, where each ``period`` is a baseline and current rows have none."""
     counts = paired_counts(rows, features, baselines)
     return counts.selectExpr(*_TEST, "value", "current AS baseline", "baseline AS current")
 

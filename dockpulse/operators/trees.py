@@ -3,6 +3,7 @@
 A fit uses all its training rows and just the settings it is given, at every size.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -25,6 +26,8 @@ from dockpulse.session import shuffle_partitions
 from dockpulse.sources.storage import unique_name
 from dockpulse.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 # Without a validation period, the share of rows on which boosting finds its number of rounds.
 STOPPING_SHARE = 0.1
 
@@ -255,6 +258,7 @@ class Examples:
             ensemble = _estimator(replace(settings, max_trees=rounds), self._seed).fit(train)
             errors = list(ensemble.evaluateEachIteration(held_out, "squared"))
             last = stopping_round(errors, settings)
+            log.info("boosted %d rounds; the best is %d", rounds, best_round(errors, settings)[0])
             if last or rounds == settings.max_trees:
                 return ensemble, errors[:last]
             # Near the limit, further doublings could cost more than the longest run itself.

@@ -80,7 +80,7 @@ def test_scores_are_scaled_to_listed_and_unlisted_stations(frame):
 def test_every_request_with_a_station_is_answered(spark, small_data, workspace, out_dir):
     answers = rows_of(request_model_predictions(spark, small_data, out_dir, contenders=[QUICK]))
     estimates = sql_result(small_data, "request_demand_estimates").to_pylist()
-    found = sorted((row["request_id"], row["local_hour"], row["rides_last_hour"]) for row in answers)
+    found = sorted((a["request_id"], a["local_hour"], a["rides_last_hour"]) for a in answers)
     assert found == sorted((e["request_id"], e["local_hour"], e["base_rides"]) for e in estimates)
     for alike in grouped(answers, "local_hour", "temp_avg", "prcp").values():
         [score] = {row["score"] for row in alike}
