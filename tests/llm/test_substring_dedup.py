@@ -72,6 +72,31 @@ def test_long_passages_in_pieces_and_no_broadcasts(corpus, as_if_huge, monkeypat
     assert dict(repeated_spans(corpus(rows), 100).collect()) == brute_force(by_id(rows), 100)
 
 
+def test_many_senders_reach_a_string_in_one_parcel(frame, monkeypatch):
+    strings = [[1 + string * at % 7 for at in range(60)] for string in range(12)]
+    table = frame("string LONG, symbols ARRAY<LONG>", *enumerate(strings))
+    monkeypatch.setattr("dockpulse.llm.parcels.DIRECT_SENDERS", 1)
+    parcels = suffix_ranks(table, 12 * 60, depth=3).toArrow()
+    assert sorted(parcels["bucket"].to_pylist()) == list(range(12))
+    assert len(set(unwrap(parcels, RANK)["rank"])) == 12 * 60
+
+
+def test_blocks_share_their_parcels_and_relays_lose_nothing(corpus, monkeypatch):
+    upheld_spans, counts = substring_dedup._upheld_spans, []
+
+    def counted(sent, buckets, min_bytes):
+        counts.append((sent.count(), buckets * sent.rdd.getNumPartitions()))
+        return upheld_spans(sent, buckets, min_bytes)
+
+    monkeypatch.setattr(substring_dedup, "_upheld_spans", counted)
+    monkeypatch.setattr("dockpulse.llm.parcels.DIRECT_SENDERS", 1)
+    text = prose(30_000, "long")[5000:90_000]
+    rows = [(doc_id, text) for doc_id in range(60)]
+    spans = dict(repeated_spans(corpus(rows).coalesce(1)).collect())
+    assert spans == dict.fromkeys(range(60), [(0, len(text.encode()))])
+    assert all(sent <= one_per_task_and_bucket for sent, one_per_task_and_bucket in counts)
+
+
 def test_no_rows(corpus):
     assert repeated_spans(corpus([])).collect() == []
 
