@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 SUPPORTED_EXTENSIONS = (".csv", ".parquet")
 
+# CSV with line breaks inside its fields cannot be split, so one task reads a whole file.
+ROWS_PER_FILE = 200_000
+
 type Header = tuple[str, ...]
 
 
@@ -35,10 +38,13 @@ class LoadedFolder(NamedTuple):
     skipped: list[str]
 
 
-def write_yearly_files(df: DataFrame, time: str, folder: str, file_format: str) -> None:
+def write_yearly_files(
+    df: DataFrame, time: str, folder: str, file_format: str, rows_per_file: int = ROWS_PER_FILE
+) -> None:
     """Export to a new folder, each year in files of its own that omit the year's empty columns.
 
-    Rows without a ``time`` go to year 0. Years with the same columns are written in one pass.
+    Rows without a ``time`` go to year 0. Years with the same columns are written in one pass. After
+    ``rows_per_file`` rows, a year goes on in another file.
     """
     if Folder(df.sparkSession, folder).names():
         raise FileExistsError(f"{folder} is not empty")
@@ -49,7 +55,7 @@ def write_yearly_files(df: DataFrame, time: str, folder: str, file_format: str)
         years_by_layout[layout].append(year)
     for layout, years in years_by_layout.items():
         rows = dated.where(_in_years(time, years)).select(*layout, "file_year")
-        writer = rows.write.options(**WRITE_OPTIONS[file_format])
+        writer = rows.write.options(**WRITE_OPTIONS[file_format], maxRecordsPerFile=rows_per_file)
         writer.save(folder, file_format, mode="append", partitionBy="file_year")
 
 

@@ -17,6 +17,14 @@ def test_yearly_files_load_back_unchanged(spark, odd_data, out_dir, file_format)
         write_yearly_files(trips, "start_time", out_dir, file_format)
 
 
+def test_a_crowded_year_is_spread_over_files(spark, out_dir):
+    rides = spark.range(250_000, numPartitions=1).selectExpr("id", "TIMESTAMP_NTZ '2025-05-01' at")
+    write_yearly_files(rides, "at", out_dir, "csv")
+    loaded = load_folder(spark, out_dir).rows
+    assert len(loaded.inputFiles()) == 2
+    assert loaded.count() == loaded.distinct().count() == 250_000
+
+
 def test_unreadable_csv_files_are_skipped_and_named(spark, tmp_path):
     # The damaged files are made up for the test.
     files = {
