@@ -51,7 +51,7 @@ def store_clean_years(raw: Table, workspace: Workspace) -> Table:
     eligible = trips.where(F.col("ride_id").isNotNull() | (F.col("start_year") == anonymous_year))
     return store_cleaned(
         "trips",
-        clean_trips(eligible, DELIVERY_ORDER, numbers),
+        clean_trips(eligible, DELIVERY_ORDER, numbers, unique_ids=True),
         trip_counts(trips),
         workspace,
         split_by="start_year",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions.parsing import month_in_name, year_in_name
 from dockpulse.functions.times import moment
+from dockpulse.operators import joins
 from dockpulse.operators.columns import union_all
 from dockpulse.operators.duplicates import deduplicate
 from dockpulse.operators.joins import broadcast_if_fits, total_bytes
@@ -111,7 +112,7 @@ def collect_archives(
         )
         deliveries = union_all([deliveries, initial])
     if seen["records"] or not store.exists():
-        merge_deliveries(store, deliveries)
+        merge_deliveries(store, deliveries, cheap_to_read=True)
 
     results = archive_results(decoded)
     entries = results.withColumn("collected_at", F.current_timestamp())
@@ -129,13 +130,18 @@ def collect_archives(
     return _outcomes(found, results), summary
 
 
-def merge_deliveries(store: Table, deliveries: DataFrame) -> None:
-    """Bring the store up to date with new deliveries, rewriting only the years that change."""
-    latest = _latest_per_ride(deliveries)
+def merge_deliveries(store: Table, deliveries: DataFrame, cheap_to_read: bool = False) -> None:
+    """Bring the store up to date with new deliveries, rewriting only the years that change.
+
+    If they are ``cheap_to_read``, a first load reads them three times to save a shuffle.
+    """
+    keyed = deliveries.selectExpr(*_STORED_COLUMNS, _RIDE)
     if not store.exists():
+        latest = _latest_of_few_repeats(keyed) if cheap_to_read else _latest_per_ride(keyed)
         store.write(_in_storage_order(latest))
         return
 
+    latest = _latest_per_ride(keyed)
     latest, measured = checkpoint_measured(latest, key_bytes=total_bytes(latest.select("_ride")))
     # A small batch finds its stored rides in a scan of the key columns, without shuffling them.
     delivered = broadcast_if_fits(latest.select("_ride"), measured["key_bytes"])
@@ -172,8 +178,21 @@ def _not_in_ledger(archives: DataFrame, ledger: Table) -> DataFrame:
     return recent.join(broadcast_if_fits(unread, measured["size"]), "archive_name", "left_semi")
 
 
-def _latest_per_ride(deliveries: DataFrame) -> DataFrame:
-    keyed = deliveries.selectExpr(*_STORED_COLUMNS, _RIDE)
+def _latest_of_few_repeats(keyed: DataFrame) -> DataFrame:
+    """Each ride's latest delivery. If few rides repeat, only those are shuffled to be compared."""
+    hashed = F.xxhash64("_ride")
+    repeated = keyed.groupBy(hashed.alias("_hash")).count().where("count > 1").select("_hash")
+    repeated, measured = checkpoint_measured(repeated, size=total_bytes(repeated))
+    if measured["size"] > joins.BROADCAST_BYTES:
+        return _latest_per_ride(keyed)
+    single, contested = (
+        keyed.join(F.broadcast(repeated), hashed == F.col("_hash"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(_latest_per_ride(contested))
+
+
+def _latest_per_ride(keyed: DataFrame) -> DataFrame:
     return deduplicate(keyed, ["_ride"], DELIVERY_ORDER, keep="last")
 
 

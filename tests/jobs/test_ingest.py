@@ -18,6 +18,7 @@ from dockpulse.plans.ingest.trip_store import (
     trip_store,
 )
 from dockpulse.plans.ingest.weather import weather_daily_upsert
+from dockpulse.plans.quality import cleaning
 from dockpulse.plans.quality.cleaning import clean_trips
 from dockpulse.sources.tables import SCHEMAS
 from dockpulse.sources.workspace import Table
@@ -164,6 +165,35 @@ def test_a_second_refresh_finds_nothing_to_do(spark, daily_inputs):
     ]
 
 
+def test_stored_rides_with_an_id_are_not_compared_again(spark, daily_inputs, monkeypatch):
+    deduplicate, compared = cleaning.deduplicate, set()
+
+    def watched(rows, key, order):
+        compared.update(row.ride_id for row in rows.collect())
+        return deduplicate(rows, key, order)
+
+    monkeypatch.setattr(cleaning, "deduplicate", watched)
+    assert refresh.daily_refresh(spark, daily_inputs).first().clean_rows == 4
+    assert compared <= {None}
+
+
+def test_a_first_load_compares_only_the_rides_that_repeat(frame, workspace, monkeypatch):
+    compared = []
+
+    def watched(rows, *how, keep):
+        compared.extend(row.origin_no for row in rows.collect())
+        return cleaning.deduplicate(rows, *how, keep)
+
+    monkeypatch.setattr("dockpulse.plans.ingest.trip_store.deduplicate", watched)
+    rides = frame("origin_no LONG, ride_id STRING", (1, "a"), (2, "b"), (3, "a"), (4, None))
+    other_columns = frame(f"{SCHEMAS['trips']}, published_at TIMESTAMP_NTZ")
+    store = trip_store(workspace)
+    deliveries = union_all([rides.selectExpr("*", "'file' AS origin"), other_columns])
+    merge_deliveries(store, deliveries, cheap_to_read=True)
+    assert tuples_of(store.read(), "origin_no") == [(2,), (3,), (4,)]
+    assert sorted(compared) == [1, 3]
+
+
 def test_a_refresh_finishes_what_a_stop_left(spark, daily_inputs, make_data, out_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setitem(refresh.CLEANERS, "trips", stop)
