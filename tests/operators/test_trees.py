@@ -1,5 +1,6 @@
 import pytest
 
+from dockpulse.operators import trees
 from dockpulse.operators.trees import (
     Boosted,
     Examples,
@@ -8,6 +9,8 @@ from dockpulse.operators.trees import (
     TreeModel,
     best_round,
     fit,
+    next_run,
+    stopping_round,
 )
 from tests.helpers import rows_of, tuples_of
 from tests.statistics_by_hand import r2
@@ -67,6 +70,29 @@ def test_boosting_goes_on_while_it_gains(rows):
     assert fit(stumps, rows, FEATURES, "actual", ["id"], validation=rows).size()["trees"] == 9
 
 
+def test_a_steady_error_needs_one_more_run_and_not_the_longest():
+    errors = [1 + 10 / number for number in range(1, 1001)]
+    rounds, likely_last = next_run(errors[:60], Boosted())
+    assert likely_last
+    assert 240 < stopping_round(errors, Boosted()) <= rounds < 700
+
+
+def test_a_wavering_error_only_doubles_the_run():
+    errors = [100 - number / 10 + number % 2 for number in range(240)]
+    assert [next_run(errors[:n], Boosted()) for n in (60, 240)] == [(120, False), (480, False)]
+
+
+def test_the_lengths_of_the_runs_do_not_change_the_model(rows, monkeypatch):
+    stumps = Boosted(max_trees=12, max_depth=1, row_share=0.8, patience=1)
+    examples = Examples(rows, FEATURES, "actual", ["id"])
+    monkeypatch.setattr(trees, "next_run", lambda errors, _: (2 * len(errors), False))
+    stepwise = examples.fit(stumps)
+    monkeypatch.setattr(trees, "next_run", lambda *_: (stumps.max_trees, True))
+    at_once = examples.fit(stumps)
+    assert stepwise.size()["trees"] > 3
+    assert tuples_of(at_once.predict(rows)) == tuples_of(stepwise.predict(rows))
+
+
 def test_a_learning_curve_ends_with_the_patience_and_keeps_the_earliest_best(rows):
     examples = Examples(rows, FEATURES, "actual", ["id"], validation=rows)
     curve = examples.learning_curve(Boosted(patience=2, min_gain=0))
