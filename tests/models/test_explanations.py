@@ -1,6 +1,7 @@
 """What is said about a model, against asking the model directly."""
 
 from statistics import fmean
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,24 @@ def known(calls):
     return study(fit(settings, calls, CALL_INPUTS, "actual", ["prediction_id"], calls), calls)
 
 
+def rows_scored(known, analysis):
+    counts, model = [], known.model
+
+    def predict_from(rows, inputs):
+        counts.append(rows.count())
+        return model.predict_from(rows, inputs)
+
+    counting = SimpleNamespace(
+        features=model.features, importances=model.importances, predict_from=predict_from
+    )
+    analysis(known._replace(model=counting))
+    return sum(counts)
+
+
+def test_shuffles_that_change_nothing_are_not_scored(known):
+    assert rows_scored(known, attribution.permutation_importance) <= 10 * (200 * 3 + len(UNUSED))
+
+
 def test_sweep(known):
     effects = grouped(rows_of(sensitivity.sweep_effects(known).orderBy("step")), "feature")
     assert present(effects["is_rainy"], "prediction_mean") == pytest.approx([40, 32])
