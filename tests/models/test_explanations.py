@@ -101,6 +101,11 @@ def test_shapley_values_of_an_additive_model(known, calls):
         assert contribution == pytest.approx(exact.get(feature, 0))
 
 
+def test_walks_stop_only_at_inputs_that_differ(known, calls):
+    scored = rows_scored(known, lambda probed: attribution.shapley_contributions(probed, calls))
+    assert scored <= 200 * 16 * (3 + 1)
+
+
 def test_recent_rides_explain_most_of_the_logged_demand(spark, tiny_data):
     ranked = attribution.model_shapley_attributions(spark, tiny_data, model=Boosted(5, 5)).collect()
     assert ranked[0].feature in ("rides_last_hour", "rides_rolling_3h")
