@@ -4,7 +4,10 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from dockpulse.plans.models.network import CONTENDERS, HOUR_KEY, split_examples,
 from dockpulse.plans.models.registry import decide_promotions, failed_checks
 from dockpulse.plans.models.scoring import score_table
 from dockpulse.plans.monitoring.baselines import save_baseline
-from dockpulse.session import together
+from dockpulse.session import side_by_side, together
 from dockpulse.settings import PromotionRules, Splits
 from dockpulse.sources.tables import LOGGED_FLAGS, literal_table
 from dockpulse.sources.workspace import Workspace
@@ -74,9 +77,8 @@ class WeeklyTraining:
     def run(self, matrix: DataFrame, splits: Splits = Splits()) -> DataFrame:
         """All steps, in order."""
         self.prepare(matrix, splits)
-        self.train()
-        together(self.workspace.spark, lambda: self.audit("baseline"), self.retrain)
-        self.audit("mitigated")
+        self.train_and_retrain()
+        side_by_side(self.workspace.spark, self.audit, STAGES)
         self.compare()
         self.promote()
         return self.results()
@@ -95,11 +97,27 @@ class WeeklyTraining:
 
         The quantiles behind those features are saved with this version, which cannot do without.
         """
+        self._save_mitigated(self._fit_mitigated(saved_settings(self.workspace, "baseline")))
+
+    def train_and_retrain(self) -> None:
+        """Save the models of ``train`` and ``retrain``, without one waiting for the other.
+
+        Boosting is a long chain of small jobs that leaves most cores idle. The mitigated model is
+        therefore boosted beside the contest, and dropped if another kind of model wins that.
+        """
+
+        def ahead(settings: Boosted) -> TreeModel | None:
+            try:
+                return self._fit_mitigated(settings)
+            except (Py4JJavaError, PySparkException):
+                log.exception("could not boost the mitigated model beside the baseline")
+                return None
+
+        early = (partial(ahead, kind) for kind in self.contenders if isinstance(kind, Boosted))
+        _, *fitted = together(self.workspace.spark, self.train, *early)
+        ready = {model.settings: model for model in fitted if model}
         settings = saved_settings(self.workspace, "baseline")
-        features = (*FEATURES, *BIAS_FEATURES)
-        model = split_examples(self._rows(), features, "weight", self.seed).fit(settings)
-        quantiles = self.workspace.latest_report("training_quantiles")
-        model.save(self.workspace, "mitigated", training_quantiles=quantiles)
+        self._save_mitigated(ready.get(settings) or self._fit_mitigated(settings))
 
     def audit(self, stage: str) -> None:
         """Save a stage's test predictions, its bias report and its scores."""
@@ -179,6 +197,14 @@ class WeeklyTraining:
 
         return union_all(map(of_stage, STAGES))
 
+    def _fit_mitigated(self, settings: Boosted | Forest) -> TreeModel:
+        features = (*FEATURES, *BIAS_FEATURES)
+        return split_examples(self._rows(), features, "weight", self.seed).fit(settings)
+
+    def _save_mitigated(self, model: TreeModel) -> None:
+        quantiles = self.workspace.latest_report("training_quantiles")
+        model.save(self.workspace, "mitigated", training_quantiles=quantiles)
+
     def _rows(self) -> DataFrame:
         return self.workspace.table("training_rows").read()
 

@@ -3,11 +3,12 @@
 import math
 from dataclasses import replace
 from statistics import median
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
-from dockpulse.operators.trees import Boosted, Forest, TreeModel
+from dockpulse.operators.trees import Boosted, Examples, Forest, TreeModel
 from dockpulse.plans.demand.bias_features import BIAS_FEATURES, split_by_date
 from dockpulse.plans.demand.features import FEATURES, NUMERIC_FEATURES
 from dockpulse.plans.models.network import (
@@ -69,6 +70,35 @@ def test_holdouts(spark, small_data, matrix, workspace, out_dir):
     assert not sizes
 
 
+def test_both_stages_are_boosted_at_once_to_the_same_model(matrix, workspace, monkeypatch):
+    training, both, fit = WeeklyTraining(workspace, [QUICK]), Barrier(2), Examples.fit
+
+    def fit_in_step(examples, settings):
+        both.wait(timeout=120)
+        return fit(examples, settings)
+
+    def predictions():
+        rows = workspace.table("training_rows").read().where("split_name = 'test'")
+        scored = TreeModel.load(workspace, "mitigated").predict(rows)
+        return tuples_of(scored, *TEST_HOURS, "predicted")
+
+    training.prepare(matrix)
+    with monkeypatch.context() as patch:
+        patch.setattr(Examples, "fit", fit_in_step)
+        training.train_and_retrain()
+    at_once = predictions()
+    training.retrain()
+    assert predictions() == at_once
+
+
+@pytest.mark.parametrize("loser", [Boosted(1, 1), Boosted(max_depth=99)])
+def test_a_winning_forest_is_the_one_retrained(matrix, workspace, loser):
+    training = WeeklyTraining(workspace, [loser, Forest(3, 6)])
+    training.prepare(matrix)
+    training.train_and_retrain()
+    assert workspace.latest_report("mitigated_model")["family"] == "forest"
+
+
 def test_from_failed_validation_through_promotion_to_monitoring(
     spark, small_data, matrix, workspace, out_dir
 ):
