@@ -66,3 +66,8 @@ def test_training_saves_the_model_it_tested(spark, hours, workspace, out_dir):
     test = hours.where("year = 2025 AND month IN (10, 11)").withColumn("actual", hours.ride_count)
     saved = rows_of(TreeModel.load(workspace, "best").predict(test))
     assert (best.model, best.test_r2) == ("boosted", pytest.approx(r2(saved)))
+
+
+def test_both_holdouts_beat_the_mean(spark, hours):
+    holdouts = network.demand_holdout_models(spark, "", model=QUICK).collect()
+    assert [row.test_rmse < row.mean_rmse / 4 for row in holdouts] == [True, True]
