@@ -71,3 +71,10 @@ def test_training_saves_the_model_it_tested(spark, hours, workspace, out_dir):
 def test_both_holdouts_beat_the_mean(spark, hours):
     holdouts = network.demand_holdout_models(spark, "", model=QUICK).collect()
     assert [row.test_rmse < row.mean_rmse / 4 for row in holdouts] == [True, True]
+
+
+def test_the_sweep_is_that_of_the_saved_model(spark, log_dir, out_dir, ask):
+    effects = sensitivity.model_feature_sweep(spark, log_dir, out_dir, model=QUICK)
+    [effect] = effects.where("feature = 'temp_avg' AND step = 19").collect()
+    asked = ask(temp_avg=F.lit(30))
+    assert effect.prediction_mean == pytest.approx(fmean(present(asked, "predicted")))
