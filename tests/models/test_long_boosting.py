@@ -73,6 +73,12 @@ def test_both_holdouts_beat_the_mean(spark, hours):
     assert [row.test_rmse < row.mean_rmse / 4 for row in holdouts] == [True, True]
 
 
+def test_scenarios_follow_the_rides_of_the_last_hour(spark, log_dir):
+    asked = rows_of(sensitivity.model_weather_scenarios(spark, log_dir, model=QUICK))
+    expected = [110 if row["scenario"] == "tuesday" else 200 for row in asked]
+    assert present(asked, "predicted_rides") == pytest.approx(expected, abs=15)
+
+
 def test_the_sweep_is_that_of_the_saved_model(spark, log_dir, out_dir, ask):
     effects = sensitivity.model_feature_sweep(spark, log_dir, out_dir, model=QUICK)
     [effect] = effects.where("feature = 'temp_avg' AND step = 19").collect()

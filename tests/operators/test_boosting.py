@@ -32,9 +32,9 @@ def test_a_long_fit_takes_one_job_per_round_and_tells_its_true_errors(spark, row
     examples = Examples(train, FEATURES, "actual", ["id"], validation)
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     before = max(jobs())
-    curve = examples.learning_curve(Boosted(max_trees=70, max_depth=3, rate=0.01))
-    assert max(jobs()) - before < 90
-    assert curve.model.size()["trees"] == 70
+    curve = examples.learning_curve(Boosted(max_trees=110, max_depth=3, rate=0.01))
+    assert max(jobs()) - before < 130
+    assert curve.model.size()["trees"] == 110
     assert curve.train_rmse == sorted(curve.train_rmse, reverse=True)
     for errors, split in ((curve.train_rmse, train), (curve.validation_rmse, validation)):
         assert errors[-1] == pytest.approx(rmse(rows_of(curve.model.predict(split))))
