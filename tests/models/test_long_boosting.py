@@ -84,3 +84,11 @@ def test_the_sweep_is_that_of_the_saved_model(spark, log_dir, out_dir, ask):
     [effect] = effects.where("feature = 'temp_avg' AND step = 19").collect()
     asked = ask(temp_avg=F.lit(30))
     assert effect.prediction_mean == pytest.approx(fmean(present(asked, "predicted")))
+
+
+def test_perturbations_are_those_of_the_saved_model(spark, log_dir, out_dir, ask):
+    effects = sensitivity.model_perturbation_sensitivity(spark, log_dir, out_dir, model=QUICK)
+    [effect] = effects.where("feature = 'rides_last_hour' AND shift_pct = 20").collect()
+    asked = ask(rides_last_hour=F.expr("rides_last_hour * 1.2"))
+    assert effect.prediction_mean == pytest.approx(fmean(present(asked, "predicted")))
+    assert effect.change_pct > 5
