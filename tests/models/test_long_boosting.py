@@ -92,3 +92,9 @@ def test_perturbations_are_those_of_the_saved_model(spark, log_dir, out_dir, ask
     asked = ask(rides_last_hour=F.expr("rides_last_hour * 1.2"))
     assert effect.prediction_mean == pytest.approx(fmean(present(asked, "predicted")))
     assert effect.change_pct > 5
+
+
+def test_noise_is_tried_on_every_test_row(spark, log_dir, out_dir, ask):
+    levels = sorted(sensitivity.model_noise_stability(spark, log_dir, out_dir, model=QUICK).head(5))
+    assert [row.test_rows for row in levels] == [len(ask())] * 4
+    assert levels[0].mean_std < levels[-1].mean_std <= levels[-1].max_std
