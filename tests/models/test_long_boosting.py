@@ -98,3 +98,9 @@ def test_noise_is_tried_on_every_test_row(spark, log_dir, out_dir, ask):
     levels = sorted(sensitivity.model_noise_stability(spark, log_dir, out_dir, model=QUICK).head(5))
     assert [row.test_rows for row in levels] == [len(ask())] * 4
     assert levels[0].mean_std < levels[-1].mean_std <= levels[-1].max_std
+
+
+def test_folds_that_share_the_cores_score_every_call_once(spark, log_dir):
+    scored = rows_of(served.demand_model_cross_validation(spark, log_dir, model=QUICK))
+    assert sorted(present(scored, "prediction_id")) == list(range(936))
+    assert scored[0]["mean_rmse"] < pstdev(present(scored, "actual")) / 4
