@@ -104,3 +104,10 @@ def test_folds_that_share_the_cores_score_every_call_once(spark, log_dir):
     scored = rows_of(served.demand_model_cross_validation(spark, log_dir, model=QUICK))
     assert sorted(present(scored, "prediction_id")) == list(range(936))
     assert scored[0]["mean_rmse"] < pstdev(present(scored, "actual")) / 4
+
+
+def test_tuning_saves_the_boosted_model_it_chose(spark, log_dir, out_dir, ask):
+    grids = {"boosted_grid": [Boosted(3, 1), QUICK], "forest_grid": []}
+    trials = served.demand_model_tuning(spark, log_dir, out_dir, **grids)
+    [chosen] = trials.where("chosen").collect()
+    assert (chosen.max_depth, chosen.test_mae) == (3, pytest.approx(mae(ask("boosted"))))
