@@ -111,3 +111,9 @@ def test_tuning_saves_the_boosted_model_it_chose(spark, log_dir, out_dir, ask):
     trials = served.demand_model_tuning(spark, log_dir, out_dir, **grids)
     [chosen] = trials.where("chosen").collect()
     assert (chosen.max_depth, chosen.test_mae) == (3, pytest.approx(mae(ask("boosted"))))
+
+
+def test_the_report_finds_the_input_that_matters(spark, hours):
+    report = analysis.model_sensitivity_report(spark, "", contenders=[QUICK])
+    leading = report.where("place = 1 AND section != 'stability'").collect()
+    assert [(row.model, row.item) for row in leading] == [("boosted", "hour")] * 3
