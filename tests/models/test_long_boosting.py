@@ -117,3 +117,8 @@ def test_the_report_finds_the_input_that_matters(spark, hours):
     report = analysis.model_sensitivity_report(spark, "", contenders=[QUICK])
     leading = report.where("place = 1 AND section != 'stability'").collect()
     assert [(row.model, row.item) for row in leading] == [("boosted", "hour")] * 3
+
+
+def test_the_weighted_model_reaches_production(spark, hours):
+    [verdict] = production.production_model_check(spark, "", contenders=[QUICK]).collect()
+    assert (verdict.current_rows, verdict.prediction_severity) == (31 * 24, "none")
