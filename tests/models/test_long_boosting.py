@@ -122,3 +122,18 @@ def test_the_report_finds_the_input_that_matters(spark, hours):
 def test_the_weighted_model_reaches_production(spark, hours):
     [verdict] = production.production_model_check(spark, "", contenders=[QUICK]).collect()
     assert (verdict.current_rows, verdict.prediction_severity) == (31 * 24, "none")
+
+
+def test_both_station_flows_are_learnt(spark, monkeypatch):
+    # Made up for the test: five stations, each with its own steady flow.
+    flows = spark.range(2000).selectExpr(
+        "string(id % 5) AS station_name",
+        "timestampadd(HOUR, id div 5, TIMESTAMP_NTZ '2025-02-19') AS hour_start",
+        "id % 5 * 3 AS pickups",
+        "1L AS dropoffs",
+        "1 - id % 5 * 3 AS net_flow",
+    )
+    monkeypatch.setattr(station, "station_rolling_stats", lambda *_: rolling_statistics(flows))
+    tested = rows_of(station.station_flow_boosted_models(spark, "", model=QUICK))
+    assert len(tested) == 2 * 800
+    assert present(tested, "predicted") == pytest.approx(present(tested, "actual"))
