@@ -86,3 +86,13 @@ def test_weights_count_where_nothing_can_be_split(spark, in_branches):
 def test_split_choices():
     expected = {"all": 40, "sqrt": 7, "log2": 6, "onethird": 14, "auto": 14, "3": 3, "0.5": 20}
     assert {name: split_choices(name, 40, trees=2) for name in expected} == expected
+
+
+def test_rows_are_followed_only_to_the_wanted_ends_of_a_trunk():
+    trunk = np.zeros(5, forests._NODE)
+    trunk["left"][:2], trunk["bin"][0] = (1, 3), 1
+    # Following rows to the left would ask for an input that does not exist.
+    trunk["input"][1] = 9
+    bins, wanted = np.array([[0, 2, 1, 3]], "u1"), np.arange(5) == 2
+    [(leaf, own)] = forests._by_leaf(trunk, bins, np.arange(4), wanted)
+    assert (leaf, own.tolist()) == (2, [1, 3])
