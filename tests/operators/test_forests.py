@@ -96,3 +96,11 @@ def test_rows_are_followed_only_to_the_wanted_ends_of_a_trunk():
     bins, wanted = np.array([[0, 2, 1, 3]], "u1"), np.arange(5) == 2
     [(leaf, own)] = forests._by_leaf(trunk, bins, np.arange(4), wanted)
     assert (leaf, own.tolist()) == (2, [1, 3])
+
+
+@pytest.mark.parametrize(("weight", "terms"), [(1, 2), (3, 3)])
+def test_weights_of_one_also_count_the_rows(weight, terms):
+    counted = forests._with_counts(weight * np.array([[1.0, 1, 1], [2, 4, 8]]))
+    sums = np.array(forests._sums(np.array([0, 1, 1]), counted, 2))
+    assert len(counted) == terms
+    assert sums.tolist() == [[1, 2], [weight, 2 * weight], [2 * weight, 12 * weight]]
