@@ -1,13 +1,15 @@
 """Tuning forests that are kept as tables."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
-from dockpulse.operators.trees import Forest, TreeModel
+from dockpulse.operators import forests, trees
+from dockpulse.operators.trees import Examples, Forest, TreeModel
 from dockpulse.plans.models.served import labelled_calls, tune
 from dockpulse.sources.tables import read_table
-from tests.helpers import rows_of
+from tests.helpers import rows_of, tuples_of
 from tests.statistics_by_hand import mae
 
 
@@ -19,3 +21,20 @@ def test_the_saved_forest_has_the_reported_error(spark, tiny_data, workspace, la
     test = labelled_calls(log, date(2025, 10, 1), date(2025, 12, 1))
     scored = TreeModel.load(workspace, "forest").predict(test)
     assert mae(rows_of(scored)) == pytest.approx(chosen.test_mae)
+
+
+def test_forests_of_one_leaf_size_are_grown_once_and_equal_their_own_fits(
+    spark, large_forests, monkeypatch
+):
+    rows = spark.range(3000).selectExpr("id", "id % 31 a", "id % 29 b", "hash(id) % 50 actual")
+    examples = Examples(rows, ["a", "b"], "actual", ["id"])
+    grid = [Forest(3, 1, 5, "1"), Forest(2, 5, 5, "1"), Forest(1, 9, 5, "1"), Forest(1, 9, 20, "1")]
+    grow = Mock(wraps=forests.grow_forest)
+    monkeypatch.setattr(trees, "grow_forest", grow)
+    models = examples.fit_all(grid, at_once=4)
+    assert grow.call_count == 2
+    assert [model.settings for model in models] == grid
+    for cut in models[:2]:
+        alone = examples.fit(cut.settings)
+        assert tuples_of(cut.predict(rows)) == tuples_of(alone.predict(rows))
+        assert (cut.size(), cut.importances()) == (alone.size(), alone.importances())
