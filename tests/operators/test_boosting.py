@@ -92,3 +92,17 @@ def test_one_row_is_enough_and_a_missing_label_is_refused(rows, staggered):
     assert model.predict(rows).first().predicted == 5
     with pytest.raises(ValueError, match="must be finite"):
         fit(SETTINGS, rows.selectExpr("*", "nullif(a, 3) AS gappy"), FEATURES, "gappy", ["id"])
+
+
+def test_leaves_too_small_to_split_are_not_counted_by_bin(rows, staggered, monkeypatch):
+    rate, rated = boosting._best_splits, []
+
+    def noting_rows(sums, sizes, *more):
+        rated.extend(sums[0, : sizes[0]].sum(0).imag)
+        return rate(sums, sizes, *more)
+
+    monkeypatch.setattr(boosting, "_best_splits", noting_rows)
+    examples = Examples(rows, FEATURES, "actual", ["id"], rows)
+    curve = examples.learning_curve(Boosted(4, 6, min_leaf=300))
+    assert min(rated) >= 600
+    assert curve.train_rmse[-1] == pytest.approx(rmse(rows_of(curve.model.predict(rows))))
