@@ -106,3 +106,12 @@ def test_leaves_too_small_to_split_are_not_counted_by_bin(rows, staggered, monke
     curve = examples.learning_curve(Boosted(4, 6, min_leaf=300))
     assert min(rated) >= 600
     assert curve.train_rmse[-1] == pytest.approx(rmse(rows_of(curve.model.predict(rows))))
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_tasks_send_their_row_counts_as_small_integers(weighted):
+    rows = np.arange(600.0).reshape(20, 30)
+    sums = np.array([rows * (0.7 + 0.3j), rows] if weighted else [rows * (0.7 + 1j)])
+    sent = boosting._sparse(sums)
+    assert sum(part.nbytes for part in sent) < 0.65 * sums.nbytes
+    assert boosting._dense(*sent).tolist() == sums.tolist()
