@@ -115,3 +115,11 @@ def test_tasks_send_their_row_counts_as_small_integers(weighted):
     sent = boosting._sparse(sums)
     assert sum(part.nbytes for part in sent) < 0.65 * sums.nbytes
     assert boosting._dense(*sent).tolist() == sums.tolist()
+
+
+def test_the_more_rows_a_task_has_the_fewer_passes_it_makes():
+    places = [2, 3, 5, 9, 17, 33]
+    assert [len(boosting._cheapest_bundles(places, rows)) for rows in (1, 1000, 9000)] == [6, 3, 2]
+    last_seats = np.array([places], "u1").T - 1
+    bundles = boosting._cheapest_bundles(places, 9000)
+    assert [boosting._joint(last_seats, own).item() for own in bundles] == [296, 509]
