@@ -11,7 +11,9 @@ from dockpulse.operators import trees
 from dockpulse.operators.trees import Boosted, Forest, TreeModel
 from dockpulse.plans.demand.features import FEATURES
 from dockpulse.plans.models import analysis, network, production, sensitivity, served, station
+from dockpulse.plans.models.study import study_of_log
 from dockpulse.plans.stations.panel import rolling_statistics
+from dockpulse.settings import Splits
 from dockpulse.sources.tables import read_table
 from tests.helpers import rows_of
 from tests.statistics_by_hand import mae, present, r2
@@ -137,3 +139,27 @@ def test_both_station_flows_are_learnt(spark, monkeypatch):
     tested = rows_of(station.station_flow_boosted_models(spark, "", model=QUICK))
     assert len(tested) == 2 * 800
     assert present(tested, "predicted") == pytest.approx(present(tested, "actual"))
+
+
+@pytest.fixture
+def probed(log_dir, workspace):
+    return study_of_log(QUICK, log_dir, workspace, Splits())
+
+
+@pytest.fixture
+def variants(probed, monkeypatch):
+    """The tables of inputs that the probed model is asked about."""
+    predict, asked = TreeModel.predict_from, []
+
+    def noting(model, rows, inputs):
+        asked.append(rows.select(inputs))
+        return predict(model, rows, inputs)
+
+    monkeypatch.setattr(TreeModel, "predict_from", noting)
+    return asked
+
+
+def test_swept_inputs_are_built_by_compiled_code(probed, variants, capsys):
+    assert sensitivity.sweep_effects(probed).count() == 59
+    variants[0].explain()
+    assert "lambdafunction" not in capsys.readouterr().out
