@@ -163,3 +163,9 @@ def test_swept_inputs_are_built_by_compiled_code(probed, variants, capsys):
     assert sensitivity.sweep_effects(probed).count() == 59
     variants[0].explain()
     assert "lambdafunction" not in capsys.readouterr().out
+
+
+def test_inputs_that_scaling_leaves_as_they_are_are_not_scored_again(probed, variants):
+    assert sensitivity.perturbation_effects(probed).count() == 60
+    rows, varied = rows_of(probed.rows), sensitivity.most_variable_inputs(probed)
+    assert variants[0].count() == 6 * sum(row[name] != 0 for row in rows for name in varied)
