@@ -169,3 +169,10 @@ def test_inputs_that_scaling_leaves_as_they_are_are_not_scored_again(probed, var
     assert sensitivity.perturbation_effects(probed).count() == 60
     rows, varied = rows_of(probed.rows), sensitivity.most_variable_inputs(probed)
     assert variants[0].count() == 6 * sum(row[name] != 0 for row in rows for name in varied)
+
+
+def test_noise_is_drawn_by_compiled_code(probed, variants, capsys):
+    assert sensitivity.noise_effects(probed).count() == 4
+    assert variants[0].distinct().count() == 40 * probed.size
+    variants[0].explain()
+    assert "lambdafunction" not in capsys.readouterr().out
