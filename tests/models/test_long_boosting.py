@@ -11,11 +11,13 @@ from dockpulse.operators import trees
 from dockpulse.operators.trees import Boosted, Forest, TreeModel
 from dockpulse.plans.demand.features import FEATURES
 from dockpulse.plans.models import analysis, network, production, sensitivity, served, station
+from dockpulse.plans.models.attribution import permutation_importance
 from dockpulse.plans.models.study import study_of_log
 from dockpulse.plans.stations.panel import rolling_statistics
+from dockpulse.session import shuffle_partitions
 from dockpulse.settings import Splits
 from dockpulse.sources.tables import read_table
-from tests.helpers import rows_of
+from tests.helpers import rows_of, spark_settings
 from tests.statistics_by_hand import mae, present, r2
 
 QUICK = Boosted(max_trees=3, max_depth=3)
@@ -141,6 +143,20 @@ def test_both_station_flows_are_learnt(spark, monkeypatch):
     assert present(tested, "predicted") == pytest.approx(present(tested, "actual"))
 
 
+def test_the_report_builds_each_hour_s_features_once(spark, hours, monkeypatch):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(rides):
+        built.add(1)
+        return rides
+
+    matrix = hours.withColumn("ride_count", counted("ride_count"))
+    monkeypatch.setattr(analysis, "demand_feature_matrix", lambda *_: matrix)
+    analysis.model_sensitivity_report(spark, "", contenders=[QUICK])
+    assert built.value == hours.where("ride_date < DATE '2025-12-01'").count()
+
+
 @pytest.fixture
 def probed(log_dir, workspace):
     return study_of_log(QUICK, log_dir, workspace, Splits())
@@ -176,3 +192,9 @@ def test_noise_is_drawn_by_compiled_code(probed, variants, capsys):
     assert variants[0].distinct().count() == 40 * probed.size
     variants[0].explain()
     assert "lambdafunction" not in capsys.readouterr().out
+
+
+def test_shuffled_inputs_are_scored_by_all_tasks(spark, probed, variants):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        permutation_importance(probed)
+        assert variants[0].rdd.getNumPartitions() == shuffle_partitions(spark)
